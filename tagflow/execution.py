@@ -4,13 +4,16 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tagflow.files import Folder
 
+_releases: ContextVar[ExitStack | None] = ContextVar("scratch_releases", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder that every executor can reach and that lasts until the application ends.
@@ -24,15 +27,25 @@ def scratch_folder(spark: SparkSession) -> str:
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.gettempdir()
     name = f"tagflow-{uuid.uuid4().hex}"
-    Folder(spark, root).make(name, temporary=True)
+    release = Folder(spark, root).make_temporary(name)
+    if releases := _releases.get():
+        releases.callback(release)
     return f"{root.rstrip('/')}/{name}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders that a block makes as soon as it ends, as an endless job must."""
+    with ExitStack() as releases:
+        releases.callback(_releases.reset, _releases.set(releases))
+        yield
+
+
+def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which cuts lineage and outlives executors."""
     spark = rows.sparkSession
     location = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(location)
+    rows.write.parquet(location, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(location)
 
 
@@ -49,7 +62,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions
+        ]
         return [future.result() for future in running]
 
 

@@ -1,5 +1,7 @@
 """The few file system calls the jobs need, on whatever file system Spark itself can reach."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -23,12 +25,22 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
 
-    def make(self, name: str, temporary: bool = False) -> None:
-        """Create a new subfolder; a temporary one is removed when the application ends."""
+    def make(self, name: str) -> None:
+        """Create a subfolder that does not exist yet."""
         if self.has(name) or not self._system.mkdirs(self._child(name)):
             raise OSError(f"cannot create {name} in {self._path}")
-        if temporary:
-            self._system.deleteOnExit(self._child(name))
+
+    def make_temporary(self, name: str) -> Callable[[], None]:
+        """Create a subfolder that goes when the application ends, or when the result is called."""
+        self.make(name)
+        made = self._child(name)
+        self._system.deleteOnExit(made)
+
+        def release() -> None:
+            self._system.delete(made, True)
+            self._system.cancelDeleteOnExit(made)
+
+        return release
 
     def rename(self, old: str, new: str) -> None:
         """Give an entry a name that is not taken yet."""

@@ -5,6 +5,7 @@ and values outside their type, all of which must be quarantined here. Both direc
 field of all rows at a time, so no Python runs per row.
 """
 
+import copy
 import sys
 
 import numpy as np
@@ -13,15 +14,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BinaryType,
-    BooleanType,
-    DataType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructType,
-)
+from pyspark.sql import types as T
 
 # The only code that runs in Python workers travels with its tasks, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -41,24 +34,23 @@ _UTF8 = (
 def to_avro(value: Column) -> Column:
     """The encoding of a long, int, string, boolean, struct or array; null if it holds any null."""
 
-    @F.arrow_udf(BinaryType())
+    @F.arrow_udf(T.BinaryType())
     def avro_encode(values: pa.Array) -> pa.Array:
         return _encode(values)
 
     return avro_encode(value)
 
 
-def from_avro(body: Column, schema: StructType) -> Column:
-    """The flat record in ``body``, or null unless the bytes are exactly one valid record."""
+def from_avro(body: Column, schema: T.StructType) -> Column:
+    """The record in ``body``, or null unless the bytes are exactly one valid record."""
 
     @F.arrow_udf(schema)
     def avro_decode(bodies: pa.Array) -> pa.Array:
         cursors = _Cursors(bodies)
-        fields = [cursors.read(field.dataType) for field in schema]
+        fields = cursors.read(schema).flatten()
         return pa.StructArray.from_arrays(fields, schema.names, mask=pa.array(~cursors.finished()))
 
-    # The result is deterministic. Unmarked, a filter on it is pushed down and decodes a second time.
-    return avro_decode.asNondeterministic()(body)
+    return avro_decode(body)
 
 
 def _encode(values: pa.Array) -> pa.Array:
@@ -114,22 +106,51 @@ class _Cursors:
     def finished(self) -> np.ndarray:
         return self.valid & (self.at == self.end)
 
-    def read(self, kind: DataType) -> pa.Array:
+    def read(self, kind: T.DataType) -> pa.Array:
         match kind:
-            case LongType():
+            case T.LongType():
                 return pa.array(self._number(_LONG_BYTES))
-            case IntegerType():
+            case T.IntegerType():
                 numbers = self._number(_INT_BYTES)
                 self.valid &= numbers == numbers.astype(np.int32)
                 return pa.array(numbers.astype(np.int32))
-            case BooleanType():
+            case T.BooleanType():
                 flags = self._byte(self.valid)
                 self.valid &= flags <= 1
                 return pa.array(flags == 1)
-            case StringType():
+            case T.StringType():
                 return self._text(self._number(_LONG_BYTES))
+            case T.StructType():
+                return pa.StructArray.from_arrays([self.read(field.dataType) for field in kind], kind.names)
+            case T.ArrayType():
+                return self._items(kind.elementType)
         raise TypeError(f"cannot decode {kind.simpleString()}")
 
+    def _read_from(self, rows: np.ndarray, kind: T.DataType) -> pa.Array:
+        """One value from each of some bodies."""
+        some = copy.copy(self)
+        some.valid, some.at, some.end = self.valid[rows], self.at[rows], self.end[rows]
+        values = some.read(kind)
+        self.valid[rows], self.at[rows] = some.valid, some.at
+        return values
+
+    def _items(self, kind: T.DataType) -> pa.Array:
+        """Arrays come in blocks up to an empty one; a negative count is followed by a size in bytes."""
+        rows, left = np.flatnonzero(self.valid), np.zeros(len(self.at), np.int64)
+        owners, items = [], []
+        while len(rows) or not items:
+            starting = rows[left[rows] == 0]
+            counts = self._read_from(starting, T.LongType()).to_numpy()
+            self._read_from(starting[counts < 0], T.LongType())
+            left[starting] = np.abs(counts)
+            rows = rows[self.valid[rows] & (left[rows] != 0)]
+            left[rows] -= 1
+            owners.append(rows)
+            items.append(self._read_from(rows, kind))
+        owner = np.concatenate(owners)
+        offsets = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(left)))])
+        return pa.ListArray.from_arrays(offsets, pa.concat_arrays(items).take(owner.argsort(kind="stable")))
+
     def _byte(self, wanted: np.ndarray) -> np.ndarray:
         """The next byte of the wanted bodies, zero for the others."""
         self.valid &= ~wanted | (self.at < self.end)

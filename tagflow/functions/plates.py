@@ -12,5 +12,5 @@ def plate(column: str) -> Column:
 
     The shape is checked before the case changes, so that no letter outside ASCII can turn into one.
     """
-    compact = F.translate(column, " -", "")
+    compact = F.replace(F.replace(column, F.lit(" ")), F.lit("-"))
     return F.when(compact.rlike(_PLATE), F.upper(compact))

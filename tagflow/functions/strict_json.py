@@ -2,9 +2,8 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegerType
 
-from tagflow.records import Layout
+from tagflow.records import Field, Layout
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -12,35 +11,54 @@ _STRICT = {
     "columnNameOfCorruptRecord": "error",
 }
 
+# Values that are certainly of a type: integers too short to overflow and strings without escapes.
+_PLAIN_VALUES = {
+    "bigint": r"-?(?:0|[1-9]\d{0,17})",
+    "int": r"-?(?:0|[1-9]\d{0,8})",
+    "string": r'"[^"\\\x00-\x1F]*+"',
+    "boolean": "(?:true|false)",
+}
+
+
+def json_record(text: Column, layout: Layout) -> Column:
+    """The layout's fields under their wire names, or null unless ``text`` is exactly one JSON object.
+
+    A field is null if it is missing, null, of another JSON type or out of range. Nearly all lines hold
+    nothing but the fields with plain values. A pattern proves that, and Spark's lenient parser then
+    reads them at a third of the cost of the careful way.
+    """
+    member = "|".join(f'"{f.wire_name}": ?{_PLAIN_VALUES[f.type.simpleString()]}' for f in layout.fields)
+    is_plain = text.rlike(rf"\A\{{(?:(?:{member}), ?){{{len(layout.fields) - 1}}}(?:{member})\}}\z")
+    return F.when(is_plain, F.from_json(text, layout.wire_struct)).otherwise(_carefully(text, layout))
 
-def json_object(text: Column, names: list[str]) -> Column:
-    """The named members as variants, or null unless ``text`` is exactly one JSON object.
 
-    Spark's parser stops after the first value and ignores the rest. The text is therefore parsed
-    as the first item of an array whose second item is a seal that the text cannot forge, its own
-    hash: only if the text is one whole value does the seal come next.
+def json_line(record: Column, layout: Layout) -> Column:
+    """A struct of the layout's columns as one compact JSON object."""
+    return F.to_json(record.cast(layout.wire_struct))
+
+
+def _carefully(text: Column, layout: Layout) -> Column:
+    """Read the members as variants, which keep their JSON type.
+
+    Spark's parser stops after the first value and ignores the rest. The text is therefore parsed as the
+    first item of an array whose second item is a seal that the text cannot forge, its own hash: only if
+    the text is one whole value does the seal come next.
     """
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
-    members = ", ".join(f"`{name}` variant" for name in [*names, "_seal"])
-    parsed = F.from_json(sealed, f"items array<struct<{members}>>, error string", _STRICT)
+    members = "".join(f"{field.wire_name} variant, " for field in layout.fields)
+    parsed = F.from_json(sealed, f"items array<struct<{members}_seal variant>>, error string", _STRICT)
 
     def unsealed(document: Column) -> Column:
-        intact = F.try_variant_get(F.get(document["items"], 1)["_seal"], "$", "bigint") == seal
-        return F.when(intact & document["error"].isNull(), F.get(document["items"], 0))
+        first, second = F.get(document["items"], 0), F.get(document["items"], 1)
+        intact = (F.try_variant_get(second["_seal"], "$", "bigint") == seal) & document["error"].isNull()
+        return F.when(intact & first.isNotNull(), F.struct(*[_exactly(first, f) for f in layout.fields]))
 
     # The lambda names the parsed document, so that it is parsed once however often it is used.
     return F.transform(F.array(parsed), unsealed)[0]
 
 
-def exactly(member: Column, kind: DataType) -> Column:
-    """A JSON value as ``kind``, or null if it is missing, of another JSON type or out of range."""
-    json_type = "BIGINT" if kind == IntegerType() else kind.simpleString().upper()
-    return F.when(
-        F.schema_of_variant(member) == json_type, F.try_variant_get(member, "$", kind.simpleString())
-    )
-
-
-def json_line(layout: Layout) -> Column:
-    """A row with the layout's columns as one compact JSON object."""
-    return F.to_json(F.struct(*[F.col(f.column).alias(f.wire_name) for f in layout.fields]))
+def _exactly(members: Column, field: Field) -> Column:
+    member, kind = members[field.wire_name], field.type.simpleString()
+    fits = F.schema_of_variant(member) == ("BIGINT" if kind == "int" else kind.upper())
+    return F.when(fits, F.try_variant_get(member, "$", kind)).alias(field.wire_name)

@@ -28,11 +28,6 @@ def period_number(time: Column | str, seconds: int) -> Column:
     return F.floor(F.unix_seconds(time) / seconds)
 
 
-def utc_hour(time: Column | str) -> Column:
-    """The start of the hour that holds ``time``."""
-    return F.timestamp_seconds(period_number(time, SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
-
-
 def utc_day(time: Column | str) -> Column:
     """The date of ``time``."""
     return F.date_from_unix_date(period_number(time, SECONDS_PER_DAY).cast("int"))

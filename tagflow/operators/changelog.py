@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagflow.operators.tables import identified, only_if
+from tagflow.functions.columns import known, only_if
+from tagflow.operators.tables import identified
 from tagflow.operators.timeline import Timeline, previous
 
 
@@ -62,15 +63,15 @@ def rekeyed_changelog(log: DataFrame, key: str, condition: Column, values: Seque
 def one_row_per_op(rows: DataFrame, name: str, **targets: Column) -> DataFrame:
     """Repeat each row for every target that is not null, adding its ``op`` and its value."""
     options = [F.struct(F.lit(op).alias("op"), value.alias(name)) for op, value in targets.items()]
-    return rows.select("*", F.inline(F.array(*options))).where(F.col(name).isNotNull())
+    return rows.select("*", F.inline(F.array(*options))).where(known(name))
 
 
 def rekeyed_records(log: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     """Each id's records with ``out_key``; a delete goes to the key that its id last had."""
     is_upsert = ~F.col("is_delete")
     needed = log.select("log_offset", "id", *only_if(is_upsert, *values), "is_delete")
-    records = records_by_id(needed).scan(known=previous(F.when(is_upsert, F.struct(key)))).rows()
-    out_key = F.when(is_upsert, F.col(key)).otherwise(F.col("known")[key])
+    records = records_by_id(needed).scan(last_upsert=previous(F.when(is_upsert, F.struct(key)))).rows()
+    out_key = F.when(is_upsert, F.col(key)).otherwise(F.col("last_upsert")[key])
     return records.select("log_offset", out_key.alias("out_key"), "id", *values, "is_delete")
 
 
@@ -102,7 +103,7 @@ def compare_tables(
 
 def is_change() -> Column:
     """Whether ``before`` and ``after`` differ, null being equal to null."""
-    return ~F.col("before").eqNullSafe(F.col("after"))
+    return F.expr("before IS DISTINCT FROM after")
 
 
 def change_op() -> Column:

@@ -8,24 +8,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagflow.execution import stage
 from tagflow.operators.changelog import records_by_id
 from tagflow.operators.skew import Salting
-from tagflow.operators.timeline import (
-    Timeline,
-    following,
-    min_after,
-    previous,
-    sum_after,
-    sum_before,
-)
+from tagflow.operators.tables import identified
+from tagflow.operators.timeline import Timeline, following, min_after, previous, sum_after, sum_before
 
 # The bounds of a span that has always been open, or still is.
 ALWAYS = -(2**62)
 FOREVER = 2**62
 
 # Widths of the time cells that spans are filed under, as powers of two microseconds:
-# 17 seconds, 4.8 hours and all of time.
-_CELL_BITS = (24, 34, 63)
+# 17 seconds, 4.8 hours or all of time.
+_CELL_BITS = (24, 34)
+_ALL_OF_TIME = 63
 _MAX_CELLS = 16
 
 
@@ -55,7 +51,8 @@ def effective_spans(log: DataFrame, values: Sequence[str]) -> DataFrame:
     A record counts from when it was sent until any record with a higher offset is sent.
     """
     timed = log.select("id", "log_offset", "is_delete", *values, F.unix_micros("sent_at").alias("start"))
-    spans = records_by_id(timed).scan(end=min_after(F.col("start"))).rows()
+    records = Timeline.of(identified(timed), ["id"], "log_offset", looks_ahead=True)
+    spans = records.scan(end=min_after(F.col("start"))).rows()
     spans = spans.withColumn("end", F.coalesce("end", F.lit(FOREVER)))
     in_effect = ~F.col("is_delete") & (F.col("start") < F.col("end"))
     return spans.where(in_effect).select("id", *values, "start", "end")
@@ -77,6 +74,7 @@ def count_covering(points: DataFrame, spans: DataFrame, key: str, sized_by: Data
 
     This is a running sum over the spans' edges; points and spans are never paired.
     """
+    points = stage(points)
     edges = _edges(spans, [key]).union(points.select(key, "at", F.lit(0)))
     levels = _coverage(edges, [key], sized_by).rows().where("asked")
     return points.join(levels.select(key, "at", "covering"), [key, "at"])
@@ -91,24 +89,22 @@ def join_spans(
 ) -> DataFrame:
     """Pair each point with the spans of the salting's key that hold its time, ``at``.
 
-    Joining on the key alone would try every point against every span of a member that flips all
-    day. Instead each span is filed under the finest time cells of which it touches only a few, and
-    a point looks into one cell of each width, where it meets only spans that are near it.
+    Joining on the key alone would try every point against every span of a member that flips all day. So
+    for heavy keys each span is filed under the finest time cells of which it touches only a few, and a
+    point looks into one cell of each width, where it meets only spans that are near it.
     """
-    start, last = F.col("start"), F.col("end") - 1
-    bits = F.coalesce(
-        *[
-            F.when(F.shiftright(last, width) - F.shiftright(start, width) < _MAX_CELLS, width)
-            for width in _CELL_BITS
-        ]
-    )
-    cells = F.expr("sequence(shiftright(start, _bits), shiftright(`end` - 1, _bits))")
-    filed = spans.where(start <= last).withColumn("_bits", bits).withColumn("_cell", F.explode(cells))
-    probes = [
-        F.struct(F.lit(width).alias("_bits"), F.shiftright("at", width).alias("_cell"))
-        for width in _CELL_BITS
+    start, last, heavy = F.col("start"), F.col("end") - 1, salting.is_heavy()
+    fitting = [
+        F.when(heavy & (F.shiftright(last, bits) - F.shiftright(start, bits) < _MAX_CELLS), bits)
+        for bits in _CELL_BITS
     ]
-    probing = points.select("*", F.inline(F.array(*probes)))
+    filed = (
+        spans.where(start <= last)
+        .withColumn("_bits", F.coalesce(*fitting, F.lit(_ALL_OF_TIME)))
+        .selectExpr("*", "explode(sequence(shiftright(start, _bits), shiftright(`end` - 1, _bits))) AS _cell")
+    )
+    widths = F.when(heavy, F.lit([*_CELL_BITS, _ALL_OF_TIME])).otherwise(F.lit([_ALL_OF_TIME]))
+    probing = points.withColumn("_bits", F.explode(widths)).selectExpr("*", "shiftright(at, _bits) AS _cell")
     near = salting.join(probing, filed, point_by, span_by, also_on=["_bits", "_cell"])
     return near.where(F.col("at").between(start, last)).drop("_bits", "_cell", "start", "end")
 

@@ -4,22 +4,39 @@ The operators work on transitions: rows that hold a member's value ``before`` an
 as structs, null where it is absent. A member that did not change has the same value in both.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagflow.functions.columns import once
 from tagflow.operators.changelog import is_change
 from tagflow.operators.skew import Salting
 from tagflow.operators.tables import identified
 
+MOMENTS = ("before", "after")
+
+
+def transitions_at(log: DataFrame, value: Column, ends: Sequence[Column]) -> DataFrame:
+    """Each id's ``value`` in consecutive steps of time, from one pass over the log and one shuffle.
 
-def transitions_between(log: DataFrame, value: Column, earlier: Column, later: Column) -> DataFrame:
-    """Each id's ``value`` among the rows sent before either moment, from one pass over the log."""
-    offset_by_then = F.when(F.col("sent_at") < earlier, F.col("log_offset"))
+    ``step`` 0 leads from nothing to the state among the rows sent before the first of ``ends``, step 1
+    from there to the state at the second, and so on.
+    """
+    step = F.coalesce(*[F.when(F.col("sent_at") < end, number) for number, end in enumerate(ends)])
+    record = once(F.struct("log_offset", value.alias("value"))).alias("row")
+    rows = identified(log).where(F.col("sent_at") < ends[-1]).select("id", step.alias("step"), record)
+    newest = [F.expr(f"max_by(row, row.log_offset) FILTER (WHERE step = {n})") for n in range(len(ends))]
+    by_step = rows.groupBy("id").agg(*[row.alias(f"step{n}") for n, row in enumerate(newest)])
+    # A record of an earlier step may have the higher offset, and then it stays.
+    states = [
+        F.greatest(F.lit(None), *by_step.columns[1 : number + 2])["value"] for number in range(len(ends))
+    ]
     return (
-        identified(log)
-        .where(F.col("sent_at") < later)
-        .groupBy("id")
-        .agg(F.max_by(value, offset_by_then).alias("before"), F.max_by(value, "log_offset").alias("after"))
+        by_step.select("id", F.array(*states).alias("states"))
+        .select("id", "states", F.posexplode("states").alias("step", "after"))
+        .selectExpr("id", "get(states, step - 1) AS before", "after", "step")
+        .where("before IS NOT NULL OR after IS NOT NULL")
     )
 
 
@@ -28,16 +45,10 @@ def regroup(transitions: DataFrame, key: str) -> DataFrame:
 
     A member that ``moved`` leaves one key and enters another, so it gives two rows.
     """
-    old, new = F.col("before")[key], F.col("after")[key]
-    keys = F.array(new, F.when(~old.eqNullSafe(new), old))
-    spread = transitions.withColumn(key, F.explode(keys)).where(F.col(key).isNotNull())
-    return spread.withColumns(
-        {
-            "moved": F.coalesce(old != new, F.lit(False)),
-            "before": F.when(old == F.col(key), F.col("before")),
-            "after": F.when(new == F.col(key), F.col("after")),
-        }
-    )
+    keys = F.expr(f"explode(array(after.{key}, nullif(before.{key}, after.{key})))")
+    seen = {moment: F.expr(f"if({moment}.{key} = {key}, {moment}, NULL)") for moment in MOMENTS}
+    moved = F.expr(f"coalesce(before.{key} != after.{key}, false)")
+    return transitions.withColumn(key, keys).where(f"{key} IS NOT NULL").withColumns({"moved": moved, **seen})
 
 
 def join_transitions(
@@ -45,24 +56,25 @@ def join_transitions(
 ) -> DataFrame:
     """The transitions of those pairs of an inner join in which at least one member changed.
 
-    Their values are structs of ``left`` and ``right``. Members meet in two lanes: changed left ones
-    with all right ones, and unchanged left ones with changed right ones. So every pair that matters
-    is formed once, and pairs of two unchanged members are never formed.
+    A pair has its left member's value ``before`` and ``after``, null when either member is absent, and
+    the right member's new value as ``partner``. Members meet in two lanes: changed left ones with all
+    right ones, and unchanged left ones with changed right ones. So every pair that matters is formed
+    once, and pairs of two unchanged members are never formed.
     """
-    lanes = F.when(is_change(), F.lit([True, False])).otherwise(F.lit([True]))
-    sides = [
-        rows.select(salting.key, member, F.struct("before", "after").alias(name), lane.alias("lane"))
-        for rows, member, name, lane in (
-            (left, left_id, "left", is_change()),
-            (right, right_id, "right", F.explode(lanes)),
+    lanes = F.when(is_change(), F.expr("array(true, false)")).otherwise(F.expr("array(true)"))
+    members = left.select(salting.key, left_id, *MOMENTS, is_change().alias("lane"))
+    partners = right.withColumn("lane", F.explode(lanes)).selectExpr(
+        salting.key, right_id, "before IS NOT NULL AS had_partner", "after AS partner", "lane"
+    )
+    return (
+        salting.join(members, partners, [left_id], [right_id], also_on=["lane"])
+        .selectExpr(
+            salting.key,
+            left_id,
+            right_id,
+            "if(had_partner, before, NULL) AS before",
+            "if(partner IS NULL, NULL, after) AS after",
+            "partner",
         )
-    ]
-    pairs = salting.join(*sides, [left_id], [right_id], also_on=["lane"])
-
-    def paired(moment: str) -> Column:
-        one, other = F.col("left")[moment], F.col("right")[moment]
-        both = F.struct(one.alias("left"), other.alias("right"))
-        return F.when(one.isNotNull() & other.isNotNull(), both).alias(moment)
-
-    transitions = pairs.select(salting.key, left_id, right_id, paired("before"), paired("after"))
-    return transitions.where(F.col("before").isNotNull() | F.col("after").isNotNull())
+        .where("before IS NOT NULL OR after IS NOT NULL")
+    )

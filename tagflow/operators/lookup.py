@@ -5,19 +5,25 @@ from pyspark.sql import functions as F
 
 from tagflow.execution import stage
 
+# Up to this many values go to the scan one by one, which skips the pages of sorted files that lack them.
+MAX_LISTED_KEYS = 1_000
+
 # Keys are a few numbers each, so this many stay below about 100 MB on an executor.
 MAX_BROADCAST_KEYS = 2_000_000
 
 
-def matching(rows: DataFrame, wanted: DataFrame, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
+def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``wanted`` in all of its columns.
 
-    The range of the first column goes to the scan as a filter. If the wanted keys are counted to be
-    few they are broadcast, and the table is not shuffled. Otherwise they are stored first, which
-    lets the adaptive skew join split the table's hot keys.
+    The values of the first column, or their range, go to the scan as a filter. If the wanted keys are
+    counted to be few they are broadcast, and the table is not shuffled. Otherwise they are stored first,
+    which lets the adaptive skew join split the table's hot keys.
     """
-    leading = wanted.columns[0]
+    leading = F.col(wanted.columns[0])
     count, lowest, highest = wanted.agg(F.count("*"), F.min(leading), F.max(leading)).first()
-    keys = F.broadcast(wanted.distinct()) if count <= max_broadcast else stage(wanted.distinct())
-    in_range = rows.where(F.col(leading).between(lowest, highest))
-    return in_range.join(keys, wanted.columns, "semi").select(*rows.columns)
+    if count <= MAX_LISTED_KEYS:
+        possible = leading.isin(wanted.agg(F.collect_set(leading)).first()[0])
+    else:
+        possible = leading.between(lowest, highest)
+    keys = F.broadcast(wanted.distinct()) if count <= MAX_BROADCAST_KEYS else stage(wanted.distinct())
+    return rows.where(possible).join(keys, wanted.columns, "semi").select(*rows.columns)

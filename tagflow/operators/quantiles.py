@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagflow.functions.columns import known
 from tagflow.operators.timeline import Timeline, sum_after, sum_before
 
 
@@ -18,7 +19,7 @@ def exact_percentiles(
     """
     own = F.col(weight)
     ranked = (
-        Timeline.of(rows.dropna(subset=[key, value]), [key], value, ties={weight: F.sum(weight)})
+        Timeline.of(rows.where(known(key, value)), [key], value, ties={weight: F.sum(weight)})
         .scan(below=sum_before(own), above=sum_after(own))
         .rows()
     )

@@ -6,12 +6,13 @@ application. They decide how work is spread and never what it returns.
 
 import math
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow.execution import shuffle_partitions
+from tagflow.functions.columns import known
 
 # No key with fewer rows than this is worth splitting.
 HOT_ROWS_SETTING = "spark.tagflow.hotKeyRows"
@@ -49,10 +50,13 @@ class Salting:
     The pairs of a heavy key are laid out on a grid. A left row picks one grid row by hash and is
     copied along it, a right row picks one column, so each pair meets in exactly one cell (Okcan and
     Riedewald, "Processing theta-joins using MapReduce", 2011). Other keys are not copied at all.
+
+    ``grids`` has the rows and columns by key hash. A join is ``explosive`` if a key is large on both sides.
     """
 
     key: str
     grids: dict[int, tuple[int, int]]
+    explosive: bool = False
 
     @classmethod
     def measure(cls, key: str, left: DataFrame, right: DataFrame | None = None) -> "Salting":
@@ -63,32 +67,31 @@ class Salting:
         """
         spark = left.sparkSession
         floor = _hot_rows(spark) * _PAIRS_PER_ROW
-        sides = left.select(key, F.lit(True).alias("is_left"))
+        sides = left.selectExpr(key, "true AS is_left")
         if right is not None:
-            sides = sides.union(right.select(key, F.lit(False)))
+            sides = sides.union(right.selectExpr(key, "false"))
         heavy = (
-            sides.where(F.col(key).isNotNull())
+            sides.where(known(key))
             .groupBy(F.xxhash64(key))
-            .agg(F.count_if("is_left").alias("l"), F.count_if(~F.col("is_left")).alias("r"))
-            .withColumn("work", F.expr(f"double(l) * r + {_PAIRS_PER_ROW} * (l + r)"))
-            .where(F.col("work") > floor)
+            .agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
+            .selectExpr("*", f"double(n_left) * n_right + {_PAIRS_PER_ROW} * (n_left + n_right) AS work")
+            .where(f"work > {floor}")
             .orderBy(F.desc("work"))
             .limit(MAX_HOT_KEYS)
             .collect()
         )
         pieces = PIECES_PER_TASK * shuffle_partitions(spark)
         cell = max(floor, sum(row.work for row in heavy) / pieces)
-        grids = {
-            key_hash: _grid(n_left, n_right, math.ceil(work / cell))
-            for key_hash, n_left, n_right, work in heavy
-            if work > cell
-        }
-        return cls(key, grids)
+        grids = {row[0]: _grid(row.n_left, row.n_right, math.ceil(row.work / cell)) for row in heavy}
+        return cls(key, grids, any(min(row.n_left, row.n_right) ** 2 > floor for row in heavy))
+
+    def is_heavy(self) -> Column:
+        """Whether a row's key has so many pairs that it pays to avoid trying them all."""
+        return _hash_among([self.key], self.grids) if self.grids else F.lit(False)
 
     def left_only(self) -> "Salting":
         """As many cells, but in one column: for a right side that was packed into one row per key."""
-        grids = {key_hash: (rows * columns, 1) for key_hash, (rows, columns) in self.grids.items()}
-        return Salting(self.key, grids)
+        return replace(self, grids={key_hash: (math.prod(grid), 1) for key_hash, grid in self.grids.items()})
 
     def join(
         self,
@@ -105,19 +108,25 @@ class Salting:
         on = [self.key, *also_on]
         if not self.grids:
             return left.join(right, on)
+        if left.schema[self.key].dataType != right.schema[self.key].dataType:
+            raise TypeError(f"{self.key} must have the same type on both sides, or it hashes differently")
         on += ["_row", "_column"]
         rows, columns = self._extent(0), self._extent(1)
         left = left.select("*", _pick(left_by, rows).alias("_row"), _each(columns).alias("_column"))
         right = right.select("*", _each(rows).alias("_row"), _pick(right_by, columns).alias("_column"))
-        # Adaptive execution sizes tasks by their input and would merge cells with a large output.
-        tasks = shuffle_partitions(left.sparkSession)
-        joined = left.repartition(tasks, *on).join(right.repartition(tasks, *on), on)
-        return joined.drop("_row", "_column")
+        if self.explosive:
+            # Spark sizes tasks by their input, which says little when every row has thousands of partners.
+            tasks = shuffle_partitions(left.sparkSession)
+            left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
+        return left.join(right, on).drop("_row", "_column")
 
     def _extent(self, axis: int) -> Column:
-        entries = ", ".join(f"{key_hash}L, {grid[axis]}" for key_hash, grid in self.grids.items())
-        extent = F.expr(f"map({entries})")[F.xxhash64(self.key)]
-        return F.when(_hash_among([self.key], self.grids), extent).otherwise(1)
+        split = {key_hash: grid[axis] for key_hash, grid in self.grids.items() if grid[axis] > 1}
+        if not split:
+            return F.lit(1)
+        entries = ", ".join(f"{key_hash}L, {extent}" for key_hash, extent in split.items())
+        extents = F.expr(f"map({entries})")
+        return F.when(_hash_among([self.key], split), extents[F.xxhash64(self.key)]).otherwise(1)
 
 
 def _grid(n_left: int, n_right: int, cells: int) -> tuple[int, int]:

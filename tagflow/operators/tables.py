@@ -6,20 +6,21 @@ that combines before the shuffle, so a hot key sends one row per task, and works
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagflow.functions.columns import known, once
+
 
 def latest_by_key(
     rows: DataFrame, keys: Sequence[str], order: Column | str = "log_offset", **extra: Column
 ) -> DataFrame:
     """The whole row with the highest ``order`` of each key, plus any extra aggregates."""
     rest = [column for column in rows.columns if column not in keys]
-    latest = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*rest), order).alias("_latest"),
+    latest = rows.withColumn("_row", once(F.struct(*rest))).groupBy(*keys)
+    latest = latest.agg(
+        F.max_by("_row", order).alias("_latest"),
         *[aggregate.alias(name) for name, aggregate in extra.items()],
     )
     return latest.select(*[f"_latest.{c}" if c in rest else c for c in rows.columns], *extra)
@@ -27,7 +28,7 @@ def latest_by_key(
 
 def identified(log: DataFrame) -> DataFrame:
     """The rows that have an id; the others cannot change any table."""
-    return log.where(F.col("id").isNotNull())
+    return log.where(known("id"))
 
 
 def upserts(log: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def current_rows(log: DataFrame, *columns: str) -> DataFrame:
 
 def last_known_rows(log: DataFrame, key: str, *columns: str) -> DataFrame:
     """The given columns and ``log_offset`` of each key's last record, ignoring deletes."""
-    keyed = upserts(identified(log)).where(F.col(key).isNotNull())
+    keyed = upserts(identified(log)).where(known(key))
     return latest_by_key(keyed.select(*columns, "log_offset"), [key])
 
 
@@ -54,13 +55,3 @@ def compact(log: DataFrame, keep_deletes_from: Column) -> DataFrame:
     """Each id's last record as it is, without deletes that were sent before a horizon."""
     latest = latest_by_key(identified(log), ["id"])
     return latest.where(~F.col("is_delete") | (F.col("sent_at") >= keep_deletes_from))
-
-
-def only_if(condition: Column, *columns: str) -> list[Column]:
-    """The columns under their own names, null where the condition does not hold."""
-    return [F.when(condition, F.col(column)).alias(column) for column in columns]
-
-
-def any_null(columns: Sequence[str]) -> Column:
-    """Whether at least one of the columns is null."""
-    return reduce(or_, [F.col(column).isNull() for column in columns])

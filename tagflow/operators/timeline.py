@@ -9,7 +9,7 @@ slice. Both ways give the same rows.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tagflow.execution import shuffle_partitions, stage
@@ -29,9 +29,8 @@ class Fold:
     merge: Callable[[Column, Column], Column]
 
     def running(self, partition: Sequence[str], order: str) -> Column:
-        # Spark recomputes a frame that shrinks for every row, so looking ahead reverses the order.
-        window = Window.partitionBy(*partition).orderBy(F.desc(order) if self.ahead else order)
-        return self.aggregate(self.value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        passed = _window(partition, order, self.ahead).rowsBetween(Window.unboundedPreceding, -1)
+        return self.aggregate(self.value).over(passed)
 
     def summary(self, order: str) -> Column:
         if self.aggregate is not _nearest:
@@ -87,12 +86,14 @@ class Timeline:
         order: str,
         ties: Mapping[str, Column] | None = None,
         sized_by: DataFrame | None = None,
+        looks_ahead: bool = False,
     ) -> "Timeline":
         """Line up rows whose keys and numeric order column are not null.
 
         Rows that agree in keys and order are taken for copies and count once, unless ``ties`` names
         the aggregates that merge them. If ``rows`` is costly, hot keys can be looked for in a
-        cheaper frame with the same keys, ``sized_by``.
+        cheaper frame with the same keys, ``sized_by``. Saying that the first scan ``looks_ahead``
+        saves it a sort.
         """
 
         def merged(part: DataFrame) -> DataFrame:
@@ -107,8 +108,9 @@ class Timeline:
             hot_rows = stage(merged(rows.where(hot)) if ties else rows.where(hot).distinct())
             sliced = hot_rows.withColumn(_SLICE, _slice_number(hot_rows, order))
             rows = rows.where(~hot)
-        whole = merged(rows.repartition(*keys)) if ties else _without_copies(rows, keys, order)
-        return cls(keys, order, whole, sliced)
+        if ties:
+            return cls(keys, order, merged(rows.repartition(*keys)), sliced)
+        return cls(keys, order, _without_copies(rows, keys, order, looks_ahead), sliced)
 
     def scan(self, **folds: Fold) -> "Timeline":
         """Add one column for each fold."""
@@ -146,6 +148,11 @@ class Timeline:
         return self.sliced.withColumns(inside).join(carried, piece).withColumns(total).drop("_carried")
 
 
+def _window(partition: Sequence[str], order: str, ahead: bool) -> WindowSpec:
+    # Spark recomputes a frame that shrinks for every row, so looking ahead reverses the order.
+    return Window.partitionBy(*partition).orderBy(F.desc(order) if ahead else order)
+
+
 def _nearest(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
 
@@ -154,9 +161,9 @@ def _add(near: Column, far: Column) -> Column:
     return F.coalesce(near + far, near, far)
 
 
-def _without_copies(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def _without_copies(rows: DataFrame, keys: Sequence[str], order: str, ahead: bool) -> DataFrame:
     """Drop copies in the sort that the windows need anyway, which saves a shuffle."""
-    is_copy = F.lag(order).over(Window.partitionBy(*keys).orderBy(order)).eqNullSafe(F.col(order))
+    is_copy = F.lag(order).over(_window(keys, order, ahead)).eqNullSafe(F.col(order))
     return rows.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")
 
 

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagflow.execution import stage
+from tagflow.functions.columns import any_null, known, once
 from tagflow.functions.messages import key_bytes
 from tagflow.functions.times import change_time, utc_day
 from tagflow.operators.quantiles import exact_percentiles
 from tagflow.operators.skew import Salting
-from tagflow.operators.tables import any_null, current_rows, identified, upserts
+from tagflow.operators.tables import current_rows, identified, upserts
 from tagflow.operators.timeline import Timeline, following
 from tagflow.records import GROUP, MERCHANT, TAG, Layout
 from tagflow.rules import is_enabled
@@ -23,7 +24,7 @@ AUDIT_BLOCK_BITS = 16
 def log_validation(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Split both logs into clean and quarantined records, and list every rule that one breaks."""
     bad_flag = ~F.col("liberado_operacao").isin(0, 1)
-    bad_date = F.col("data_alteracao").isNotNull() & change_time("data_alteracao").isNull()
+    bad_date = known("data_alteracao") & change_time("data_alteracao").isNull()
     merchants = _split_by_rules(load(spark, data, "merchant_log"), MERCHANT, bad_flag=bad_flag)
     tags = _split_by_rules(load(spark, data, "tag_log"), TAG, bad_date=bad_date)
     _, _, bad_merchants, bad_tags = Tables(spark, output).write_all(
@@ -100,8 +101,9 @@ def stale_tag_overwrites(spark: SparkSession, data: str) -> DataFrame:
     log = identified(load(spark, data, "tag_log")).withColumn("made", made)
     record = F.struct("made", "log_offset", F.struct("ativo", "bloqueio_saldo", GROUP).alias("status"))
     return (
-        log.groupBy("id")
-        .agg(F.max_by(record, "log_offset").alias("current"), F.max(record).alias("newest"))
+        log.select("id", "log_offset", once(record).alias("record"))
+        .groupBy("id")
+        .agg(F.max_by("record", "log_offset").alias("current"), F.max("record").alias("newest"))
         .select(
             "id",
             F.col("current.log_offset").alias("current_offset"),
@@ -124,7 +126,7 @@ def status_publish_lag(spark: SparkSession, data: str) -> DataFrame:
     sent = upserts(load(spark, data, "tag_log")).select(*change, at, "log_offset")
     published = load(spark, data, "status_log").select(*change, at, F.lit(None))
     moments = Timeline.of(
-        sent.union(published).dropna(subset=change),
+        sent.union(published).where(known(*change)),
         change,
         "at",
         ties={
@@ -183,7 +185,7 @@ def group_fanout(spark: SparkSession, data: str) -> DataFrame:
         tags.groupBy(GROUP)
         .agg(F.count("*").alias("n_tags"))
         .join(merchant_counts, GROUP, "full")
-        .where(F.col(GROUP).isNotNull())
+        .where(known(GROUP))
         .fillna(0)
         .withColumn("n_status", F.col("n_tags") * F.col("n_codes"))
         .drop("n_codes")

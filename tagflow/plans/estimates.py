@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagflow.functions.columns import once
 from tagflow.functions.plates import plate
 from tagflow.functions.times import change_time, utc_month
 from tagflow.operators.tables import upserts
@@ -23,7 +24,7 @@ _TRACKED_KEYS = 4_096
 def approx_distinct_plates(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Estimate how many vehicles each group has ever had, from stored monthly sketches."""
     rows = upserts(load(spark, data, "tag_log")).select(
-        GROUP, utc_month("sent_at").alias("month_start"), plate("placa").alias("plate")
+        GROUP, utc_month("sent_at").alias("month_start"), once(plate("placa")).alias("plate")
     )
     monthly = rows.dropna().groupBy(GROUP, "month_start")
     sketches = monthly.agg(F.hll_sketch_agg("plate", _HLL_BITS).alias("sketch"))

@@ -1,4 +1,4 @@
-"""Loading feeds of JSON lines, and exporting statuses as JSON lines."""
+"""Loading feeds of JSON lines, and exporting topics as JSON lines."""
 
 from functools import partial
 
@@ -6,38 +6,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow.execution import cached, together
+from tagflow.functions.columns import known
 from tagflow.functions.strict_json import json_line
 from tagflow.operators.changelog import compare_tables, is_change
 from tagflow.operators.skew import Salting
 from tagflow.operators.tables import current_rows, latest_by_key
-from tagflow.records import GROUP, MERCHANT, STATUS, TAG, Layout
+from tagflow.records import GROUP, LAYOUTS, MERCHANT, STATUS, TAG, Layout
 from tagflow.rules import as_status, codes_of, is_enabled, with_status_names
 from tagflow.sinks.tables import Tables
-from tagflow.sinks.topics import with_message
+from tagflow.sinks.topics import keyed_by, send, with_message
 from tagflow.sources.feeds import check_lines, read_feed, refused_lines, valid_lines
 from tagflow.sources.tables import load, table_location
+from tagflow.sources.topics import MESSAGE_COLUMNS, judge_messages, read_messages, unusable, usable
 
 
 def merchant_json_load(
-    spark: SparkSession, data: str, output: str | None = None, *, feed: str | None = None
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    *,
+    feed: str | None = None,
+    forward_to: str | None = None,
 ) -> DataFrame:
     """Load merchant JSON lines into the merchant topic and report a verdict for every line.
 
-    ``feed`` names text files to load instead of the landed table ``merchant_lines``.
+    ``feed`` names text files to load instead of the landed table ``merchant_lines``, and ``forward_to``
+    a topic to which the messages are also sent.
     """
     lines = read_feed(spark, feed or table_location(data, "merchant_lines"))
-    return _load_lines(lines, MERCHANT, "merchant", Tables(spark, output))
+    return _load_lines(lines, "merchant", Tables(spark, output), forward_to)
 
 
 def tag_json_load(
-    spark: SparkSession, data: str, output: str | None = None, *, feed: str | None = None
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    *,
+    feed: str | None = None,
+    forward_to: str | None = None,
 ) -> DataFrame:
     """Load tag JSON lines into the tag topic and report a verdict for every line.
 
-    ``feed`` names text files to load instead of the landed table ``tag_lines``.
+    ``feed`` names text files to load instead of the landed table ``tag_lines``, and ``forward_to``
+    a topic to which the messages are also sent.
     """
     lines = read_feed(spark, feed or table_location(data, "tag_lines"))
-    return _load_lines(lines, TAG, "tag", Tables(spark, output))
+    return _load_lines(lines, "tag", Tables(spark, output), forward_to)
 
 
 def tag_table_upsert(
@@ -55,7 +69,7 @@ def tag_table_upsert(
         stored = tables.write("stored_tags", from_log.select(*TAG.columns))
     action = (
         F.when(F.col("before").isNull(), "inserted")
-        .when(F.col("after").isNotNull() & is_change(), "updated")
+        .when(known("after") & is_change(), "updated")
         .otherwise("unchanged")
     )
     lines = read_feed(spark, feed or table_location(data, "tag_lines"))
@@ -85,7 +99,7 @@ def status_from_feeds(
         codes = codes_of(_last_valid(merchant_lines, MERCHANT).where(is_enabled()))
         tags = with_status_names(_last_valid(tag_lines, TAG))
         status = as_status(salting.join(tags, codes, ["id"], ["cod_ec"]))
-        under_wire_names = status.toDF(*[field.wire_name for field in STATUS.fields])
+        under_wire_names = status.toDF(*STATUS.wire_struct.names)
         written, _, _ = together(
             spark,
             partial(tables.write, "status_lines", under_wire_names, "json"),
@@ -96,21 +110,45 @@ def status_from_feeds(
 
 
 def status_topic_dump(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
-    """Export the status topic from its beginning as JSON lines; return each with its offset."""
+    """Export the decoded status topic from its beginning as JSON lines; return each with its offset."""
     records = load(spark, data, "status_log").select("log_offset", *STATUS.columns).distinct()
-    lines = records.select("log_offset", json_line(STATUS).alias("json_line"))
-    in_order = lines.orderBy("log_offset").select("json_line")
-    Tables(spark, output).write("status_topic_dump", in_order, "text")
+    lines = records.select("log_offset", json_line(F.struct(*STATUS.columns), STATUS).alias("json_line"))
+    Tables(spark, output).write("status_topic_dump", lines.orderBy("log_offset").select("json_line"), "text")
     return lines
 
 
-def _load_lines(lines: DataFrame, layout: Layout, kind: str, tables: Tables) -> DataFrame:
-    """Parse and encode once into a load report, from which topic and quarantine are both cut."""
+def print_topic(
+    spark: SparkSession, topic: str, output: str | None = None, *, record: str = "status"
+) -> DataFrame:
+    """Export the records of any raw topic as JSON lines, in the order of partitions and offsets.
+
+    ``record`` is ``merchant``, ``tag``, ``roster``, ``tag_with_roster`` or ``status``. A delete prints as
+    ``null``; messages that cannot be read are quarantined.
+    """
+    if record not in LAYOUTS:
+        raise ValueError(f"record must be one of {', '.join(LAYOUTS)}, not {record!r}")
+    layout, tables = LAYOUTS[record], Tables(spark, output)
+    with cached(judge_messages(read_messages(spark, topic).distinct(), layout)) as judged:
+        tables.write("topic_quarantine", unusable(judged))
+        line = F.coalesce(json_line(F.col("record"), layout), F.lit("null")).alias("value")
+        lines = usable(judged).orderBy("partition_no", "log_offset").select(line)
+        return tables.write("topic_lines", lines, "text")
+
+
+def _load_lines(lines: DataFrame, kind: str, tables: Tables, forward_to: str | None) -> DataFrame:
+    """Parse and encode once into a load report, from which topic and quarantine are both cut.
+
+    The topic is stored as one landed partition with the line numbers as offsets, ready for the applications.
+    """
+    layout = LAYOUTS[kind]
     encoded = with_message(check_lines(lines, layout), layout, key=None)
     text_if_refused = F.when(F.col("verdict") != "ok", F.col("line_text"))
     report = tables.write(f"{kind}_load_report", encoded.withColumn("line_text", text_if_refused))
-    messages = valid_lines(report).select("line_no", "msg_key", "msg_value").orderBy("line_no")
+    placed = {"partition_no": F.lit(0), "log_offset": F.col("line_no"), "sent_at": F.current_timestamp()}
+    messages = valid_lines(report).withColumns(placed).select(*MESSAGE_COLUMNS).orderBy("log_offset")
     tables.write_all(**{f"{kind}_topic": messages, f"{kind}_lines_quarantine": refused_lines(report)})
+    if forward_to:
+        send(keyed_by(valid_lines(report), "id", "line_no"), forward_to)
     return report.select("line_no", "verdict", *layout.columns, F.hex("msg_value").alias("value_hex"))
 
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagflow.execution import stage
+from tagflow.functions.columns import any_null, known
 from tagflow.operators.lists import PAGE_SIZE, list_pages, whole_lists
 from tagflow.operators.skew import Salting
 from tagflow.operators.tables import current_rows, latest_by_key, upserts
@@ -15,7 +17,7 @@ from tagflow.sources.tables import load
 
 def group_table_count(spark: SparkSession, data: str) -> DataFrame:
     """How many merchants are enabled in each group now."""
-    members = current_enabled(load(spark, data, "merchant_log")).where(F.col(GROUP).isNotNull())
+    members = current_enabled(load(spark, data, "merchant_log")).where(known(GROUP))
     return members.groupBy(GROUP).agg(F.count("*").alias("n_enabled"))
 
 
@@ -26,7 +28,7 @@ def group_list_log_pages(
 
     This is the form to read for a group whose history is too long for one row.
     """
-    records = upserts(load(spark, data, "merchant_log")).where(F.col(GROUP).isNotNull())
+    records = upserts(load(spark, data, "merchant_log")).where(known(GROUP))
     records = records.select("log_offset", *MERCHANT.columns)
     pages = list_pages(records, GROUP, "log_offset", MERCHANT.columns, page_size)
     return Tables(spark, output).write_named("group_list_log_pages", pages)
@@ -48,7 +50,7 @@ def group_list_table(
     The lists are stored in pages; the view ``group_list_table`` puts them together when it is read.
     """
     log = load(spark, data, "merchant_log")
-    members = current_enabled(log, "cod_ec", "tipo_ec").where(F.col(GROUP).isNotNull())
+    members = current_enabled(log, "cod_ec", "tipo_ec").where(known(GROUP))
     pages = list_pages(members, GROUP, "id", MERCHANT.columns, page_size, sized_by=log)
     stored = Tables(spark, output).write_named("group_list_table_pages", pages)
     return named("group_list_table", _merchant_lists(stored))
@@ -81,17 +83,17 @@ def group_log_drift(spark: SparkSession, data: str) -> DataFrame:
     """
     published = load(spark, data, "group_log").select(GROUP, "log_offset", _listed_ids())
     listed = latest_by_key(published, [GROUP]).select(GROUP, F.explode("ids").alias("id"))
-    merchants = current_rows(load(spark, data, "merchant_log"), GROUP, "liberado_operacao")
-
-    members = merchants.where(is_enabled() & F.col(GROUP).isNotNull())
-    missing = members.join(listed, [GROUP, "id"], "anti").select(GROUP, "id", F.lit("not_listed"))
+    merchants = stage(current_rows(load(spark, data, "merchant_log"), GROUP, "liberado_operacao"))
+    members = merchants.where(is_enabled() & known(GROUP)).select(GROUP, "id", F.lit(True).alias("belongs"))
+    compared = listed.withColumn("is_listed", F.lit(True)).join(members, [GROUP, "id"], "full")
     finding = (
-        F.when(F.col("log_offset").isNull(), "gone")
+        F.when(F.col("belongs"), "not_listed")
+        .when(F.isnull("log_offset"), "gone")
         .when(~is_enabled(), "disabled")
-        .when(~F.col("home").eqNullSafe(F.col(GROUP)), "moved")
+        .otherwise("moved")
     )
-    checked = listed.join(merchants.withColumnRenamed(GROUP, "home"), "id", "left")
-    return checked.select(GROUP, "id", finding.alias("finding")).dropna().union(missing)
+    explained = compared.where(any_null(["is_listed", "belongs"])).join(merchants.drop(GROUP), "id", "left")
+    return explained.select(GROUP, "id", finding.alias("finding"))
 
 
 def tags_with_rosters(merchant_log: DataFrame, tag_log: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagflow.functions.columns import known
 from tagflow.functions.times import instant, midnight, to_utc, utc_day, utc_month
 from tagflow.operators.changelog import key_changes, live, one_row_per_op
 from tagflow.operators.history import count_covering, effective_spans, runs
@@ -81,7 +82,7 @@ def group_daily_tags(
     spans = _clipped(spans, to_utc(first_day), to_utc(last_day) + timedelta(days=1))
     counted = {"n_tags": F.lit(True), "n_active": F.col("ativo"), "n_blocked": F.col("bloqueio_saldo")}
     steps = (
-        spans.where(F.col(GROUP).isNotNull())
+        spans.where(known(GROUP))
         .selectExpr("*", "stack(2, start, 1, `end`, -1) AS (at, step)")
         .groupBy(GROUP, utc_day(F.timestamp_micros("at")).alias("day"))
         .agg(*[F.sum(F.when(c, F.col("step")).otherwise(0)).alias(n) for n, c in counted.items()])
@@ -124,7 +125,7 @@ def merchant_change_fanout(spark: SparkSession, data: str) -> DataFrame:
     old, new = F.col("old_key"), F.col("new_key")
     changes = key_changes(merchant_log, F.when(live(is_enabled()), F.col(GROUP)), "sent_at")
     events = one_row_per_op(changes.where(~old.eqNullSafe(new)), GROUP, leave=old, join=new)
-    memberships = effective_spans(tag_log, [GROUP]).where(F.col(GROUP).isNotNull())
+    memberships = effective_spans(tag_log, [GROUP]).where(known(GROUP))
     counted = count_covering(
         events.withColumn("at", F.unix_micros("sent_at")),
         memberships,

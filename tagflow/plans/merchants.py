@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagflow.functions.columns import known
 from tagflow.operators.changelog import filtered_changelog, rekeyed_changelog, rekeyed_records
 from tagflow.operators.tables import current_rows, identified, last_known_rows, latest_by_key, upserts
 from tagflow.records import GROUP, MERCHANT
@@ -45,7 +46,7 @@ def merchant_reduce_latest(spark: SparkSession, data: str) -> DataFrame:
 def merchant_table_by_code(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """For each business code, its holder that was updated last and how many merchants hold it."""
     merchants = current_rows(load(spark, data, "merchant_log"), *MERCHANT.values)
-    holders = merchants.where(F.col("cod_ec").isNotNull()).select(
+    holders = merchants.where(known("cod_ec")).select(
         "cod_ec", "id", "tipo_ec", "liberado_operacao", GROUP, "log_offset"
     )
     by_code = latest_by_key(holders, ["cod_ec"], n_merchants=F.count("*"))

@@ -1,19 +1,29 @@
 """Keeping a stored status table up to date month by month."""
 
-from datetime import date, datetime
+from datetime import date, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagflow.execution import scratch_folder
+from tagflow.execution import scratch_folder, stage, together
 from tagflow.functions.times import instant, utc_month
-from tagflow.records import STATUS
-from tagflow.rules import STATUS_KEY, status_transitions, with_status_names
+from tagflow.operators.changelog import compare_tables, is_change
+from tagflow.operators.incremental import regroup, transitions_at
+from tagflow.operators.skew import Salting
+from tagflow.records import GROUP, STATUS
+from tagflow.rules import (
+    STATUS_KEY,
+    STATUS_VALUES,
+    as_status_changes,
+    merchant_value,
+    status_transitions,
+    tag_value,
+    with_status_names,
+)
 from tagflow.sinks.batches import ChangeLog
 from tagflow.sinks.tables import named
 from tagflow.sources.tables import load
-from tagflow.streaming.state import StatusState
-from tagflow.streaming.status import as_status_changes
 
 
 def status_table_merge(
@@ -21,32 +31,48 @@ def status_table_merge(
 ) -> DataFrame:
     """Merge each UTC month's status inserts, updates and deletes into the table ``status_table``.
 
-    A run continues after the last month merged, up to ``last_month`` (such as ``2024-03``) or the
-    last with any record. A month is merged once; it writes only the statuses it changes, with itself
-    as ``merged_month``. The first month of a run also looks at all older records, to pick up those
-    that arrived after their own month was merged. Offsets decide which record of an id counts.
+    A run continues after the last month merged, up to ``last_month`` (such as ``2024-03``) or the last
+    with any record. A month is committed once, and writes only the statuses it changes, with itself as
+    their ``merged_month``. The logs are folded once for all the months of a run. The first of those is
+    compared with the stored table, which also picks up records that arrived after their month's merge.
     """
-    output = output or scratch_folder(spark)
-    logs = [with_status_names(load(spark, data, name)) for name in ("merchant_log", "tag_log")]
-    state = StatusState(output, *logs)
-    table = ChangeLog(spark, f"{output}/status_table", f"{STATUS.ddl()}, merged_month date", STATUS_KEY)
+    location = f"{output or scratch_folder(spark)}/status_table"
+    table = ChangeLog(spark, location, f"{STATUS.ddl()}, merged_month date", STATUS_KEY)
+    merchant_log, tag_log = load(spark, data, "merchant_log"), with_status_names(load(spark, data, "tag_log"))
 
     merged = max(table.changes.numbers, default=-1)
     last = date.fromisoformat(f"{last_month}-01") if last_month else date.max
-    unread = F.lit(True)
-    for month in _months_with_records(logs):
-        seq = month.year * 12 + month.month - 1
-        if seq <= merged or month > last:
-            continue
-        year, months = divmod(seq + 1, 12)
-        in_time = F.col("sent_at") < instant(datetime(year, months + 1, 1))
-        with state.step(*[log.where(unread & in_time) for log in logs], seq) as step:
-            changes = as_status_changes(status_transitions(*step))
-            table.emit(changes, seq, F.lit(month).alias("merged_month"))
-        unread = ~in_time
+    months = [m for m in _months_with_records(merchant_log, tag_log) if _number(m) > merged and m <= last]
+    if months:
+        _merge_months(table, months, merchant_log, tag_log)
     return named("status_table", table.read())
 
 
-def _months_with_records(logs: list[DataFrame]) -> list[date]:
-    first, second = [log.select(utc_month("sent_at")) for log in logs]
-    return sorted(month for (month,) in first.union(second).distinct().collect())
+def _merge_months(table: ChangeLog, months: list[date], merchant_log: DataFrame, tag_log: DataFrame) -> None:
+    ends = [instant(f"{month + timedelta(days=31):%Y-%m-01}") for month in months]
+
+    def by_month(log: DataFrame, value: Column) -> DataFrame:
+        return stage(regroup(transitions_at(log, value, ends), GROUP), partition_by="step")
+
+    tags, merchants, salting = together(
+        tag_log.sparkSession,
+        partial(by_month, tag_log, tag_value()),
+        partial(by_month, merchant_log, merchant_value()),
+        partial(Salting.measure, GROUP, tag_log, merchant_log),
+    )
+    for step, month in enumerate(months):
+        in_month = F.col("step") == step
+        changes = status_transitions(tags.where(in_month), merchants.where(in_month), salting)
+        if step == 0:
+            statuses = changes.select(*STATUS_KEY, "after.*")
+            changes = compare_tables(table.read(), statuses, STATUS_KEY, STATUS_VALUES).where(is_change())
+        table.emit(as_status_changes(changes), _number(month), F.lit(month).alias("merged_month"))
+
+
+def _months_with_records(merchant_log: DataFrame, tag_log: DataFrame) -> list[date]:
+    times = merchant_log.select("sent_at").union(tag_log.select("sent_at"))
+    return sorted(month for (month,) in times.select(utc_month("sent_at")).distinct().collect())
+
+
+def _number(month: date) -> int:
+    return month.year * 12 + month.month - 1

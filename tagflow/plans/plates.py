@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow.execution import stage
+from tagflow.functions.columns import known, once
 from tagflow.functions.plates import plate
 from tagflow.operators.graph import connected_components, forest_roots
 from tagflow.operators.skew import Salting
@@ -24,18 +25,18 @@ def plate_status(spark: SparkSession, data: str) -> DataFrame:
     tags = current_rows(with_status_names(tag_log), GROUP, "placa", "ativo", "bloqueado")
     claims = tags.select(
         GROUP,
-        plate("placa").alias("plate"),
+        once(plate("placa")).alias("plate"),
         "id",
         "log_offset",
         F.when(is_allowed(), F.col("log_offset")).alias("allowed_offset"),
         F.lit(1).alias("n_tags"),
-    ).where(F.col("plate").isNotNull())
+    ).where(known("plate"))
     by_group = _best_claim(claims, "plate", GROUP)
     by_code = at_enabled_codes(by_group, load(spark, data, "merchant_log"), tag_log)
     return _best_claim(by_code, "plate", "cod_ec").select(
         "plate",
         "cod_ec",
-        F.col("allowed_offset").isNotNull().alias("allowed"),
+        known("allowed_offset").alias("allowed"),
         F.col("id").alias("tag_id"),
         "n_tags",
     )
@@ -44,7 +45,7 @@ def plate_status(spark: SparkSession, data: str) -> DataFrame:
 def plate_conflicts(spark: SparkSession, data: str) -> DataFrame:
     """Plates that several active tags claim at once, with those tags."""
     tags = current_rows(load(spark, data, "tag_log"), GROUP, "placa", "ativo")
-    claims = tags.where("ativo").withColumn("plate", plate("placa")).dropna(subset="plate")
+    claims = tags.where("ativo").withColumn("plate", once(plate("placa"))).where(known("plate"))
     return (
         claims.groupBy("plate", GROUP)
         .agg(F.collect_list("id").alias("ids"))
@@ -65,9 +66,11 @@ def tag_plate_clusters(spark: SparkSession, data: str) -> DataFrame:
     pairing them. A cluster is named after its lowest tag.
     """
     rows = upserts(identified(load(spark, data, "tag_log")))
-    carried = stage(rows.select("id", plate("placa").alias("plate")).distinct())
-    anchors = stage(carried.dropna().groupBy("plate").agg(F.min("id").alias("anchor")))
-    links = carried.dropna().join(anchors, "plate").select("id", "anchor").toDF("a", "b")
+    carried = stage(rows.select("id", once(plate("placa")).alias("plate")).distinct())
+    plated = carried.where(known("plate"))
+    anchors = stage(plated.groupBy("plate").agg(F.min("id").alias("anchor")))
+    anchored = Salting.measure("plate", plated).join(plated, anchors, ["id"], ["plate"])
+    links = anchored.select("id", "anchor").toDF("a", "b")
     # A plate is counted at its anchor, so it counts once in its cluster.
     tags = (
         carried.select("id", F.lit(0).alias("n_plates"))
@@ -94,7 +97,7 @@ def tag_replacement_chains(spark: SparkSession, data: str) -> DataFrame:
     A tag replaces the one that last carried its first plate before it did.
     """
     rows = upserts(identified(load(spark, data, "tag_log")))
-    plated = rows.select("id", "log_offset", plate("placa").alias("plate")).dropna()
+    plated = rows.select("id", "log_offset", once(plate("placa")).alias("plate")).dropna()
     handovers = Timeline.of(plated, ["plate"], "log_offset").scan(holder=previous(F.col("id")))
     tags = stage(handovers.rows().groupBy("id").agg(F.min_by("holder", "log_offset").alias("previous_id")))
     roots = forest_roots(tags.dropna().toDF("node", "parent")).withColumnRenamed("node", "id")

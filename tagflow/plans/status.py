@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagflow.functions.columns import known
 from tagflow.functions.times import instant, to_utc
 from tagflow.operators.changelog import change_op, compare_tables, is_change
 from tagflow.operators.history import effective_spans, join_spans, merge_spans
-from tagflow.operators.incremental import regroup, transitions_between
+from tagflow.operators.incremental import regroup, transitions_at
 from tagflow.operators.skew import Salting
 from tagflow.operators.tables import identified, last_known_rows, latest_by_key, upserts
 from tagflow.records import GROUP, STATUS
@@ -76,10 +77,10 @@ def tag_status_delta(
         raise ValueError(f"{later} lies before {earlier}")
     merchant_log = load(spark, data, "merchant_log")
     tag_log = with_status_names(load(spark, data, "tag_log"))
-    moments = instant(earlier), instant(later)
+    ends = [instant(earlier), instant(later)]
     transitions = status_transitions(
-        regroup(transitions_between(tag_log, tag_value(), *moments), GROUP),
-        regroup(transitions_between(merchant_log, merchant_value(), *moments), GROUP),
+        regroup(transitions_at(tag_log, tag_value(), ends).where("step = 1"), GROUP),
+        regroup(transitions_at(merchant_log, merchant_value(), ends).where("step = 1"), GROUP),
         Salting.measure(GROUP, tag_log, merchant_log),
     )
     delta = transitions.select(*STATUS_KEY, change_op(), "after.*")
@@ -95,7 +96,7 @@ def status_at_tag_change(spark: SparkSession, data: str, output: str | None = No
     merchant_log, tag_log = load(spark, data, "merchant_log"), load(spark, data, "tag_log")
     code = [GROUP, "cod_ec"]
     enabled = effective_spans(merchant_log, [*code, "liberado_operacao"]).where(is_enabled())
-    open_codes = merge_spans(enabled.dropna(subset=code), code, sized_by=merchant_log)
+    open_codes = merge_spans(enabled.where(known(*code)), code, sized_by=merchant_log)
     records = (
         upserts(identified(with_status_names(tag_log)))
         .select("log_offset", "sent_at", "id", GROUP, *STATUS_VALUES)

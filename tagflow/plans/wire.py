@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from tagflow.execution import cached
 from tagflow.functions.avro import to_avro
+from tagflow.functions.columns import any_null
 from tagflow.functions.messages import frame, key_bytes
 from tagflow.functions.times import change_time
 from tagflow.operators.skew import Salting
-from tagflow.operators.tables import any_null, current_rows
-from tagflow.records import GROUP, MERCHANT, ROSTER, STATUS, TAG, TAG_WITH_ROSTER, Layout
+from tagflow.operators.tables import current_rows
+from tagflow.records import GROUP, LAYOUTS, MERCHANT, ROSTER, STATUS, TAG, TAG_WITH_ROSTER
 from tagflow.rules import (
     STATUS_KEY,
     STATUS_VALUES,
@@ -20,19 +21,19 @@ from tagflow.rules import (
     rosters,
 )
 from tagflow.sinks.tables import Tables
-from tagflow.sinks.topics import with_message
+from tagflow.sinks.topics import send, with_message
 from tagflow.sources.tables import load
 from tagflow.sources.topics import MESSAGE_COLUMNS, decode_messages, unusable, usable
 
 
 def merchant_wire_decode(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Decode the raw merchant topic into a change log, with a verdict for every message."""
-    return _decode_topic(spark, data, output, "merchant", MERCHANT)
+    return _decode_topic(spark, data, output, "merchant")
 
 
 def tag_wire_decode(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Decode the raw tag topic into a change log, with a verdict for every message."""
-    return _decode_topic(spark, data, output, "tag", TAG, changed_at=change_time("data_alteracao"))
+    return _decode_topic(spark, data, output, "tag", changed_at=change_time("data_alteracao"))
 
 
 def status_topic_write(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
@@ -123,9 +124,17 @@ def merchant_topic_replay(
     return usable(decode_messages(topic, MERCHANT)).select(*log.columns)
 
 
+def send_table(spark: SparkSession, output: str, table: str, topic: str) -> DataFrame:
+    """Send a stored table of messages, such as ``status_topic`` or ``group_topic``, to a topic."""
+    messages = Tables(spark, output).read(table)
+    send(messages, topic)
+    return messages
+
+
 def _decode_topic(
-    spark: SparkSession, data: str, output: str | None, kind: str, layout: Layout, **derived: Column
+    spark: SparkSession, data: str, output: str | None, kind: str, **derived: Column
 ) -> DataFrame:
+    layout = LAYOUTS[kind]
     columns = ["partition_no", "log_offset", "sent_at", "verdict", *layout.columns, *derived]
     with cached(decode_messages(load(spark, data, f"{kind}_wire").distinct(), layout)) as decoded:
         records, quarantine = Tables(spark, output).write_all(

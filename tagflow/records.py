@@ -16,11 +16,15 @@ from pyspark.sql.types import (
 
 
 class Field(NamedTuple):
-    """A required field: its column in our tables, its name in JSON and Avro, and its type."""
+    """A required field: its column in our tables, its name in JSON and Avro, and its type.
+
+    A field that holds other records also has a ``wire_type``, with their wire names.
+    """
 
     column: str
     wire_name: str
     type: DataType
+    wire_type: DataType | None = None
 
 
 @dataclass(frozen=True)
@@ -43,6 +47,11 @@ class Layout:
     def struct(self) -> StructType:
         return StructType([StructField(field.column, field.type) for field in self.fields])
 
+    @property
+    def wire_struct(self) -> StructType:
+        """Like ``struct``, but under the wire names at every level."""
+        return StructType([StructField(f.wire_name, f.wire_type or f.type) for f in self.fields])
+
     def ddl(self, *columns: str) -> str:
         """The given columns, or all of them, as a schema string."""
         types = {field.column: field.type.simpleString() for field in self.fields}
@@ -79,7 +88,7 @@ ROSTER = Layout(
     13,
     (
         Field("cod_grupo_ec", "codGrupoEc", LongType()),
-        Field("ecs", "Ecs", ArrayType(MERCHANT.struct)),
+        Field("ecs", "Ecs", ArrayType(MERCHANT.struct), ArrayType(MERCHANT.wire_struct)),
     ),
 )
 
@@ -87,8 +96,8 @@ TAG_WITH_ROSTER = Layout(
     14,
     (
         Field("id", "id", LongType()),
-        Field("identificador", "Identificador", TAG.struct),
-        Field("ecs", "Ecs", ArrayType(MERCHANT.struct)),
+        Field("identificador", "Identificador", TAG.struct, TAG.wire_struct),
+        Field("ecs", "Ecs", ArrayType(MERCHANT.struct), ArrayType(MERCHANT.wire_struct)),
     ),
 )
 
@@ -106,5 +115,13 @@ STATUS = Layout(
     ),
 )
 
+LAYOUTS = {
+    "merchant": MERCHANT,
+    "tag": TAG,
+    "roster": ROSTER,
+    "tag_with_roster": TAG_WITH_ROSTER,
+    "status": STATUS,
+}
+
 # The column that ties tags to merchants.
 GROUP = "cod_grupo_ec"

@@ -7,8 +7,9 @@ Inactive and blocked tags have one too: the status is what tells a merchant to r
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagflow.functions.columns import known
 from tagflow.operators.changelog import is_change, live
-from tagflow.operators.incremental import join_transitions, regroup
+from tagflow.operators.incremental import MOMENTS, join_transitions, regroup
 from tagflow.operators.lists import ordered_list
 from tagflow.operators.skew import Salting
 from tagflow.operators.tables import current_rows
@@ -50,7 +51,7 @@ def current_enabled(merchant_log: DataFrame, *columns: str) -> DataFrame:
 
 def rosters(merchants: DataFrame) -> DataFrame:
     """One row per group with its merchants in ``ecs``, by ascending id."""
-    members = merchants.where(F.col(GROUP).isNotNull()).groupBy(GROUP)
+    members = merchants.where(known(GROUP)).groupBy(GROUP)
     return members.agg(
         F.count("*").alias("n_ecs"), ordered_list(F.struct(*MERCHANT.columns), "id").alias("ecs")
     )
@@ -58,8 +59,7 @@ def rosters(merchants: DataFrame) -> DataFrame:
 
 def codes_of(merchants: DataFrame) -> DataFrame:
     """The distinct codes of each group's merchants."""
-    known = merchants.where(F.col(GROUP).isNotNull() & F.col("cod_ec").isNotNull())
-    return known.select(GROUP, "cod_ec").distinct()
+    return merchants.where(known(GROUP, "cod_ec")).select(GROUP, "cod_ec").distinct()
 
 
 def at_enabled_codes(rows: DataFrame, merchant_log: DataFrame, tag_log: DataFrame) -> DataFrame:
@@ -90,14 +90,18 @@ def status_transitions(tags: DataFrame, merchants: DataFrame, salting: Salting)
     long as one enabled merchant of the group has it, and a tag that moves between two groups with
     the same code keeps its status there. Only tags that moved are shuffled again to find that out.
     """
-    moments = ("before", "after")
-    held = [F.when(F.count(moment) > 0, True).alias(moment) for moment in moments]
+    held = [F.when(F.count(moment) > 0, True).alias(moment) for moment in MOMENTS]
     codes = regroup(merchants, "cod_ec").groupBy(GROUP, "cod_ec").agg(*held)
 
     def statuses(some_tags: DataFrame) -> DataFrame:
         pairs = join_transitions(some_tags, codes, salting, "id", "cod_ec")
-        return pairs.select(*STATUS_KEY, *[F.col(f"{m}.left.status").alias(m) for m in moments])
+        return pairs.selectExpr(*STATUS_KEY, "before.status AS before", "after.status AS after")
 
     of_movers = statuses(tags.where("moved")).groupBy(*STATUS_KEY)
-    of_movers = of_movers.agg(*[F.max(moment).alias(moment) for moment in moments])
+    of_movers = of_movers.agg(*[F.max(moment).alias(moment) for moment in MOMENTS])
     return statuses(tags.where(~F.col("moved"))).union(of_movers).where(is_change())
+
+
+def as_status_changes(transitions: DataFrame) -> DataFrame:
+    """Complete the ``after`` of status transitions to all fields of a status outside its key."""
+    return transitions.withColumn("after", F.col("after").withField("id_ident", F.col("id")))

@@ -27,7 +27,8 @@ class BatchLog:
         self.commits = Commits(spark, location, "batch=")
         self.numbers = self.commits.numbers()
         self._partition_by = partition_by
-        self._columns = self.scan([]).columns
+        self._empty = spark.sql(f"SELECT inline(cast(NULL AS array<struct<{self.schema}>>)) LIMIT 0")
+        self._columns = self._empty.columns
 
     def append(self, rows: DataFrame, seq: int) -> DataFrame:
         """Commit a batch unless it is there already, and return it as stored."""
@@ -46,8 +47,7 @@ class BatchLog:
 
     def scan(self, folders: Sequence[str]) -> DataFrame:
         """Folders with this log's schema. For none, a frame that the optimizer knows is empty."""
-        rows = self.spark.read.schema(self.schema).parquet(*folders)
-        return rows if folders else rows.limit(0)
+        return self.spark.read.schema(self.schema).parquet(*folders) if folders else self._empty
 
 
 class UpsertTable:
@@ -73,11 +73,20 @@ class UpsertTable:
             self._merged.add(seq)
         return written
 
+    def absent(self, rows: DataFrame, seq: int) -> DataFrame:
+        """One copy of each of a batch's rows whose key no earlier batch has stored."""
+        return rows.distinct().join(self.lookup(rows.select(*self.keys), seq - 1), self.keys, "anti")
+
+    def insert(self, rows: DataFrame, seq: int) -> DataFrame:
+        """Store those rows whose key is new; rows with equal keys must be copies."""
+        return self.upsert(self.absent(rows, seq), seq)
+
     def accumulate(self, rows: DataFrame, seq: int, totals: Mapping[str, Column]) -> DataFrame:
         """Merge rows into their keys' stored rows by aggregates that can be applied repeatedly."""
 
         def summed(parts: DataFrame) -> DataFrame:
-            return parts.groupBy(*self.keys).agg(*[total.alias(name) for name, total in totals.items()])
+            sums = parts.groupBy(*self.keys).agg(*[total.alias(name) for name, total in totals.items()])
+            return sums.sortWithinPartitions(*self.keys)
 
         if self.is_empty(seq - 1):
             return self.upsert(summed(rows), seq)
@@ -101,10 +110,12 @@ class UpsertTable:
         rows = self.history(upto)
         return self._current(rows if self.is_empty(upto) else matching(rows, wanted), upto)
 
+    def newest(self, rows: DataFrame, keys: Sequence[str], upto: int | None) -> DataFrame:
+        """The last row per key among rows of the history; a single part needs no fold."""
+        return latest_by_key(rows, keys, "seq") if len(self._parts(upto)) > 1 else rows
+
     def _current(self, rows: DataFrame, upto: int | None) -> DataFrame:
-        if len(self._parts(upto)) > 1:
-            rows = latest_by_key(rows, self.keys, "seq")
-        return rows.drop("seq")
+        return self.newest(rows, self.keys, upto).drop("seq")
 
     def _parts(self, upto: int | None, after: int = -1) -> list[str]:
         """The fewest folders that hold the batches above ``after`` and up to ``upto``."""

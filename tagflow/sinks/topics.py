@@ -29,22 +29,17 @@ def with_message(rows: DataFrame, layout: Layout, key: str | None) -> DataFrame:
 
 
 def send(messages: DataFrame, location: str, *headers: str) -> None:
-    """Append messages to ``kafka://host:port/topic``, or to a folder in the same shape.
+    """Append messages to ``kafka://host:port/topic`` or to a Parquet folder, at least once.
 
-    Delivery is at least once. The ``headers`` columns go along as text; they tell consumers which
-    of the records under a key a delete removes.
+    The ``headers`` columns go along as text; they tell consumers which of the records under a key a
+    delete removes.
     """
-    entries = [
-        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
-        for name in headers
-    ]
-    writer = messages.select(
-        F.col("msg_key").alias("key"),
-        F.col("msg_value").alias("value"),
-        F.array(*entries).cast("array<struct<key: string, value: binary>>").alias("headers"),
-    ).write
+    entries = [F.expr(f"named_struct('key', '{name}', 'value', binary(string({name})))") for name in headers]
+    header_list = F.array(*entries).cast("array<struct<key: string, value: binary>>")
+    outgoing = messages.select("msg_key", "msg_value", header_list.alias("headers"))
     if is_kafka(location):
         servers, topic = kafka_address(location)
-        writer.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+        writer = outgoing.toDF("key", "value", "headers").write.format("kafka")
+        writer.option("kafka.bootstrap.servers", servers).option("topic", topic).save()
     else:
-        writer.parquet(location, mode="append")
+        outgoing.write.parquet(location, mode="append")

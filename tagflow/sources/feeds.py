@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagflow.execution import stage
-from tagflow.functions.strict_json import exactly, json_object
-from tagflow.operators.tables import any_null, only_if
+from tagflow.functions.columns import any_null, once, only_if
+from tagflow.functions.strict_json import json_record
 from tagflow.records import Layout
 from tagflow.sources.tables import LINES
 
@@ -55,20 +55,15 @@ def check_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     members are ignored, and the last value of a repeated name counts.
     """
     text = F.col("line_text")
-    parsed = lines.withColumn("object", json_object(text, [f.wire_name for f in layout.fields]))
-    typed = parsed.withColumns(
-        {f.column: exactly(F.col("object")[f.wire_name], f.type) for f in layout.fields}
-    )
-    judged = typed.withColumn(
+    parsed = lines.withColumn("record", once(json_record(text, layout)))
+    judged = parsed.withColumns({f.column: F.col(f"record.{f.wire_name}") for f in layout.fields}).withColumn(
         "verdict",
-        F.when(F.btrim(text, F.lit(" \t\r\n")) == "", "blank")
-        .when(F.col("object").isNull(), "malformed")
+        F.when(text.rlike(r"\A[ \t\r\n]*+\z"), "blank")
+        .when(F.isnull("record"), "malformed")
         .when(any_null(layout.columns), "invalid")
         .otherwise("ok"),
     )
-    fields = only_if(F.col("verdict") == "ok", *layout.columns)
-    # Filters stop at a generator. Pushed below it, they would parse the line once per field.
-    return judged.select(*lines.columns, F.inline(F.array(F.struct("verdict", *fields))))
+    return judged.select(*lines.columns, "verdict", *only_if(F.col("verdict") == "ok", *layout.columns))
 
 
 def valid_lines(checked: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagflow.functions.columns import once
 from tagflow.functions.messages import FRAME_BYTES, frame, key_number, value_record
 from tagflow.records import Layout
+from tagflow.sources.tables import MESSAGES
 
 MESSAGE_COLUMNS = ["partition_no", "log_offset", "sent_at", "msg_key", "msg_value"]
 
@@ -30,6 +32,17 @@ def kafka_address(location: str) -> tuple[str, str]:
     return parts.netloc, topic
 
 
+def kafka_options(spark: SparkSession, location: str) -> dict[str, str]:
+    """Options that read a topic from its earliest record, with all cores however few its partitions."""
+    servers, topic = kafka_address(location)
+    return {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
+    }
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source in the shape of a landed topic."""
     return records.select(
@@ -41,25 +54,41 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
-def decode_messages(messages: DataFrame, layout: Layout) -> DataFrame:
-    """Add a ``verdict`` and the layout's columns to every message; no message can fail the job.
+def read_messages(spark: SparkSession, location: str) -> DataFrame:
+    """All that a topic holds now, from ``kafka://host:port/topic`` or from landed files."""
+    if not is_kafka(location):
+        return spark.read.schema(MESSAGES).parquet(location)
+    return from_kafka(spark.read.format("kafka").options(**kafka_options(spark, location)).load())
+
+
+def judge_messages(messages: DataFrame, layout: Layout) -> DataFrame:
+    """Add a ``verdict`` to every message and the ``record`` to those that are ``ok``.
 
-    ``ok`` fills all columns, whatever the key says. ``delete`` fills the id from the key.
-    ``bad_key``, ``bad_frame``, ``unknown_schema`` and ``bad_body`` fill none.
+    A null value is a ``delete`` if its key is a number, else a ``bad_key``. Other values can be
+    ``bad_frame``, ``unknown_schema`` or ``bad_body``. No message can fail the job.
     """
-    value, deleted_id, verdict = F.col("msg_value"), key_number("msg_key"), F.col("verdict")
+    value = F.col("msg_value")
     framed = (F.length(value) >= FRAME_BYTES) & (F.substring(value, 1, 1) == F.lit(b"\x00"))
-    judged = messages.withColumn("record", value_record(value, layout)).withColumn(
+    judged = messages.withColumn("record", once(value_record(value, layout))).withColumn(
         "verdict",
-        F.when(value.isNull(), F.when(deleted_id.isNull(), "bad_key").otherwise("delete"))
+        F.when(value.isNull(), F.when(key_number("msg_key").isNull(), "bad_key").otherwise("delete"))
         .when(~framed, "bad_frame")
         .when(F.substring(value, 1, FRAME_BYTES) != frame(layout), "unknown_schema")
-        .when(F.col("record").isNull(), "bad_body")
+        .when(F.isnull("record"), "bad_body")
         .otherwise("ok"),
     )
-    fields = {name: F.when(verdict == "ok", F.col("record")[name]) for name in layout.columns}
-    fields["id"] = fields["id"].when(verdict == "delete", deleted_id)
-    return judged.withColumns(fields).drop("record")
+    return judged.withColumn("record", F.when(F.col("verdict") == "ok", F.col("record")))
+
+
+def decode_messages(messages: DataFrame, layout: Layout) -> DataFrame:
+    """Add a ``verdict`` and the layout's columns to every message.
+
+    A record fills all columns, whatever its key says. A delete fills the first from its key.
+    """
+    fields = {name: F.col(f"record.{name}") for name in layout.columns}
+    key = layout.columns[0]
+    fields[key] = F.when(F.col("verdict") == "delete", key_number("msg_key")).otherwise(fields[key])
+    return judge_messages(messages, layout).withColumns(fields).drop("record")
 
 
 def usable(decoded: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tagflow.execution import cached, together
 from tagflow.functions.messages import key_bytes
 from tagflow.operators.incremental import regroup
 from tagflow.records import GROUP, MERCHANT, STATUS, TAG
-from tagflow.rules import STATUS_KEY, status_transitions, with_status_names
+from tagflow.rules import STATUS_KEY, as_status_changes, status_transitions, with_status_names
 from tagflow.sinks.batches import BatchLog, ChangeLog, UpsertTable
 from tagflow.sinks.tables import named
 from tagflow.sinks.topics import in_key_order, keyed_by, send, with_message
@@ -23,10 +23,9 @@ from tagflow.sources.topics import MESSAGE_ORDER, decode_messages, unusable, usa
 from tagflow.streaming.deliveries import Ledger
 from tagflow.streaming.run import StreamRun, require_locations
 from tagflow.streaming.state import StatusState, TrackedTable
-from tagflow.streaming.status import as_status_changes, status_log
+from tagflow.streaming.status import status_log
 
 _POSITION = "log_offset bigint, partition_no int, kind string"
-_QUARANTINED = f"kind string, {MESSAGES}, verdict string"
 _KEYED = f"out_key bigint, id bigint, {MESSAGES}"
 
 
@@ -50,7 +49,7 @@ def run_rekey_app(
     """
     topics = _read_topics(spark, merchants, tags, run)
     ledger = Ledger(spark, run.location("handled_messages"), _POSITION)
-    quarantine = BatchLog(spark, run.location("quarantine"), _QUARANTINED)
+    quarantine = _quarantine(spark, run)
     logs = {n: BatchLog(spark, run.location(n), _KEYED) for n in ("merchants_by_id", "tags_by_group")}
     enabled = ChangeLog(spark, run.location("enabled_by_group"), _KEYED, ["out_key", "id"])
     latest = TrackedTable(
@@ -62,7 +61,8 @@ def run_rekey_app(
 
     def forward(name: str, messages: DataFrame) -> None:
         if forward_to:
-            send(in_key_order(messages, "id", *MESSAGE_ORDER), f"{forward_to}/{name}", "id")
+            # Only messages that one task sends stay in order, so here an id is not split.
+            send(keyed_by(messages, "id", *MESSAGE_ORDER), f"{forward_to}/{name}", "id")
 
     def rekey(name: str, decoded: DataFrame, key: str, seq: int) -> None:
         keyed = usable(decoded).withColumns({"out_key": F.col(key), "msg_key": key_bytes(key)})
@@ -77,14 +77,14 @@ def run_rekey_app(
         forward("enabled_by_group", enabled.emit(keyed, seq, "msg_key"))
 
     def handle(batch: DataFrame, seq: int) -> None:
-        new_merchants, new_tags = _decoded(ledger.unseen(batch, seq))
+        new_merchants, new_tags = _decoded(ledger.absent(batch, seq))
         with cached(new_merchants), cached(new_tags):
             together(
                 spark,
                 partial(rekey, "merchants_by_id", new_merchants, "id", seq),
                 partial(rekey, "tags_by_group", new_tags, GROUP, seq),
                 partial(track, new_merchants, seq),
-                partial(quarantine.append, _unusable(new_merchants, new_tags), seq),
+                partial(quarantine.insert, _unusable(new_merchants, new_tags), seq),
                 partial(ledger.record, batch, seq),
             )
 
@@ -112,15 +112,13 @@ def run_status_app(
     Each batch writes upserts and retractions keyed by tag id. Returns the statuses that they leave.
     """
     topics = _read_topics(spark, merchants, tags, run)
-    position = ["log_offset", "partition_no", "kind"]
-    quarantine = UpsertTable(spark, run.location("quarantine"), _QUARANTINED, position)
+    quarantine = _quarantine(spark, run)
     state = StatusState(run.output, *_as_logs(*_decoded(topics)), F.struct(*MESSAGE_ORDER))
     status = status_log(spark, run.location("tag_status"))
 
     def publish(logs: list[DataFrame], seq: int) -> None:
-        with state.step(*logs, seq) as step:
-            changes = as_status_changes(status_transitions(*step))
-            written = status.emit(keyed_by(changes, *STATUS_KEY), seq)
+        changes = as_status_changes(status_transitions(*state.step(*logs, seq)))
+        written = status.emit(keyed_by(changes, *STATUS_KEY), seq)
         if forward_to:
             send(with_message(written, STATUS, "id"), f"{forward_to}/tag_status", "cod_ec")
 
@@ -130,7 +128,7 @@ def run_status_app(
             together(
                 spark,
                 partial(publish, _as_logs(new_merchants, new_tags), seq),
-                partial(quarantine.upsert, _unusable(new_merchants, new_tags).distinct(), seq),
+                partial(quarantine.insert, _unusable(new_merchants, new_tags), seq),
             )
 
     run.follow(topics, handle)
@@ -147,6 +145,11 @@ def _read_topics(spark: SparkSession, merchants: str, tags: str, run: StreamRun)
     return first.unionByName(run.read_topic(spark, tags).withColumn("kind", F.lit("tag")))
 
 
+def _quarantine(spark: SparkSession, run: StreamRun) -> UpsertTable:
+    schema = f"kind string, {MESSAGES}, verdict string"
+    return UpsertTable(spark, run.location("quarantine"), schema, ["log_offset", "partition_no", "kind"])
+
+
 def _decoded(messages: DataFrame) -> list[DataFrame]:
     return [
         decode_messages(messages.where(F.col("kind") == kind), layout)

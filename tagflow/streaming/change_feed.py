@@ -1,9 +1,12 @@
 """Every intermediate status change, also those that a later record of the same batch undoes."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagflow.execution import cached
+from tagflow.execution import stage, together
+from tagflow.functions.columns import known
 from tagflow.operators.changelog import is_change
 from tagflow.operators.history import ALWAYS, FOREVER, join_spans
 from tagflow.operators.incremental import regroup
@@ -12,8 +15,8 @@ from tagflow.operators.tables import identified
 from tagflow.operators.timeline import Timeline, following, max_before, previous
 from tagflow.records import GROUP
 from tagflow.sinks.batches import BatchLog
-from tagflow.streaming.run import StreamRun, interleave, separate
-from tagflow.streaming.state import StatusState, TrackedTable
+from tagflow.streaming.run import StreamRun
+from tagflow.streaming.state import Members, StatusState, TrackedTable
 from tagflow.streaming.status import PAIR_KEY, PAIR_SCHEMA, pair_value, read_logs
 
 # Consumers apply changes in this order.
@@ -38,26 +41,25 @@ def status_change_feed(spark: SparkSession, data: str, run: StreamRun | None = N
     state = StatusState(run.output, *streams)
     feed = BatchLog(spark, run.location("status_change_feed"), _SCHEMA)
 
-    def handle(batch: DataFrame, seq: int) -> None:
-        merchant_rows, tag_rows = separate(batch)
-        merchant_nets, tag_nets = state.apply(merchant_rows, tag_rows, seq)
-        with (
-            cached(_changes(merchant_rows, state.merchants.value, merchant_nets)) as of_merchants,
-            cached(_changes(tag_rows, state.tags.value, tag_nets)) as of_tags,
-            cached(_spans(of_merchants, state.merchants, of_tags, seq)) as merchant_spans,
-            cached(_spans(of_tags, state.tags, of_merchants, seq)) as tag_spans,
-        ):
-            own, other = F.col("after"), F.col("value")
-            by_merchants = _effects(_as_merchant(of_merchants), tag_spans, "merchant", pair_value(other, own))
-            by_tags = _effects(of_tags, _as_merchant(merchant_spans), "tag", pair_value(own, other))
-            feed.append(by_merchants.union(by_tags).orderBy(*FEED_ORDER[1:], *PAIR_KEY), seq)
-
-    run.follow(interleave(*streams), handle)
+    def handle(merchant_rows: DataFrame, tag_rows: DataFrame, seq: int) -> None:
+        merchants, tags = together(
+            spark,
+            partial(_changes, merchant_rows, state.merchants, seq),
+            partial(_changes, tag_rows, state.tags, seq),
+        )
+        first, second = together(
+            spark,
+            lambda: _by_merchants(merchants, tags, state.tags.members(merchants.select(GROUP), seq - 1)),
+            lambda: _by_tags(tags, merchants, state.merchants.members(tags.select(GROUP), seq - 1)),
+        )
+        feed.append(first.union(second).orderBy(*FEED_ORDER[1:], *PAIR_KEY), seq)
+
+    run.follow_both(*streams, handle)
     return feed.read()
 
 
-def _changes(rows: DataFrame, value: Column, net_transitions: DataFrame) -> DataFrame:
-    """Each record's transition by group, with when it takes effect (``at``) and ``until`` when.
+def _changes(rows: DataFrame, table: TrackedTable, seq: int) -> DataFrame:
+    """Store a batch, and return each record's transition by group, in effect from ``at`` to ``until``.
 
     An id's stored value joins its records as an opening row, placed just behind the stored offset.
     Records that have no opening row before them are older than what is stored.
@@ -65,12 +67,12 @@ def _changes(rows: DataFrame, value: Column, net_transitions: DataFrame) -> Data
     records = identified(rows).select(
         "id",
         (F.col("log_offset") * 2).alias("place"),
-        value.alias("after"),
+        table.value.alias("after"),
         "log_offset",
         F.unix_micros("sent_at").alias("sent"),
     )
     place = F.coalesce(F.col("version_before") * 2 + 1, F.lit(ALWAYS))
-    openings = net_transitions.select("id", place.alias("place"), F.col("before").alias("after"))
+    openings = table.apply(rows, seq).select("id", place.alias("place"), F.col("before").alias("after"))
     is_opening = F.isnull("log_offset")
     changes = (
         Timeline.of(records.unionByName(openings, allowMissingColumns=True), ["id"], "place")
@@ -84,25 +86,37 @@ def _changes(rows: DataFrame, value: Column, net_transitions: DataFrame) -> Data
         .scan(until=following(F.col("at")))
         .rows()
     )
-    return regroup(changes.select("id", "log_offset", "at", "until", "before", "after"), GROUP)
+    return regroup(stage(changes.select("id", "log_offset", "at", "until", "before", "after")), GROUP)
+
+
+def _by_merchants(changes: DataFrame, tag_changes: DataFrame, tags: Members) -> DataFrame:
+    salting = Salting.measure(GROUP, changes, tags.sized_by.union(tag_changes.select(GROUP)))
+    # At equal times merchants go first, so they see each tag change a microsecond later.
+    spans = _spans(tag_changes, tags.rows).withColumns({edge: F.col(edge) + 1 for edge in ("start", "end")})
+    pairs = join_spans(_as_merchant(changes), spans, salting, ["log_offset"], ["id", "start"])
+    return _as_feed(pairs, "merchant", pair_value(F.col("value"), F.col("after")))
+
+
+def _by_tags(changes: DataFrame, merchant_changes: DataFrame, merchants: Members) -> DataFrame:
+    salting = Salting.measure(GROUP, changes, merchants.sized_by.union(merchant_changes.select(GROUP)))
+    spans = _as_merchant(_spans(merchant_changes, merchants.rows))
+    pairs = join_spans(changes, spans, salting, ["log_offset"], ["merchant_id", "start"])
+    return _as_feed(pairs, "tag", pair_value(F.col("after"), F.col("value")))
 
 
-def _spans(changes: DataFrame, table: TrackedTable, opposite: DataFrame, seq: int) -> DataFrame:
-    """When each member had which ``value``, in the groups where the opposite side has changes."""
+def _spans(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """When each member had which ``value``: the stored one until its first change, then each new one."""
 
     def spans(rows: DataFrame, start: Column) -> DataFrame:
         end = F.coalesce("until", F.lit(FOREVER)).alias("end")
-        present = rows.where(F.col("after").isNotNull())
+        present = rows.where(known("after"))
         return present.select(GROUP, "id", F.col("after").alias("value"), start.alias("start"), end)
 
-    first_changes = changes.groupBy("id").agg(F.min("at").alias("until"))
-    stored = table.members(opposite.select(GROUP), seq - 1).join(first_changes, "id", "left")
-    return spans(changes, F.col("at")).union(spans(stored, F.lit(ALWAYS)))
+    opening = stored.join(changes.groupBy("id").agg(F.min("at").alias("until")), "id", "left")
+    return spans(changes, F.col("at")).union(spans(opening, F.lit(ALWAYS)))
 
 
-def _effects(changes: DataFrame, spans: DataFrame, cause: str, status: Column) -> DataFrame:
-    salting = Salting.measure(GROUP, changes, spans)
-    pairs = join_spans(changes, spans, salting, ["log_offset"], spans.columns)
+def _as_feed(pairs: DataFrame, cause: str, status: Column) -> DataFrame:
     return pairs.withColumn("status", status).select(
         F.timestamp_micros("at").alias("caused_at"),
         F.lit(cause).alias("cause"),

@@ -18,16 +18,11 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     return judged.where("_is_new").drop("_is_new")
 
 
-class Ledger:
-    """The positions of the records that earlier batches delivered. For rows too wide for state."""
+class Ledger(UpsertTable):
+    """The positions of the records that have been delivered. For rows too wide for state."""
 
     def __init__(self, spark: SparkSession, location: str, position: str):
-        self._seen = UpsertTable(spark, location, position, StructType.fromDDL(position).names)
-
-    def unseen(self, batch: DataFrame, seq: int) -> DataFrame:
-        """One copy of each record of a batch that no earlier batch had."""
-        position = self._seen.keys
-        return batch.distinct().join(self._seen.lookup(batch.select(*position), seq - 1), position, "anti")
+        super().__init__(spark, location, position, StructType.fromDDL(position).names)
 
     def record(self, batch: DataFrame, seq: int) -> None:
-        self._seen.upsert(batch.select(*self._seen.keys).distinct(), seq)
+        self.upsert(batch.select(*self.keys).distinct().sortWithinPartitions(*self.keys), seq)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow.execution import cached
+from tagflow.functions.columns import known
 from tagflow.operators.changelog import is_change, live
 from tagflow.operators.incremental import regroup
 from tagflow.operators.tables import identified, upserts
@@ -49,7 +50,7 @@ def stream_group_counts(spark: SparkSession, data: str, run: StreamRun | None =
 
     def handle(batch: DataFrame, seq: int) -> None:
         with cached(batch):
-            received = upserts(batch).where(F.col(GROUP).isNotNull())
+            received = upserts(batch).where(known(GROUP))
             changes = regroup(merchants.apply(batch, seq), GROUP).where(is_change())
             joined_or_left = F.when(F.isnull("after"), -1).otherwise(1)
             steps = increments(received, 1, F.lit(0)).union(increments(changes, 0, joined_or_left))
@@ -69,7 +70,7 @@ def stream_group_list(spark: SparkSession, data: str, run: StreamRun | None = No
 
     def handle(batch: DataFrame, seq: int) -> None:
         changed = regroup(merchants.apply(batch, seq), GROUP).where(is_change()).select(GROUP)
-        members = merchants.members(changed, seq).select("id", "after.*")
+        members = merchants.members(changed, seq).rows.select("id", "after.*")
         renewed = rosters(members).select(GROUP, F.struct("n_ecs", "ecs").alias("after"))
         lists.emit(changed.distinct().join(renewed, GROUP, "left"), seq)
 

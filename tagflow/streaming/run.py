@@ -5,12 +5,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tagflow.execution import scratch_folder, settings
+from tagflow.execution import cached, scratch_folder, settings, short_lived_scratch
 from tagflow.files import Folder
+from tagflow.functions.columns import known
 from tagflow.sources.tables import MESSAGES, SCHEMAS, table_location
-from tagflow.sources.topics import from_kafka, is_kafka, kafka_address
+from tagflow.sources.topics import from_kafka, is_kafka, kafka_options
 
 # No row is ever too late, so state grows with the keys and belongs on disk rather than on the heap.
 _STATE_DEFAULTS = {
@@ -64,15 +64,9 @@ class StreamRun:
         """Raw messages from ``kafka://host:port/topic`` or from landed files, from the earliest."""
         if not is_kafka(location):
             return self._read_files(spark, location, MESSAGES)
-        servers, topic = kafka_address(location)
-        options = {
-            "kafka.bootstrap.servers": servers,
-            "subscribe": topic,
-            "startingOffsets": "earliest",
-            "maxOffsetsPerTrigger": max(1, self.batch_bytes // _BYTES_PER_MESSAGE),
-            "minPartitions": spark.sparkContext.defaultParallelism,
-        }
-        return from_kafka(spark.readStream.format("kafka").options(**options).load())
+        reader = spark.readStream.format("kafka").options(**kafka_options(spark, location))
+        batch_messages = max(1, self.batch_bytes // _BYTES_PER_MESSAGE)
+        return from_kafka(reader.option("maxOffsetsPerTrigger", batch_messages).load())
 
     def follow(self, stream: DataFrame, handle: Callable[[DataFrame, int], object]) -> None:
         """Call ``handle`` with each batch of new or updated rows and its number, from 1.
@@ -85,7 +79,7 @@ class StreamRun:
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             # A stateful stream turns adaptive execution off, also for the batch queries run here.
-            with settings(batch.sparkSession, adaptive):
+            with settings(batch.sparkSession, adaptive), short_lived_scratch():
                 handle(batch, batch_id + 1)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -98,6 +92,18 @@ class StreamRun:
         finally:
             query.stop()
 
+    def follow_both(
+        self, first: DataFrame, second: DataFrame, handle: Callable[[DataFrame, DataFrame, int], object]
+    ) -> None:
+        """Like :meth:`follow` for two streams, with one checkpoint and one batch number for both."""
+        one, other = first.selectExpr("struct(*) AS one"), second.selectExpr("struct(*) AS other")
+
+        def separate(batch: DataFrame, seq: int) -> None:
+            with cached(batch):
+                handle(*[batch.where(known(side)).select(f"{side}.*") for side in batch.columns], seq)
+
+        self.follow(one.unionByName(other, allowMissingColumns=True), separate)
+
     def _read_files(self, spark: SparkSession, location: str, schema: str) -> DataFrame:
         if Folder(spark, location).is_file():
             # The file source takes a folder or a pattern, so a single file is named by a pattern.
@@ -128,14 +134,3 @@ def require_locations(**locations: str | None) -> None:
     """Refuse to go on unless every location is given."""
     if missing := [name for name, location in locations.items() if not (location or "").strip()]:
         raise ValueError(f"missing location: {', '.join(missing)}")
-
-
-def interleave(merchants: DataFrame, tags: DataFrame) -> DataFrame:
-    """Both streams as one, so that one checkpoint and one batch number cover them."""
-    one = merchants.select(F.struct("*").alias("merchant"))
-    return one.unionByName(tags.select(F.struct("*").alias("tag")), allowMissingColumns=True)
-
-
-def separate(batch: DataFrame) -> list[DataFrame]:
-    """The merchant rows and the tag rows of a batch of interleaved streams."""
-    return [batch.where(F.col(kind).isNotNull()).select(f"{kind}.*") for kind in ("merchant", "tag")]

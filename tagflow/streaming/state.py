@@ -5,25 +5,31 @@ per-key state function would take a hot key's rows, or a hot group's members, in
 state lies in tables and each batch is an ordinary, pre-aggregated and salted query over them.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagflow.execution import cached, together
+from tagflow.execution import together
+from tagflow.functions.columns import known, once
 from tagflow.operators.changelog import is_change
-from tagflow.operators.incremental import regroup
+from tagflow.operators.incremental import MOMENTS, regroup
 from tagflow.operators.lookup import matching
 from tagflow.operators.skew import Salting
-from tagflow.operators.tables import identified, latest_by_key
+from tagflow.operators.tables import identified
 from tagflow.records import GROUP
 from tagflow.rules import merchant_value, tag_value
 from tagflow.sinks.batches import UpsertTable
 
 
+class Members(NamedTuple):
+    """The group, id and value ``after`` of members, and a far cheaper frame with their groups' sizes."""
+
+    rows: DataFrame
+    sized_by: DataFrame
+
+
 class TrackedTable:
     """The latest ``value`` of each id in a change log with the columns of ``like``.
 
@@ -43,11 +49,13 @@ class TrackedTable:
 
     def apply(self, changes: DataFrame, seq: int) -> DataFrame:
         """Store a batch, and return the transitions of the ids for which it had a newer record."""
-        arrived = identified(changes).select("id", self.value.alias("after"), self._version.alias("version"))
-        known = self.stored.lookup(arrived.select("id"), seq - 1)
-        known = known.select(*arrived.columns, F.col("version").alias("version_before"))
+        arrived = identified(changes).select(
+            "id", once(self.value).alias("after"), self._version.alias("version")
+        )
+        stored = self.stored.lookup(changes.select("id"), seq - 1)
+        stored = stored.select(*arrived.columns, F.col("version").alias("version_before"))
         transitions = (
-            arrived.unionByName(known, allowMissingColumns=True)
+            arrived.unionByName(stored, allowMissingColumns=True)
             .groupBy("id")
             .agg(
                 F.max_by("after", "version_before").alias("before"),
@@ -57,21 +65,27 @@ class TrackedTable:
             )
         )
         is_newer = ~F.col("version").eqNullSafe(F.col("version_before"))
-        return self.stored.upsert(transitions.where(is_newer), seq).drop("seq")
-
-    def members(self, groups: DataFrame, seq: int) -> DataFrame:
-        """The transitions in batch ``seq`` of all members of some groups, changed or not."""
-        history = regroup(self.stored.history(seq).select("id", "before", "after", "seq"), GROUP)
-        if not self.stored.is_empty(seq):
-            history = latest_by_key(matching(history, groups), [GROUP, "id"], "seq")
-        in_batch = F.col("seq") == seq
-        before = F.when(in_batch, F.col("before")).otherwise(F.col("after"))
-        members = history.withColumns({"before": before, "moved": in_batch & F.col("moved")})
-        return members.where(F.coalesce("before", "after").isNotNull()).drop("seq")
+        written = self.stored.upsert(transitions.where(is_newer), seq).drop("seq")
+        if self.stored.is_empty(seq - 1):
+            # Knowing that nothing came before, the optimizer drops all work on retractions.
+            return written.withColumn("before", F.lit(None).cast(written.schema["before"].dataType))
+        return written
+
+    def members(self, groups: DataFrame, upto: int) -> Members:
+        """Everyone who is in some groups after batch ``upto``.
+
+        A member that leaves a group has a row that names it, so the other groups' rows are not folded.
+        """
+        rows = self.stored.history(upto).selectExpr("id", f"struct(before.{GROUP}) AS before", "after", "seq")
+        rows = regroup(rows, GROUP).select(GROUP, "id", "after", "seq")
+        if not self.stored.is_empty(upto):
+            rows = matching(rows, groups)
+        newest = self.stored.newest(rows, [GROUP, "id"], upto)
+        return Members(newest.where(known("after")).drop("seq"), rows.select(GROUP))
 
     def current(self) -> DataFrame:
         """The id and the fields of every value that is not null."""
-        return self.stored.read().where(F.col("after").isNotNull()).select("id", "after.*")
+        return self.stored.read().where(known("after")).select("id", "after.*")
 
 
 class Step(NamedTuple):
@@ -85,33 +99,35 @@ class Step(NamedTuple):
 class StatusState:
     """The merchants and tags that statuses are derived from. Tag records have status names."""
 
-    def __init__(self, output: str, merchants: DataFrame, tags: DataFrame, version: Column | str = "log_offset"):
+    def __init__(
+        self, output: str, merchants: DataFrame, tags: DataFrame, version: Column | str = "log_offset"
+    ):
         self._spark: SparkSession = tags.sparkSession
         self.merchants = TrackedTable(f"{output}/merchant_state", merchants, merchant_value(), version)
         self.tags = TrackedTable(f"{output}/tag_state", tags, tag_value(), version)
 
-    def apply(self, merchant_changes: DataFrame, tag_changes: DataFrame, seq: int) -> list[DataFrame]:
-        """Store a batch of both logs, and return the merchants' and the tags' transitions."""
-        return together(
+    def step(self, merchant_changes: DataFrame, tag_changes: DataFrame, seq: int) -> Step:
+        """Store a batch, and give every member that it changed and every one that these pair with."""
+
+        def changed(table: TrackedTable, changes: DataFrame) -> DataFrame:
+            return regroup(table.apply(changes, seq).select("id", *MOMENTS), GROUP).where(is_change())
+
+        merchants, tags = together(
             self._spark,
-            partial(self.merchants.apply, merchant_changes, seq),
-            partial(self.tags.apply, tag_changes, seq),
+            partial(changed, self.merchants, merchant_changes),
+            partial(changed, self.tags, tag_changes),
         )
-
-    @contextmanager
-    def step(self, merchant_changes: DataFrame, tag_changes: DataFrame, seq: int) -> Iterator[Step]:
-        """Store a batch, and give every member that it changed and every one that these pair with."""
-        merchants, tags = [
-            regroup(transitions.select("id", "before", "after"), GROUP).where(is_change())
-            for transitions in self.apply(merchant_changes, tag_changes, seq)
-        ]
-        if self.tags.stored.is_empty(seq - 1):
-            yield Step(tags, merchants, Salting.measure(GROUP, tags, merchants))
-            return
+        merchant_groups, tag_groups = merchants.select(GROUP), tags.select(GROUP)
         served, serving = together(
             self._spark,
-            partial(self.tags.members, merchants.select(GROUP), seq),
-            partial(self.merchants.members, merchants.select(GROUP).union(tags.select(GROUP)), seq),
+            partial(self.tags.members, merchant_groups, seq - 1),
+            partial(self.merchants.members, merchant_groups.union(tag_groups), seq - 1),
         )
-        with cached(tags.unionByName(served.where(~is_change()))) as reached, cached(serving):
-            yield Step(reached, serving, Salting.measure(GROUP, reached, serving))
+        sizes = served.sized_by.union(tag_groups), serving.sized_by.union(merchant_groups)
+        salting = Salting.measure(GROUP, *sizes)
+        return Step(_with_unchanged(tags, served.rows), _with_unchanged(merchants, serving.rows), salting)
+
+
+def _with_unchanged(changed: DataFrame, members: DataFrame) -> DataFrame:
+    unchanged = members.join(changed, [GROUP, "id"], "anti")
+    return changed.unionByName(unchanged.selectExpr("*", "after AS before", "false AS moved"))

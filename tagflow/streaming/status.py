@@ -3,15 +3,23 @@
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tagflow.functions.columns import once
 from tagflow.functions.times import instant
+from tagflow.operators.changelog import is_change
 from tagflow.operators.incremental import join_transitions
-from tagflow.operators.tables import latest_by_key
 from tagflow.records import GROUP, STATUS
-from tagflow.rules import STATUS_KEY, STATUS_VALUES, as_status, status_transitions, with_status_names
+from tagflow.rules import (
+    STATUS_KEY,
+    STATUS_VALUES,
+    as_status,
+    as_status_changes,
+    status_transitions,
+    with_status_names,
+)
 from tagflow.sinks.batches import ChangeLog
 from tagflow.sinks.tables import Tables
 from tagflow.sources.tables import load
-from tagflow.streaming.run import StreamRun, interleave, separate
+from tagflow.streaming.run import StreamRun
 from tagflow.streaming.state import StatusState
 
 PAIR_KEY = [GROUP, "merchant_id", "id"]
@@ -34,14 +42,13 @@ def stream_tag_status(spark: SparkSession, data: str, run: StreamRun | None = No
     state = StatusState(run.output, *streams)
     pairs = ChangeLog(spark, run.location("tag_status_changes"), PAIR_SCHEMA, PAIR_KEY)
 
-    def handle(batch: DataFrame, seq: int) -> None:
-        with state.step(*separate(batch), seq) as step:
-            merchants = step.merchants.withColumnRenamed("id", "merchant_id")
-            changes = join_transitions(step.tags, merchants, step.salting, "id", "merchant_id")
-            after = F.col("after")
-            pairs.emit(changes.withColumn("after", pair_value(after["left"], after["right"])), seq)
+    def handle(merchant_rows: DataFrame, tag_rows: DataFrame, seq: int) -> None:
+        step = state.step(merchant_rows, tag_rows, seq)
+        merchants = step.merchants.withColumnRenamed("id", "merchant_id")
+        changes = join_transitions(step.tags, merchants, step.salting, "id", "merchant_id")
+        pairs.emit(changes.withColumn("after", pair_value(F.col("after"), F.col("partner"))), seq)
 
-    run.follow(interleave(*streams), handle)
+    run.follow_both(*streams, handle)
     return pairs.read()
 
 
@@ -59,14 +66,13 @@ def stream_status_bootstrap(
     state = StatusState(run.output, *logs)
     status = status_log(spark, run.location("status_changes"))
 
-    def advance(changes: list[DataFrame], seq: int) -> None:
-        with state.step(*changes, seq) as step:
-            status.emit(as_status_changes(status_transitions(*step)), seq)
+    def advance(merchant_rows: DataFrame, tag_rows: DataFrame, seq: int) -> None:
+        status.emit(as_status_changes(status_transitions(*state.step(merchant_rows, tag_rows, seq))), seq)
 
     extent = _snapshot_extent(spark, data, Tables(spark, run.output), cutoff)
     is_early = F.col("sent_at") < F.timestamp_micros(F.lit(extent.cutoff))
     if status.is_empty(_SNAPSHOT):
-        advance([log.where(is_early) for log in logs], _SNAPSHOT)
+        advance(*[log.where(is_early) for log in logs], _SNAPSHOT)
 
     def remainder(name: str) -> DataFrame:
         # Two sources rather than one condition: each filter on its own lets the scan skip files.
@@ -74,14 +80,8 @@ def stream_status_bootstrap(
         landed_later = _landed_at() > F.lit(extent[name])
         return with_status_names(recent.where(~is_early).union(late.where(landed_later & is_early)))
 
-    run.follow(interleave(*map(remainder, _LOGS)), lambda batch, seq: advance(separate(batch), seq))
-
-    values = F.struct(*STATUS_VALUES)
-    snapshot, later = status.history(_SNAPSHOT), status.history().where(F.col("seq") > _SNAPSHOT)
-    at_first = F.max(F.when(F.col("seq") == _SNAPSHOT, values))
-    final = latest_by_key(snapshot.union(later), STATUS_KEY, "seq", at_first=at_first)
-    origin = F.when(values.eqNullSafe(F.col("at_first")), "snapshot").otherwise("stream")
-    return as_status(final.where(F.col("op") == "U").withColumn("origin", origin), "origin")
+    run.follow_both(*map(remainder, _LOGS), advance)
+    return _with_origin(status)
 
 
 def read_logs(spark: SparkSession, data: str, run: StreamRun) -> list[DataFrame]:
@@ -101,9 +101,20 @@ def status_log(spark: SparkSession, location: str) -> ChangeLog:
     return ChangeLog(spark, location, STATUS.ddl(), STATUS_KEY)
 
 
-def as_status_changes(transitions: DataFrame) -> DataFrame:
-    """Complete the ``after`` of status transitions to all fields of a status outside its key."""
-    return transitions.withColumn("after", F.col("after").withField("id_ident", F.col("id")))
+def _with_origin(status: ChangeLog) -> DataFrame:
+    value = once(F.when(F.col("op") == "U", F.struct(*STATUS_VALUES))).alias("value")
+    compared = (
+        status.history(_SNAPSHOT)
+        .union(status.history().where(F.col("seq") > _SNAPSHOT))
+        .select(*STATUS_KEY, "seq", value)
+        .groupBy(*STATUS_KEY)
+        .agg(
+            F.expr(f"any_value(value) FILTER (WHERE seq = {_SNAPSHOT}) AS before"),
+            F.max_by("value", "seq").alias("after"),
+        )
+    )
+    origin = F.when(is_change(), "stream").otherwise("snapshot").alias("origin")
+    return as_status(compared.where("after IS NOT NULL").select(*STATUS_KEY, "after.*", origin), "origin")
 
 
 def _landed_at() -> Column:
@@ -115,11 +126,8 @@ def _snapshot_extent(spark: SparkSession, data: str, tables: Tables, cutoff: str
 
     Records that were sent before the cutoff but land after the snapshot must still be streamed.
     """
-    if not tables.exists("snapshot_extent"):
-        newest = [
-            load(spark, data, name).agg(F.zeroifnull(F.max(_landed_at()))).scalar().alias(name)
-            for name in _LOGS
-        ]
-        extent = spark.range(1, numPartitions=1).select(F.unix_micros(instant(cutoff)).alias("cutoff"), *newest)
-        return tables.write("snapshot_extent", extent).first()
-    return tables.read("snapshot_extent").first()
+    if tables.exists("snapshot_extent"):
+        return tables.read("snapshot_extent").first()
+    newest = [load(spark, data, name).agg(F.zeroifnull(F.max(_landed_at()))).scalar() for name in _LOGS]
+    extent = spark.range(1, numPartitions=1).select(F.unix_micros(instant(cutoff)), *newest)
+    return tables.write("snapshot_extent", extent.toDF("cutoff", *_LOGS)).first()

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow.execution import together
+from tagflow.functions.columns import only_if
 from tagflow.functions.times import utc_day
-from tagflow.operators.tables import identified, latest_by_key, only_if
+from tagflow.operators.tables import identified, latest_by_key
 from tagflow.records import STATUS, TAG
 from tagflow.rules import STATUS_KEY
 from tagflow.sinks.batches import BatchLog, UpsertTable
@@ -78,7 +79,7 @@ def stream_tag_archive(spark: SparkSession, data: str, run: StreamRun | None = N
     ledger = Ledger(spark, run.location("archived_offsets"), "log_offset bigint")
 
     def handle(batch: DataFrame, seq: int) -> None:
-        dated = ledger.unseen(batch, seq).withColumn("sent_day", utc_day("sent_at"))
+        dated = ledger.absent(batch, seq).withColumn("sent_day", utc_day("sent_at"))
         # Rebalancing gives a quiet day one file and splits a busy one.
         by_day = dated.hint("rebalance", "sent_day").sortWithinPartitions("sent_day", "log_offset")
         together(spark, partial(archive.append, by_day, seq), partial(ledger.record, batch, seq))

@@ -9,10 +9,11 @@ import json
 import random
 from datetime import timedelta
 
-from tagflow.records import MERCHANT, Layout
-from tests.by_hand import LAYOUTS, message_key, message_value, status_of
+from tagflow.records import MERCHANT, TAG, Layout
+from tests.by_hand import message_key, message_value, status_of
 from tests.support import START, land
 
+_INPUTS = {"merchant": MERCHANT, "tag": TAG}
 _IDS = [-(2**63), -3, 0, *range(2, 30), 2**53 + 1, 2**63 - 1]
 _TEXTS = ["TAG", "TAG", "tag ", "", 'a "b"\\c', "línea\nnueva\t\x01\x1f\x7f", "🚗"]
 _PLATES = ["ABC1234", "abc-1234", "XYZ 1A23", "QQQ0000", "KKK9Z99", "SEM PLACA", "ßA1234", "ABC1234\n", ""]
@@ -40,10 +41,10 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
     made = {"merchant_log": _log(rng, "merchant", 300), "tag_log": _log(rng, "tag", 500)}
     made["group_log"] = _rosters(rng)
     made["status_log"] = _published(rng, made["tag_log"])
-    for kind, layout in LAYOUTS.items():
+    for kind, layout in _INPUTS.items():
         made[f"{kind}_wire"] = _messages(rng, kind, layout)
     delivered = {name: _redelivered(rng, rows) for name, rows in made.items()}
-    return delivered | {f"{kind}_lines": _lines(rng, kind, layout) for kind, layout in LAYOUTS.items()}
+    return delivered | {f"{kind}_lines": _lines(rng, kind, layout) for kind, layout in _INPUTS.items()}
 
 
 def _mostly(rng, hot, others):
@@ -55,8 +56,8 @@ def _record(rng, kind: str) -> dict:
     if kind == "merchant":
         if rng.random() < 0.1:
             common["cod_grupo_ec"] = 8
-        flag = rng.choice([1, 1, 1, 1, 0, 0, 2, -1])
-        return {**common, "cod_ec": rng.randrange(6), "tipo_ec": rng.choice(_TEXTS), "liberado_operacao": flag}
+        flag, code = rng.choice([1, 1, 1, 1, 0, 0, 2, -1]), rng.randrange(6)
+        return {**common, "cod_ec": code, "tipo_ec": rng.choice(_TEXTS), "liberado_operacao": flag}
     if rng.random() < 0.1:
         common["cod_grupo_ec"] = 9
     return {
@@ -77,14 +78,10 @@ def _positions(rng, count: int):
     for place in range(count):
         offset += rng.choice([1, 1, 1, 2, 40])
         steady = START + timedelta(days=200 * place / count - 10)
-        sent_at = rng.choice(
-            [
-                *[steady] * 4,
-                steady - timedelta(days=rng.randrange(20)),
-                START + timedelta(days=rng.choice(_BOUNDARIES), microseconds=rng.choice([-1, 0])),
-                *[sent_at + timedelta(minutes=rng.choice([0, 5, 30]), microseconds=rng.choice([0, 0, 1]))] * 5,
-            ]
-        )
+        late = steady - timedelta(days=rng.randrange(20))
+        boundary = START + timedelta(days=rng.choice(_BOUNDARIES), microseconds=rng.choice([-1, 0]))
+        soon = sent_at + timedelta(minutes=rng.choice([0, 5, 30]), microseconds=rng.choice([0, 0, 1]))
+        sent_at = rng.choice([*[steady] * 4, late, boundary, *[soon] * 5])
         yield {"log_offset": offset, "sent_at": sent_at}
 
 

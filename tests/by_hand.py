@@ -5,11 +5,9 @@ import json
 
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructType
 
-from tagflow.records import MERCHANT, TAG, Layout
+from tagflow.records import LAYOUTS, Layout
 from tests.support import read_table
 
-LAYOUTS = {"merchant": MERCHANT, "tag": TAG}
-
 
 def varint(number: int) -> bytes:
     rest, encoded = 2 * number if number >= 0 else -2 * number - 1, []

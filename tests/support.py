@@ -1,4 +1,4 @@
-"""Writing small input tables, and comparing results."""
+"""Writing small, made-up input tables, and comparing results."""
 
 from collections import Counter
 from datetime import datetime, timedelta, timezone
