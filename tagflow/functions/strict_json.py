@@ -19,13 +19,21 @@ _PLAIN_VALUES = {
     "boolean": "(?:true|false)",
 }
 
+# How a value of each type looks once strings are marked by a leading space.
+_MARKED_VALUES = {
+    "bigint": r"\A-?\d+\z",
+    "int": r"\A-?\d+\z",
+    "string": r"\A ",
+    "boolean": r"\A(?:true|false)\z",
+}
+
 
 def json_record(text: Column, layout: Layout) -> Column:
     """The layout's fields under their wire names, or null unless ``text`` is exactly one JSON object.
 
     A field is null if it is missing, null, of another JSON type or out of range. Nearly all lines hold
     nothing but the fields with plain values. A pattern proves that, and Spark's lenient parser then
-    reads them at a third of the cost of the careful way.
+    reads them at a fraction of the cost of the careful way.
     """
     member = "|".join(f'"{f.wire_name}": ?{_PLAIN_VALUES[f.type.simpleString()]}' for f in layout.fields)
     is_plain = text.rlike(rf"\A\{{(?:(?:{member}), ?){{{len(layout.fields) - 1}}}(?:{member})\}}\z")
@@ -38,27 +46,35 @@ def json_line(record: Column, layout: Layout) -> Column:
 
 
 def _carefully(text: Column, layout: Layout) -> Column:
-    """Read the members as variants, which keep their JSON type.
-
-    Spark's parser stops after the first value and ignores the rest. The text is therefore parsed as the
-    first item of an array whose second item is a seal that the text cannot forge, its own hash: only if
-    the text is one whole value does the seal come next.
-    """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
-    members = "".join(f"{field.wire_name} variant, " for field in layout.fields)
-    parsed = F.from_json(sealed, f"items array<struct<{members}_seal variant>>, error string", _STRICT)
+    """Read a line in spite of two leniencies of Spark's parser.
 
-    def unsealed(document: Column) -> Column:
-        first, second = F.get(document["items"], 0), F.get(document["items"], 1)
-        intact = (F.try_variant_get(second["_seal"], "$", "bigint") == seal) & document["error"].isNull()
-        return F.when(intact & first.isNotNull(), F.struct(*[_exactly(first, f) for f in layout.fields]))
+    It stops after the first value and ignores the rest. The text is therefore parsed as the first item of
+    an array whose second item is a seal that the text cannot forge, its own hash: only if the text is one
+    whole value does the seal come next.
 
-    # The lambda names the parsed document, so that it is parsed once however often it is used.
-    return F.transform(F.array(parsed), unsealed)[0]
-
-
-def _exactly(members: Column, field: Field) -> Column:
-    member, kind = members[field.wire_name], field.type.simpleString()
-    fits = F.schema_of_variant(member) == ("BIGINT" if kind == "int" else kind.upper())
-    return F.when(fits, F.try_variant_get(member, "$", kind)).alias(field.wire_name)
+    It also reads any value as a string. So a space is put after every quote, which keeps valid JSON valid
+    and invalid JSON invalid, and makes names and true strings, and nothing else, begin with a space.
+    """
+    seal = F.xxhash64(text).cast("string")
+    marked = F.replace(text, F.lit('"'), F.lit('" '))
+    sealed = F.concat(F.lit('{"items":['), marked, F.lit(',{"seal":'), seal, F.lit("}]}"))
+    members = "".join(f"` {field.wire_name}` string, " for field in layout.fields)
+    schema = f"items array<struct<{members}seal string>>, error string"
+    parsed = F.struct(
+        F.from_json(sealed, schema, _STRICT).alias("marked"),
+        F.from_json(text, ", ".join(f"{field.wire_name} string" for field in layout.fields)).alias("plain"),
+    )
+
+    def checked(both: Column) -> Column:
+        first, second = [F.get(both["marked"]["items"], place) for place in (0, 1)]
+        is_object = first.isNotNull() & (second["seal"] == seal) & both["marked"]["error"].isNull()
+        fields = [_exactly(first[f" {f.wire_name}"], both["plain"][f.wire_name], f) for f in layout.fields]
+        return F.when(is_object, F.struct(*fields))
+
+    # The lambda names the parsed values, so that they are parsed once however often they are used.
+    return F.transform(F.array(parsed), checked)[0]
+
+
+def _exactly(marked: Column, plain: Column, field: Field) -> Column:
+    fits = marked.rlike(_MARKED_VALUES[field.type.simpleString()])
+    return F.when(fits, plain.try_cast(field.type)).alias(field.wire_name)

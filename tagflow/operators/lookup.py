@@ -1,29 +1,40 @@
-"""Finding a batch's keys in a table that is far larger than the batch."""
+"""Finding a batch's keys in a table that is far larger than the batch, without shuffling the table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagflow.execution import stage
 
-# Up to this many values go to the scan one by one, which skips the pages of sorted files that lack them.
-MAX_LISTED_KEYS = 1_000
-
-# Keys are a few numbers each, so this many stay below about 100 MB on an executor.
-MAX_BROADCAST_KEYS = 2_000_000
+# What is broadcast here has a few numbers per row, so this many stay below about 100 MB on an executor.
+MAX_BROADCAST_ROWS = 2**21
 
 
 def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows that agree with some row of ``wanted`` in all of its columns.
+    """The rows that agree with some row of ``wanted`` in all of its columns, which have the same types.
 
-    The values of the first column, or their range, go to the scan as a filter. If the wanted keys are
-    counted to be few they are broadcast, and the table is not shuffled. Otherwise they are stored first,
-    which lets the adaptive skew join split the table's hot keys.
+    The range of the first column goes to the scan as a filter. If the wanted keys are counted to be few,
+    they are broadcast. Otherwise only the rows that pass a Bloom filter are shuffled, and the keys are
+    stored first, which lets the adaptive skew join split the table's hot keys.
     """
     leading = F.col(wanted.columns[0])
     count, lowest, highest = wanted.agg(F.count("*"), F.min(leading), F.max(leading)).first()
-    if count <= MAX_LISTED_KEYS:
-        possible = leading.isin(wanted.agg(F.collect_set(leading)).first()[0])
+    candidates = rows.where(leading.between(lowest, highest))
+    if count <= MAX_BROADCAST_ROWS:
+        keys = F.broadcast(wanted.distinct())
     else:
-        possible = leading.between(lowest, highest)
-    keys = F.broadcast(wanted.distinct()) if count <= MAX_BROADCAST_KEYS else stage(wanted.distinct())
-    return rows.where(possible).join(keys, wanted.columns, "semi").select(*rows.columns)
+        keys = stage(wanted.distinct())
+        candidates = probably_among(candidates, keys, MAX_BROADCAST_ROWS)
+    return candidates.join(keys, wanted.columns, "semi").select(*rows.columns)
+
+
+def probably_among(rows: DataFrame, keys: DataFrame, words: int) -> DataFrame:
+    """All rows with one of the keys and some others, by a Bloom filter of a fixed number of 64-bit words.
+
+    A key sets three bits of one word. With eight keys per word, about 4% of the other rows pass.
+    """
+    key_hash = f"xxhash64({', '.join(keys.columns)})"
+    word = F.expr(f"pmod({key_hash}, {words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {at}) & 63))" for at in (40, 46, 52)))
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    all_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), all_set, "semi")

@@ -8,7 +8,7 @@ import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow.execution import shuffle_partitions
@@ -37,9 +37,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     floor = _hot_rows(spark)
     fraction = min(1.0, _SAMPLED_ROWS / floor)
     counts = rows.sample(fraction, seed=0).rollup(F.xxhash64(*keys).alias("hash")).count()
-    largest = dict(counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
-    limit = max(floor * fraction, largest.pop(None, 0) / shuffle_partitions(spark))
-    hashes = [key_hash for key_hash, count in largest.items() if count > limit]
+    largest = dict(_largest(counts, "count", floor * fraction))
+    fair_share = largest.pop(None, 0) / shuffle_partitions(spark)
+    hashes = [key_hash for key_hash, count in largest.items() if count > fair_share]
     return _hash_among(keys, hashes) if hashes else None
 
 
@@ -70,16 +70,13 @@ class Salting:
         sides = left.selectExpr(key, "true AS is_left")
         if right is not None:
             sides = sides.union(right.selectExpr(key, "false"))
-        heavy = (
+        sizes = (
             sides.where(known(key))
             .groupBy(F.xxhash64(key))
             .agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
             .selectExpr("*", f"double(n_left) * n_right + {_PAIRS_PER_ROW} * (n_left + n_right) AS work")
-            .where(f"work > {floor}")
-            .orderBy(F.desc("work"))
-            .limit(MAX_HOT_KEYS)
-            .collect()
         )
+        heavy = _largest(sizes, "work", floor)
         pieces = PIECES_PER_TASK * shuffle_partitions(spark)
         cell = max(floor, sum(row.work for row in heavy) / pieces)
         grids = {row[0]: _grid(row.n_left, row.n_right, math.ceil(row.work / cell)) for row in heavy}
@@ -129,6 +126,12 @@ class Salting:
         return F.when(_hash_among([self.key], split), extents[F.xxhash64(self.key)]).otherwise(1)
 
 
+def _largest(sizes: DataFrame, column: str, floor: float) -> list[Row]:
+    """The largest rows above a floor. The aggregate merges the tasks' top lists on an executor."""
+    top = sizes.where(F.col(column) > floor).orderBy(F.desc(column)).limit(MAX_HOT_KEYS)
+    return top.selectExpr("collect_list(struct(*))").first()[0]
+
+
 def _grid(n_left: int, n_right: int, cells: int) -> tuple[int, int]:
     """Rows and columns in proportion to the sides, which copies the fewest rows."""
     columns = min(cells, max(1, round(math.sqrt(cells * n_right / max(n_left, 1)))))

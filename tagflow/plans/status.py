@@ -1,14 +1,15 @@
 """The status table: now, at other moments, from other sources and in other shapes."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagflow.execution import shuffle_partitions
 from tagflow.functions.columns import known
 from tagflow.functions.times import instant, to_utc
 from tagflow.operators.changelog import change_op, compare_tables, is_change
 from tagflow.operators.history import effective_spans, join_spans, merge_spans
 from tagflow.operators.incremental import regroup, transitions_at
-from tagflow.operators.skew import Salting
+from tagflow.operators.skew import PIECES_PER_TASK, Salting
 from tagflow.operators.tables import identified, last_known_rows, latest_by_key, upserts
 from tagflow.records import GROUP, STATUS
 from tagflow.rules import (
@@ -31,9 +32,6 @@ from tagflow.sinks.tables import Tables
 from tagflow.sinks.topics import in_key_order, keyed_by
 from tagflow.sources.tables import load
 
-# The tag lists of all codes are spread over this many folders.
-LIST_FOLDERS = 16
-
 
 def tag_status(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Rebuild the status table: every current tag at every enabled merchant code of its group."""
@@ -141,30 +139,26 @@ def merchant_tag_lists(spark: SparkSession, data: str, output: str | None = None
     """
     merchant_log, tag_log = load(spark, data, "merchant_log"), load(spark, data, "tag_log")
     tags = current_tags(tag_log).select("id", GROUP, "placa", is_allowed().alias("allowed"))
+    folder = F.pmod(F.xxhash64("cod_ec"), PIECES_PER_TASK * shuffle_partitions(spark)).cast("int")
     entries = (
         at_enabled_codes(tags, merchant_log, tag_log)
-        .select("cod_ec", "id", "placa", "allowed", _list_folder(F.col("cod_ec")).alias("folder"))
+        .select("cod_ec", "id", "placa", "allowed", folder.alias("folder"))
         .hint("rebalance", "folder")
         .sortWithinPartitions("folder", "cod_ec", "id")
     )
     tables = Tables(spark, output)
     lists = tables.write("merchant_tag_lists", entries, partition_by=["folder"])
     allowed = F.col("allowed")
-    manifest = lists.groupBy("cod_ec").agg(
+    manifest = lists.groupBy("cod_ec", "folder").agg(
         F.count_if(allowed).alias("n_allowed"),
         F.count_if(~allowed).alias("n_denied"),
         F.bit_xor(F.when(allowed, F.col("id")).otherwise(0)).alias("allowed_xor"),
     )
-    return tables.write("merchant_tag_manifest", manifest)
+    return tables.write("merchant_tag_manifest", manifest).drop("folder")
 
 
 def read_tag_list(spark: SparkSession, output: str, code: int) -> DataFrame:
-    """One code's exported tags: reads one folder, and in its sorted files only that code's pages."""
-    wanted = F.lit(code).cast("bigint")
-    lists = Tables(spark, output).read("merchant_tag_lists")
-    found = (F.col("folder") == _list_folder(wanted)) & (F.col("cod_ec") == wanted)
-    return lists.where(found).drop("folder")
-
-
-def _list_folder(code: Column) -> Column:
-    return F.pmod(F.xxhash64(code), LIST_FOLDERS).cast("int")
+    """One code's exported tags: reads the folder that the manifest names, and there only the code's pages."""
+    tables, is_code = Tables(spark, output), F.col("cod_ec") == code
+    folder = tables.read("merchant_tag_manifest").where(is_code).agg(F.max("folder")).first()[0]
+    return tables.read("merchant_tag_lists").where(is_code & (F.col("folder") == folder)).drop("folder")

@@ -1,6 +1,7 @@
 """JSON lines in and out, against Python's own parser."""
 
 import json
+import random
 from operator import itemgetter
 from pathlib import Path
 
@@ -25,21 +26,21 @@ LINES = {
         f'{{"id": 1, {REST}}}',
         f' \t{{{REST}, "id": -0}}\r',
         f'{{"id": "first", "id": 9223372036854775807, {REST}}}',
-        f'{{"id": {{"a": [1]}}, "id": -9223372036854775808, {REST}}}',
+        f'{{"id": {{"a": [1], "a": 2}}, "id": -9223372036854775808, {REST}}}',
         f'{{"\\u0069d": 1, {REST}, "tipoEC": "S\\u00e3o \\"X\\" \\ud83d\\ude97 \\/"}}',
-        f'{{"id": 1, {REST}, "extra": {{"id": null, "id": 1e999}}, "_seal": 0, "error": 1, "items": 2}}',
+        f'{{"id": 1, {REST}, "extra": {{"id": null, "id": 1e999}}, "seal": 0, "error": 1, "items": 2}}',
     ],
     "blank": ["", " \t\r"],
     "malformed": [
         *[f'{{"id": {number}, {REST}}}' for number in ("01", "+1", "1.", "NaN", "-Infinity", "0x1")],
-        *[f'{{"id": 1, {REST}}}{tail}' for tail in ("x", "{}", ",{}", "]}", ',{"_seal":0}]}', "//", "\x00")],
+        *[f'{{"id": 1, {REST}}}{tail}' for tail in ("x", "{}", ",{}", "]}", ',{"seal":0}]}', "//", "\x00")],
         *[f'{{"id": 1, {REST}{tail}' for tail in ("", ",}", ', "x": "\\q"}', ', "x": "\t"}', ', "x": NaN}')],
         *[f"{head}, {REST}}}" for head in ("{'id': 1", "{id: 1", '\ufeff{"id": 1', '\x0c{"id": 1')],
         *[f'[{{"id": 1, {REST}}}]', "null", "7", '""', '"text"', "[]", "\u00a0", "1;2;POSTO"],
     ],
     "invalid": [
         *[f'{{"id": {value}, {REST}}}' for value in ("null", '"1"', "1.0", "1e2", "true", "[1]", 2**63)],
-        *[f'{{"id": 1, {REST}, "tipoEC": {value}}}' for value in ("7", "null", "false", "{}")],
+        *[f'{{"id": 1, {REST}, "tipoEC": {value}}}' for value in ("7", "null", "false", '{"a":1,"a":2}')],
         *[f'{{"id": 1, {REST}, "liberadoOperacao": {2**31}}}', f'{{"ID": 1, {REST}}}', "{}"],
         f'{{"CodEc": 1, {REST}}}',
     ],
@@ -63,6 +64,20 @@ def test_verdicts(spark, verdict):
     assert_same_rows(check_lines(lines, MERCHANT), expected)
 
 
+def test_verdicts_on_randomly_damaged_lines(spark):
+    rng, texts = random.Random(0), []
+    scraps = [*'"\\{}[],:. \t-+0e1/x', "null", "true", '"id"', '"tipoEC": ', "9" * 10, "\\u00", '\\"', "é"]
+    for _ in range(20_000):
+        text = rng.choice([line for line in LINES["ok"] if "\\ud" not in line])
+        for _ in range(rng.randrange(1, 3)):
+            at = rng.randrange(len(text) + 1)
+            text = text[:at] + rng.choice([*scraps, ""]) + text[at + rng.choice([0, 0, 1, 2, 7]) :]
+        texts.append(text)
+    lines = spark.createDataFrame([(text,) for text in texts], "line_text string")
+    expected = [{"line_text": text, **by_hand.check_line(text, MERCHANT)} for text in texts]
+    assert_same_rows(check_lines(lines, MERCHANT), expected)
+
+
 def test_text_files_are_numbered_across_files_and_splits(spark, tmp_path):
     texts = ["" if number % 7 == 0 else f"line {number}\r{'x' * (number % 50)}" for number in range(600)]
     for name, part in (("a", texts[:400]), ("b", []), ("c", texts[400:410]), ("d", texts[410:])):

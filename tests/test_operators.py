@@ -128,10 +128,16 @@ def test_exact_percentiles(spark, splitting):
     assert tuples(result, "key", "n", *percents) == expected
 
 
-@pytest.mark.parametrize("listed, broadcast", [(9, 9), (0, 9), (0, 0)])
-def test_lookups_of_every_size_find_the_same_rows(spark, monkeypatch, listed, broadcast):
-    monkeypatch.setattr(lookup, "MAX_LISTED_KEYS", listed)
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_KEYS", broadcast)
+def test_the_bloom_filter_keeps_every_wanted_row_and_few_others(spark):
+    keys = spark.range(0, 80_000, 10)
+    passing = lookup.probably_among(spark.range(80_000), keys, words=1_000)
+    assert keys.exceptAll(passing).isEmpty()
+    assert passing.count() < 8_000 + 0.05 * 72_000
+
+
+@pytest.mark.parametrize("broadcast_rows", [1, 9])
+def test_lookups_of_every_size_find_the_same_rows(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", broadcast_rows)
     table = spark.range(100).withColumn("key", F.col("id") % 10)
     wanted = spark.createDataFrame([(3,), (3,), (7,), (None,), (40,)], "key bigint")
     assert tuples(lookup.matching(table, wanted), "id") == [(n,) for n in range(100) if n % 10 in (3, 7)]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tagflow.files import Folder
 from tagflow.jobs import JOBS
+from tagflow.operators import lookup
 from tagflow.records import LAYOUTS, STATUS
 from tagflow.streaming.apps import rekey_app, run_status_app, status_app
 from tagflow.streaming.change_feed import FEED_ORDER, status_change_feed
@@ -118,6 +119,7 @@ def test_result_survives_batching_disorder_and_failures(spark, inbox, run, monke
 
 
 def test_status_app(spark, inbox, run, monkeypatch, eager_salting):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 4)
     result = run_through_failures(spark, status_app, inbox, run, arrivals(2), "tag_status", monkeypatch)
     topics = [by_hand.decoded_topic(inbox, kind) for kind in ("merchant", "tag")]
     assert_same_rows(result, by_hand.statuses(*map(by_hand.current, topics)))
