@@ -10,9 +10,9 @@ from tagflow.functions.times import change_time, utc_day
 from tagflow.operators.quantiles import exact_percentiles
 from tagflow.operators.skew import Salting
 from tagflow.operators.tables import current_rows, identified, upserts
-from tagflow.operators.timeline import Timeline, following
+from tagflow.operators.timeline import Timeline, following, max_before
 from tagflow.records import GROUP, MERCHANT, TAG, Layout
-from tagflow.rules import is_enabled
+from tagflow.rules import current_enabled, is_enabled
 from tagflow.sinks.tables import Tables
 from tagflow.sources.tables import load
 from tagflow.sources.topics import decode_messages
@@ -20,6 +20,9 @@ from tagflow.sources.topics import decode_messages
 # A topic partition is audited in blocks of two to the power of this many offsets.
 AUDIT_BLOCK_BITS = 16
 
+# How long a consumer might wait for late records, in seconds: not at all, a minute, an hour, a day, a week.
+WAITS = (0, 60, 3_600, 86_400, 604_800)
+
 
 def log_validation(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Split both logs into clean and quarantined records, and list every rule that one breaks."""
@@ -77,6 +80,28 @@ def wire_partition_audit(
     )
 
 
+def log_lateness(spark: SparkSession, data: str) -> DataFrame:
+    """How many records of each log a consumer would lose if it waited only so long for late ones.
+
+    A record is late by as much as it was sent before the latest of the records with lower offsets.
+    """
+    sent = F.unix_micros("sent_at").alias("sent")
+    merchants = load(spark, data, "merchant_log").select(_kind("merchant"), "log_offset", sent)
+    tags = load(spark, data, "tag_log").select(_kind("tag"), "log_offset", sent)
+    records = Timeline.of(merchants.union(tags), ["kind"], "log_offset").scan(clock=max_before(F.col("sent")))
+    late_by = F.col("clock") - F.col("sent")
+    losses = [
+        F.struct(F.lit(wait).alias("wait_s"), F.count_if(late_by > wait * 1_000_000).alias("n_lost"))
+        for wait in WAITS
+    ]
+    return (
+        records.rows()
+        .groupBy("kind")
+        .agg(F.count("*").alias("n_records"), F.array(*losses).alias("losses"))
+        .select("kind", F.inline("losses"), "n_records")
+    )
+
+
 def tag_wire_key_audit(spark: SparkSession, data: str) -> DataFrame:
     """Tags whose records lie in several topic partitions, and how those records were keyed."""
     decoded = decode_messages(load(spark, data, "tag_wire"), TAG).where(F.col("verdict") == "ok")
@@ -172,6 +197,27 @@ def unmatched_members(spark: SparkSession, data: str) -> DataFrame:
     return stranded.unionByName(homeless).select("kind", "id", GROUP, "reason")
 
 
+def merchant_code_conflicts(spark: SparkSession, data: str) -> DataFrame:
+    """Business codes that several enabled merchants share, and how many tags have a status at each.
+
+    A status names the code and not the merchant, so such merchants accept the tags of each other's groups.
+    """
+    enabled = current_enabled(load(spark, data, "merchant_log"), "cod_ec").where(known("cod_ec"))
+    holders = enabled.groupBy("cod_ec", GROUP).agg(F.count("*").alias("n_merchants"))
+    tags = current_rows(load(spark, data, "tag_log"), GROUP).groupBy(GROUP).agg(F.count("*").alias("n_tags"))
+    # Once the counts are stored, the adaptive skew join can split a group with very many codes.
+    return (
+        holders.join(stage(tags), GROUP, "left")
+        .groupBy("cod_ec")
+        .agg(
+            F.sum("n_merchants").alias("n_merchants"),
+            F.count(GROUP).alias("n_groups"),
+            F.zeroifnull(F.sum("n_tags")).alias("n_tags"),
+        )
+        .where(F.col("n_merchants") > 1)
+    )
+
+
 def group_fanout(spark: SparkSession, data: str) -> DataFrame:
     """Size each group before a rebuild: its tags, its merchants and the statuses it will produce."""
     tags = current_rows(load(spark, data, "tag_log"), GROUP)

@@ -12,7 +12,7 @@ from tagflow.operators.changelog import compare_tables, is_change
 from tagflow.operators.skew import Salting
 from tagflow.operators.tables import current_rows, latest_by_key
 from tagflow.records import GROUP, LAYOUTS, MERCHANT, STATUS, TAG, Layout
-from tagflow.rules import as_status, codes_of, is_enabled, with_status_names
+from tagflow.rules import status_of_records
 from tagflow.sinks.tables import Tables
 from tagflow.sinks.topics import keyed_by, send, with_message
 from tagflow.sources.feeds import check_lines, read_feed, refused_lines, valid_lines
@@ -95,10 +95,8 @@ def status_from_feeds(
         cached(check_lines(feeds[0], MERCHANT)) as merchant_lines,
         cached(check_lines(feeds[1], TAG)) as tag_lines,
     ):
-        salting = Salting.measure(GROUP, tag_lines, merchant_lines)
-        codes = codes_of(_last_valid(merchant_lines, MERCHANT).where(is_enabled()))
-        tags = with_status_names(_last_valid(tag_lines, TAG))
-        status = as_status(salting.join(tags, codes, ["id"], ["cod_ec"]))
+        merchants, tags = _last_valid(merchant_lines, MERCHANT), _last_valid(tag_lines, TAG)
+        status = status_of_records(merchants, tags, Salting.measure(GROUP, tag_lines, merchant_lines))
         under_wire_names = status.toDF(*STATUS.wire_struct.names)
         written, _, _ = together(
             spark,

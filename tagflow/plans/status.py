@@ -9,7 +9,7 @@ from tagflow.functions.times import instant, to_utc
 from tagflow.operators.changelog import change_op, compare_tables, is_change
 from tagflow.operators.history import effective_spans, join_spans, merge_spans
 from tagflow.operators.incremental import regroup, transitions_at
-from tagflow.operators.skew import PIECES_PER_TASK, Salting
+from tagflow.operators.skew import Salting
 from tagflow.operators.tables import identified, last_known_rows, latest_by_key, upserts
 from tagflow.records import GROUP, STATUS
 from tagflow.rules import (
@@ -139,7 +139,7 @@ def merchant_tag_lists(spark: SparkSession, data: str, output: str | None = None
     """
     merchant_log, tag_log = load(spark, data, "merchant_log"), load(spark, data, "tag_log")
     tags = current_tags(tag_log).select("id", GROUP, "placa", is_allowed().alias("allowed"))
-    folder = F.pmod(F.xxhash64("cod_ec"), PIECES_PER_TASK * shuffle_partitions(spark)).cast("int")
+    folder = F.pmod(F.xxhash64("cod_ec"), shuffle_partitions(spark)).cast("int")
     entries = (
         at_enabled_codes(tags, merchant_log, tag_log)
         .select("cod_ec", "id", "placa", "allowed", folder.alias("folder"))

@@ -1,15 +1,17 @@
 """Decoding the raw input topics and encoding the output topics."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagflow.execution import cached
+from tagflow.execution import cached, stage, together
 from tagflow.functions.avro import to_avro
 from tagflow.functions.columns import any_null
 from tagflow.functions.messages import frame, key_bytes
 from tagflow.functions.times import change_time
 from tagflow.operators.skew import Salting
-from tagflow.operators.tables import current_rows
+from tagflow.operators.tables import current_rows, latest_by_key, upserts
 from tagflow.records import GROUP, LAYOUTS, MERCHANT, ROSTER, STATUS, TAG, TAG_WITH_ROSTER
 from tagflow.rules import (
     STATUS_KEY,
@@ -19,11 +21,12 @@ from tagflow.rules import (
     current_enabled,
     current_tags,
     rosters,
+    status_of_records,
 )
 from tagflow.sinks.tables import Tables
 from tagflow.sinks.topics import send, with_message
 from tagflow.sources.tables import load
-from tagflow.sources.topics import MESSAGE_COLUMNS, decode_messages, unusable, usable
+from tagflow.sources.topics import MESSAGE_COLUMNS, MESSAGE_ORDER, decode_messages, unusable, usable
 
 
 def merchant_wire_decode(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
@@ -36,6 +39,20 @@ def tag_wire_decode(spark: SparkSession, data: str, output: str | None = None) -
     return _decode_topic(spark, data, output, "tag", changed_at=change_time("data_alteracao"))
 
 
+def status_from_wire(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """Build the status table straight from the raw topics, to check or restore what ``status_app`` holds."""
+
+    def current(kind: str) -> DataFrame:
+        layout = LAYOUTS[kind]
+        log = usable(decode_messages(load(spark, data, f"{kind}_wire"), layout))
+        log = log.select(*layout.columns, "is_delete", *MESSAGE_ORDER)
+        return stage(upserts(latest_by_key(log, ["id"], F.struct(*MESSAGE_ORDER))).select(*layout.columns))
+
+    merchants, tags = together(spark, partial(current, "merchant"), partial(current, "tag"))
+    status = status_of_records(merchants, tags, Salting.measure(GROUP, tags, merchants))
+    return Tables(spark, output).write("status_from_wire", status)
+
+
 def status_topic_write(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Publish the status table as messages keyed by tag id; statuses with a null are quarantined.
 

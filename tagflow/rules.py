@@ -73,6 +73,12 @@ def status_table(merchant_log: DataFrame, tag_log: DataFrame) -> DataFrame:
     return as_status(at_enabled_codes(current_tags(tag_log), merchant_log, tag_log))
 
 
+def status_of_records(merchants: DataFrame, tags: DataFrame, salting: Salting) -> DataFrame:
+    """The same from tables that already hold one current record per merchant and per tag."""
+    codes = codes_of(merchants.where(is_enabled()))
+    return as_status(salting.join(with_status_names(tags), codes, ["id"], ["cod_ec"]))
+
+
 def tag_value() -> Column:
     """All that statuses depend on in a tag record with status names; null for a delete."""
     return F.when(~F.col("is_delete"), F.struct(GROUP, F.struct(*STATUS_VALUES).alias("status")))

@@ -5,6 +5,7 @@ per-key state function would take a hot key's rows, or a hot group's members, in
 state lies in tables and each batch is an ordinary, pre-aggregated and salted query over them.
 """
 
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -97,13 +98,21 @@ class Step(NamedTuple):
 
 
 class StatusState:
-    """The merchants and tags that statuses are derived from. Tag records have status names."""
+    """The merchants and tags that statuses are derived from. Tag records have status names.
+
+    ``serving`` says what to keep of the merchants' side if that is not the merchant log.
+    """
 
     def __init__(
-        self, output: str, merchants: DataFrame, tags: DataFrame, version: Column | str = "log_offset"
+        self,
+        output: str,
+        merchants: DataFrame,
+        tags: DataFrame,
+        version: Column | str = "log_offset",
+        serving: Callable[[], Column] = merchant_value,
     ):
         self._spark: SparkSession = tags.sparkSession
-        self.merchants = TrackedTable(f"{output}/merchant_state", merchants, merchant_value(), version)
+        self.merchants = TrackedTable(f"{output}/merchant_state", merchants, serving(), version)
         self.tags = TrackedTable(f"{output}/tag_state", tags, tag_value(), version)
 
     def step(self, merchant_changes: DataFrame, tag_changes: DataFrame, seq: int) -> Step:
@@ -129,5 +138,6 @@ class StatusState:
 
 
 def _with_unchanged(changed: DataFrame, members: DataFrame) -> DataFrame:
-    unchanged = members.join(changed, [GROUP, "id"], "anti")
-    return changed.unionByName(unchanged.selectExpr("*", "after AS before", "false AS moved"))
+    unchanged = members.join(changed, [GROUP, "id"], "anti").withColumn("moved", F.lit(False))
+    # Not a plain alias: Spark 4.1 can fail to optimize a branch of a union that selects one struct twice.
+    return changed.unionByName(unchanged.withColumn("before", once(F.col("after"))))

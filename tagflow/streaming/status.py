@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tagflow.functions.columns import once
 from tagflow.functions.times import instant
 from tagflow.operators.changelog import is_change
-from tagflow.operators.incremental import join_transitions
+from tagflow.operators.incremental import MOMENTS, join_transitions
 from tagflow.records import GROUP, STATUS
 from tagflow.rules import (
     STATUS_KEY,
@@ -52,6 +52,28 @@ def stream_tag_status(spark: SparkSession, data: str, run: StreamRun | None = No
     return pairs.read()
 
 
+def stream_roster_status(spark: SparkSession, data: str, run: StreamRun | None = None) -> DataFrame:
+    """Join the tag stream with the roster topic: one status per tag and entry of its group's roster.
+
+    A new roster emits changes only for the positions whose code differs from the one before. Returns what
+    the changes leave.
+    """
+    run = run or StreamRun.in_scratch(spark)
+    rosters = run.read_table(spark, data, "group_log").withColumn("id", F.col(GROUP))
+    tags = with_status_names(run.read_table(spark, data, "tag_log"))
+    state = StatusState(run.output, rosters, tags, serving=_roster_value)
+    schema = f"{GROUP} bigint, ec_pos int, {STATUS.ddl()}"
+    statuses = ChangeLog(spark, run.location("roster_status_changes"), schema, [GROUP, "ec_pos", "id"])
+
+    def handle(roster_rows: DataFrame, tag_rows: DataFrame, seq: int) -> None:
+        step = state.step(roster_rows, tag_rows, seq)
+        changes = join_transitions(step.tags, _by_position(step.merchants), step.salting, "id", "ec_pos")
+        statuses.emit(changes.withColumn("after", pair_value(F.col("after"), F.col("partner"))), seq)
+
+    run.follow_both(rosters, tags, handle)
+    return statuses.read()
+
+
 def stream_status_bootstrap(
     spark: SparkSession, data: str, run: StreamRun | None = None, *, cutoff: str = "2024-05-01"
 ) -> DataFrame:
@@ -101,6 +123,18 @@ def status_log(spark: SparkSession, location: str) -> ChangeLog:
     return ChangeLog(spark, location, STATUS.ddl(), STATUS_KEY)
 
 
+def _roster_value() -> Column:
+    entries = F.transform("ecs", lambda entry: F.struct(entry["cod_ec"].alias("cod_ec")))
+    return F.struct(GROUP, entries.alias("entries"))
+
+
+def _by_position(rosters: DataFrame) -> DataFrame:
+    """The transitions of whole rosters as transitions of their positions."""
+    length = "greatest(array_size(before.entries), array_size(after.entries), 1)"
+    positions = rosters.selectExpr("*", f"explode(sequence(0, {length} - 1)) AS ec_pos")
+    return positions.selectExpr(GROUP, "ec_pos", *[f"get({m}.entries, ec_pos) AS {m}" for m in MOMENTS])
+
+
 def _with_origin(status: ChangeLog) -> DataFrame:
     value = once(F.when(F.col("op") == "U", F.struct(*STATUS_VALUES))).alias("value")
     compared = (

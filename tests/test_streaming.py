@@ -45,6 +45,7 @@ LAST_OUTPUT = {
     "stream_hourly_tag_changes": "hourly_tag_changes",
     "stream_merchant_flapping": "flapping_alerts",
     "stream_tag_status": "tag_status_changes",
+    "stream_roster_status": "roster_status_changes",
 }
 
 
@@ -113,6 +114,7 @@ def test_result_survives_batching_disorder_and_failures(spark, inbox, run, monke
     keys = {
         "stream_enabled_by_group": ["cod_grupo_ec", "id"],
         "stream_tag_status": PAIR_KEY,
+        "stream_roster_status": ["cod_grupo_ec", "ec_pos", "id"],
     }
     if job in keys:
         assert_well_formed(changes_of(spark, run, LAST_OUTPUT[job]), keys[job])
