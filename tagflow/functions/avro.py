@@ -83,13 +83,14 @@ def _varints(numbers: pa.Array) -> pa.Array:
     used = rests > 0
     used[:, 0] = True
     content = np.where(rests > 0x7F, rests | 0x80, rests).astype(np.uint8)[used]
-    return pc.if_else(numbers.is_valid(), _binaries(content, used.sum(axis=1)), None)
+    varints = _cut(content, np.concatenate([[0], np.cumsum(used.sum(axis=1))]))
+    return pc.if_else(numbers.is_valid(), varints.cast(pa.binary()), None)
 
 
-def _binaries(content: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum(sizes)])
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
-    return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers).cast(pa.binary())
+def _cut(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes between consecutive bounds, without copying them."""
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
 class _Cursors:
@@ -175,10 +176,11 @@ class _Cursors:
 
     def _text(self, sizes: np.ndarray) -> pa.Array:
         self.valid &= (sizes >= 0) & (sizes <= self.end - self.at)
-        sizes = np.where(self.valid, sizes, 0)
-        shifts = self.at - (np.cumsum(sizes) - sizes)
-        raw = _binaries(self.content[np.repeat(shifts, sizes) + np.arange(sizes.sum())], sizes)
-        self.at += sizes
+        ends = self.at + np.where(self.valid, sizes, 0)
+        # Cut the whole buffer at every start and end; every other piece is then a text.
+        pieces = _cut(self.content, np.concatenate([[0], np.column_stack([self.at, ends]).ravel()]))
+        raw = pieces.take(np.arange(1, len(pieces), 2))
+        self.at = ends
         is_text = pc.match_substring_regex(raw, _UTF8)
         self.valid &= is_text.to_numpy(zero_copy_only=False)
         return pc.if_else(is_text, raw, b"").cast(pa.string())

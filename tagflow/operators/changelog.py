@@ -33,12 +33,12 @@ def filtered_changelog(
     A ``minimal`` change log leaves out deletes for ids that were not in the table.
     """
     passes = F.col("passes")
-    judged = log.withColumn("passes", live(condition))
-    judged = judged.select("log_offset", "id", "passes", *only_if(passes, *values))
+    assessed = log.withColumn("passes", live(condition))
+    assessed = assessed.select("log_offset", "id", "passes", *only_if(passes, *values))
     if minimal:
-        records = with_previous(judged, "passes").where(passes | F.col("previous.passes"))
+        records = with_previous(assessed, "passes").where(passes | F.col("previous.passes"))
     else:
-        records = identified(judged).distinct()
+        records = identified(assessed).distinct()
     return records.select("log_offset", "id", F.when(passes, "U").otherwise("D").alias("op"), *values)
 
 

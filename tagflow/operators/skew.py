@@ -1,6 +1,6 @@
 """Finding keys that are too large for one task, and joining in spite of them.
 
-Both measurements read only the key columns and bring at most ``MAX_HOT_KEYS`` hashes to the
+Both measurements count a sample of the key columns and bring at most ``MAX_HOT_KEYS`` hashes to the
 application. They decide how work is spread and never what it returns.
 """
 
@@ -22,7 +22,7 @@ DEFAULT_HOT_ROWS = 50_000
 MAX_HOT_KEYS = 10_000
 
 # A key at the threshold is expected to show up this often in the sample.
-_SAMPLED_ROWS = 100
+_SAMPLED_ROWS = 500
 
 # Shuffling and sorting a row costs about as much as trying this many pairs.
 _PAIRS_PER_ROW = 100
@@ -34,12 +34,10 @@ PIECES_PER_TASK = 4
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for the keys that hold more than a task's fair share of rows; None if there are none."""
     spark = rows.sparkSession
-    floor = _hot_rows(spark)
-    fraction = min(1.0, _SAMPLED_ROWS / floor)
-    counts = rows.sample(fraction, seed=0).rollup(F.xxhash64(*keys).alias("hash")).count()
-    largest = dict(_largest(counts, "count", floor * fraction))
+    sizes = _sampled(rows).rollup(F.xxhash64(*keys).alias("hash")).agg(F.sum("weight").alias("n_rows"))
+    largest = dict(_largest(sizes, "n_rows", _hot_rows(spark)))
     fair_share = largest.pop(None, 0) / shuffle_partitions(spark)
-    hashes = [key_hash for key_hash, count in largest.items() if count > fair_share]
+    hashes = [key_hash for key_hash, n_rows in largest.items() if n_rows > fair_share]
     return _hash_among(keys, hashes) if hashes else None
 
 
@@ -67,14 +65,14 @@ class Salting:
         """
         spark = left.sparkSession
         floor = _hot_rows(spark) * _PAIRS_PER_ROW
-        sides = left.selectExpr(key, "true AS is_left")
+        sides = left.selectExpr(key, "1 AS is_left")
         if right is not None:
-            sides = sides.union(right.selectExpr(key, "false"))
+            sides = sides.union(right.selectExpr(key, "0"))
         sizes = (
-            sides.where(known(key))
+            _sampled(sides.where(known(key)))
             .groupBy(F.xxhash64(key))
-            .agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
-            .selectExpr("*", f"double(n_left) * n_right + {_PAIRS_PER_ROW} * (n_left + n_right) AS work")
+            .agg(F.expr("sum(weight * is_left) AS n_left"), F.expr("sum(weight * (1 - is_left)) AS n_right"))
+            .selectExpr("*", f"n_left * n_right + {_PAIRS_PER_ROW} * (n_left + n_right) AS work")
         )
         heavy = _largest(sizes, "work", floor)
         pieces = PIECES_PER_TASK * shuffle_partitions(spark)
@@ -126,13 +124,19 @@ class Salting:
         return F.when(_hash_among([self.key], split), extents[F.xxhash64(self.key)]).otherwise(1)
 
 
+def _sampled(rows: DataFrame) -> DataFrame:
+    """A sample in which each row has the ``weight`` of the rows it stands for."""
+    fraction = min(1.0, _SAMPLED_ROWS / _hot_rows(rows.sparkSession))
+    return rows.sample(fraction, seed=0).withColumn("weight", F.lit(1 / fraction))
+
+
 def _largest(sizes: DataFrame, column: str, floor: float) -> list[Row]:
     """The largest rows above a floor. The aggregate merges the tasks' top lists on an executor."""
     top = sizes.where(F.col(column) > floor).orderBy(F.desc(column)).limit(MAX_HOT_KEYS)
     return top.selectExpr("collect_list(struct(*))").first()[0]
 
 
-def _grid(n_left: int, n_right: int, cells: int) -> tuple[int, int]:
+def _grid(n_left: float, n_right: float, cells: int) -> tuple[int, int]:
     """Rows and columns in proportion to the sides, which copies the fewest rows."""
     columns = min(cells, max(1, round(math.sqrt(cells * n_right / max(n_left, 1)))))
     return math.ceil(cells / columns), columns

@@ -27,7 +27,7 @@ def balance_block_risk(
     """For each tag that is unblocked at ``moment``, the chance of a balance block within 30 days.
 
     The model learns from earlier periods, is saved, and is loaded again for scoring. Nothing sent
-    from ``moment`` on affects ``risk``; it only gives ``blocked_later``, to judge the model by.
+    from ``moment`` on affects ``risk``; it only gives ``blocked_later``, to evaluate the model with.
     """
     log, now = load(spark, data, "tag_log"), to_utc(moment)
     location = Tables(spark, output).add_version("block_risk_model", train(log, now).save)

@@ -17,7 +17,7 @@ from tagflow.sinks.tables import Tables
 from tagflow.sinks.topics import keyed_by, send, with_message
 from tagflow.sources.feeds import check_lines, read_feed, refused_lines, valid_lines
 from tagflow.sources.tables import load, table_location
-from tagflow.sources.topics import MESSAGE_COLUMNS, judge_messages, read_messages, unusable, usable
+from tagflow.sources.topics import MESSAGE_COLUMNS, check_messages, read_messages, unusable, usable
 
 
 def merchant_json_load(
@@ -126,17 +126,17 @@ def print_topic(
     if record not in LAYOUTS:
         raise ValueError(f"record must be one of {', '.join(LAYOUTS)}, not {record!r}")
     layout, tables = LAYOUTS[record], Tables(spark, output)
-    with cached(judge_messages(read_messages(spark, topic).distinct(), layout)) as judged:
-        tables.write("topic_quarantine", unusable(judged))
+    with cached(check_messages(read_messages(spark, topic).distinct(), layout)) as assessed:
+        tables.write("topic_quarantine", unusable(assessed))
         line = F.coalesce(json_line(F.col("record"), layout), F.lit("null")).alias("value")
-        lines = usable(judged).orderBy("partition_no", "log_offset").select(line)
+        lines = usable(assessed).orderBy("partition_no", "log_offset").select(line)
         return tables.write("topic_lines", lines, "text")
 
 
 def _load_lines(lines: DataFrame, kind: str, tables: Tables, forward_to: str | None) -> DataFrame:
     """Parse and encode once into a load report, from which topic and quarantine are both cut.
 
-    The topic is stored as one landed partition with the line numbers as offsets, ready for the applications.
+    Each load is stored as a landed topic of its own: one partition, with the line numbers as offsets.
     """
     layout = LAYOUTS[kind]
     encoded = with_message(check_lines(lines, layout), layout, key=None)

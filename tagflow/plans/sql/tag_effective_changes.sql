@@ -4,7 +4,7 @@ WITH records AS (
 steps AS (
     SELECT *, lag(records) OVER (PARTITION BY id ORDER BY log_offset) AS earlier FROM records
 ),
-judged AS (
+assessed AS (
     SELECT *,
            concat_ws(
                ',',
@@ -29,5 +29,5 @@ SELECT log_offset, id, op, CASE WHEN op = 'U' THEN differing END AS changed,
        CASE WHEN NOT is_delete THEN bloqueio_temp END AS bloqueio_temp,
        CASE WHEN NOT is_delete THEN bloqueio_saldo END AS bloqueio_saldo,
        CASE WHEN NOT is_delete THEN cod_grupo_ec END AS cod_grupo_ec
-FROM judged
+FROM assessed
 WHERE op IS NOT NULL

@@ -125,7 +125,8 @@ def merchant_topic_replay(
 ) -> DataFrame:
     """Write the merchant log back into a raw topic keyed by id, and return what that decodes to.
 
-    This reseeds a topic from its archive. Records that the wire format cannot hold are quarantined.
+    This reseeds a topic from its archive, keeping offsets and times. Records that the wire format cannot
+    hold are quarantined.
     """
     unfit = F.isnull("id") | (~F.col("is_delete") & any_null(MERCHANT.values))
     log = load(spark, data, "merchant_log")
@@ -142,7 +143,7 @@ def merchant_topic_replay(
 
 
 def send_table(spark: SparkSession, output: str, table: str, topic: str) -> DataFrame:
-    """Send a stored table of messages, such as ``status_topic`` or ``group_topic``, to a topic."""
+    """Send a stored table of messages, such as ``status_topic``, to a topic, in no particular order."""
     messages = Tables(spark, output).read(table)
     send(messages, topic)
     return messages

@@ -56,14 +56,15 @@ def check_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """
     text = F.col("line_text")
     parsed = lines.withColumn("record", once(json_record(text, layout)))
-    judged = parsed.withColumns({f.column: F.col(f"record.{f.wire_name}") for f in layout.fields}).withColumn(
+    fields = {field.column: F.col(f"record.{field.wire_name}") for field in layout.fields}
+    assessed = parsed.withColumns(fields).withColumn(
         "verdict",
         F.when(text.rlike(r"\A[ \t\r\n]*+\z"), "blank")
         .when(F.isnull("record"), "malformed")
         .when(any_null(layout.columns), "invalid")
         .otherwise("ok"),
     )
-    return judged.select(*lines.columns, "verdict", *only_if(F.col("verdict") == "ok", *layout.columns))
+    return assessed.select(*lines.columns, "verdict", *only_if(F.col("verdict") == "ok", *layout.columns))
 
 
 def valid_lines(checked: DataFrame) -> DataFrame:

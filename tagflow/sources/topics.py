@@ -61,7 +61,7 @@ def read_messages(spark: SparkSession, location: str) -> DataFrame:
     return from_kafka(spark.read.format("kafka").options(**kafka_options(spark, location)).load())
 
 
-def judge_messages(messages: DataFrame, layout: Layout) -> DataFrame:
+def check_messages(messages: DataFrame, layout: Layout) -> DataFrame:
     """Add a ``verdict`` to every message and the ``record`` to those that are ``ok``.
 
     A null value is a ``delete`` if its key is a number, else a ``bad_key``. Other values can be
@@ -69,7 +69,7 @@ def judge_messages(messages: DataFrame, layout: Layout) -> DataFrame:
     """
     value = F.col("msg_value")
     framed = (F.length(value) >= FRAME_BYTES) & (F.substring(value, 1, 1) == F.lit(b"\x00"))
-    judged = messages.withColumn("record", once(value_record(value, layout))).withColumn(
+    assessed = messages.withColumn("record", once(value_record(value, layout))).withColumn(
         "verdict",
         F.when(value.isNull(), F.when(key_number("msg_key").isNull(), "bad_key").otherwise("delete"))
         .when(~framed, "bad_frame")
@@ -77,7 +77,7 @@ def judge_messages(messages: DataFrame, layout: Layout) -> DataFrame:
         .when(F.isnull("record"), "bad_body")
         .otherwise("ok"),
     )
-    return judged.withColumn("record", F.when(F.col("verdict") == "ok", F.col("record")))
+    return assessed.withColumn("record", F.when(F.col("verdict") == "ok", F.col("record")))
 
 
 def decode_messages(messages: DataFrame, layout: Layout) -> DataFrame:
@@ -88,7 +88,7 @@ def decode_messages(messages: DataFrame, layout: Layout) -> DataFrame:
     fields = {name: F.col(f"record.{name}") for name in layout.columns}
     key = layout.columns[0]
     fields[key] = F.when(F.col("verdict") == "delete", key_number("msg_key")).otherwise(fields[key])
-    return judge_messages(messages, layout).withColumns(fields).drop("record")
+    return check_messages(messages, layout).withColumns(fields).drop("record")
 
 
 def usable(decoded: DataFrame) -> DataFrame:

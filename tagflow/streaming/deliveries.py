@@ -14,8 +14,8 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     before the shuffle; a row is new if all its arrivals carry the same batch time.
     """
     arrivals = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
-    judged = arrivals.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-    return judged.where("_is_new").drop("_is_new")
+    assessed = arrivals.agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    return assessed.where("_is_new").drop("_is_new")
 
 
 class Ledger(UpsertTable):

@@ -120,9 +120,9 @@ def checked_feed(data, kind: str) -> list[dict]:
     return [{**line, **check_line(line["line_text"], LAYOUTS[kind])} for line in lines]
 
 
-def current(judged: list[dict]) -> list[dict]:
-    """What is left of judged messages or lines after applying them in order."""
-    last = {row["id"]: row for row in judged if row["verdict"] in ("ok", "delete")}
+def current(assessed: list[dict]) -> list[dict]:
+    """What is left of assessed messages or lines after applying them in order."""
+    last = {row["id"]: row for row in assessed if row["verdict"] in ("ok", "delete")}
     return [row for row in last.values() if row["verdict"] == "ok"]
 
 

@@ -135,7 +135,7 @@ def test_risk_without_any_history_is_even(spark, tmp_path):
     assert tuples(balance_block_risk(spark, data), "id", "risk") == [(1, 0.5)]
 
 
-def test_anomalies_are_judged_by_each_merchants_own_habits(spark, tmp_path):
+def test_anomalies_are_measured_against_each_merchants_own_habits(spark, tmp_path):
     # A made-up fleet that sends one record a day. Merchant 1 is always restless; on the last day
     # merchant 2 floods, merchant 3 flips on and off, and merchant 4 hops between groups.
     restless = [{"flag": number % 2, "group": number % 3} for number in range(12)]

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tagflow.plans import merchants, status, tags
+from tagflow.plans import merchants, plates, status, tags
 from tagflow.plans.monthly_merge import status_table_merge
 from tagflow.sinks.tables import Tables
 from tests.support import (
@@ -111,6 +111,19 @@ def test_compaction_keeps_the_table_and_is_stable(spark, awkward, tmp_path):
     assert read_table(awkward, "tag_log") == original
 
 
+def test_compaction_keeps_a_delete_sent_at_the_horizon(spark, tmp_path):
+    data = land(tmp_path, tag_log=[tag(0, 1), tag(1, 2), tag(2, 3), delete(9, 1), delete(10, 2)])
+    compacted = tags.tag_log_compaction(spark, data, horizon="2024-01-01 00:10")
+    assert tuples(compacted, "id", "is_delete") == [(2, True), (3, False)]
+
+
+def test_only_ascii_case_spaces_and_hyphens_do_not_matter_in_a_plate(spark, tmp_path):
+    same = ["SSA1B34", "ssa-1b34", " SSA 1B-34 "]
+    other = ["SSA1B34\n", "SSA\t1B34", "SSA\u20131B34", "ßA1B34", "ſSA1B34", "SSA1B345", "SEM PLACA", None]
+    data = land(tmp_path, tag_log=[tag(n, n, placa=text) for n, text in enumerate(same + other * 2)])
+    assert tuples(plates.plate_conflicts(spark, data), "plate", "tag_ids") == [("SSA1B34", [0, 1, 2])]
+
+
 @pytest.mark.parametrize("start, offsets", [("earliest", [1, 4, 8]), (5, [8]), ("4", [4, 8]), (9, [])])
 def test_replay_from_a_chosen_offset(spark, tmp_path, start, offsets):
     data = land(tmp_path, tag_log=[tag(8, 1), tag(1, 1), delete(4, None), tag(8, 1)])
