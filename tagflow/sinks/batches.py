@@ -69,7 +69,7 @@ class UpsertTable:
         written = self.changes.append(rows, seq)
         parts = self._parts(seq, after=seq - _merge_span(seq))
         if len(parts) > 1:
-            self._merges.write(seq, latest_by_key(self.changes.scan(parts), self.keys, "seq").write.parquet)
+            self._merges.write(seq, self._merge(self.changes.scan(parts)).write.parquet)
             self._merged.add(seq)
         return written
 
@@ -114,6 +114,10 @@ class UpsertTable:
         """The last row per key among rows of the history; a single part needs no fold."""
         return latest_by_key(rows, keys, "seq") if len(self._parts(upto)) > 1 else rows
 
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        """One row per key that stands for all its rows in some consecutive parts."""
+        return latest_by_key(rows, self.keys, "seq")
+
     def _current(self, rows: DataFrame, upto: int | None) -> DataFrame:
         return self.newest(rows, self.keys, upto).drop("seq")
 

@@ -18,7 +18,7 @@ from tagflow.operators.changelog import is_change
 from tagflow.operators.incremental import MOMENTS, regroup
 from tagflow.operators.lookup import matching
 from tagflow.operators.skew import Salting
-from tagflow.operators.tables import identified
+from tagflow.operators.tables import identified, latest_by_key
 from tagflow.records import GROUP
 from tagflow.rules import merchant_value, tag_value
 from tagflow.sinks.batches import UpsertTable
@@ -31,6 +31,13 @@ class Members(NamedTuple):
     sized_by: DataFrame
 
 
+class _Transitions(UpsertTable):
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        """Keep an id's first ``before``: it names the group in which older parts still list the id."""
+        merged = latest_by_key(rows, self.keys, "seq", origin=F.min_by("before", "seq"))
+        return merged.withColumn("before", F.col("origin")).drop("origin")
+
+
 class TrackedTable:
     """The latest ``value`` of each id in a change log with the columns of ``like``.
 
@@ -46,7 +53,7 @@ class TrackedTable:
             f"id bigint, before {value_type}, after {value_type}, "
             f"version_before {version_type}, version {version_type}"
         )
-        self.stored = UpsertTable(like.sparkSession, location, schema, ["id"])
+        self.stored = _Transitions(like.sparkSession, location, schema, ["id"])
 
     def apply(self, changes: DataFrame, seq: int) -> DataFrame:
         """Store a batch, and return the transitions of the ids for which it had a newer record."""

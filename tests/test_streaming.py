@@ -12,6 +12,7 @@ from tagflow.files import Folder
 from tagflow.jobs import JOBS
 from tagflow.operators import lookup
 from tagflow.records import LAYOUTS, STATUS
+from tagflow.sinks import batches
 from tagflow.streaming.apps import rekey_app, run_status_app, status_app
 from tagflow.streaming.change_feed import FEED_ORDER, status_change_feed
 from tagflow.streaming.run import StreamRun
@@ -264,6 +265,15 @@ def test_only_changed_lists_are_republished_and_an_emptied_one_is_deleted(spark,
     assert tuples(second, "cod_grupo_ec", "op", "n_ecs") == [(1, "D", None), (2, "U", 2)]
 
 
+def test_merging_stored_state_does_not_bring_a_member_back(spark, inbox, run, monkeypatch):
+    monkeypatch.setattr(batches, "PARTS_PER_MERGE", 3)
+    # Merchant 1 leaves group 1 in the second merged part, and not with its last record there.
+    for offset, (sender, group) in enumerate([(1, 1), (2, 7), (2, 8), (1, 2), (1, 3), (2, 9), (3, 1)]):
+        land(inbox, merchant_log=[merchant(offset, sender, group=group)])
+        result = JOBS["stream_group_list"](spark, inbox, run)
+    assert_same_rows(result, defined_result(inbox, "stream_group_list"))
+
+
 def test_a_late_record_joins_two_alerts(spark, inbox, run):
     bursts = [merchant(minute, 1, flag=minute % 2) for minute in (0, 1, 2, 62, 63, 64)]
     assert JOBS["stream_merchant_flapping"](spark, land(inbox, merchant_log=bursts), run).count() == 2
