@@ -27,6 +27,12 @@ _SAMPLED_ROWS = 500
 # Shuffling and sorting a row costs about as much as trying this many pairs.
 _PAIRS_PER_ROW = 100
 
+# A key that is only just heavy is cut into at most this many cells.
+_CELLS_AT_THRESHOLD = 10
+
+# With more partners per row than this, even a task with a megabyte of input makes millions of pairs.
+_MANY_PARTNERS = 500
+
 # Pieces are hashed to tasks; several per task even out the collisions.
 PIECES_PER_TASK = 4
 
@@ -76,9 +82,10 @@ class Salting:
         )
         heavy = _largest(sizes, "work", floor)
         pieces = PIECES_PER_TASK * shuffle_partitions(spark)
-        cell = max(floor, sum(row.work for row in heavy) / pieces)
+        cell = max(floor / _CELLS_AT_THRESHOLD, sum(row.work for row in heavy) / pieces)
         grids = {row[0]: _grid(row.n_left, row.n_right, math.ceil(row.work / cell)) for row in heavy}
-        return cls(key, grids, any(min(row.n_left, row.n_right) ** 2 > floor for row in heavy))
+        partners = max((min(row.n_left, row.n_right) for row in heavy), default=0)
+        return cls(key, grids, partners > min(_MANY_PARTNERS, _hot_rows(spark)))
 
     def is_heavy(self) -> Column:
         """Whether a row's key has so many pairs that it pays to avoid trying them all."""
@@ -110,7 +117,7 @@ class Salting:
         left = left.select("*", _pick(left_by, rows).alias("_row"), _each(columns).alias("_column"))
         right = right.select("*", _each(rows).alias("_row"), _pick(right_by, columns).alias("_column"))
         if self.explosive:
-            # Spark sizes tasks by their input, which says little when every row has thousands of partners.
+            # Spark sizes tasks by their input, which says little when every row has hundreds of partners.
             tasks = shuffle_partitions(left.sparkSession)
             left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
         return left.join(right, on).drop("_row", "_column")

@@ -113,7 +113,8 @@ class StreamRun:
             limit = {"maxFilesPerTrigger": self.batch_files}
         else:
             limit = {"maxBytesPerTrigger": self.batch_bytes}
-        return spark.readStream.schema(schema).options(**limit).parquet(location)
+        # By default the source skips a file that is dated a week before the newest one it has seen.
+        return spark.readStream.schema(schema).options(maxFileAge="36500d", **limit).parquet(location)
 
     def _pair_locations(self, spark: SparkSession) -> None:
         """Tie the output to the checkpoint.

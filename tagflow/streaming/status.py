@@ -158,7 +158,8 @@ def _landed_at() -> Column:
 def _snapshot_extent(spark: SparkSession, data: str, tables: Tables, cutoff: str) -> Row:
     """What the snapshot covers, noted before it is built: the cutoff and each log's newest file.
 
-    Records that were sent before the cutoff but land after the snapshot must still be streamed.
+    Records that were sent before the cutoff but land after the snapshot must still be streamed. They are
+    known by the later modification time of their files.
     """
     if tables.exists("snapshot_extent"):
         return tables.read("snapshot_extent").first()

@@ -86,6 +86,12 @@ def test_a_salted_join_spreads_a_heavy_key_and_loses_nothing(spark, eager_saltin
         assert largest_task_share(joined) < 1 / 3 < 0.9 < largest_task_share(plain)
 
 
+def test_small_sides_with_very_many_pairs_are_spread_by_default(spark):
+    left = spark.range(12_000, numPartitions=1).selectExpr("id AS l", "id div 100000 AS key")
+    right = spark.range(1_500, numPartitions=1).selectExpr("id AS r", "id div 100000 AS key")
+    assert largest_task_share(Salting.measure("key", left, right).join(left, right, ["l"], ["r"])) < 1 / 3
+
+
 def test_points_meet_the_spans_that_hold_them(spark, splitting):
     rng = random.Random(0)
     starts = [rng.randrange(-(2**bits), 2**bits) for bits in range(1, 48) for _ in range(3)]

@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the batches, the order of arrival and the failures."""
 
+import os
 from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
@@ -291,6 +292,14 @@ def test_archive_is_plain_parquet_in_day_folders(spark, inbox, run):
     assert tuples(days, "log_offset", "day") == [(1, "2024-01-01"), (2, "2024-01-02")]
 
 
+def test_a_file_that_lands_with_an_old_date_is_still_read(spark, inbox, run):
+    job = JOBS["stream_enabled_by_group"]
+    job(spark, land(inbox, merchant_log=[merchant(2, 1)]), run)
+    land(inbox, merchant_log=[merchant(1, 2)])
+    os.utime(max(Path(inbox).rglob("part-*")), (START.timestamp(), START.timestamp()))
+    assert tuples(job(spark, inbox, run), "id") == [(1,), (2,)]
+
+
 def test_refuses_an_output_that_belongs_to_another_checkpoint(spark, inbox, run, tmp_path):
     job = JOBS["stream_enabled_by_group"]
     job(spark, land(inbox, merchant_log=[merchant(1, 1)]), run)
