@@ -106,7 +106,7 @@ class Timeline:
                 rows = stage(rows)
             # Ties cannot be sliced apart, so these are merged before the shuffle.
             hot_rows = stage(merged(rows.where(hot)) if ties else rows.where(hot).distinct())
-            sliced = hot_rows.withColumn(_SLICE, _slice_number(hot_rows, order))
+            sliced = hot_rows.withColumn(_SLICE, cuts_passed(quantile_cuts(hot_rows, order), order))
             rows = rows.where(~hot)
         if ties:
             return cls(keys, order, merged(rows.repartition(*keys)), sliced)
@@ -148,6 +148,27 @@ class Timeline:
         return self.sliced.withColumns(inside).join(carried, piece).withColumns(total).drop("_carried")
 
 
+def quantile_cuts(rows: DataFrame, column: str) -> list[int]:
+    """Ascending values of a whole-number column that cut the rows into a few slices per task."""
+    slices = min(PIECES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
+    shares = [number / slices for number in range(1, slices)]
+    return sorted({int(cut) for cut in rows.approxQuantile(column, shares, 0.25 / slices)})
+
+
+def cuts_passed(cuts: Sequence[int], column: str) -> Column:
+    """How many of the cuts lie at or below a row's value, by binary search."""
+    if not cuts:
+        return F.lit(0)
+    bounds = F.expr(f"array({', '.join(map(str, cuts))})")
+    strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
+
+    def advance(passed: Column, stride: Column) -> Column:
+        reached = F.get(bounds, passed + stride - 1) <= F.col(column)
+        return F.when(reached, passed + stride).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)
+
+
 def _window(partition: Sequence[str], order: str, ahead: bool) -> WindowSpec:
     # Spark recomputes a frame that shrinks for every row, so looking ahead reverses the order.
     return Window.partitionBy(*partition).orderBy(F.desc(order) if ahead else order)
@@ -165,20 +186,3 @@ def _without_copies(rows: DataFrame, keys: Sequence[str], order: str, ahead: boo
     """Drop copies in the sort that the windows need anyway, which saves a shuffle."""
     is_copy = F.lag(order).over(_window(keys, order, ahead)).eqNullSafe(F.col(order))
     return rows.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")
-
-
-def _slice_number(rows: DataFrame, order: str) -> Column:
-    """How many quantiles of the order column lie at or below a row's value, by binary search."""
-    slices = min(PIECES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
-    shares = [number / slices for number in range(1, slices)]
-    cuts = sorted({int(cut) for cut in rows.approxQuantile(order, shares, 0.25 / slices)})
-    if not cuts:
-        return F.lit(0)
-    bounds = F.expr(f"array({', '.join(map(str, cuts))})")
-    strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.get(bounds, passed + stride - 1) <= F.col(order)
-        return F.when(reached, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
