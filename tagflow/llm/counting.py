@@ -4,30 +4,33 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagflow.llm.words import small_batches
+from tagflow.llm.words import owners, small_batches
 
 # From a batch of texts to the buckets of all their features, and each text's bounds among them.
 Features = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
-def feature_counts(texts: DataFrame, features: Features, n_buckets: int) -> DataFrame:
+def feature_counts(texts: DataFrame, features: Features, n_buckets: int, weight: Column) -> DataFrame:
     """How often each ``bucket`` occurs in all rows, ``n_all``, and in the marked ones, ``n_marked``.
 
-    A task sums into two arrays of fixed size, so a frequent feature costs the shuffle one row per task.
+    An occurrence counts as its row's ``weight``, a whole number. A task sums into two arrays of fixed size,
+    so a frequent feature costs the shuffle one row per task.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_all, n_marked = np.zeros(n_buckets, np.int64), np.zeros(n_buckets, np.int64)
         for batch in small_batches(batches):
             buckets, bounds = features(batch["text"])
-            is_marked = np.repeat(batch["marked"].to_numpy(zero_copy_only=False), np.diff(bounds))
-            np.add.at(n_all, buckets, 1)
-            np.add.at(n_marked, buckets[is_marked], 1)
+            rows = batch.select(["marked", "weight"]).take(owners(bounds))
+            is_marked, weights = (column.to_numpy(zero_copy_only=False) for column in rows.columns)
+            np.add.at(n_all, buckets, weights)
+            np.add.at(n_marked, buckets[is_marked], weights[is_marked])
         seen = np.flatnonzero(n_all)
         yield pa.record_batch({"bucket": seen, "n_all": n_all[seen], "n_marked": n_marked[seen]})
 
-    partial = texts.select("text", "marked").mapInArrow(count, "bucket long, n_all long, n_marked long")
+    weighted = texts.select("text", "marked", weight.cast("long").alias("weight"))
+    partial = weighted.mapInArrow(count, "bucket long, n_all long, n_marked long")
     return partial.groupBy("bucket").agg(F.sum("n_all").alias("n_all"), F.sum("n_marked").alias("n_marked"))

@@ -77,7 +77,7 @@ def assess_quality(docs: DataFrame, trusted: DataFrame, min_log_ratio: float = M
 
 def fit_log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """For each n-gram bucket, the log of its probability in trusted text over that in the corpus."""
-    counts = feature_counts(marked_texts(docs, trusted), _ngrams, 1 << _BUCKET_BITS).toArrow()
+    counts = feature_counts(marked_texts(docs, trusted), _ngrams, 1 << _BUCKET_BITS, F.lit(1)).toArrow()
     raw, target = np.zeros((2, 1 << _BUCKET_BITS))
     seen = counts["bucket"].to_numpy()
     raw[seen], target[seen] = counts["n_all"].to_numpy(), counts["n_marked"].to_numpy()

@@ -36,7 +36,11 @@ _STEM_BYTES = (4, 6)
 # A cue is a word or stem that is significantly more frequent in the toxic documents than in the corpus.
 _MAX_CUES = 512
 _MIN_CUE_DOCUMENTS = 2
-_MIN_CUE_PRECISION = 0.5
+_MIN_CUE_PRECISION = 0.2
+
+# A long text holds many words by chance, so beyond this length it counts as less than a whole document.
+_TYPICAL_BYTES = 2_000
+_WHOLE_DOCUMENT = 1_000
 
 _STEPS = 400
 _LEARNING_RATE = 0.1
@@ -107,7 +111,7 @@ def fit_positive_unlabelled(
     The less of the ``strengths`` a feature has, the more its weight is pulled to zero.
     """
     width = len(strengths)
-    decay = np.append(_WEIGHT_DECAY / strengths**2, 0) * prior / len(positives.bounds)
+    decay = np.append(_WEIGHT_DECAY / strengths, 0) * prior / len(positives.bounds)
     model = np.append(np.zeros(width), _logit(prior))
     momentum, spread = np.zeros((2, width + 1))
     for step in range(1, _STEPS + 1):
@@ -126,8 +130,10 @@ def fit_positive_unlabelled(
 
 def _choose_cues(texts: DataFrame, confirmed_share: float, prior: float) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that toxic documents have most clearly in excess, and the relative evidence for each."""
-    counts = feature_counts(texts, lambda batch: distinct(*_buckets(batch)), 1 << _BUCKET_BITS)
-    seen, expected = F.col("n_marked"), F.col("n_all") * confirmed_share
+    share = F.sqrt(_TYPICAL_BYTES / F.greatest(F.octet_length("text"), F.lit(_TYPICAL_BYTES)))
+    weight = F.ceil(_WHOLE_DOCUMENT * share)
+    counts = feature_counts(texts, lambda batch: distinct(*_buckets(batch)), 1 << _BUCKET_BITS, weight)
+    seen, expected = F.col("n_marked") / _WHOLE_DOCUMENT, F.col("n_all") / _WHOLE_DOCUMENT * confirmed_share
     precision = prior * seen / expected
     is_cue = (seen >= _MIN_CUE_DOCUMENTS) & (precision > prior + _MIN_CUE_PRECISION * (1 - prior))
     evidence = seen * F.log(seen / expected) - seen + expected
@@ -164,7 +170,7 @@ def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cue_rates(texts: pa.Array, cues: np.ndarray) -> SparseRows:
-    """How often each text has each cue, damped by its length so that stray hits weigh little."""
+    """How often each text has each cue per hundred words, damped for very short texts."""
     buckets, bounds = _buckets(texts)
     numbers = np.full(1 << _BUCKET_BITS, -1, np.int16)
     numbers[cues] = np.arange(len(cues))
@@ -172,7 +178,7 @@ def _cue_rates(texts: pa.Array, cues: np.ndarray) -> SparseRows:
     cells, counts = np.unique(owners(bounds)[hits] * _MAX_CUES + numbers[buckets[hits]], return_counts=True)
     rows, columns = np.divmod(cells, _MAX_CUES)
     n_words = np.diff(bounds)[rows] / (1 + len(_STEM_BYTES))
-    rates = np.sqrt(counts / (1 + n_words / 100)).astype(np.float32)
+    rates = (100 * counts / (50 + n_words)).astype(np.float32)
     return SparseRows(columns, rates, np.searchsorted(rows, np.arange(len(bounds))))
 
 
