@@ -5,8 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TERM = r"[\p{L}\p{M}\p{N}]+"
-
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once. Inside lambdas, Spark would compute it per use."""
@@ -21,11 +19,6 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def terms(text: Column) -> Column:
-    """The runs of letters and digits in a text, in lower case."""
-    return F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)
-
-
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each element combined with all before it. Doubling strides avoid copying the array per element."""
 

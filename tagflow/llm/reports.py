@@ -3,13 +3,16 @@
 A report has one small row per document or piece, so two runs or two corpora are cheap to compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow.llm import bpe, quality, toxicity
+from tagflow.llm.chat import format_chats
 from tagflow.llm.expressions import or_empty
 from tagflow.llm.jaccard_join import similarity_classes
 from tagflow.llm.packing import pack
+from tagflow.llm.personal_data import FORMAL_KINDS
+from tagflow.llm.sanitisation import sanitise
 from tagflow.llm.substring_dedup import remove_repeats
 from tagflow.llm.tables import load
 from tagflow.llm.tokenizing import ID_TYPE, vocabulary_file
@@ -43,6 +46,28 @@ def repeated_passages(spark: SparkSession, data: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
 
 
+def personal_data_spans(spark: SparkSession, data: str) -> DataFrame:
+    """Every document's addresses and numbers by kind, a digest of their spans, and all replaced spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return sanitise(load(spark, data, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in FORMAL_KINDS],
+        F.sha2(listed(of_kinds(*FORMAL_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def formatted_chats(spark: SparkSession, data: str) -> DataFrame:
+    """Every conversation with its roles repaired, as training text."""
+    return format_chats(load(spark, data, "conversations"))
+
+
 def toxicity_scores(spark: SparkSession, data: str) -> DataFrame:
     """Every document's toxicity. The labels of a quarter of the ids are ``held_out`` for evaluation."""
     docs = load(spark, data, "documents")
