@@ -12,6 +12,8 @@ from tagflow.plans.feeds import print_topic, status_from_feeds
 from tagflow.plans.wire import send_table
 from tagflow.sinks.tables import Tables
 from tagflow.streaming.apps import run_rekey_app, run_status_app
+from tagflow.streaming.merchant_app import run_merchant_table_app
+from tagflow.streaming.roster_app import run_roster_app
 from tagflow.streaming.run import StreamRun
 
 # The applications and tools take each of their inputs by itself instead of a data folder.
@@ -19,6 +21,8 @@ COMMANDS = {
     **JOBS,
     "rekey_app": run_rekey_app,
     "status_app": run_status_app,
+    "roster_app": run_roster_app,
+    "merchant_table_app": run_merchant_table_app,
     "status_from_json_files": status_from_feeds,
     "print_topic": print_topic,
     "send_table": send_table,
@@ -36,6 +40,7 @@ _HELP = {
     "tag_feed": "folder with tag JSON lines",
     "feed": "text files to load instead of the landed lines",
     "forward_to": "Kafka address or folder to which the output is also sent as messages",
+    "composite_keys": "add the member to the key of forwarded messages, for consumers that compact by key",
     "interval": "keep running, with a batch this often, such as '10 seconds'",
     "batch_bytes": "most input bytes per batch",
     "batch_files": "most input files per batch",
@@ -77,6 +82,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
         flag = f"--{name.replace('_', '-')}"
         if parameter.default is parameter.empty:
             command.add_argument(flag, required=True, type=_location, help=_HELP[name])
+        elif parameter.annotation is bool:
+            command.add_argument(flag, action="store_true", help=_HELP[name])
         else:
             kind = {int: int, int | None: int, float: float}.get(parameter.annotation, str)
             explanation = _HELP.get(name, "default: %(default)s")

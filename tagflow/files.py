@@ -42,6 +42,17 @@ class Folder:
 
         return release
 
+    def commit(self, hidden: str, name: str, fill: Callable[[], None]) -> Callable[[], None]:
+        """Have ``fill`` create the subfolder ``hidden``, then rename it. The result removes it again."""
+        if self.has(hidden):
+            raise FileExistsError(f"{hidden} already exists in {self._path}")
+        try:
+            fill()
+            self.rename(hidden, name)
+        finally:
+            self._system.delete(self._child(hidden), True)
+        return lambda: self._system.delete(self._child(name), True)
+
     def rename(self, old: str, new: str) -> None:
         """Give an entry a name that is not taken yet."""
         if self.has(new) or not self._system.rename(self._child(old), self._child(new)):

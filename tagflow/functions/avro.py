@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The only code that runs in Python workers travels with its tasks, so executors need no install.
+# Code that runs in Python workers travels with its tasks, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _LONG_BYTES = 10
@@ -136,13 +136,17 @@ class _Cursors:
         return values
 
     def _items(self, kind: T.DataType) -> pa.Array:
-        """Arrays come in blocks up to an empty one; a negative count is followed by a size in bytes."""
+        """Blocks up to an empty one; a negative count is followed by its exact size in bytes."""
         rows, left = np.flatnonzero(self.valid), np.zeros(len(self.at), np.int64)
-        owners, items = [], []
+        owners, items, due = [], [], np.full(len(self.at), -1)
         while len(rows) or not items:
             starting = rows[left[rows] == 0]
+            self.valid[starting] &= (due[starting] < 0) | (due[starting] == self.at[starting])
             counts = self._read_from(starting, T.LongType()).to_numpy()
-            self._read_from(starting[counts < 0], T.LongType())
+            sized = starting[counts < 0]
+            sizes = self._read_from(sized, T.LongType()).to_numpy()
+            self.valid[sized] &= (sizes >= 0) & (sizes <= self.end[sized] - self.at[sized])
+            due[starting], due[sized] = -1, self.at[sized] + sizes
             left[starting] = np.abs(counts)
             rows = rows[self.valid[rows] & (left[rows] != 0)]
             left[rows] -= 1

@@ -5,12 +5,20 @@ from pyspark.sql import functions as F
 
 from tagflow.records import Field, Layout
 
+# The parser's own limits would turn valid lines away.
+_UNLIMITED = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
 _STRICT = {
+    **_UNLIMITED,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
 
+# Its limit on the length of names cannot be lifted. This pattern takes one string after the other and
+# captures its content, unless it is a well-formed name far too long to be that of a field.
+_LONG_NAME = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4}){1000,}+(?="[ \t\r\n]*+:)'
+_NEXT_STRING = rf'(?s)\G([^"]*+)"(?:{_LONG_NAME}|((?:[^"\\]|\\.)*+))"'
+
 # Values that are certainly of a type: integers too short to overflow and strings without escapes.
 _PLAIN_VALUES = {
     "bigint": r"-?(?:0|[1-9]\d{0,17})",
@@ -19,11 +27,12 @@ _PLAIN_VALUES = {
     "boolean": "(?:true|false)",
 }
 
-# How a value of each type looks once strings are marked by a leading space.
+# How a value of each type looks once strings are marked by a leading space and have lost their question
+# marks. One that shows up all the same stands for an unpaired surrogate, which UTF-8 cannot hold.
 _MARKED_VALUES = {
     "bigint": r"\A-?\d+\z",
     "int": r"\A-?\d+\z",
-    "string": r"\A ",
+    "string": r"\A [^?]*+\z",
     "boolean": r"\A(?:true|false)\z",
 }
 
@@ -31,7 +40,7 @@ _MARKED_VALUES = {
 def json_record(text: Column, layout: Layout) -> Column:
     """The layout's fields under their wire names, or null unless ``text`` is exactly one JSON object.
 
-    A field is null if it is missing, null, of another JSON type or out of range. Nearly all lines hold
+    A field is null if it is missing, null, of another JSON type or not representable. Nearly all lines hold
     nothing but the fields with plain values. A pattern proves that, and Spark's lenient parser then
     reads them at a fraction of the cost of the careful way.
     """
@@ -56,13 +65,14 @@ def _carefully(text: Column, layout: Layout) -> Column:
     and invalid JSON invalid, and makes names and true strings, and nothing else, begin with a space.
     """
     seal = F.xxhash64(text).cast("string")
-    marked = F.replace(text, F.lit('"'), F.lit('" '))
+    text = F.when(F.octet_length(text) > 1000, F.regexp_replace(text, _NEXT_STRING, '$1"$2"')).otherwise(text)
+    marked = F.regexp_replace(F.replace(text, F.lit('"'), F.lit('" ')), r"\?|(?<=u003)[fF]", "A")
     sealed = F.concat(F.lit('{"items":['), marked, F.lit(',{"seal":'), seal, F.lit("}]}"))
     members = "".join(f"` {field.wire_name}` string, " for field in layout.fields)
     schema = f"items array<struct<{members}seal string>>, error string"
     parsed = F.struct(
         F.from_json(sealed, schema, _STRICT).alias("marked"),
-        F.from_json(text, ", ".join(f"{field.wire_name} string" for field in layout.fields)).alias("plain"),
+        F.from_json(text, ", ".join(f"{f.wire_name} string" for f in layout.fields), _UNLIMITED).alias("plain"),
     )
 
     def checked(both: Column) -> Column:

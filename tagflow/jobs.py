@@ -16,19 +16,20 @@ from tagflow.plans import (
     merchants,
     monthly_merge,
     plates,
+    quarantine,
     status,
     tags,
     wire,
 )
-from tagflow.streaming import apps, change_feed, monitoring
+from tagflow.streaming import apps, change_feed, merchant_app, monitoring, roster_app
 from tagflow.streaming import groups as stream_groups
 from tagflow.streaming import status as stream_status
 from tagflow.streaming import tables as stream_tables
 
 _MODULES = (
     *(merchants, tags, groups, status, monthly_merge, history, plates),
-    *(feeds, wire, audits, estimates, block_risk, anomalies),
-    *(apps, stream_tables, stream_groups, stream_status, change_feed, monitoring),
+    *(feeds, wire, quarantine, audits, estimates, block_risk, anomalies),
+    *(apps, roster_app, merchant_app, stream_tables, stream_groups, stream_status, change_feed, monitoring),
 )
 
 # A job is a public function that takes a session and then a data folder.

@@ -1,6 +1,6 @@
-"""Finding a batch's keys in a table that is far larger than the batch, without shuffling the table."""
+"""Finding a batch's keys in a table that is far larger than the batch, without reading all of the table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagflow.execution import stage
@@ -8,33 +8,37 @@ from tagflow.execution import stage
 # What is broadcast here has a few numbers per row, so this many stay below about 100 MB on an executor.
 MAX_BROADCAST_ROWS = 2**21
 
+# Up to this many keys are listed in a scan's filter.
+MAX_LISTED_KEYS = 2_000
 
-def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows that agree with some row of ``wanted`` in all of its columns, which have the same types.
+# The partition column of a table that is stored by key.
+BUCKET = "bucket"
 
-    The range of the first column goes to the scan as a filter. If the wanted keys are counted to be few,
-    they are broadcast. Otherwise only the rows that pass a Bloom filter are shuffled, and the keys are
-    stored first, which lets the adaptive skew join split the table's hot keys.
-    """
-    leading = F.col(wanted.columns[0])
-    count, lowest, highest = wanted.agg(F.count("*"), F.min(leading), F.max(leading)).first()
-    candidates = rows.where(leading.between(lowest, highest))
-    if count <= MAX_BROADCAST_ROWS:
-        keys = F.broadcast(wanted.distinct())
-    else:
-        keys = stage(wanted.distinct())
-        candidates = probably_among(candidates, keys, MAX_BROADCAST_ROWS)
-    return candidates.join(keys, wanted.columns, "semi").select(*rows.columns)
+
+def bucket_of(key: str, n_buckets: int) -> Column:
+    return F.pmod(F.hash(key), F.lit(n_buckets))
 
 
-def probably_among(rows: DataFrame, keys: DataFrame, words: int) -> DataFrame:
-    """All rows with one of the keys and some others, by a Bloom filter of a fixed number of 64-bit words.
+def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
+    """Narrow rows, marked for broadcast if a counted bound on their number allows it."""
+    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
+
+
+def matching(rows: DataFrame, wanted: DataFrame, n_buckets: int | None = None) -> DataFrame:
+    """The rows that agree with some row of ``wanted`` in all of its columns, which have the same types.
 
-    A key sets three bits of one word. With eight keys per word, about 4% of the other rows pass.
+    The first column is a whole number. Its wanted values go to the scan as a filter, or their range if
+    they are many, and so do their buckets if the table has ``n_buckets``. Keys that are counted to be few
+    are broadcast. Others are stored first, which lets the adaptive skew join split the table's hot keys.
     """
-    key_hash = f"xxhash64({', '.join(keys.columns)})"
-    word = F.expr(f"pmod({key_hash}, {words})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {at}) & 63))" for at in (40, 46, 52)))
-    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    all_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(bloom), all_set, "semi")
+    key = wanted.columns[0]
+    bucket = bucket_of(key, n_buckets or 1)
+    count, lowest, highest, buckets = wanted.agg(F.count(key), F.min(key), F.max(key), F.collect_set(bucket)).first()
+    is_near = F.col(key).between(lowest, highest)
+    if 0 < count <= MAX_LISTED_KEYS:
+        listed = {f"{value}L" for (value,) in wanted.select(key).dropna().collect()}
+        is_near = F.expr(f"{key} IN ({', '.join(listed)})")
+    if n_buckets:
+        is_near &= F.col(BUCKET).isin(buckets)
+    keys = F.broadcast(wanted) if count <= MAX_BROADCAST_ROWS else stage(wanted.distinct())
+    return rows.where(is_near).join(keys.dropna(), wanted.columns, "semi").select(*rows.columns)

@@ -66,17 +66,26 @@ class Salting:
     def measure(cls, key: str, left: DataFrame, right: DataFrame | None = None) -> "Salting":
         """Size the grids. Without ``right``, that side is taken to have one row per key.
 
-        The frames only need to be distributed like the sides of the join, so a log that is cheap to
-        scan can stand in for the table folded from it.
+        The frames only need to be distributed like the sides of the join, so cheaper ones can stand in.
         """
-        spark = left.sparkSession
+        return cls._from_sample(key, _sampled(_sides(left, right, key)))
+
+    @classmethod
+    def of_logs(cls, key: str, left: DataFrame, right: DataFrame | None = None) -> "Salting":
+        """Size the grids for a join of the tables folded from two change logs, without folding them.
+
+        Ids are sampled instead of rows, and each counts once per key, however many records it has sent.
+        """
+        fraction = _sample_fraction(left.sparkSession)
+        drawn = _sides(left, right, key, "id").where(F.pmod(F.xxhash64("id"), F.lit(2**30)) < fraction * 2**30)
+        return cls._from_sample(key, drawn.distinct().withColumn("weight", F.lit(1 / fraction)))
+
+    @classmethod
+    def _from_sample(cls, key: str, sample: DataFrame) -> "Salting":
+        spark = sample.sparkSession
         floor = _hot_rows(spark) * _PAIRS_PER_ROW
-        sides = left.selectExpr(key, "1 AS is_left")
-        if right is not None:
-            sides = sides.union(right.selectExpr(key, "0"))
         sizes = (
-            _sampled(sides.where(known(key)))
-            .groupBy(F.xxhash64(key))
+            sample.groupBy(F.xxhash64(key))
             .agg(F.expr("sum(weight * is_left) AS n_left"), F.expr("sum(weight * (1 - is_left)) AS n_right"))
             .selectExpr("*", f"n_left * n_right + {_PAIRS_PER_ROW} * (n_left + n_right) AS work")
         )
@@ -131,9 +140,20 @@ class Salting:
         return F.when(_hash_among([self.key], split), extents[F.xxhash64(self.key)]).otherwise(1)
 
 
+def _sides(left: DataFrame, right: DataFrame | None, *columns: str) -> DataFrame:
+    sides = left.selectExpr(*columns, "1 AS is_left")
+    if right is not None:
+        sides = sides.union(right.selectExpr(*columns, "0"))
+    return sides.where(known(*columns))
+
+
+def _sample_fraction(spark: SparkSession) -> float:
+    return min(1.0, _SAMPLED_ROWS / _hot_rows(spark))
+
+
 def _sampled(rows: DataFrame) -> DataFrame:
     """A sample in which each row has the ``weight`` of the rows it stands for."""
-    fraction = min(1.0, _SAMPLED_ROWS / _hot_rows(rows.sparkSession))
+    fraction = _sample_fraction(rows.sparkSession)
     return rows.sample(fraction, seed=0).withColumn("weight", F.lit(1 / fraction))
 
 

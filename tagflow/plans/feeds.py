@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagflow.execution import cached, together
+from tagflow.execution import cached, stage, together
 from tagflow.functions.columns import known
 from tagflow.functions.strict_json import json_line
 from tagflow.operators.changelog import compare_tables, is_change
@@ -13,10 +13,11 @@ from tagflow.operators.skew import Salting
 from tagflow.operators.tables import current_rows, latest_by_key
 from tagflow.records import GROUP, LAYOUTS, MERCHANT, STATUS, TAG, Layout
 from tagflow.rules import status_of_records
+from tagflow.sinks.batches import BatchLog
 from tagflow.sinks.tables import Tables
 from tagflow.sinks.topics import keyed_by, send, with_message
 from tagflow.sources.feeds import check_lines, read_feed, refused_lines, valid_lines
-from tagflow.sources.tables import load, table_location
+from tagflow.sources.tables import MESSAGES, load, table_location
 from tagflow.sources.topics import MESSAGE_COLUMNS, check_messages, read_messages, unusable, usable
 
 
@@ -27,6 +28,7 @@ def merchant_json_load(
     *,
     feed: str | None = None,
     forward_to: str | None = None,
+    schema_id: int = MERCHANT.schema_id,
 ) -> DataFrame:
     """Load merchant JSON lines into the merchant topic and report a verdict for every line.
 
@@ -34,7 +36,7 @@ def merchant_json_load(
     a topic to which the messages are also sent.
     """
     lines = read_feed(spark, feed or table_location(data, "merchant_lines"))
-    return _load_lines(lines, "merchant", Tables(spark, output), forward_to)
+    return _load_lines(lines, "merchant", schema_id, Tables(spark, output), forward_to)
 
 
 def tag_json_load(
@@ -44,6 +46,7 @@ def tag_json_load(
     *,
     feed: str | None = None,
     forward_to: str | None = None,
+    schema_id: int = TAG.schema_id,
 ) -> DataFrame:
     """Load tag JSON lines into the tag topic and report a verdict for every line.
 
@@ -51,7 +54,7 @@ def tag_json_load(
     a topic to which the messages are also sent.
     """
     lines = read_feed(spark, feed or table_location(data, "tag_lines"))
-    return _load_lines(lines, "tag", Tables(spark, output), forward_to)
+    return _load_lines(lines, "tag", schema_id, Tables(spark, output), forward_to)
 
 
 def tag_table_upsert(
@@ -96,7 +99,7 @@ def status_from_feeds(
         cached(check_lines(feeds[1], TAG)) as tag_lines,
     ):
         merchants, tags = _last_valid(merchant_lines, MERCHANT), _last_valid(tag_lines, TAG)
-        status = status_of_records(merchants, tags, Salting.measure(GROUP, tag_lines, merchant_lines))
+        status = status_of_records(merchants, tags, Salting.of_logs(GROUP, tag_lines, merchant_lines))
         under_wire_names = status.toDF(*STATUS.wire_struct.names)
         written, _, _ = together(
             spark,
@@ -110,13 +113,18 @@ def status_from_feeds(
 def status_topic_dump(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Export the decoded status topic from its beginning as JSON lines; return each with its offset."""
     records = load(spark, data, "status_log").select("log_offset", *STATUS.columns).distinct()
-    lines = records.select("log_offset", json_line(F.struct(*STATUS.columns), STATUS).alias("json_line"))
+    lines = stage(records.select("log_offset", json_line(F.struct(*STATUS.columns), STATUS).alias("json_line")))
     Tables(spark, output).write("status_topic_dump", lines.orderBy("log_offset").select("json_line"), "text")
     return lines
 
 
 def print_topic(
-    spark: SparkSession, topic: str, output: str | None = None, *, record: str = "status"
+    spark: SparkSession,
+    topic: str,
+    output: str | None = None,
+    *,
+    record: str = "status",
+    schema_id: int | None = None,
 ) -> DataFrame:
     """Export the records of any raw topic as JSON lines, in the order of partitions and offsets.
 
@@ -125,7 +133,8 @@ def print_topic(
     """
     if record not in LAYOUTS:
         raise ValueError(f"record must be one of {', '.join(LAYOUTS)}, not {record!r}")
-    layout, tables = LAYOUTS[record], Tables(spark, output)
+    layout = LAYOUTS[record] if schema_id is None else LAYOUTS[record].under(schema_id)
+    tables = Tables(spark, output)
     with cached(check_messages(read_messages(spark, topic).distinct(), layout)) as assessed:
         tables.write("topic_quarantine", unusable(assessed))
         line = F.coalesce(json_line(F.col("record"), layout), F.lit("null")).alias("value")
@@ -133,18 +142,26 @@ def print_topic(
         return tables.write("topic_lines", lines, "text")
 
 
-def _load_lines(lines: DataFrame, kind: str, tables: Tables, forward_to: str | None) -> DataFrame:
+def _load_lines(lines: DataFrame, kind: str, schema_id: int, tables: Tables, forward_to: str | None) -> DataFrame:
     """Parse and encode once into a load report, from which topic and quarantine are both cut.
 
-    Each load is stored as a landed topic of its own: one partition, with the line numbers as offsets.
+    The folder ``<kind>_topic`` is a landed topic with one partition, to which each load adds one commit. Its
+    offsets are the line numbers, shifted to follow the highest offset that is stored.
     """
-    layout = LAYOUTS[kind]
+    layout = LAYOUTS[kind].under(schema_id)
     encoded = with_message(check_lines(lines, layout), layout, key=None)
     text_if_refused = F.when(F.col("verdict") != "ok", F.col("line_text"))
     report = tables.write(f"{kind}_load_report", encoded.withColumn("line_text", text_if_refused))
-    placed = {"partition_no": F.lit(0), "log_offset": F.col("line_no"), "sent_at": F.current_timestamp()}
-    messages = valid_lines(report).withColumns(placed).select(*MESSAGE_COLUMNS).orderBy("log_offset")
-    tables.write_all(**{f"{kind}_topic": messages, f"{kind}_lines_quarantine": refused_lines(report)})
+    topic, offset = BatchLog(tables.spark, f"{tables.output}/{kind}_topic", MESSAGES), F.col("line_no")
+    if topic.numbers and (highest := topic.read().agg(F.max("log_offset")).first()[0]) is not None:
+        offset = offset - valid_lines(report).agg(F.min("line_no")).first()[0] + highest + 1
+    placed = {"partition_no": F.lit(0), "log_offset": offset, "sent_at": F.current_timestamp()}
+    seq = max(topic.numbers, default=0) + 1
+    together(
+        tables.spark,
+        partial(topic.append, valid_lines(report).orderBy("line_no").withColumns(placed), seq),
+        partial(tables.write, f"{kind}_lines_quarantine", refused_lines(report)),
+    )
     if forward_to:
         send(keyed_by(valid_lines(report), "id", "line_no"), forward_to)
     return report.select("line_no", "verdict", *layout.columns, F.hex("msg_value").alias("value_hex"))

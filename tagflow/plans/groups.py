@@ -101,7 +101,7 @@ def tags_with_rosters(merchant_log: DataFrame, tag_log: DataFrame) -> DataFrame:
     lists = rosters(current_enabled(merchant_log, "cod_ec", "tipo_ec"))
     tags = current_rows(tag_log, *TAG.values)
     # A roster is one row however long it is, so only the tags can be spread.
-    nested = Salting.measure(GROUP, tag_log, merchant_log).left_only().join(tags, lists, ["id"], [GROUP])
+    nested = Salting.of_logs(GROUP, tag_log, merchant_log).left_only().join(tags, lists, ["id"], [GROUP])
     return nested.select("id", F.struct(*TAG.columns).alias("identificador"), "ecs")
 
 

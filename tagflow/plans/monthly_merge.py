@@ -1,20 +1,24 @@
 """Keeping a stored status table up to date month by month."""
 
+import hashlib
 from datetime import date, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow.execution import scratch_folder, stage, together
+from tagflow.files import Folder
 from tagflow.functions.times import instant, utc_month
 from tagflow.operators.changelog import compare_tables, is_change
 from tagflow.operators.incremental import regroup, transitions_at
 from tagflow.operators.skew import Salting
+from tagflow.operators.tables import latest_by_key
 from tagflow.records import GROUP, STATUS
 from tagflow.rules import (
     STATUS_KEY,
     STATUS_VALUES,
+    affected_tags,
     as_status_changes,
     merchant_value,
     status_transitions,
@@ -22,9 +26,10 @@ from tagflow.rules import (
     with_status_names,
 )
 from tagflow.sinks.batches import ChangeLog
-from tagflow.sinks.tables import named
 from tagflow.sources.tables import load
 
+_STORED_VALUES = [*STATUS_VALUES, "id_ident", "merged_month"]
+
 
 def status_table_merge(
     spark: SparkSession, data: str, output: str | None = None, *, last_month: str | None = None
@@ -32,47 +37,97 @@ def status_table_merge(
     """Merge each UTC month's status inserts, updates and deletes into the table ``status_table``.
 
     A run continues after the last month merged, up to ``last_month`` (such as ``2024-03``) or the last
-    with any record. A month is committed once, and writes only the statuses it changes, with itself as
-    their ``merged_month``. The logs are folded once for all the months of a run. The first of those is
-    compared with the stored table, which also picks up records that arrived after their month's merge.
+    with any record. A month is one commit of only the statuses it changes, with itself as their
+    ``merged_month``. Each commit notes the input it covered. If a merged month has gained records since,
+    the months from there on are worked out again and the table is corrected in one commit, so it always
+    equals that of a fresh run. Without new input, a run writes nothing.
     """
     location = f"{output or scratch_folder(spark)}/status_table"
     table = ChangeLog(spark, location, f"{STATUS.ddl()}, merged_month date", STATUS_KEY)
+    notes = _Notes(Folder(spark, f"{location}/covered"), table)
     merchant_log, tag_log = load(spark, data, "merchant_log"), with_status_names(load(spark, data, "tag_log"))
 
-    merged = max(table.changes.numbers, default=-1)
-    last = date.fromisoformat(f"{last_month}-01") if last_month else date.max
-    months = [m for m in _months_with_records(merchant_log, tag_log) if _number(m) > merged and m <= last]
-    if months:
-        _merge_months(table, months, merchant_log, tag_log)
-    return named("status_table", table.read())
+    inputs, covered = _inputs_by_month(merchant_log, tag_log), notes.committed()
+    merged = max((month for month, _ in covered.values()), default=date.min)
+    sound = max((seq for seq, (month, digest) in covered.items() if inputs.get(month) == digest), default=0)
+    base = [covered[sound][0]] if sound else []
+    last = max(merged, date.fromisoformat(f"{last_month}-01")) if last_month else date.max
+    months = [month for month in inputs if [month] > base and month <= last]
+
+    changes = _changes_by_month(base, months, merchant_log, tag_log) if months else {}
+    if redone := [month for month in months if month <= merged]:
+        correction = _correction(table, sound, [changes.pop(month) for month in redone])
+        table.emit(correction, notes.add(redone[-1], inputs[redone[-1]]))
+    for month, of_month in changes.items():
+        table.emit(of_month, notes.add(month, inputs[month]))
+    return table.publish("status_table")
+
+
+class _Notes:
+    """The month and input of each commit, as folder names. A note is made first and counts once committed."""
+
+    def __init__(self, folder: Folder, table: ChangeLog):
+        self._folder, self._table = folder, table
+        noted = [name.split("_") for name in folder.names()]
+        self._all = {int(seq): (date.fromisoformat(month), digest) for seq, month, digest in noted}
+
+    def committed(self) -> dict[int, tuple[date, str]]:
+        """A commit without a note could have covered anything, and is corrected like an outdated one."""
+        return {seq: self._all.get(seq, (date.max, "")) for seq in self._table.changes.numbers}
+
+    def add(self, month: date, digest: str) -> int:
+        """Note the next commit and return its number."""
+        seq = max([0, *self._all, *self._table.changes.numbers]) + 1
+        self._folder.make(f"{seq:06d}_{month}_{digest}")
+        self._all[seq] = month, digest
+        return seq
 
 
-def _merge_months(table: ChangeLog, months: list[date], merchant_log: DataFrame, tag_log: DataFrame) -> None:
-    ends = [instant(f"{month + timedelta(days=31):%Y-%m-01}") for month in months]
+def _inputs_by_month(merchant_log: DataFrame, tag_log: DataFrame) -> dict[date, str]:
+    """Each month with records, in order, and a digest of the offsets of all records sent up to its end."""
+    merchants, tags = (
+        log.select(utc_month("sent_at").alias("month"), F.xxhash64(F.lit(side), "log_offset").alias("record"))
+        for side, log in enumerate((merchant_log, tag_log))
+    )
+    digest, inputs = hashlib.sha256(), {}
+    for summary in sorted(merchants.union(tags).groupBy("month").agg(F.count("*"), F.bit_xor("record")).collect()):
+        digest.update("/".join(map(str, summary)).encode())
+        inputs[summary.month] = digest.hexdigest()[:16]
+    return inputs
+
+
+def _changes_by_month(
+    base: list[date], months: list[date], merchant_log: DataFrame, tag_log: DataFrame
+) -> dict[date, DataFrame]:
+    """The statuses that each month changes, starting from the ``base`` month if there is one.
+
+    The logs are folded once for all months. A tag that did not change is kept only for the months in which
+    the codes of its group did.
+    """
+    ends = [instant(f"{month + timedelta(days=31):%Y-%m-01}") for month in [*base, *months]]
 
     def by_month(log: DataFrame, value: Column) -> DataFrame:
-        return stage(regroup(transitions_at(log, value, ends), GROUP), partition_by="step")
+        return regroup(transitions_at(log, value, ends).where(F.col("step") >= len(base)), GROUP)
 
-    tags, merchants, salting = together(
+    merchants, salting = together(
         tag_log.sparkSession,
-        partial(by_month, tag_log, tag_value()),
-        partial(by_month, merchant_log, merchant_value()),
-        partial(Salting.measure, GROUP, tag_log, merchant_log),
+        partial(stage, by_month(merchant_log, merchant_value()), partition_by="step"),
+        partial(Salting.of_logs, GROUP, tag_log, merchant_log),
     )
-    for step, month in enumerate(months):
-        in_month = F.col("step") == step
-        changes = status_transitions(tags.where(in_month), merchants.where(in_month), salting)
-        if step == 0:
-            statuses = changes.select(*STATUS_KEY, "after.*")
-            changes = compare_tables(table.read(), statuses, STATUS_KEY, STATUS_VALUES).where(is_change())
-        table.emit(as_status_changes(changes), _number(month), F.lit(month).alias("merged_month"))
+    tags = stage(affected_tags(by_month(tag_log, tag_value()), merchants, "step"), partition_by="step")
 
+    def changes(step: int, month: date) -> DataFrame:
+        in_month = F.col("step") == step
+        changed = as_status_changes(status_transitions(tags.where(in_month), merchants.where(in_month), salting))
+        return changed.select(*STATUS_KEY, F.col("after").withField("merged_month", F.lit(month)).alias("after"))
 
-def _months_with_records(merchant_log: DataFrame, tag_log: DataFrame) -> list[date]:
-    times = merchant_log.select("sent_at").union(tag_log.select("sent_at"))
-    return sorted(month for (month,) in times.select(utc_month("sent_at")).distinct().collect())
+    return {month: changes(step, month) for step, month in enumerate(months, len(base))}
 
 
-def _number(month: date) -> int:
-    return month.year * 12 + month.month - 1
+def _correction(table: ChangeLog, sound: int, changes: list[DataFrame]) -> DataFrame:
+    """What takes the table from its present rows to those of commit ``sound`` with the changes applied."""
+    start = table.read(sound).select(*STATUS_KEY, F.struct(*_STORED_VALUES).alias("after"))
+    steps = [rows.withColumn("step", F.lit(step)) for step, rows in enumerate([start, *changes])]
+    final = latest_by_key(reduce(lambda rows, more: rows.union(more), steps), STATUS_KEY, "step")
+    wanted = final.where("after IS NOT NULL").select(*STATUS_KEY, "after.*")
+    return compare_tables(table.read(), wanted, STATUS_KEY, _STORED_VALUES).where(is_change())

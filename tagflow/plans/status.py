@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagflow.execution import shuffle_partitions
+from tagflow.execution import shuffle_partitions, stage
 from tagflow.functions.columns import known
 from tagflow.functions.times import instant, to_utc
 from tagflow.operators.changelog import change_op, compare_tables, is_change
@@ -15,6 +15,7 @@ from tagflow.records import GROUP, STATUS
 from tagflow.rules import (
     STATUS_KEY,
     STATUS_VALUES,
+    affected_tags,
     as_status,
     at_enabled_codes,
     codes_of,
@@ -45,7 +46,7 @@ def tag_status_per_group(spark: SparkSession, data: str, output: str | None = No
     tag_log = with_status_names(load(spark, data, "tag_log"))
     tags = last_known_rows(tag_log, GROUP, GROUP, "id", *STATUS_VALUES)
     codes = codes_of(current_enabled(merchant_log, "cod_ec"))
-    pairs = Salting.measure(GROUP, merchant_log).join(codes, tags, ["cod_ec"], ["id"])
+    pairs = Salting.of_logs(GROUP, merchant_log).join(codes, tags, ["cod_ec"], ["id"])
     status = as_status(pairs, GROUP).select(GROUP, *STATUS.columns)
     return Tables(spark, output).write("tag_status_per_group", in_key_order(status, *STATUS_KEY))
 
@@ -76,11 +77,9 @@ def tag_status_delta(
     merchant_log = load(spark, data, "merchant_log")
     tag_log = with_status_names(load(spark, data, "tag_log"))
     ends = [instant(earlier), instant(later)]
-    transitions = status_transitions(
-        regroup(transitions_at(tag_log, tag_value(), ends).where("step = 1"), GROUP),
-        regroup(transitions_at(merchant_log, merchant_value(), ends).where("step = 1"), GROUP),
-        Salting.measure(GROUP, tag_log, merchant_log),
-    )
+    merchants = stage(regroup(transitions_at(merchant_log, merchant_value(), ends).where("step = 1"), GROUP))
+    tags = affected_tags(regroup(transitions_at(tag_log, tag_value(), ends).where("step = 1"), GROUP), merchants)
+    transitions = status_transitions(tags, merchants, Salting.of_logs(GROUP, tag_log, merchant_log))
     delta = transitions.select(*STATUS_KEY, change_op(), "after.*")
     return Tables(spark, output).write("tag_status_delta", delta)
 
@@ -114,7 +113,8 @@ def status_from_group_log(spark: SparkSession, data: str, output: str | None = N
     published = load(spark, data, "group_log").select(GROUP, "log_offset", "ecs.cod_ec")
     entry = F.posexplode("cod_ec").alias("ec_pos", "cod_ec")
     entries = latest_by_key(published, [GROUP]).select(GROUP, entry)
-    salting = Salting.measure(GROUP, tag_log, published.select(GROUP, entry))
+    places = published.select(GROUP, entry).withColumn("id", F.xxhash64(GROUP, "ec_pos"))
+    salting = Salting.of_logs(GROUP, tag_log, places)
     pairs = salting.join(current_tags(tag_log), entries, ["id"], ["ec_pos"])
     status = as_status(pairs, "ec_pos").select("id", "ec_pos", *STATUS.values)
     return Tables(spark, output).write("status_from_group_log", keyed_by(status, "id", "ec_pos"))

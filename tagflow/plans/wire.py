@@ -1,5 +1,6 @@
 """Decoding the raw input topics and encoding the output topics."""
 
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,12 +8,12 @@ from pyspark.sql import functions as F
 
 from tagflow.execution import cached, stage, together
 from tagflow.functions.avro import to_avro
-from tagflow.functions.columns import any_null
+from tagflow.functions.columns import any_null, only_if
 from tagflow.functions.messages import frame, key_bytes
 from tagflow.functions.times import change_time
 from tagflow.operators.skew import Salting
 from tagflow.operators.tables import current_rows, latest_by_key, upserts
-from tagflow.records import GROUP, LAYOUTS, MERCHANT, ROSTER, STATUS, TAG, TAG_WITH_ROSTER
+from tagflow.records import GROUP, LAYOUTS, MERCHANT, ROSTER, STATUS, TAG, TAG_WITH_ROSTER, Layout
 from tagflow.rules import (
     STATUS_KEY,
     STATUS_VALUES,
@@ -28,39 +29,79 @@ from tagflow.sinks.topics import send, with_message
 from tagflow.sources.tables import load
 from tagflow.sources.topics import MESSAGE_COLUMNS, MESSAGE_ORDER, decode_messages, unusable, usable
 
+_PLACE = ["partition_no", "log_offset", "sent_at"]
 
-def merchant_wire_decode(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+
+def merchant_wire_decode(
+    spark: SparkSession, data: str, output: str | None = None, *, schema_id: int = MERCHANT.schema_id
+) -> DataFrame:
     """Decode the raw merchant topic into a change log, with a verdict for every message."""
-    return _decode_topic(spark, data, output, "merchant")
+    return _decode_topic(Tables(spark, output), data, "merchant", MERCHANT.under(schema_id))
 
 
-def tag_wire_decode(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+def tag_wire_decode(
+    spark: SparkSession, data: str, output: str | None = None, *, schema_id: int = TAG.schema_id
+) -> DataFrame:
     """Decode the raw tag topic into a change log, with a verdict for every message."""
-    return _decode_topic(spark, data, output, "tag", changed_at=change_time("data_alteracao"))
+    changed_at = change_time("data_alteracao")
+    return _decode_topic(Tables(spark, output), data, "tag", TAG.under(schema_id), changed_at=changed_at)
+
 
+def status_wire_decode(
+    spark: SparkSession, data: str, output: str | None = None, *, schema_id: int = 100_015
+) -> DataFrame:
+    """Decode the raw status topic from its beginning, with a verdict for every message."""
+    return _decode_topic(Tables(spark, output), data, "status", STATUS.under(schema_id))
 
-def status_from_wire(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
-    """Build the status table straight from the raw topics, to check or restore what ``status_app`` holds."""
 
-    def current(kind: str) -> DataFrame:
-        layout = LAYOUTS[kind]
-        log = usable(decode_messages(load(spark, data, f"{kind}_wire"), layout))
-        log = log.select(*layout.columns, "is_delete", *MESSAGE_ORDER)
-        return stage(upserts(latest_by_key(log, ["id"], F.struct(*MESSAGE_ORDER))).select(*layout.columns))
+def group_wire_decode(
+    spark: SparkSession, data: str, output: str | None = None, *, schema_id: int = 100_013
+) -> DataFrame:
+    """Decode the raw roster topic into nested records, in whatever blocks their lists were written."""
+    n_ecs = F.array_size("ecs").cast("bigint")
+    decoded = _decode_topic(Tables(spark, output), data, "group", ROSTER.under(schema_id), n_ecs=n_ecs)
+    return decoded.select(*_PLACE, "verdict", GROUP, "n_ecs", "ecs")
+
+
+def status_from_wire(
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    *,
+    merchant_schema: int = MERCHANT.schema_id,
+    tag_schema: int = TAG.schema_id,
+) -> DataFrame:
+    """Build the status table straight from the raw topics, to check or restore what ``status_app`` holds.
 
-    merchants, tags = together(spark, partial(current, "merchant"), partial(current, "tag"))
+    Messages that cannot be used go to ``merchant_wire_quarantine`` and ``tag_wire_quarantine``.
+    """
+    tables = Tables(spark, output)
+
+    def current(kind: str, layout: Layout) -> DataFrame:
+        with _decoded(load(spark, data, f"{kind}_wire"), layout) as decoded:
+            tables.write(f"{kind}_wire_quarantine", unusable(decoded).distinct())
+            log = usable(decoded).select(*layout.columns, "is_delete", *MESSAGE_ORDER)
+            return stage(upserts(latest_by_key(log, ["id"], F.struct(*MESSAGE_ORDER))).select(*layout.columns))
+
+    merchants, tags = together(
+        spark,
+        partial(current, "merchant", MERCHANT.under(merchant_schema)),
+        partial(current, "tag", TAG.under(tag_schema)),
+    )
     status = status_of_records(merchants, tags, Salting.measure(GROUP, tags, merchants))
-    return Tables(spark, output).write("status_from_wire", status)
+    return tables.write("status_from_wire", status)
 
 
-def status_topic_write(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+def status_topic_write(
+    spark: SparkSession, data: str, output: str | None = None, *, schema_id: int = STATUS.schema_id
+) -> DataFrame:
     """Publish the status table as messages keyed by tag id; statuses with a null are quarantined.
 
     An Avro record is its fields one after the other, so tags and codes are encoded once each and
     only put together after the fan-out.
     """
     merchant_log, tag_log = load(spark, data, "merchant_log"), load(spark, data, "tag_log")
-    salting = Salting.measure(GROUP, tag_log, merchant_log)
+    salting = Salting.of_logs(GROUP, tag_log, merchant_log)
     codes = codes_of(current_enabled(merchant_log, "cod_ec"))
     incomplete = any_null(STATUS_VALUES)
     with cached(current_tags(tag_log)) as tags, cached(codes):
@@ -72,7 +113,7 @@ def status_topic_write(spark: SparkSession, data: str, output: str | None = None
             to_avro(F.struct(*STATUS_VALUES)).alias("values"),
         )
         encoded_codes = codes.withColumn("code", to_avro(F.col("cod_ec")))
-        value = F.concat(frame(STATUS), "tag", "code", "tag", "values").alias("msg_value")
+        value = F.concat(frame(STATUS.under(schema_id)), "tag", "code", "tag", "values").alias("msg_value")
         pairs = salting.join(encoded_tags, encoded_codes, ["id"], ["cod_ec"])
         accepted, rejected = Tables(spark, output).write_all(
             status_topic=pairs.select(*STATUS_KEY, "msg_key", value),
@@ -84,24 +125,28 @@ def status_topic_write(spark: SparkSession, data: str, output: str | None = None
     )
 
 
-def group_topic_write(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+def group_topic_write(
+    spark: SparkSession, data: str, output: str | None = None, *, schema_id: int = ROSTER.schema_id
+) -> DataFrame:
     """Publish each group's enabled merchants as one message; those with a null are quarantined."""
-    incomplete = any_null(MERCHANT.columns)
+    incomplete, layout = any_null(MERCHANT.columns), ROSTER.under(schema_id)
     with cached(current_enabled(load(spark, data, "merchant_log"), "cod_ec", "tipo_ec")) as enabled:
         messages, _ = Tables(spark, output).write_all(
-            group_topic=with_message(rosters(enabled.where(~incomplete)), ROSTER, GROUP).drop("ecs"),
+            group_topic=with_message(rosters(enabled.where(~incomplete)), layout, GROUP).drop("ecs"),
             group_quarantine=enabled.where(incomplete).select(*MERCHANT.columns, "log_offset"),
         )
     return messages.select(GROUP, "n_ecs", *_in_hex())
 
 
-def tag_roster_topic_write(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+def tag_roster_topic_write(
+    spark: SparkSession, data: str, output: str | None = None, *, schema_id: int = TAG_WITH_ROSTER.schema_id
+) -> DataFrame:
     """Publish each tag with its group's enabled merchants as one nested message, keyed by tag id.
 
     Tags and enabled merchants with a null are quarantined. A roster is encoded once for all tags.
     """
     merchant_log, tag_log = load(spark, data, "merchant_log"), load(spark, data, "tag_log")
-    salting = Salting.measure(GROUP, tag_log, merchant_log).left_only()
+    salting = Salting.of_logs(GROUP, tag_log, merchant_log).left_only()
     bad_tag, bad_merchant = any_null(TAG.columns), any_null(MERCHANT.columns)
     with (
         cached(current_rows(tag_log, *TAG.values)) as tags,
@@ -110,7 +155,7 @@ def tag_roster_topic_write(spark: SparkSession, data: str, output: str | None =
         head = to_avro(F.struct("id", F.struct(*TAG.columns).alias("tag"))).alias("head")
         heads = tags.where(~bad_tag).select("id", GROUP, head)
         tails = rosters(enabled.where(~bad_merchant)).withColumn("ecs", to_avro(F.col("ecs")))
-        value = F.concat(frame(TAG_WITH_ROSTER), "head", "ecs").alias("msg_value")
+        value = F.concat(frame(TAG_WITH_ROSTER.under(schema_id)), "head", "ecs").alias("msg_value")
         nested = salting.join(heads, tails, ["id"], [GROUP])
         messages, _, _ = Tables(spark, output).write_all(
             tag_roster_topic=nested.select("id", "n_ecs", key_bytes("id").alias("msg_key"), value),
@@ -121,7 +166,12 @@ def tag_roster_topic_write(spark: SparkSession, data: str, output: str | None =
 
 
 def merchant_topic_replay(
-    spark: SparkSession, data: str, output: str | None = None, *, partitions: int = 64
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    *,
+    partitions: int = 64,
+    schema_id: int = MERCHANT.schema_id,
 ) -> DataFrame:
     """Write the merchant log back into a raw topic keyed by id, and return what that decodes to.
 
@@ -129,17 +179,17 @@ def merchant_topic_replay(
     hold are quarantined.
     """
     unfit = F.isnull("id") | (~F.col("is_delete") & any_null(MERCHANT.values))
-    log = load(spark, data, "merchant_log")
+    log, layout = load(spark, data, "merchant_log"), MERCHANT.under(schema_id)
     placed = {
         "partition_no": F.pmod(F.hash("id"), partitions),
         "msg_value": F.when(~F.col("is_delete"), F.col("msg_value")),
     }
-    messages = with_message(log.where(~unfit).distinct(), MERCHANT, "id").withColumns(placed)
+    messages = with_message(log.where(~unfit).distinct(), layout, "id").withColumns(placed)
     topic, _ = Tables(spark, output).write_all(
         merchant_replay_topic=messages.select(*MESSAGE_COLUMNS),
         merchant_replay_quarantine=log.where(unfit).distinct(),
     )
-    return usable(decode_messages(topic, MERCHANT)).select(*log.columns)
+    return usable(decode_messages(topic, layout)).select(*log.columns)
 
 
 def send_table(spark: SparkSession, output: str, table: str, topic: str) -> DataFrame:
@@ -149,13 +199,17 @@ def send_table(spark: SparkSession, output: str, table: str, topic: str) -> Data
     return messages
 
 
-def _decode_topic(
-    spark: SparkSession, data: str, output: str | None, kind: str, **derived: Column
-) -> DataFrame:
-    layout = LAYOUTS[kind]
-    columns = ["partition_no", "log_offset", "sent_at", "verdict", *layout.columns, *derived]
-    with cached(decode_messages(load(spark, data, f"{kind}_wire").distinct(), layout)) as decoded:
-        records, quarantine = Tables(spark, output).write_all(
+def _decoded(messages: DataFrame, layout: Layout) -> AbstractContextManager[DataFrame]:
+    """Decoded messages, held for a block. Only those that are unusable keep their raw bytes."""
+    raw = only_if(F.col("verdict") != "ok", "msg_key", "msg_value")
+    decoded = decode_messages(messages, layout)
+    return cached(decoded.select(*_PLACE, "verdict", *layout.columns, *raw))
+
+
+def _decode_topic(tables: Tables, data: str, kind: str, layout: Layout, **derived: Column) -> DataFrame:
+    columns = [*_PLACE, "verdict", *layout.columns, *derived]
+    with _decoded(load(tables.spark, data, f"{kind}_wire").distinct(), layout) as decoded:
+        records, quarantine = tables.write_all(
             **{
                 f"{kind}_decoded": usable(decoded).withColumns(derived).select(*columns, "is_delete"),
                 f"{kind}_wire_quarantine": unusable(decoded),

@@ -52,13 +52,23 @@ class Layout:
         """Like ``struct``, but under the wire names at every level."""
         return StructType([StructField(f.wire_name, f.wire_type or f.type) for f in self.fields])
 
+    def under(self, schema_id: int) -> "Layout":
+        """The same record as another installation has registered it."""
+        return Layout(schema_id, self.fields)
+
+    def extended(self, schema_id: int, added: StructType) -> "Layout":
+        """A later version with more fields at the end."""
+        more = [Field(field.name, field.name, field.dataType) for field in added]
+        return Layout(schema_id, (*self.fields, *more))
+
     def ddl(self, *columns: str) -> str:
         """The given columns, or all of them, as a schema string."""
         types = {field.column: field.type.simpleString() for field in self.fields}
         return ", ".join(f"{column} {types[column]}" for column in columns or types)
 
 
-# Schema ids, field names and field order are shared with the producers and consumers of the topics.
+# Field names and field order are shared with the producers and consumers of the topics. The schema ids
+# are defaults; jobs take those of an installation as parameters.
 MERCHANT = Layout(
     11,
     (

@@ -7,7 +7,9 @@ Inactive and blocked tags have one too: the status is what tells a merchant to r
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagflow.execution import stage
 from tagflow.functions.columns import known
+from tagflow.operators import lookup
 from tagflow.operators.changelog import is_change, live
 from tagflow.operators.incremental import MOMENTS, join_transitions, regroup
 from tagflow.operators.lists import ordered_list
@@ -63,9 +65,18 @@ def codes_of(merchants: DataFrame) -> DataFrame:
 
 
 def at_enabled_codes(rows: DataFrame, merchant_log: DataFrame, tag_log: DataFrame) -> DataFrame:
-    """Repeat rows about tags, which have an ``id``, for each enabled code of their group."""
-    codes = codes_of(current_enabled(merchant_log, "cod_ec"))
-    return Salting.measure(GROUP, tag_log, merchant_log).join(rows, codes, ["id"], ["cod_ec"])
+    """Repeat rows about tags, which have an ``id``, for each enabled code of their group.
+
+    Codes that are counted to be few are broadcast, which leaves the tags spread by id, hot group or not.
+    The log's length, which Parquet knows, bounds their number; only for a long log are they counted.
+    """
+    codes, at_most = codes_of(current_enabled(merchant_log, "cod_ec")), merchant_log.count()
+    if at_most > lookup.MAX_BROADCAST_ROWS:
+        codes = stage(codes)
+        at_most = codes.count()
+    if at_most > lookup.MAX_BROADCAST_ROWS:
+        return Salting.of_logs(GROUP, tag_log, merchant_log).join(rows, codes, ["id"], ["cod_ec"])
+    return rows.join(F.broadcast(codes), GROUP)
 
 
 def status_table(merchant_log: DataFrame, tag_log: DataFrame) -> DataFrame:
@@ -89,6 +100,16 @@ def merchant_value() -> Column:
     return F.when(live(is_enabled()), F.struct(GROUP, "cod_ec"))
 
 
+def affected_tags(tags: DataFrame, merchants: DataFrame, *within: str) -> DataFrame:
+    """Of the transitions of tags by group, those whose statuses can change: by the tag, or by its group's codes.
+
+    ``within`` names the columns that tell steps apart if there are several. ``merchants`` is read twice.
+    """
+    groups = _code_transitions(merchants, *within).where(is_change()).select(GROUP, *within).distinct()
+    groups = lookup.broadcast_if_few(groups.withColumn("is_affected", F.lit(True)), merchants.count())
+    return tags.join(groups, [GROUP, *within], "left").where(is_change() | F.col("is_affected")).drop("is_affected")
+
+
 def status_transitions(tags: DataFrame, merchants: DataFrame, salting: Salting) -> DataFrame:
     """The status values ``before`` and ``after`` a step, for each tag and code where they differ.
 
@@ -96,8 +117,7 @@ def status_transitions(tags: DataFrame, merchants: DataFrame, salting: Salting)
     long as one enabled merchant of the group has it, and a tag that moves between two groups with
     the same code keeps its status there. Only tags that moved are shuffled again to find that out.
     """
-    held = [F.when(F.count(moment) > 0, True).alias(moment) for moment in MOMENTS]
-    codes = regroup(merchants, "cod_ec").groupBy(GROUP, "cod_ec").agg(*held)
+    codes = _code_transitions(merchants)
 
     def statuses(some_tags: DataFrame) -> DataFrame:
         pairs = join_transitions(some_tags, codes, salting, "id", "cod_ec")
@@ -111,3 +131,8 @@ def status_transitions(tags: DataFrame, merchants: DataFrame, salting: Salting)
 def as_status_changes(transitions: DataFrame) -> DataFrame:
     """Complete the ``after`` of status transitions to all fields of a status outside its key."""
     return transitions.withColumn("after", F.col("after").withField("id_ident", F.col("id")))
+
+
+def _code_transitions(merchants: DataFrame, *within: str) -> DataFrame:
+    held = [F.when(F.count(moment) > 0, True).alias(moment) for moment in MOMENTS]
+    return regroup(merchants, "cod_ec").groupBy(GROUP, "cod_ec", *within).agg(*held)

@@ -1,19 +1,24 @@
 """Outputs that grow batch by batch, and to which a repeated batch adds nothing."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagflow.execution import cached
-from tagflow.operators.lookup import matching
+from tagflow.execution import cached, shuffle_partitions
+from tagflow.files import Folder
+from tagflow.operators.lookup import BUCKET, bucket_of, matching
 from tagflow.operators.tables import latest_by_key
 from tagflow.sinks.commits import Commits
+from tagflow.sinks.tables import DATABASE_SETTING, named
 
 # How many parts of an upsert table are merged into one. Stored tables depend on this number.
 PARTS_PER_MERGE = 16
 
+_MAX_BUCKETS = 256
+_BUCKETS_MARK = "_buckets-"
+
 
 class BatchLog:
     """A Parquet table with a folder per batch. Every row carries its batch's number as ``seq``."""
@@ -26,7 +31,7 @@ class BatchLog:
         self.schema = f"{schema}, seq bigint"
         self.commits = Commits(spark, location, "batch=")
         self.numbers = self.commits.numbers()
-        self._partition_by = partition_by
+        self.partition_by = partition_by
         self._empty = spark.sql(f"SELECT inline(cast(NULL AS array<struct<{self.schema}>>)) LIMIT 0")
         self._columns = self._empty.columns
 
@@ -37,7 +42,7 @@ class BatchLog:
             # Stateful operators upstream only save their state when their output is consumed.
             writer.format("noop").mode("append").save()
         else:
-            self.commits.write(seq, partial(writer.parquet, partitionBy=self._partition_by))
+            self.commits.write(seq, partial(writer.parquet, partitionBy=self.partition_by))
             self.numbers.append(seq)
         return self.scan([self.commits.location(seq)])
 
@@ -47,7 +52,11 @@ class BatchLog:
 
     def scan(self, folders: Sequence[str]) -> DataFrame:
         """Folders with this log's schema. For none, a frame that the optimizer knows is empty."""
-        return self.spark.read.schema(self.schema).parquet(*folders) if folders else self._empty
+        reader = self.spark.read.schema(self.schema)
+        if self.partition_by and folders:
+            # Spark looks for partitions below one root at a time.
+            return reduce(lambda rows, more: rows.union(more), map(reader.parquet, folders))
+        return reader.parquet(*folders) if folders else self._empty
 
 
 class UpsertTable:
@@ -56,22 +65,40 @@ class UpsertTable:
     A batch writes only the keys it changes, to ``changes``, where consumers can follow them. To keep
     reads short, every 16 batches are also merged into one part, every 16 such parts into a larger
     one, and so on. A row is thus rewritten a logarithmic number of times.
+
+    A ``bucketed`` table is partitioned by a hash of its first key and sorted by that key, so a lookup
+    reads only the folders and pages that can hold its keys. A ``private`` one has no consumers, so a
+    run removes the parts that it wrote once a merged part stands for them.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str,
+        keys: Sequence[str],
+        bucketed: bool = False,
+        private: bool = False,
+    ):
         self.keys = list(keys)
-        self.changes = BatchLog(spark, f"{location}/changes", schema)
+        self._n_buckets = _bucket_count(spark, location) if bucketed else None
+        self._private = private
+        layout = (f"{schema}, {BUCKET} int", BUCKET) if bucketed else (schema,)
+        self.changes = BatchLog(spark, f"{location}/changes", *layout)
         self._merges = Commits(spark, f"{location}/merged", "upto=")
-        self._merged = set(self._merges.numbers())
+        self._merged = self._merges.numbers()
 
     def upsert(self, rows: DataFrame, seq: int) -> DataFrame:
         """Store a batch with at most one row per key, and return it as stored."""
-        written = self.changes.append(rows, seq)
+        written = self.changes.append(self._arranged(rows), seq)
         parts = self._parts(seq, after=seq - _merge_span(seq))
         if len(parts) > 1:
-            self._merges.write(seq, self._merge(self.changes.scan(parts)).write.parquet)
-            self._merged.add(seq)
-        return written
+            merged = self._arranged(latest_by_key(self.changes.scan(parts), self.keys, "seq"))
+            self._merges.write(seq, partial(merged.write.parquet, partitionBy=self.changes.partition_by))
+            self._merged.append(seq)
+        if self._private and seq - 1 in self._merged:
+            self._release_merged(seq - 1)
+        return written.drop(BUCKET)
 
     def absent(self, rows: DataFrame, seq: int) -> DataFrame:
         """One copy of each of a batch's rows whose key no earlier batch has stored."""
@@ -97,34 +124,65 @@ class UpsertTable:
     def is_empty(self, upto: int) -> bool:
         return not self._parts(upto)
 
-    def history(self, upto: int | None = None) -> DataFrame:
-        """Each key's row after batch ``upto``, among some of its older ones with a lower ``seq``."""
-        return self.changes.scan(self._parts(upto))
+    def history(self, upto: int | None = None, wanted: DataFrame | None = None) -> DataFrame:
+        """Each key's row after batch ``upto``, among some of its older ones with a lower ``seq``.
+
+        ``wanted`` narrows this to the rows that match it in the first key, or the first few.
+        """
+        rows = self.changes.scan(self._parts(upto))
+        if wanted is not None and not self.is_empty(upto):
+            rows = matching(rows, wanted, self._n_buckets)
+        return rows.drop(BUCKET)
 
     def read(self, upto: int | None = None) -> DataFrame:
         """The table after batch ``upto``, by default the last."""
-        return self._current(self.history(upto), upto)
+        return self.current(self.history(upto), upto)
 
     def lookup(self, wanted: DataFrame, upto: int) -> DataFrame:
-        """The rows after batch ``upto`` that match ``wanted``, which has some of the key columns."""
-        rows = self.history(upto)
-        return self._current(rows if self.is_empty(upto) else matching(rows, wanted), upto)
+        """The rows after batch ``upto`` that match ``wanted``."""
+        return self.current(self.history(upto, wanted), upto)
 
-    def newest(self, rows: DataFrame, keys: Sequence[str], upto: int | None) -> DataFrame:
+    def current(self, history: DataFrame, upto: int | None) -> DataFrame:
         """The last row per key among rows of the history; a single part needs no fold."""
-        return latest_by_key(rows, keys, "seq") if len(self._parts(upto)) > 1 else rows
-
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        """One row per key that stands for all its rows in some consecutive parts."""
-        return latest_by_key(rows, self.keys, "seq")
-
-    def _current(self, rows: DataFrame, upto: int | None) -> DataFrame:
-        return self.newest(rows, self.keys, upto).drop("seq")
+        return (latest_by_key(history, self.keys, "seq") if len(self._parts(upto)) > 1 else history).drop("seq")
+
+    def publish(self, name: str, *columns: str, where: str = "true") -> DataFrame:
+        """Make the table, or some SQL expressions over it, available to the session's SQL under a name.
+
+        If ``spark.tagflow.database`` names a database, a view that follows all batches is entered there.
+        """
+        spark, rows = self.changes.spark, self.read()
+        columns = columns or rows.columns
+        if (database := spark.conf.get(DATABASE_SETTING, None)) and self.changes.read().inputFiles():
+            newest = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY seq DESC) = 1 AS is_newest"
+            spark.sql(
+                f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT {', '.join(columns)} "
+                f"FROM (SELECT *, {newest} FROM parquet.`{self.changes.location}`) "
+                f"WHERE is_newest AND {self._is_present()} AND {where}"
+            )
+        return named(name, rows.where(where).selectExpr(*columns))
+
+    def _is_present(self) -> str:
+        return "true"
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        if not self._n_buckets:
+            return rows
+        # Rebalancing gives a small bucket one file and splits the bucket of a hot key.
+        placed = rows.withColumn(BUCKET, bucket_of(self.keys[0], self._n_buckets))
+        return placed.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *self.keys)
+
+    def _release_merged(self, upto: int) -> None:
+        """Drop what the part ending at ``upto`` covers. A later batch has begun, so none of it is replayed."""
+        covered = range(upto - _merge_span(upto) + 1, upto + 1)
+        batches, merged = self.changes.numbers, self._merged
+        batches[:] = [n for n in batches if not (n in covered and self.changes.commits.release(n))]
+        merged[:] = [n for n in merged if not (n in covered[:-1] and self._merges.release(n))]
 
     def _parts(self, upto: int | None, after: int = -1) -> list[str]:
         """The fewest folders that hold the batches above ``after`` and up to ``upto``."""
         folders = []
-        for number in reversed(self.changes.numbers):
+        for number in sorted({*self.changes.numbers, *self._merged}, reverse=True):
             if number <= after:
                 break
             if upto is not None and number > upto:
@@ -143,16 +201,30 @@ class ChangeLog(UpsertTable):
     Consumers apply a key's changes in order of ``seq``. Reading gives what is then left.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, location, f"op string, {schema}", keys)
+    def __init__(self, spark: SparkSession, location: str, schema: str, keys: Sequence[str], bucketed: bool = False):
+        super().__init__(spark, location, f"op string, {schema}", keys, bucketed)
 
     def emit(self, transitions: DataFrame, seq: int, *also: Column | str) -> DataFrame:
         """Store each key's ``after`` as an upsert, or a delete where it is null, with other columns."""
         op = F.when(F.isnull("after"), "D").otherwise("U").alias("op")
         return self.upsert(transitions.select(op, *self.keys, *also, "after.*"), seq)
 
-    def _current(self, rows: DataFrame, upto: int | None) -> DataFrame:
-        return super()._current(rows, upto).where(F.col("op") == "U").drop("op")
+    def current(self, history: DataFrame, upto: int | None) -> DataFrame:
+        return super().current(history, upto).where(self._is_present()).drop("op")
+
+    def _is_present(self) -> str:
+        return "op = 'U'"
+
+
+def _bucket_count(spark: SparkSession, location: str) -> int:
+    """As many buckets as the session that made the table had shuffle partitions, noted in its folder."""
+    folder = Folder(spark, location)
+    for name in folder.names():
+        if name.startswith(_BUCKETS_MARK):
+            return int(name.removeprefix(_BUCKETS_MARK))
+    count = min(shuffle_partitions(spark), _MAX_BUCKETS)
+    folder.make(f"{_BUCKETS_MARK}{count}")
+    return count
 
 
 def _merge_span(seq: int) -> int:

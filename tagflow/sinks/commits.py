@@ -14,13 +14,14 @@ class Commits:
 
     Readers skip names that start with an underscore, so they never see a half-written one. Like
     Spark's own streaming checkpoints this needs a file system that renames atomically. Nothing
-    here ever deletes or overwrites.
+    here overwrites, and only what this very object wrote can be removed.
     """
 
     def __init__(self, spark: SparkSession, location: str, prefix: str):
         self._folder = Folder(spark, location)
         self._location = location.rstrip("/")
         self._prefix = prefix
+        self._releases: dict[int, Callable[[], None]] = {}
 
     def numbers(self) -> list[int]:
         matches = (re.fullmatch(rf"{self._prefix}(\d+)", name) for name in self._folder.names())
@@ -32,8 +33,15 @@ class Commits:
     def write(self, number: int, save: Callable[[str], None]) -> None:
         """Have ``save`` fill a new folder, and commit that under the number."""
         pending = f"_pending-{uuid.uuid4().hex}"
-        save(f"{self._location}/{pending}")
-        self._folder.rename(pending, self._name(number))
+        self._releases[number] = self._folder.commit(
+            pending, self._name(number), lambda: save(f"{self._location}/{pending}")
+        )
+
+    def release(self, number: int) -> bool:
+        """Remove a commit if it was made here, and say whether it was."""
+        if release := self._releases.pop(number, None):
+            release()
+        return release is not None
 
     def _name(self, number: int) -> str:
         return f"{self._prefix}{number:06d}"

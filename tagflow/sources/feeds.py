@@ -51,8 +51,8 @@ def check_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add a ``verdict`` and, for ``ok`` lines, the layout's columns.
 
     A line is ``blank``, ``malformed`` (not exactly one strict JSON object), ``invalid`` (a field is
-    missing, null or of another type; nothing is coerced) or ``ok``. Names are case-sensitive, other
-    members are ignored, and the last value of a repeated name counts.
+    missing, null, of another type or has an unpaired surrogate; nothing is coerced) or ``ok``. Names are
+    case-sensitive, other members are ignored however long or deep, and a repeated name's last value counts.
     """
     text = F.col("line_text")
     parsed = lines.withColumn("record", once(json_record(text, layout)))

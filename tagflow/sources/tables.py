@@ -16,6 +16,8 @@ SCHEMAS = {
     "status_log": f"{_POSITION}, {STATUS.ddl()}",
     "merchant_wire": MESSAGES,
     "tag_wire": MESSAGES,
+    "group_wire": MESSAGES,
+    "status_wire": MESSAGES,
     "merchant_lines": LINES,
     "tag_lines": LINES,
 }

@@ -57,7 +57,7 @@ def from_kafka(records: DataFrame) -> DataFrame:
 def read_messages(spark: SparkSession, location: str) -> DataFrame:
     """All that a topic holds now, from ``kafka://host:port/topic`` or from landed files."""
     if not is_kafka(location):
-        return spark.read.schema(MESSAGES).parquet(location)
+        return spark.read.schema(MESSAGES).parquet(location).select(*MESSAGE_COLUMNS)
     return from_kafka(spark.read.format("kafka").options(**kafka_options(spark, location)).load())
 
 

@@ -1,27 +1,28 @@
-"""The two applications that run on the raw topics.
+"""The applications that re-key the raw topics and derive statuses from them.
 
 Both take each topic as ``kafka://host:port/topic`` or as landed files, quarantine the messages they
 cannot use, and store their outputs exactly once. With ``forward_to``, a Kafka address without the
 topic or a folder, they also send each output on as messages, to a topic of the same name.
-"""
 
-from functools import partial
+Several records share a group or a tag id, so a header names the one that a forwarded delete removes.
+Consumers that keep only the latest value per key need ``composite_keys`` instead: the key is then
+followed by eight more bytes with the merchant's id or code.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagflow.execution import cached, together
 from tagflow.functions.messages import key_bytes
 from tagflow.operators.incremental import regroup
 from tagflow.records import GROUP, MERCHANT, STATUS, TAG
 from tagflow.rules import STATUS_KEY, as_status_changes, status_transitions, with_status_names
-from tagflow.sinks.batches import BatchLog, ChangeLog, UpsertTable
-from tagflow.sinks.tables import named
+from tagflow.sinks.batches import BatchLog, ChangeLog
 from tagflow.sinks.topics import in_key_order, keyed_by, send, with_message
-from tagflow.sources.tables import MESSAGES, table_location
-from tagflow.sources.topics import MESSAGE_ORDER, decode_messages, unusable, usable
+from tagflow.sources.tables import MESSAGES
+from tagflow.sources.topics import MESSAGE_ORDER
 from tagflow.streaming.deliveries import Ledger
-from tagflow.streaming.run import StreamRun, require_locations
+from tagflow.streaming.raw_topics import RawTopics, landed_topics
+from tagflow.streaming.run import StreamRun
 from tagflow.streaming.state import StatusState, TrackedTable
 from tagflow.streaming.status import status_log
 
@@ -31,65 +32,76 @@ _KEYED = f"out_key bigint, id bigint, {MESSAGES}"
 
 def rekey_app(spark: SparkSession, data: str, run: StreamRun | None = None) -> DataFrame:
     """Run :func:`run_rekey_app` on the landed topics of a data folder."""
-    return run_rekey_app(spark, *_landed_topics(data), run or StreamRun.in_scratch(spark))
+    return run_rekey_app(spark, *landed_topics(data), run or StreamRun.in_scratch(spark))
 
 
 def status_app(spark: SparkSession, data: str, run: StreamRun | None = None) -> DataFrame:
     """Run :func:`run_status_app` on the landed topics of a data folder."""
-    return run_status_app(spark, *_landed_topics(data), run or StreamRun.in_scratch(spark))
+    return run_status_app(spark, *landed_topics(data), run or StreamRun.in_scratch(spark))
 
 
 def run_rekey_app(
-    spark: SparkSession, merchants: str, tags: str, run: StreamRun, *, forward_to: str | None = None
+    spark: SparkSession,
+    merchants: str,
+    tags: str,
+    run: StreamRun,
+    *,
+    merchant_schema: int = MERCHANT.schema_id,
+    tag_schema: int = TAG.schema_id,
+    forward_to: str | None = None,
+    composite_keys: bool = False,
 ) -> DataFrame:
     """Re-key the raw topics: merchants by id, enabled merchants by group and tags by group.
 
     Values pass through as the bytes they came as. The latest merchants are kept as the table
     ``latest_merchants``. Returns the content of the three outputs, with retractions applied.
     """
-    topics = _read_topics(spark, merchants, tags, run)
+    layouts = MERCHANT.under(merchant_schema), TAG.under(tag_schema)
+    topics = RawTopics(spark, run, merchant=(merchants, layouts[0]), tag=(tags, layouts[1]))
     ledger = Ledger(spark, run.location("handled_messages"), _POSITION)
-    quarantine = _quarantine(spark, run)
     logs = {n: BatchLog(spark, run.location(n), _KEYED) for n in ("merchants_by_id", "tags_by_group")}
     enabled = ChangeLog(spark, run.location("enabled_by_group"), _KEYED, ["out_key", "id"])
     latest = TrackedTable(
         run.location("latest_merchants"),
-        usable(decode_messages(topics, MERCHANT)),
+        topics.logs()[0],
         F.when(~F.col("is_delete"), F.struct(*MERCHANT.values, *MESSAGE_ORDER, "msg_value")),
         F.struct(*MESSAGE_ORDER),
+        private=False,
     )
 
-    def forward(name: str, messages: DataFrame) -> None:
-        if forward_to:
-            # Only messages that one task sends stay in order, so here an id is not split.
-            send(keyed_by(messages, "id", *MESSAGE_ORDER), f"{forward_to}/{name}", "id")
+    def name_latest() -> None:
+        latest.stored.publish("latest_merchants", "id", "after.*", where="after IS NOT NULL")
 
-    def rekey(name: str, decoded: DataFrame, key: str, seq: int) -> None:
-        keyed = usable(decoded).withColumns({"out_key": F.col(key), "msg_key": key_bytes(key)})
-        forward(name, logs[name].append(in_key_order(keyed, "out_key", *MESSAGE_ORDER), seq))
+    def rekey(name: str, records: DataFrame, key: str, seq: int) -> None:
+        keyed = records.withColumns({"out_key": F.col(key), "msg_key": key_bytes(key)})
+        written = logs[name].append(in_key_order(keyed, "out_key", *MESSAGE_ORDER), seq)
+        if forward_to:
+            # Only messages that one task sends stay in order, so here a key is not split.
+            senders = written.withColumn("sender", F.coalesce("out_key", "id"))
+            send(keyed_by(senders, "sender", *MESSAGE_ORDER), f"{forward_to}/{name}", "id")
 
-    def track(decoded: DataFrame, seq: int) -> None:
-        transitions = latest.apply(usable(decoded), seq)
-        named("latest_merchants", latest.current())
+    def track(records: DataFrame, _: DataFrame, seq: int) -> None:
+        transitions = latest.apply(records, seq)
+        name_latest()
         passing = {moment: _if_enabled(F.col(moment)) for moment in ("before", "after")}
         changes = regroup(transitions.withColumns(passing), GROUP).withColumnRenamed(GROUP, "out_key")
         keyed = in_key_order(changes.withColumn("msg_key", key_bytes("out_key")), "out_key", "id")
-        forward("enabled_by_group", enabled.emit(keyed, seq, "msg_key"))
+        written = enabled.emit(keyed, seq, "msg_key")
+        if forward_to:
+            _send_members(written, f"{forward_to}/enabled_by_group", "id", composite_keys)
 
     def handle(batch: DataFrame, seq: int) -> None:
-        new_merchants, new_tags = _decoded(ledger.absent(batch, seq))
-        with cached(new_merchants), cached(new_tags):
-            together(
-                spark,
-                partial(rekey, "merchants_by_id", new_merchants, "id", seq),
-                partial(rekey, "tags_by_group", new_tags, GROUP, seq),
-                partial(track, new_merchants, seq),
-                partial(quarantine.insert, _unusable(new_merchants, new_tags), seq),
-                partial(ledger.record, batch, seq),
-            )
-
-    run.follow(topics, handle)
-    named("latest_merchants", latest.current())
+        topics.handle(
+            ledger.absent(batch, seq),
+            seq,
+            track,
+            lambda records, *_: rekey("merchants_by_id", records, "id", seq),
+            lambda _, records, seq: rekey("tags_by_group", records, GROUP, seq),
+            lambda *_: ledger.record(batch, seq),
+        )
+
+    run.follow(topics.stream, handle)
+    name_latest()
     first, second, third = [
         output.read().select(
             F.lit(name).alias("output_name"),
@@ -105,64 +117,43 @@ def run_rekey_app(
 
 
 def run_status_app(
-    spark: SparkSession, merchants: str, tags: str, run: StreamRun, *, forward_to: str | None = None
+    spark: SparkSession,
+    merchants: str,
+    tags: str,
+    run: StreamRun,
+    *,
+    merchant_schema: int = MERCHANT.schema_id,
+    tag_schema: int = TAG.schema_id,
+    status_schema: int = STATUS.schema_id,
+    forward_to: str | None = None,
+    composite_keys: bool = False,
 ) -> DataFrame:
     """Publish each tag's status at every enabled code of its group as the raw topics change.
 
-    Each batch writes upserts and retractions keyed by tag id. Returns the statuses that they leave.
+    Each batch writes upserts and retractions keyed by tag id, at most one per tag and code, so they need
+    no further shuffle to be in order. Returns the statuses that they leave.
     """
-    topics = _read_topics(spark, merchants, tags, run)
-    quarantine = _quarantine(spark, run)
-    state = StatusState(run.output, *_as_logs(*_decoded(topics)), F.struct(*MESSAGE_ORDER))
+    layouts = MERCHANT.under(merchant_schema), TAG.under(tag_schema)
+    topics = RawTopics(spark, run, merchant=(merchants, layouts[0]), tag=(tags, layouts[1]))
+    state = StatusState(run.output, *map(with_status_names, topics.logs()), F.struct(*MESSAGE_ORDER))
     status = status_log(spark, run.location("tag_status"))
 
-    def publish(logs: list[DataFrame], seq: int) -> None:
-        changes = as_status_changes(status_transitions(*state.step(*logs, seq)))
-        written = status.emit(keyed_by(changes, *STATUS_KEY), seq)
+    def publish(merchant_rows: DataFrame, tag_rows: DataFrame, seq: int) -> None:
+        step = state.step(merchant_rows, with_status_names(tag_rows), seq)
+        written = status.emit(as_status_changes(status_transitions(*step)).sortWithinPartitions(*STATUS_KEY), seq)
         if forward_to:
-            send(with_message(written, STATUS, "id"), f"{forward_to}/tag_status", "cod_ec")
+            messages = with_message(written, STATUS.under(status_schema), "id")
+            _send_members(messages, f"{forward_to}/tag_status", "cod_ec", composite_keys)
 
-    def handle(batch: DataFrame, seq: int) -> None:
-        new_merchants, new_tags = _decoded(batch)
-        with cached(new_merchants), cached(new_tags):
-            together(
-                spark,
-                partial(publish, _as_logs(new_merchants, new_tags), seq),
-                partial(quarantine.insert, _unusable(new_merchants, new_tags), seq),
-            )
-
-    run.follow(topics, handle)
+    run.follow(topics.stream, lambda batch, seq: topics.handle(batch, seq, publish))
     return status.read()
 
 
-def _landed_topics(data: str) -> list[str]:
-    return [table_location(data, name) for name in ("merchant_wire", "tag_wire")]
-
-
-def _read_topics(spark: SparkSession, merchants: str, tags: str, run: StreamRun) -> DataFrame:
-    require_locations(merchants=merchants, tags=tags)
-    first = run.read_topic(spark, merchants).withColumn("kind", F.lit("merchant"))
-    return first.unionByName(run.read_topic(spark, tags).withColumn("kind", F.lit("tag")))
-
-
-def _quarantine(spark: SparkSession, run: StreamRun) -> UpsertTable:
-    schema = f"kind string, {MESSAGES}, verdict string"
-    return UpsertTable(spark, run.location("quarantine"), schema, ["log_offset", "partition_no", "kind"])
-
-
-def _decoded(messages: DataFrame) -> list[DataFrame]:
-    return [
-        decode_messages(messages.where(F.col("kind") == kind), layout)
-        for kind, layout in (("merchant", MERCHANT), ("tag", TAG))
-    ]
-
-
-def _as_logs(merchants: DataFrame, tags: DataFrame) -> list[DataFrame]:
-    return [usable(merchants), with_status_names(usable(tags))]
-
-
-def _unusable(merchants: DataFrame, tags: DataFrame) -> DataFrame:
-    return unusable(merchants, "kind").union(unusable(tags, "kind"))
+def _send_members(messages: DataFrame, topic: str, member: str, composite_keys: bool) -> None:
+    """Send changes of which a batch has at most one per key and member, so that any task may send any."""
+    if composite_keys:
+        messages = messages.withColumn("msg_key", F.concat("msg_key", key_bytes(member)))
+    send(messages, topic, member)
 
 
 def _if_enabled(merchant: Column) -> Column:

@@ -1,5 +1,6 @@
 """Every intermediate status change, also those that a later record of the same batch undoes."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,10 +34,13 @@ def status_change_feed(spark: SparkSession, data: str, run: StreamRun | None = N
     records of its id (``caused_at``); merchants go before tags, and offsets break the remaining ties.
     Records that change no status, or arrive after a newer one of their id, cause nothing.
 
+    A batch is always all that has landed in both logs, whatever batch size the run names. Cutting each log
+    by size would let the shorter one run ahead, and old tag changes would meet later merchants.
+
     No task replays a group. Each side's records become spans of time, and a change is paired with
     the other side's spans that are open at its moment.
     """
-    run = run or StreamRun.in_scratch(spark)
+    run = replace(run or StreamRun.in_scratch(spark), batch_bytes=None, batch_files=None)
     streams = read_logs(spark, data, run)
     state = StatusState(run.output, *streams)
     feed = BatchLog(spark, run.location("status_change_feed"), _SCHEMA)
@@ -52,7 +56,7 @@ def status_change_feed(spark: SparkSession, data: str, run: StreamRun | None = N
             lambda: _by_merchants(merchants, tags, state.tags.members(merchants.select(GROUP), seq - 1)),
             lambda: _by_tags(tags, merchants, state.merchants.members(tags.select(GROUP), seq - 1)),
         )
-        feed.append(first.union(second).orderBy(*FEED_ORDER[1:], *PAIR_KEY), seq)
+        feed.append(first.union(second).sortWithinPartitions(*FEED_ORDER[1:], *PAIR_KEY), seq)
 
     run.follow_both(*streams, handle)
     return feed.read()
@@ -66,12 +70,12 @@ def _changes(rows: DataFrame, table: TrackedTable, seq: int) -> DataFrame:
     """
     records = identified(rows).select(
         "id",
-        (F.col("log_offset") * 2).alias("place"),
+        _place("log_offset").alias("place"),
         table.value.alias("after"),
         "log_offset",
         F.unix_micros("sent_at").alias("sent"),
     )
-    place = F.coalesce(F.col("version_before") * 2 + 1, F.lit(ALWAYS))
+    place = F.coalesce(_place("version_before") + 1, _place(F.lit(-(2**63))) - 1)
     openings = table.apply(rows, seq).select("id", place.alias("place"), F.col("before").alias("after"))
     is_opening = F.isnull("log_offset")
     changes = (
@@ -89,6 +93,11 @@ def _changes(rows: DataFrame, table: TrackedTable, seq: int) -> DataFrame:
     return regroup(stage(changes.select("id", "log_offset", "at", "until", "before", "after")), GROUP)
 
 
+def _place(offset: Column | str) -> Column:
+    """Twice an offset, in a type that holds that for any offset, which leaves room between two."""
+    return (F.col(offset) if isinstance(offset, str) else offset).cast("decimal(20, 0)") * 2
+
+
 def _by_merchants(changes: DataFrame, tag_changes: DataFrame, tags: Members) -> DataFrame:
     salting = Salting.measure(GROUP, changes, tags.sized_by.union(tag_changes.select(GROUP)))
     # At equal times merchants go first, so they see each tag change a microsecond later.

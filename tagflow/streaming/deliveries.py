@@ -22,7 +22,7 @@ class Ledger(UpsertTable):
     """The positions of the records that have been delivered. For rows too wide for state."""
 
     def __init__(self, spark: SparkSession, location: str, position: str):
-        super().__init__(spark, location, position, StructType.fromDDL(position).names)
+        super().__init__(spark, location, position, StructType.fromDDL(position).names, private=True)
 
     def record(self, batch: DataFrame, seq: int) -> None:
         self.upsert(batch.select(*self.keys).distinct().sortWithinPartitions(*self.keys), seq)

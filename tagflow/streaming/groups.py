@@ -13,7 +13,9 @@ from tagflow.rules import is_enabled, rosters
 from tagflow.sinks.batches import ChangeLog, UpsertTable
 from tagflow.streaming.deliveries import first_deliveries
 from tagflow.streaming.run import StreamRun
-from tagflow.streaming.state import TrackedTable
+from tagflow.streaming.state import GroupedTable, TrackedTable
+
+_STATE = "merchant_state"
 
 
 def stream_enabled_by_group(spark: SparkSession, data: str, run: StreamRun | None = None) -> DataFrame:
@@ -24,7 +26,7 @@ def stream_enabled_by_group(spark: SparkSession, data: str, run: StreamRun | Non
     """
     run = run or StreamRun.in_scratch(spark)
     stream = run.read_table(spark, data, "merchant_log")
-    merchants = _enabled_merchants(stream, run, "cod_ec", "tipo_ec", "log_offset")
+    merchants = TrackedTable(run.location(_STATE), stream, _if_enabled("cod_ec", "tipo_ec", "log_offset"))
     schema = f"{MERCHANT.ddl(GROUP, 'id', 'cod_ec', 'tipo_ec')}, log_offset bigint"
     enabled = ChangeLog(spark, run.location("enabled_by_group"), schema, [GROUP, "id"])
 
@@ -41,9 +43,9 @@ def stream_group_counts(spark: SparkSession, data: str, run: StreamRun | None =
     run = run or StreamRun.in_scratch(spark)
     stream = identified(run.read_table(spark, data, "merchant_log"))
     stream = stream.select("log_offset", "id", GROUP, "liberado_operacao", "is_delete")
-    merchants = _enabled_merchants(stream, run)
+    merchants = TrackedTable(run.location(_STATE), stream, _if_enabled())
     schema = f"{GROUP} bigint, n_records bigint, n_enabled bigint"
-    counts = UpsertTable(spark, run.location("group_counts"), schema, [GROUP])
+    counts = UpsertTable(spark, run.location("group_counts"), schema, [GROUP], bucketed=True)
 
     def increments(rows: DataFrame, records: int, enabled: Column) -> DataFrame:
         return rows.select(GROUP, F.lit(records).alias("n_records"), enabled.alias("n_enabled"))
@@ -64,7 +66,7 @@ def stream_group_list(spark: SparkSession, data: str, run: StreamRun | None = No
     """Republish a group's list of enabled merchants whenever it changes; delete it when empty."""
     run = run or StreamRun.in_scratch(spark)
     stream = run.read_table(spark, data, "merchant_log")
-    merchants = _enabled_merchants(stream, run, "cod_ec", "tipo_ec", "liberado_operacao")
+    merchants = GroupedTable(run.location(_STATE), stream, _if_enabled("cod_ec", "tipo_ec", "liberado_operacao"))
     schema = f"{GROUP} bigint, n_ecs bigint, {ROSTER.ddl('ecs')}"
     lists = ChangeLog(spark, run.location("group_lists"), schema, [GROUP])
 
@@ -78,6 +80,5 @@ def stream_group_list(spark: SparkSession, data: str, run: StreamRun | None = No
     return lists.read()
 
 
-def _enabled_merchants(stream: DataFrame, run: StreamRun, *columns: str) -> TrackedTable:
-    value = F.when(live(is_enabled()), F.struct(GROUP, *columns))
-    return TrackedTable(run.location("merchant_state"), stream, value)
+def _if_enabled(*columns: str) -> Column:
+    return F.when(live(is_enabled()), F.struct(GROUP, *columns))

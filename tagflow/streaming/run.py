@@ -10,7 +10,7 @@ from tagflow.execution import cached, scratch_folder, settings, short_lived_scra
 from tagflow.files import Folder
 from tagflow.functions.columns import known
 from tagflow.sources.tables import MESSAGES, SCHEMAS, table_location
-from tagflow.sources.topics import from_kafka, is_kafka, kafka_options
+from tagflow.sources.topics import MESSAGE_COLUMNS, from_kafka, is_kafka, kafka_options
 
 # No row is ever too late, so state grows with the keys and belongs on disk rather than on the heap.
 _STATE_DEFAULTS = {
@@ -33,13 +33,14 @@ class StreamRun:
 
     Started again with the same ``output`` and ``checkpoint``, a job resumes where it stopped. With
     an ``interval`` such as ``"10 seconds"`` it runs until it is stopped; without one it catches up
-    and returns. A backlog is cut into batches of ``batch_bytes``, or of ``batch_files`` if given.
+    and returns. A backlog is cut into batches of ``batch_bytes``, or of ``batch_files`` if given; with
+    neither, a batch is all that has arrived.
     """
 
     output: str
     checkpoint: str
     interval: str | None = None
-    batch_bytes: int = 16 * 2**30
+    batch_bytes: int | None = 16 * 2**30
     batch_files: int | None = None
 
     def __post_init__(self):
@@ -63,10 +64,11 @@ class StreamRun:
     def read_topic(self, spark: SparkSession, location: str) -> DataFrame:
         """Raw messages from ``kafka://host:port/topic`` or from landed files, from the earliest."""
         if not is_kafka(location):
-            return self._read_files(spark, location, MESSAGES)
+            return self._read_files(spark, location, MESSAGES).select(*MESSAGE_COLUMNS)
         reader = spark.readStream.format("kafka").options(**kafka_options(spark, location))
-        batch_messages = max(1, self.batch_bytes // _BYTES_PER_MESSAGE)
-        return from_kafka(reader.option("maxOffsetsPerTrigger", batch_messages).load())
+        if self.batch_bytes:
+            reader = reader.option("maxOffsetsPerTrigger", max(1, self.batch_bytes // _BYTES_PER_MESSAGE))
+        return from_kafka(reader.load()).select(*MESSAGE_COLUMNS)
 
     def follow(self, stream: DataFrame, handle: Callable[[DataFrame, int], object]) -> None:
         """Call ``handle`` with each batch of new or updated rows and its number, from 1.
@@ -112,7 +114,7 @@ class StreamRun:
         if self.batch_files:
             limit = {"maxFilesPerTrigger": self.batch_files}
         else:
-            limit = {"maxBytesPerTrigger": self.batch_bytes}
+            limit = {"maxBytesPerTrigger": self.batch_bytes} if self.batch_bytes else {}
         # By default the source skips a file that is dated a week before the newest one it has seen.
         return spark.readStream.schema(schema).options(maxFileAge="36500d", **limit).parquet(location)
 

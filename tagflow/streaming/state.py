@@ -5,7 +5,6 @@ per-key state function would take a hot key's rows, or a hot group's members, in
 state lies in tables and each batch is an ordinary, pre-aggregated and salted query over them.
 """
 
-from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -16,9 +15,8 @@ from tagflow.execution import together
 from tagflow.functions.columns import known, once
 from tagflow.operators.changelog import is_change
 from tagflow.operators.incremental import MOMENTS, regroup
-from tagflow.operators.lookup import matching
 from tagflow.operators.skew import Salting
-from tagflow.operators.tables import identified, latest_by_key
+from tagflow.operators.tables import identified
 from tagflow.records import GROUP
 from tagflow.rules import merchant_value, tag_value
 from tagflow.sinks.batches import UpsertTable
@@ -31,13 +29,6 @@ class Members(NamedTuple):
     sized_by: DataFrame
 
 
-class _Transitions(UpsertTable):
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        """Keep an id's first ``before``: it names the group in which older parts still list the id."""
-        merged = latest_by_key(rows, self.keys, "seq", origin=F.min_by("before", "seq"))
-        return merged.withColumn("before", F.col("origin")).drop("origin")
-
-
 class TrackedTable:
     """The latest ``value`` of each id in a change log with the columns of ``like``.
 
@@ -45,15 +36,17 @@ class TrackedTable:
     that arrives late can neither replace nor revive it.
     """
 
-    def __init__(self, location: str, like: DataFrame, value: Column, version: Column | str = "log_offset"):
+    def __init__(
+        self, location: str, like: DataFrame, value: Column, version: Column | str = "log_offset", private: bool = True
+    ):
         self.value = value
         self._version = F.col(version) if isinstance(version, str) else version
-        (_, value_type), (_, version_type) = like.select(value, version).dtypes
+        (_, self.value_type), (_, version_type) = like.select(value, version).dtypes
         schema = (
-            f"id bigint, before {value_type}, after {value_type}, "
+            f"id bigint, before {self.value_type}, after {self.value_type}, "
             f"version_before {version_type}, version {version_type}"
         )
-        self.stored = _Transitions(like.sparkSession, location, schema, ["id"])
+        self.stored = UpsertTable(like.sparkSession, location, schema, ["id"], bucketed=True, private=private)
 
     def apply(self, changes: DataFrame, seq: int) -> DataFrame:
         """Store a batch, and return the transitions of the ids for which it had a newer record."""
@@ -79,21 +72,24 @@ class TrackedTable:
             return written.withColumn("before", F.lit(None).cast(written.schema["before"].dataType))
         return written
 
-    def members(self, groups: DataFrame, upto: int) -> Members:
-        """Everyone who is in some groups after batch ``upto``.
 
-        A member that leaves a group has a row that names it, so the other groups' rows are not folded.
-        """
-        rows = self.stored.history(upto).selectExpr("id", f"struct(before.{GROUP}) AS before", "after", "seq")
-        rows = regroup(rows, GROUP).select(GROUP, "id", "after", "seq")
-        if not self.stored.is_empty(upto):
-            rows = matching(rows, groups)
-        newest = self.stored.newest(rows, [GROUP, "id"], upto)
-        return Members(newest.where(known("after")).drop("seq"), rows.select(GROUP))
+class GroupedTable(TrackedTable):
+    """A tracked table whose values have a group, and are stored by group too so that one can be looked up."""
 
-    def current(self) -> DataFrame:
-        """The id and the fields of every value that is not null."""
-        return self.stored.read().where(known("after")).select("id", "after.*")
+    def __init__(self, location: str, like: DataFrame, value: Column, version: Column | str = "log_offset"):
+        super().__init__(location, like, value, version)
+        schema, keys = f"{GROUP} bigint, id bigint, after {self.value_type}", [GROUP, "id"]
+        self._by_group = UpsertTable(like.sparkSession, f"{location}_by_group", schema, keys, True, private=True)
+
+    def apply(self, changes: DataFrame, seq: int) -> DataFrame:
+        transitions = super().apply(changes, seq)
+        self._by_group.upsert(regroup(transitions, GROUP).where(is_change()).select(GROUP, "id", "after"), seq)
+        return transitions
+
+    def members(self, groups: DataFrame, upto: int) -> Members:
+        """Everyone who is in some groups after batch ``upto``."""
+        rows = self._by_group.history(upto, groups)
+        return Members(self._by_group.current(rows, upto).where(known("after")), rows.select(GROUP))
 
 
 class Step(NamedTuple):
@@ -107,7 +103,7 @@ class Step(NamedTuple):
 class StatusState:
     """The merchants and tags that statuses are derived from. Tag records have status names.
 
-    ``serving`` says what to keep of the merchants' side if that is not the merchant log.
+    ``serving`` and ``served`` say what to keep of the two sides, if not what a status needs.
     """
 
     def __init__(
@@ -116,11 +112,14 @@ class StatusState:
         merchants: DataFrame,
         tags: DataFrame,
         version: Column | str = "log_offset",
-        serving: Callable[[], Column] = merchant_value,
+        serving: Column | None = None,
+        served: Column | None = None,
     ):
         self._spark: SparkSession = tags.sparkSession
-        self.merchants = TrackedTable(f"{output}/merchant_state", merchants, serving(), version)
-        self.tags = TrackedTable(f"{output}/tag_state", tags, tag_value(), version)
+        serving = merchant_value() if serving is None else serving
+        served = tag_value() if served is None else served
+        self.merchants = GroupedTable(f"{output}/merchant_state", merchants, serving, version)
+        self.tags = GroupedTable(f"{output}/tag_state", tags, served, version)
 
     def step(self, merchant_changes: DataFrame, tag_changes: DataFrame, seq: int) -> Step:
         """Store a batch, and give every member that it changed and every one that these pair with."""

@@ -1,26 +1,29 @@
 """Joining the merchant and tag streams, so that a change touches exactly the statuses it affects."""
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow.functions.columns import once
 from tagflow.functions.times import instant
 from tagflow.operators.changelog import is_change
 from tagflow.operators.incremental import MOMENTS, join_transitions
+from tagflow.operators.skew import Salting
+from tagflow.operators.tables import identified, latest_by_key
 from tagflow.records import GROUP, STATUS
 from tagflow.rules import (
     STATUS_KEY,
     STATUS_VALUES,
     as_status,
     as_status_changes,
+    codes_of,
     status_transitions,
     with_status_names,
 )
-from tagflow.sinks.batches import ChangeLog
+from tagflow.sinks.batches import BatchLog, ChangeLog
 from tagflow.sinks.tables import Tables
 from tagflow.sources.tables import load
 from tagflow.streaming.run import StreamRun
-from tagflow.streaming.state import StatusState
+from tagflow.streaming.state import StatusState, TrackedTable
 
 PAIR_KEY = [GROUP, "merchant_id", "id"]
 PAIR_SCHEMA = f"{GROUP} bigint, merchant_id bigint, {STATUS.ddl()}"
@@ -61,7 +64,7 @@ def stream_roster_status(spark: SparkSession, data: str, run: StreamRun | None =
     run = run or StreamRun.in_scratch(spark)
     rosters = run.read_table(spark, data, "group_log").withColumn("id", F.col(GROUP))
     tags = with_status_names(run.read_table(spark, data, "tag_log"))
-    state = StatusState(run.output, rosters, tags, serving=_roster_value)
+    state = StatusState(run.output, rosters, tags, serving=_roster_value())
     schema = f"{GROUP} bigint, ec_pos int, {STATUS.ddl()}"
     statuses = ChangeLog(spark, run.location("roster_status_changes"), schema, [GROUP, "ec_pos", "id"])
 
@@ -79,31 +82,37 @@ def stream_status_bootstrap(
 ) -> DataFrame:
     """Start the status stream from a batch snapshot of all that was sent before ``cutoff``.
 
-    The first run stores the snapshot: both tables with their offsets and deletes, and the statuses
-    as batch 0 of the change log. The stream skips what the snapshot has read. Returns the statuses,
-    whose ``origin`` is ``snapshot`` if the snapshot held the very same row, else ``stream``.
+    The first run stores the snapshot: both tables with their offsets and deletes, and the statuses as
+    batch 0 of the change log. The stream skips the early rows of exactly the files that the snapshot read.
+    Early rows in any other file are streamed, and also kept as additions to the snapshot. Returns the
+    statuses, whose ``origin`` is ``snapshot`` if the early rows alone give the very same row, else ``stream``.
     """
     run = run or StreamRun.in_scratch(spark)
     logs = [with_status_names(load(spark, data, name)) for name in _LOGS]
     state = StatusState(run.output, *logs)
     status = status_log(spark, run.location("status_changes"))
+    additions = [BatchLog(spark, run.location(f"late_{name}"), log.schema.toDDL()) for name, log in zip(_LOGS, logs)]
+    is_early, was_read = _snapshot_extent(spark, data, Tables(spark, run.output), cutoff)
 
     def advance(merchant_rows: DataFrame, tag_rows: DataFrame, seq: int) -> None:
         status.emit(as_status_changes(status_transitions(*state.step(merchant_rows, tag_rows, seq))), seq)
 
-    extent = _snapshot_extent(spark, data, Tables(spark, run.output), cutoff)
-    is_early = F.col("sent_at") < F.timestamp_micros(F.lit(extent.cutoff))
-    if status.is_empty(_SNAPSHOT):
-        advance(*[log.where(is_early) for log in logs], _SNAPSHOT)
+    def handle(merchant_rows: DataFrame, tag_rows: DataFrame, seq: int) -> None:
+        for late, rows in zip(additions, (merchant_rows, tag_rows)):
+            if not rows.where(is_early).isEmpty():
+                late.append(rows.where(is_early), seq)
+        advance(merchant_rows, tag_rows, seq)
 
     def remainder(name: str) -> DataFrame:
         # Two sources rather than one condition: each filter on its own lets the scan skip files.
         recent, late = run.read_table(spark, data, name), run.read_table(spark, data, name)
-        landed_later = _landed_at() > F.lit(extent[name])
-        return with_status_names(recent.where(~is_early).union(late.where(landed_later & is_early)))
+        return with_status_names(recent.where(~is_early).union(late.where(~was_read & is_early)))
 
-    run.follow_both(*map(remainder, _LOGS), advance)
-    return _with_origin(status)
+    if status.is_empty(_SNAPSHOT):
+        advance(*[log.where(was_read & is_early) for log in logs], _SNAPSHOT)
+    run.follow_both(*map(remainder, _LOGS), handle)
+    has_grown = any(late.numbers for late in additions)
+    return _with_origin(status, _snapshot_with(additions, state) if has_grown else status.read(_SNAPSHOT))
 
 
 def read_logs(spark: SparkSession, data: str, run: StreamRun) -> list[DataFrame]:
@@ -135,34 +144,43 @@ def _by_position(rosters: DataFrame) -> DataFrame:
     return positions.selectExpr(GROUP, "ec_pos", *[f"get({m}.entries, ec_pos) AS {m}" for m in MOMENTS])
 
 
-def _with_origin(status: ChangeLog) -> DataFrame:
+def _with_origin(status: ChangeLog, snapshot: DataFrame) -> DataFrame:
     value = once(F.when(F.col("op") == "U", F.struct(*STATUS_VALUES))).alias("value")
     compared = (
-        status.history(_SNAPSHOT)
-        .union(status.history().where(F.col("seq") > _SNAPSHOT))
+        status.history()
+        .unionByName(snapshot.withColumn("op", F.lit("U")), allowMissingColumns=True)
         .select(*STATUS_KEY, "seq", value)
         .groupBy(*STATUS_KEY)
-        .agg(
-            F.expr(f"any_value(value) FILTER (WHERE seq = {_SNAPSHOT}) AS before"),
-            F.max_by("value", "seq").alias("after"),
-        )
+        .agg(F.expr("any_value(value) FILTER (WHERE seq IS NULL) AS before"), F.max_by("value", "seq").alias("after"))
     )
     origin = F.when(is_change(), "stream").otherwise("snapshot").alias("origin")
     return as_status(compared.where("after IS NOT NULL").select(*STATUS_KEY, "after.*", origin), "origin")
 
 
-def _landed_at() -> Column:
-    return F.unix_micros("_metadata.file_modification_time")
+def _snapshot_with(additions: list[BatchLog], state: StatusState) -> DataFrame:
+    """The statuses of the stored snapshot together with the early rows that landed after it."""
+
+    def log(table: TrackedTable, late: BatchLog) -> DataFrame:
+        stored = table.stored.read(_SNAPSHOT).select("id", "after", "version")
+        rows = stored.union(identified(late.read()).select("id", table.value, "log_offset"))
+        return rows.select("id", "after.*", "version")
+
+    merchant_log, tag_log = map(log, (state.merchants, state.tags), additions)
+    merchants, tags = (latest_by_key(rows, ["id"], "version") for rows in (merchant_log, tag_log))
+    pairs = Salting.of_logs(GROUP, tag_log, merchant_log).join(tags, codes_of(merchants), ["id"], ["cod_ec"])
+    return pairs.select(*STATUS_KEY, "status.*")
 
 
-def _snapshot_extent(spark: SparkSession, data: str, tables: Tables, cutoff: str) -> Row:
-    """What the snapshot covers, noted before it is built: the cutoff and each log's newest file.
+def _snapshot_extent(spark: SparkSession, data: str, tables: Tables, cutoff: str) -> tuple[Column, Column]:
+    """Tests for what the snapshot covers: rows sent before its cutoff, and rows of the files it read.
 
-    Records that were sent before the cutoff but land after the snapshot must still be streamed. They are
-    known by the later modification time of their files.
+    Both are noted before it is built. Like Spark's own listing of the logs, this holds one entry per file.
     """
-    if tables.exists("snapshot_extent"):
-        return tables.read("snapshot_extent").first()
-    newest = [load(spark, data, name).agg(F.zeroifnull(F.max(_landed_at()))).scalar() for name in _LOGS]
-    extent = spark.range(1, numPartitions=1).select(F.unix_micros(instant(cutoff)), *newest)
-    return tables.write("snapshot_extent", extent.toDF("cutoff", *_LOGS)).first()
+    path = "xxhash64(_metadata.file_path)"
+    if not tables.exists("snapshot_extent"):
+        merchants, tags = (load(spark, data, name).selectExpr(f"{path} AS file") for name in _LOGS)
+        extent = merchants.union(tags).agg(F.unix_micros(instant(cutoff)), F.collect_set("file"))
+        tables.write("snapshot_extent", extent.toDF("cutoff", "files"))
+    extent = tables.read("snapshot_extent").first()
+    was_read = F.expr(f"{path} IN ({', '.join(f'{file}L' for file in extent.files)})" if extent.files else "false")
+    return F.col("sent_at") < F.timestamp_micros(F.lit(extent.cutoff)), was_read

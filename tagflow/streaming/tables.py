@@ -9,11 +9,12 @@ from tagflow.execution import together
 from tagflow.functions.columns import only_if
 from tagflow.functions.times import utc_day
 from tagflow.operators.tables import identified, latest_by_key
-from tagflow.records import STATUS, TAG
+from tagflow.records import MERCHANT, STATUS, TAG
 from tagflow.rules import STATUS_KEY
 from tagflow.sinks.batches import BatchLog, UpsertTable
 from tagflow.sinks.tables import named
 from tagflow.sources.tables import SCHEMAS
+from tagflow.sources.topics import decode_messages, usable
 from tagflow.streaming.deliveries import Ledger
 from tagflow.streaming.run import StreamRun
 
@@ -31,7 +32,7 @@ GROUP BY id
 
 
 def maintain_table(name: str, aggregate: DataFrame, keys: list[str], run: StreamRun) -> DataFrame:
-    """Keep a streaming aggregate as a stored table that the session's SQL knows by ``name``.
+    """Keep a streaming aggregate as a stored table that SQL knows by ``name``.
 
     The aggregate lives in Spark's state store, and each batch upserts only the keys it touched.
     """
@@ -39,19 +40,31 @@ def maintain_table(name: str, aggregate: DataFrame, keys: list[str], run: Stream
 
     def handle(batch: DataFrame, seq: int) -> None:
         table.upsert(batch, seq)
-        named(name, table.read())
+        table.publish(name)
 
     run.follow(aggregate, handle)
-    return named(name, table.read())
+    return table.publish(name)
 
 
-def merchant_latest_by_offset(spark: SparkSession, data: str, run: StreamRun | None = None) -> DataFrame:
+def merchant_latest_by_offset(
+    spark: SparkSession,
+    data: str,
+    run: StreamRun | None = None,
+    *,
+    topic: str | None = None,
+    schema_id: int = MERCHANT.schema_id,
+) -> DataFrame:
     """A standing SQL query over ``merchant_stream``: each column's latest non-null value per id.
 
-    Deletes remove nothing here, and a row may mix the values of several records.
+    Deletes remove nothing here, and a row may mix the values of several records. ``topic`` names a raw
+    topic to read instead of the decoded log; its undecodable messages are skipped. It must be keyed by id,
+    as offsets only order one partition. For any other topic, and a quarantine, use ``merchant_table_app``.
     """
     run = run or StreamRun.in_scratch(spark)
-    named("merchant_stream", run.read_table(spark, data, "merchant_log"))
+    if topic:
+        named("merchant_stream", usable(decode_messages(run.read_topic(spark, topic), MERCHANT.under(schema_id))))
+    else:
+        named("merchant_stream", run.read_table(spark, data, "merchant_log"))
     return maintain_table("merchant_latest_by_offset", spark.sql(LATEST_BY_OFFSET), ["id"], run)
 
 

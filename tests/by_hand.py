@@ -55,7 +55,20 @@ def decode(body: bytes, layout: Layout) -> dict | None:
                 return -(unsigned + 1) // 2 if unsigned % 2 else unsigned // 2
         raise ValueError("out of range")
 
+    def blocks(kind) -> list:
+        items = []
+        while count := number(64):
+            size, start = number(64) if count < 0 else None, stream.tell()
+            items += [field(kind) for _ in range(abs(count))]
+            if size not in (None, stream.tell() - start):
+                raise ValueError("wrong block size")
+        return items
+
     def field(kind):
+        if isinstance(kind, ArrayType):
+            return blocks(kind.elementType)
+        if isinstance(kind, StructType):
+            return {member.name: field(member.dataType) for member in kind}
         if kind == StringType():
             return take(number(64)).decode()
         if kind == BooleanType():
@@ -69,13 +82,13 @@ def decode(body: bytes, layout: Layout) -> dict | None:
     return None if stream.read() else record
 
 
-def decoded_topic(data, kind: str) -> list[dict]:
+def decoded_topic(data, kind: str, layout: Layout | None = None) -> list[dict]:
     """Each distinct message of a raw topic with its verdict and fields, oldest first."""
-    layout, messages = LAYOUTS[kind], {}
+    layout, messages = layout or LAYOUTS[kind], {}
     for message in read_table(data, f"{kind}_wire"):
         key, value, record = message["msg_key"], message["msg_value"], None
         if value is None and key is not None and len(key) == 8:
-            verdict, record = "delete", {"id": int.from_bytes(key, "big", signed=True)}
+            verdict, record = "delete", {layout.columns[0]: int.from_bytes(key, "big", signed=True)}
         elif value is None:
             verdict = "bad_key"
         elif len(value) < 5 or value[0] != 0:
@@ -95,8 +108,10 @@ def check_line(text: str, layout: Layout) -> dict:
         raise ValueError(constant)
 
     def fits(value, kind) -> bool:
-        if kind in (StringType(), BooleanType()):
-            return type(value) is (str if kind == StringType() else bool)
+        if kind == StringType():
+            return type(value) is str and not any(0xD800 <= ord(sign) < 0xE000 for sign in value)
+        if kind == BooleanType():
+            return type(value) is bool
         limit = 2**31 if kind == IntegerType() else 2**63
         return type(value) is int and -limit <= value < limit
 

@@ -16,7 +16,7 @@ def test_every_job_explains_itself(capsys):
         assert stop.value.code == 0 and "--output" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("job", ["rekey_app", "status_app"])
+@pytest.mark.parametrize("job", ["rekey_app", "status_app", "roster_app"])
 @pytest.mark.parametrize("missing", LOCATIONS)
 def test_applications_refuse_to_start_without_a_location(capsys, job, missing):
     given = [f"{flag}=somewhere" for flag in LOCATIONS if flag != missing]

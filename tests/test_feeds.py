@@ -12,7 +12,7 @@ from tagflow.plans import feeds, wire
 from tagflow.records import LAYOUTS, MERCHANT, STATUS, TAG
 from tagflow.sinks.tables import Tables
 from tagflow.sources.feeds import check_lines, read_feed
-from tagflow.streaming.apps import run_status_app
+from tagflow.streaming.apps import run_rekey_app, run_status_app
 from tagflow.streaming.run import StreamRun
 from tests import by_hand
 from tests.by_hand import pick
@@ -29,6 +29,9 @@ LINES = {
         f'{{"id": {{"a": [1], "a": 2}}, "id": -9223372036854775808, {REST}}}',
         f'{{"\\u0069d": 1, {REST}, "tipoEC": "S\\u00e3o \\"X\\" \\ud83d\\ude97 \\/"}}',
         f'{{"id": 1, {REST}, "extra": {{"id": null, "id": 1e999}}, "seal": 0, "error": 1, "items": 2}}',
+        f'{{"id": 1, {REST}, "deep": {"[" * 1_500}{"]" * 1_500}, "long": {"9" * 1_100}}}',
+        f'{{"{"n" * 60_000}" : {{"{"\\n" * 60_000}": 1}}, "id": 1, {REST}, "tipoEC": "{"v" * 60_000}"}}',
+        f'{{"id": 1, {REST}, "tipoEC": "? \\u003f \\\\ud800", "\\ud800": "\\udc00"}}',
     ],
     "blank": ["", " \t\r"],
     "malformed": [
@@ -37,12 +40,15 @@ LINES = {
         *[f'{{"id": 1, {REST}{tail}' for tail in ("", ",}", ', "x": "\\q"}', ', "x": "\t"}', ', "x": NaN}')],
         *[f"{head}, {REST}}}" for head in ("{'id': 1", "{id: 1", '\ufeff{"id": 1', '\x0c{"id": 1')],
         *[f'[{{"id": 1, {REST}}}]', "null", "7", '""', '"text"', "[]", "\u00a0", "1;2;POSTO"],
+        f'{{"id": 1, {REST}, "{"n" * 60_000}\\q": 1}}',
     ],
     "invalid": [
         *[f'{{"id": {value}, {REST}}}' for value in ("null", '"1"', "1.0", "1e2", "true", "[1]", 2**63)],
         *[f'{{"id": 1, {REST}, "tipoEC": {value}}}' for value in ("7", "null", "false", '{"a":1,"a":2}')],
         *[f'{{"id": 1, {REST}, "liberadoOperacao": {2**31}}}', f'{{"ID": 1, {REST}}}', "{}"],
         f'{{"CodEc": 1, {REST}}}',
+        *[f'{{"id": {value}, {REST}}}' for value in ("9" * 1_100, "[" * 1_500 + "]" * 1_500)],
+        *[f'{{"id": 1, {REST}, "tipoEC": "{text}"}}' for text in ("\\ud800", "a\\uDC00b", "\\ude97\\ud83d")],
     ],
 }
 
@@ -68,7 +74,7 @@ def test_verdicts_on_randomly_damaged_lines(spark):
     rng, texts = random.Random(0), []
     scraps = [*'"\\{}[],:. \t-+0e1/x', "null", "true", '"id"', '"tipoEC": ', "9" * 10, "\\u00", '\\"', "é"]
     for _ in range(20_000):
-        text = rng.choice([line for line in LINES["ok"] if "\\ud" not in line])
+        text = rng.choice([line for line in LINES["ok"] if len(line) < 1_000])
         for _ in range(rng.randrange(1, 3)):
             at = rng.randrange(len(text) + 1)
             text = text[:at] + rng.choice([*scraps, ""]) + text[at + rng.choice([0, 0, 1, 2, 7]) :]
@@ -98,7 +104,7 @@ def test_loading_fills_topic_and_quarantine(spark, data, tmp_path, kind):
     assert_same_rows(getattr(feeds, f"{kind}_json_load")(spark, data, str(tmp_path)), expected)
 
     tables = Tables(spark, str(tmp_path))
-    topic = Path(tables.location(f"{kind}_topic"))
+    (topic,) = (tmp_path / f"{kind}_topic").iterdir()
     in_file_order = [row for part in sorted(topic.glob("part-*")) for row in read_table(topic, part.stem)]
     messages = [(row["log_offset"], row["msg_key"], row["msg_value"]) for row in in_file_order]
     assert messages == [(line_no, None, value) for line_no, value in values.items()]
@@ -160,7 +166,7 @@ def test_dump_prints_every_record_once_and_in_order(spark, data, tmp_path):
 def test_loaded_lines_feed_the_status_application(spark, awkward, tmp_path):
     feeds.merchant_json_load(spark, awkward, str(tmp_path), forward_to=str(tmp_path / "sent"))
     feeds.tag_json_load(spark, awkward, str(tmp_path))
-    topics = [Tables(spark, str(tmp_path)).location(f"{kind}_topic") for kind in ("merchant", "tag")]
+    topics = [str(tmp_path / f"{kind}_topic") for kind in ("merchant", "tag")]
     result = run_status_app(spark, *topics, StreamRun.in_scratch(spark))
     checked = [by_hand.checked_feed(awkward, kind) for kind in ("merchant", "tag")]
     assert_same_rows(result, by_hand.statuses(*map(by_hand.current, checked)))
@@ -168,6 +174,17 @@ def test_loaded_lines_feed_the_status_application(spark, awkward, tmp_path):
     assert tuples(sent, "msg_key", "msg_value") == tuples(stored, "msg_key", "msg_value")
 
 
+def test_each_load_adds_to_the_topic_and_reaches_the_application(spark, tmp_path):
+    output, run = str(tmp_path / "output"), StreamRun.in_scratch(spark)
+    tags = f"{land(tmp_path / 'data', tag_wire=[])}/tag_wire.parquet"
+    for load, ids in enumerate([(1, 2), (), (3,)]):
+        (tmp_path / f"feed{load}").write_text("".join(f'\n{{"id": {number}, {REST}}}' for number in ids))
+        feeds.merchant_json_load(spark, "", output, feed=str(tmp_path / f"feed{load}"), schema_id=70_000)
+        result = run_rekey_app(spark, f"{output}/merchant_topic", tags, run, merchant_schema=70_000)
+    by_id = result.where("output_name = 'merchants_by_id'")
+    assert tuples(by_id, "log_offset", "id") == [(2, 1), (3, 2), (4, 3)]
+
+
 def test_a_raw_topic_prints_its_records_and_deletes_in_order(spark, awkward, tmp_path):
     messages = sorted(by_hand.decoded_topic(awkward, "tag"), key=itemgetter("partition_no", "log_offset"))
     expected = [

@@ -92,6 +92,14 @@ def test_small_sides_with_very_many_pairs_are_spread_by_default(spark):
     assert largest_task_share(Salting.measure("key", left, right).join(left, right, ["l"], ["r"])) < 1 / 3
 
 
+def test_chatty_members_do_not_take_the_cells_of_a_hot_group(spark):
+    tags = spark.range(900_000).selectExpr("if(id < 300000, 0, id) AS id", "bigint(id >= 300000) AS key")
+    merchants = spark.range(300_024).selectExpr("if(id < 300000, 0, id) AS id", "bigint(id >= 300000) AS key")
+    salting = Salting.of_logs("key", tags, merchants)
+    assert tuples(tags.where(salting.is_heavy()).select("key").distinct(), "key") == [(1,)]
+    assert [math.prod(grid) >= 32 for grid in salting.grids.values()] == [True]
+
+
 def test_points_meet_the_spans_that_hold_them(spark, splitting):
     rng = random.Random(0)
     starts = [rng.randrange(-(2**bits), 2**bits) for bits in range(1, 48) for _ in range(3)]
@@ -134,16 +142,10 @@ def test_exact_percentiles(spark, splitting):
     assert tuples(result, "key", "n", *percents) == expected
 
 
-def test_the_bloom_filter_keeps_every_wanted_row_and_few_others(spark):
-    keys = spark.range(0, 80_000, 10)
-    passing = lookup.probably_among(spark.range(80_000), keys, words=1_000)
-    assert keys.exceptAll(passing).isEmpty()
-    assert passing.count() < 8_000 + 0.05 * 72_000
-
-
-@pytest.mark.parametrize("broadcast_rows", [1, 9])
-def test_lookups_of_every_size_find_the_same_rows(spark, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("limit", [1, 9])
+def test_lookups_of_every_size_find_the_same_rows(spark, monkeypatch, limit):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", limit)
+    monkeypatch.setattr(lookup, "MAX_LISTED_KEYS", limit)
     table = spark.range(100).withColumn("key", F.col("id") % 10)
     wanted = spark.createDataFrame([(3,), (3,), (7,), (None,), (40,)], "key bigint")
     assert tuples(lookup.matching(table, wanted), "id") == [(n,) for n in range(100) if n % 10 in (3, 7)]

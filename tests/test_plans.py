@@ -6,7 +6,13 @@ import pytest
 
 from tagflow.execution import settings
 from tagflow.jobs import JOBS
+from tagflow.operators import lookup
 from tagflow.plans.status import merchant_tag_lists, read_tag_list
+from tagflow.records import GROUP
+from tagflow.rules import affected_tags, merchant_value
+from tagflow.sources.tables import load
+from tagflow.streaming.state import GroupedTable
+from tests.support import tuples
 
 
 @pytest.fixture
@@ -43,7 +49,35 @@ def test_one_scan_and_one_shuffle(spark, sample, plan_of, job):
 def test_the_status_join_folds_before_it_shuffles_and_reads_only_what_it_needs(spark, sample, plan_of):
     plan = plan_of(JOBS["tag_status_as_of"](spark, sample))
     assert plan.count("partial_max_by") == plan.count("LessThan(sent_at") == 2
-    assert not re.search("Broadcast|Cartesian|Python|Window|tipo_ec|bloqueio_temp", plan)
+    assert not re.search("Cartesian|Python|Window|tipo_ec|bloqueio_temp", plan)
+
+
+def test_codes_are_broadcast_only_if_they_were_counted_to_be_few(spark, sample, plan_of, monkeypatch):
+    assert "Broadcast" in plan_of(JOBS["tag_status_as_of"](spark, sample))
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 10)
+    assert "Broadcast" not in plan_of(JOBS["tag_status_as_of"](spark, sample))
+
+
+def test_a_small_batch_reads_only_its_own_buckets_of_the_state(spark, sample, tmp_path, plan_of):
+    log = load(spark, sample, "merchant_log")
+    state = GroupedTable(str(tmp_path / "state"), log, merchant_value())
+    for seq in (1, 2):
+        state.apply(log.where(f"log_offset % 2 = {seq - 1}"), seq)
+    one = spark.range(4100, 4101)
+    for key, found in (("id", state.stored.lookup(one, 2)), (GROUP, state.members(one.toDF(GROUP), 2).rows)):
+        scans = [line for line in plan_of(found).splitlines() if "FileScan" in line]
+        pruned = rf"PartitionFilters: \[.*\(bucket#\d+ = \d+\)\], PushedFilters: \[.*EqualTo\({key},4100\)"
+        assert len(scans) == 2 and all(re.search(pruned, scan) for scan in scans)
+
+
+def test_unchanged_tags_are_joined_only_where_the_codes_changed(spark):
+    def transitions(*rows: str):
+        values = "named_struct('cod_ec', old) AS before, named_struct('cod_ec', new) AS after"
+        return spark.sql(f"SELECT id, {GROUP}, {values} FROM VALUES {', '.join(rows)} AS t(id, {GROUP}, old, new)")
+
+    merchants = transitions("(1, 1, 5, 6)", "(2, 2, 5, 6)", "(3, 2, 6, 5)")
+    tags = transitions("(1, 1, 0, 0)", "(2, 2, 0, 0)", "(3, 2, 0, 1)", "(4, 3, 0, 0)")
+    assert tuples(affected_tags(tags, merchants), "id") == [(1,), (3,)]
 
 
 def test_a_start_offset_reaches_the_scan(spark, sample, plan_of):

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tagflow.operators import lookup
 from tagflow.plans import merchants, plates, status, tags
 from tagflow.plans.monthly_merge import status_table_merge
 from tagflow.sinks.tables import Tables
@@ -78,7 +79,7 @@ def test_monthly_merge_continues_after_a_stop_and_never_repeats_a_month(spark, t
     assert tuples(stopped, "id", "ativo") == [(1, True), (2, False), (3, True)]
 
     land(data, tag_log=[tag(40, 5)])
-    expected = [(1, "AAA0001", START.date()), (2, "AAA0002", february.date()), (5, "AAA0005", april.date())]
+    expected = [(1, "AAA0001", START.date()), (2, "AAA0002", february.date()), (5, "AAA0005", START.date())]
     assert tuples(status_table_merge(spark, str(data), output), "id", "placa", "merged_month") == expected
 
     files = set(Path(output).rglob("*"))
@@ -87,6 +88,29 @@ def test_monthly_merge_continues_after_a_stop_and_never_repeats_a_month(spark, t
     assert tuples(spark.table("status_table"), "id", "placa", "merged_month") == expected
 
 
+def test_a_resumed_merge_equals_a_fresh_one_after_a_bad_clock_and_a_mid_month_run(spark, tmp_path):
+    data, output = tmp_path / "data", str(tmp_path / "output")
+    february, future = START.replace(month=2), START.replace(year=2030)
+    land(data, merchant_log=[merchant(0, 1)])
+    for arrived in (
+        [tag(1, 1), tag(2, 2), tag(3, 3, sent_at=future)],
+        [delete(4, 1, sent_at=february), tag(5, 4, sent_at=february)],
+        [tag(6, 2, ativo=False, sent_at=february.replace(day=20)), tag(7, 3, sent_at=february)],
+    ):
+        result = status_table_merge(spark, land(data, tag_log=arrived), output)
+        assert_same_rows(result, defined_result(data, "status_table_merge"))
+    last_commit = spark.read.parquet(f"{output}/status_table/changes").where("seq = 4")
+    assert tuples(last_commit, "id") == [(2,), (3,)]
+
+
+@pytest.mark.parametrize("broadcast_rows", [1, 100])
+def test_statuses_are_the_same_when_codes_or_records_are_too_many_to_broadcast(
+    spark, awkward, monkeypatch, eager_salting, broadcast_rows
+):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", broadcast_rows)
+    assert_same_rows(status.tag_status(spark, awkward), defined_result(awkward, "tag_status"))
+
+
 def test_one_codes_list_lies_in_one_folder_and_agrees_with_the_manifest(spark, sample, tmp_path):
     entry = status.merchant_tag_lists(spark, sample, str(tmp_path)).orderBy(F.desc("n_allowed")).first()
     listed = status.read_tag_list(spark, str(tmp_path), entry.cod_ec)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tagflow.execution import scratch_folder, settings, short_lived_scratch, stage, together
 from tagflow.sinks import batches
-from tagflow.sinks.batches import BatchLog, ChangeLog
+from tagflow.sinks.batches import BatchLog, ChangeLog, UpsertTable
 from tagflow.sinks.tables import DATABASE_SETTING, Tables
 from tagflow.sources.tables import MESSAGES
 from tagflow.sources.topics import from_kafka, kafka_address
@@ -28,6 +28,7 @@ def test_a_failed_run_leaves_the_table_as_it_was(spark, tmp_path):
     with pytest.raises(OSError, match="made-up"):
         tables.add_version("numbers", dies_after_writing)
     assert tables.read("numbers").count() == 3
+    assert [entry.name for entry in (tmp_path / "numbers").iterdir()] == ["v000001"]
 
 
 def test_replacing_a_table_leaves_other_files_and_running_readers_alone(spark, tmp_path):
@@ -70,6 +71,27 @@ def test_merging_parts_changes_no_state_of_a_change_log(spark, tmp_path, monkeyp
     assert parts == {"batch=000000", "upto=000008", "batch=000009"}
 
 
+def test_a_private_table_removes_the_parts_it_wrote_once_they_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "PARTS_PER_MERGE", 2)
+    for numbers in ([1], [2, 3, 4, 5]):
+        table = UpsertTable(spark, str(tmp_path), "id bigint, value int", ["id"], bucketed=True, private=True)
+        for seq in numbers:
+            table.upsert(spark.range(seq, seq + 2).withColumn("value", F.lit(seq)), seq)
+    assert {part.name for part in tmp_path.glob("*/*=*")} == {"batch=000001", "upto=000004", "batch=000005"}
+    reopened = UpsertTable(spark, str(tmp_path), "id bigint, value int", ["id"], bucketed=True)
+    assert tuples(reopened.lookup(spark.range(2, 9, 2), 5), "id", "value") == [(2, 2), (4, 4), (6, 5)]
+
+
+def test_a_catalog_view_follows_a_change_log(spark, tmp_path):
+    spark.sql("CREATE DATABASE IF NOT EXISTS tolls")
+    log = ChangeLog(spark, str(tmp_path), "id bigint, value int", ["id"])
+    log.emit(spark.range(3).selectExpr("id", "named_struct('value', 1) AS after"), 1)
+    with settings(spark, {DATABASE_SETTING: "tolls"}):
+        log.publish("followed")
+    log.emit(spark.range(2).selectExpr("id", "if(id = 0, NULL, named_struct('value', 2)) AS after"), 2)
+    assert tuples(spark.newSession().table("tolls.followed"), "id", "value") == [(1, 2), (2, 1)]
+
+
 def test_scratch_lies_in_the_shared_folder_and_can_be_short_lived(spark):
     setting = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
     shared = Path(urlsplit(setting).path)

@@ -163,7 +163,8 @@ def test_rekey_app(spark, inbox, run, monkeypatch):
         assert stored == sorted(stored, key=itemgetter("out_key", "sent_at", "partition_no", "log_offset"))
 
 
-def test_status_app_forwards_messages_and_retractions(spark, inbox, run, tmp_path):
+@pytest.mark.parametrize("composite", [False, True])
+def test_status_app_forwards_messages_and_retractions(spark, inbox, run, tmp_path, composite):
     def message(offset, record, kind):
         value = by_hand.message_value(record, LAYOUTS[kind])
         return {"log_offset": offset, "partition_no": 0, "sent_at": START, "msg_value": value}
@@ -172,21 +173,17 @@ def test_status_app_forwards_messages_and_retractions(spark, inbox, run, tmp_pat
     land(inbox, tag_wire=[message(0, tag(0, 5), "tag")])
     for offset, flag in enumerate([1, 0]):
         land(inbox, merchant_wire=[message(offset, merchant(0, 1, flag=flag), "merchant")])
-        run_status_app(spark, *topics, run, forward_to=str(tmp_path / "topics"))
-    sent = {"msg_key": by_hand.message_key(5), "headers": [{"key": "cod_ec", "value": b"121"}]}
+        run_status_app(spark, *topics, run, forward_to=str(tmp_path / "topics"), composite_keys=composite)
+    key = by_hand.message_key(5) + (by_hand.message_key(121) if composite else b"")
+    sent = {"msg_key": key, "headers": [{"key": "cod_ec", "value": b"121"}]}
     value = by_hand.message_value(by_hand.status_of(tag(0, 5), 121), STATUS)
     topic = spark.read.parquet(str(tmp_path / "topics" / "tag_status"))
     assert_same_rows(topic, [{**sent, "msg_value": value}, {**sent, "msg_value": None}])
 
 
 def test_bootstrap_follows_the_stream_from_its_snapshot(spark, inbox, run, monkeypatch):
-    cutoff, parts = START.replace(month=5), arrivals(4)
-    for name in ("merchant_log", "tag_log"):
-        for part in parts[1:]:
-            parts[0][name] += [row for row in part[name] if row["sent_at"] < cutoff]
-            part[name] = [row for row in part[name] if row["sent_at"] >= cutoff]
     job = JOBS["stream_status_bootstrap"]
-    result = run_through_failures(spark, job, inbox, run, parts, "status_changes", monkeypatch)
+    result = run_through_failures(spark, job, inbox, run, arrivals(4), "status_changes", monkeypatch)
     assert_same_rows(result, defined_result(inbox, "stream_status_bootstrap"))
 
 
@@ -196,7 +193,16 @@ def test_bootstrap_keeps_offsets_and_streams_early_records_that_land_late(spark,
     JOBS["stream_status_bootstrap"](spark, inbox, run)
     land(inbox, tag_log=[tag(3, 1, placa="OLD0000", sent_at=june), tag(4, 2, sent_at=june), tag(7, 3)])
     result = JOBS["stream_status_bootstrap"](spark, inbox, run)
-    assert tuples(result, "id", "placa", "origin") == [(1, "AAA0001", "snapshot"), (3, "AAA0003", "stream")]
+    assert tuples(result, "id", "placa", "origin") == [(1, "AAA0001", "snapshot"), (3, "AAA0003", "snapshot")]
+
+
+def test_bootstrap_reads_an_early_file_that_lands_late_with_an_old_date(spark, inbox, run):
+    job = JOBS["stream_status_bootstrap"]
+    job(spark, land(inbox, merchant_log=[merchant(1, 1)], tag_log=[tag(1, 1), tag(2, 2)]), run)
+    land(inbox, tag_log=[tag(3, 3), delete(4, 2), tag(5, 4, sent_at=START.replace(month=6))])
+    os.utime(max(Path(inbox).rglob("part-*")), (START.timestamp(), START.timestamp()))
+    assert tuples(job(spark, inbox, run), "id", "origin") == [(1, "snapshot"), (3, "snapshot"), (4, "stream")]
+    assert tuples(spark.read.parquet(run.location("late_tag_log")), "log_offset") == [(3,), (4,)]
 
 
 def replay_one_record_at_a_time(parts) -> list[dict]:
@@ -242,6 +248,22 @@ def test_change_feed_equals_a_replay_of_single_records(spark, inbox, run, reques
     assert_same_rows(feed, replay_one_record_at_a_time(parts))
 
 
+def test_change_feed_does_not_depend_on_the_batch_size(spark, inbox, run):
+    logs = {name: sorted(awkward_data.tables(6)[name], key=itemgetter("log_offset")) for name in ("merchant_log", "tag_log")}
+    for (name, rows), per_file in zip(logs.items(), (250, 150)):
+        for start in range(0, len(rows), per_file):
+            land(inbox, **{name: rows[start : start + per_file]})
+    feed = status_change_feed(spark, inbox, StreamRun(run.output, run.checkpoint, batch_bytes=1))
+    assert_same_rows(feed, replay_one_record_at_a_time([logs]))
+
+
+def test_change_feed_takes_offsets_of_any_size(spark, inbox, run):
+    land(inbox, merchant_log=[merchant(0, 1, log_offset=-(2**63))])
+    for offset, active in ((2**63 - 2, True), (2**63 - 1, False)):
+        feed = status_change_feed(spark, land(inbox, tag_log=[tag(1, 7, log_offset=offset, ativo=active)]), run)
+    assert tuples(feed, "cause_offset", "ativo") == [(2**63 - 2, True), (2**63 - 1, False)]
+
+
 def test_each_change_touches_exactly_its_statuses(spark, inbox, run):
     land(inbox, merchant_log=[merchant(1, 1), merchant(2, 2)], tag_log=[tag(1, 7), tag(2, 8)])
     land(inbox, merchant_log=[merchant(3, 2, flag=0)], tag_log=[tag(3, 8, bloqueio_temp=True)])

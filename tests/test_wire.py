@@ -89,7 +89,8 @@ def test_rosters_decode_from_any_blocks_but_not_from_broken_ones(spark):
     arrays = {
         **{by_hand.encode(members[:n], ROSTER.struct["ecs"].dataType): members[:n] for n in (2, 0, 90, 1)},
         varint(1) + first + varint(-2) + varint(len(second + third)) + second + third + b"\x00": members[:3],
-        # Made-up damage: no closing block, counts beyond the items, and a byte left over.
+        # Made-up damage: wrong sizes, no closing block, counts beyond the items, and a byte left over.
+        **{varint(-1) + varint(size) + first + b"\x00": None for size in (-1, len(first) + 1, 2**63 - 1)},
         varint(1) + first: None,
         varint(2**62) + first + b"\x00": None,
         varint(-(2**63)) + b"\x00": None,
@@ -119,6 +120,25 @@ def test_decoding_splits_a_topic_into_table_and_quarantine(spark, data, tmp_path
     assert tables.read(f"{kind}_decoded").count() == len(messages) - len(refused)
 
 
+@pytest.mark.parametrize("kind, layout", [("status", STATUS.under(100_015)), ("group", ROSTER.under(100_013))])
+def test_decoding_the_output_topics(spark, sample, kind, layout):
+    messages = [{**m, "n_ecs": len(m["ecs"]) if m.get("ecs") is not None else None} for m in by_hand.decoded_topic(sample, kind, layout)]
+    decode = getattr(wire, f"{kind}_wire_decode")
+    result = decode(spark, sample)
+    assert set(layout.columns) < set(result.columns)
+    assert_same_rows(result, pick(messages, result.columns))
+    assert decode(spark, sample, schema_id=1).where("verdict = 'ok'").isEmpty()
+
+
+def test_statuses_straight_from_the_raw_topics(spark, data, tmp_path):
+    topics = {kind: by_hand.decoded_topic(data, kind) for kind in ("merchant", "tag")}
+    result = wire.status_from_wire(spark, data, str(tmp_path))
+    assert_same_rows(result, by_hand.statuses(*map(by_hand.current, topics.values())))
+    for kind, messages in topics.items():
+        quarantine = Tables(spark, str(tmp_path)).read(f"{kind}_wire_quarantine")
+        assert_same_rows(quarantine, pick([m for m in messages if m["id"] is None], quarantine.columns))
+
+
 def test_decoded_tags_have_their_change_time_in_utc(spark, awkward):
     decoded = rows_of(wire.tag_wire_decode(spark, awkward))
     times = {row["data_alteracao"]: row["changed_at"] for row in decoded}
