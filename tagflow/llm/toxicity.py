@@ -33,7 +33,7 @@ from tagflow.llm.words import (
 _BUCKET_BITS = 22
 _STEM_BYTES = (4, 6)
 
-# A cue is a word or stem that is significantly more frequent in the toxic documents than in the corpus.
+# A cue is a word or stem that is clearly more frequent in the toxic documents than in the corpus.
 _MAX_CUES = 512
 _MIN_CUE_DOCUMENTS = 2
 _MIN_CUE_PRECISION = 0.2
@@ -106,8 +106,10 @@ class SparseRows(NamedTuple):
 def fit_positive_unlabelled(
     positives: SparseRows, unlabelled: SparseRows, prior: float, strengths: np.ndarray
 ) -> tuple[np.ndarray, float]:
-    """Weights and bias that minimise the non-negative risk with logistic loss, by Adam's steps.
+    """Weights and bias that minimise the non-negative risk, by Adam's steps.
 
+    The loss is the squared error of the probability. It keeps scores calibrated and, unlike the logistic
+    loss, is bounded, so that a slightly wrong prior cannot outweigh all harmless text.
     The less of the ``strengths`` a feature has, the more its weight is pulled to zero.
     """
     width = len(strengths)
@@ -115,12 +117,12 @@ def fit_positive_unlabelled(
     model = np.append(np.zeros(width), _logit(prior))
     momentum, spread = np.zeros((2, width + 1))
     for step in range(1, _STEPS + 1):
-        on_positives, on_unlabelled = (rows.times(model) + model[-1] for rows in (positives, unlabelled))
-        harmless_risk = _mean_softplus(on_unlabelled) - prior * _mean_softplus(on_positives)
-        harmless = unlabelled.mean_gradient(_sigmoid(on_unlabelled), width)
-        harmless -= prior * positives.mean_gradient(_sigmoid(on_positives), width)
-        toxic = prior * positives.mean_gradient(-_sigmoid(-on_positives), width)
-        gradient = (toxic + harmless if harmless_risk >= 0 else -harmless) + decay * model
+        on_positives, on_unlabelled = (_sigmoid(rows.times(model) + model[-1]) for rows in (positives, unlabelled))
+        _, toxic = _loss(positives, on_positives, 1, width)
+        risk_on_all, on_all = _loss(unlabelled, on_unlabelled, 0, width)
+        risk_on_toxic, on_toxic = _loss(positives, on_positives, 0, width)
+        harmless_risk, harmless = risk_on_all - prior * risk_on_toxic, on_all - prior * on_toxic
+        gradient = (prior * toxic + harmless if harmless_risk >= 0 else -harmless) + decay * model
         momentum += 0.1 * (gradient - momentum)
         spread += 0.01 * (gradient**2 - spread)
         rate = _LEARNING_RATE * (1 - step / _STEPS) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
@@ -186,8 +188,10 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def _mean_softplus(margins: np.ndarray) -> float:
-    return np.logaddexp(0, margins).sum() / max(len(margins), 1)
+def _loss(rows: SparseRows, scores: np.ndarray, label: int, width: int) -> tuple[float, np.ndarray]:
+    """The mean loss if all rows had the label, and its gradient."""
+    errors = scores - label
+    return errors @ errors / max(len(errors), 1), rows.mean_gradient(2 * errors * scores * (1 - scores), width)
 
 
 def _logit(share: float) -> float:
