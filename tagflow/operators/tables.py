@@ -6,6 +6,7 @@ that combines before the shuffle, so a hot key sends one row per task, and works
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,11 @@ def latest_by_key(
     return latest.select(*[f"_latest.{c}" if c in rest else c for c in rows.columns], *extra)
 
 
+def union_all(parts: Sequence[DataFrame]) -> DataFrame:
+    """The rows of one or more frames with the same columns, in any order."""
+    return reduce(lambda rows, more: rows.unionByName(more), parts)
+
+
 def identified(log: DataFrame) -> DataFrame:
     """The rows that have an id; the others cannot change any table."""
     return log.where(known("id"))

@@ -2,7 +2,7 @@
 
 import hashlib
 from datetime import date, timedelta
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tagflow.functions.times import instant, utc_month
 from tagflow.operators.changelog import compare_tables, is_change
 from tagflow.operators.incremental import regroup, transitions_at
 from tagflow.operators.skew import Salting
-from tagflow.operators.tables import latest_by_key
+from tagflow.operators.tables import latest_by_key, union_all
 from tagflow.records import GROUP, STATUS
 from tagflow.rules import (
     STATUS_KEY,
@@ -48,7 +48,7 @@ def status_table_merge(
     merchant_log, tag_log = load(spark, data, "merchant_log"), with_status_names(load(spark, data, "tag_log"))
 
     inputs, covered = _inputs_by_month(merchant_log, tag_log), notes.committed()
-    merged = max((month for month, _ in covered.values()), default=date.min)
+    merged = covered[max(covered)][0] if covered else date.min
     sound = max((seq for seq, (month, digest) in covered.items() if inputs.get(month) == digest), default=0)
     base = [covered[sound][0]] if sound else []
     last = max(merged, date.fromisoformat(f"{last_month}-01")) if last_month else date.max
@@ -128,6 +128,6 @@ def _correction(table: ChangeLog, sound: int, changes: list[DataFrame]) -> DataF
     """What takes the table from its present rows to those of commit ``sound`` with the changes applied."""
     start = table.read(sound).select(*STATUS_KEY, F.struct(*_STORED_VALUES).alias("after"))
     steps = [rows.withColumn("step", F.lit(step)) for step, rows in enumerate([start, *changes])]
-    final = latest_by_key(reduce(lambda rows, more: rows.union(more), steps), STATUS_KEY, "step")
+    final = latest_by_key(union_all(steps), STATUS_KEY, "step")
     wanted = final.where("after IS NOT NULL").select(*STATUS_KEY, "after.*")
     return compare_tables(table.read(), wanted, STATUS_KEY, _STORED_VALUES).where(is_change())

@@ -1,7 +1,7 @@
 """Recovering quarantined messages once their schema version is known."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from tagflow.execution import stage, together
 from tagflow.functions.messages import value_bytes
 from tagflow.operators.skew import Salting
-from tagflow.operators.tables import latest_by_key
+from tagflow.operators.tables import latest_by_key, union_all
 from tagflow.records import MERCHANT, TAG, Layout
 from tagflow.sinks.tables import Tables
 from tagflow.sources.tables import table_location
@@ -75,7 +75,7 @@ class StoredTopic:
         """
         quarantine = self._tables.read(self._quarantine)
         found = [self._records(decode_messages(quarantine, version)) for version in versions]
-        recovered = stage(reduce(lambda rows, more: rows.union(more), found))
+        recovered = stage(union_all(found))
         if recovered.isEmpty():
             return
         merged = {

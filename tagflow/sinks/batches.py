@@ -1,7 +1,7 @@
 """Outputs that grow batch by batch, and to which a repeated batch adds nothing."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tagflow.execution import cached, shuffle_partitions
 from tagflow.files import Folder
 from tagflow.operators.lookup import BUCKET, bucket_of, matching
-from tagflow.operators.tables import latest_by_key
+from tagflow.operators.tables import latest_by_key, union_all
 from tagflow.sinks.commits import Commits
 from tagflow.sinks.tables import DATABASE_SETTING, named
 
@@ -55,7 +55,7 @@ class BatchLog:
         reader = self.spark.read.schema(self.schema)
         if self.partition_by and folders:
             # Spark looks for partitions below one root at a time.
-            return reduce(lambda rows, more: rows.union(more), map(reader.parquet, folders))
+            return union_all([reader.parquet(folder).select(*self._columns) for folder in folders])
         return reader.parquet(*folders) if folders else self._empty
 
 

@@ -1,13 +1,14 @@
-"""What the applications on the raw topics share: reading, quarantining and forwarding messages."""
+"""What the applications on the raw topics share: reading, decoding and quarantining messages."""
 
 from collections.abc import Callable
 from contextlib import ExitStack
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow.execution import cached, together
+from tagflow.operators.tables import union_all
 from tagflow.records import Layout
 from tagflow.sinks.batches import UpsertTable
 from tagflow.sources.tables import MESSAGES, table_location
@@ -21,7 +22,7 @@ class RawTopics:
     def __init__(self, spark: SparkSession, run: StreamRun, **topics: tuple[str, Layout]):
         require_locations(**{f"{kind}s": location for kind, (location, _) in topics.items()})
         self._spark, self._layouts = spark, {kind: layout for kind, (_, layout) in topics.items()}
-        self.stream = _united(
+        self.stream = union_all(
             [run.read_topic(spark, location).withColumn("kind", F.lit(kind)) for kind, (location, _) in topics.items()]
         )
         schema, keys = f"kind string, {MESSAGES}, verdict string", ["log_offset", "partition_no", "kind"]
@@ -35,7 +36,7 @@ class RawTopics:
         """Decode a batch once, quarantine what is unusable, and call each step with the logs and ``seq``."""
         with ExitStack() as held:
             decoded = [held.enter_context(cached(topic)) for topic in self._decoded(messages)]
-            refused = _united([unusable(topic, "kind") for topic in decoded])
+            refused = union_all([unusable(topic, "kind") for topic in decoded])
             work = [partial(step, *map(usable, decoded), seq) for step in steps]
             together(self._spark, *work, partial(self._quarantine.insert, refused, seq))
 
@@ -46,7 +47,3 @@ class RawTopics:
 def landed_topics(data: str) -> list[str]:
     """Where the merchant topic and the tag topic lie in a data folder."""
     return [table_location(data, name) for name in ("merchant_wire", "tag_wire")]
-
-
-def _united(parts: list[DataFrame]) -> DataFrame:
-    return reduce(lambda rows, more: rows.union(more), parts)

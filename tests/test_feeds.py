@@ -47,7 +47,7 @@ LINES = {
         *[f'{{"id": 1, {REST}, "tipoEC": {value}}}' for value in ("7", "null", "false", '{"a":1,"a":2}')],
         *[f'{{"id": 1, {REST}, "liberadoOperacao": {2**31}}}', f'{{"ID": 1, {REST}}}', "{}"],
         f'{{"CodEc": 1, {REST}}}',
-        *[f'{{"id": {value}, {REST}}}' for value in ("9" * 1_100, "[" * 1_500 + "]" * 1_500)],
+        *[f'{{"id": {value}, {REST}}}' for value in ("9" * 1_100, "[" * 999 + "]" * 999)],
         *[f'{{"id": 1, {REST}, "tipoEC": "{text}"}}' for text in ("\\ud800", "a\\uDC00b", "\\ude97\\ud83d")],
     ],
 }

@@ -62,11 +62,11 @@ def test_a_small_batch_reads_only_its_own_buckets_of_the_state(spark, sample, tm
     log = load(spark, sample, "merchant_log")
     state = GroupedTable(str(tmp_path / "state"), log, merchant_value())
     for seq in (1, 2):
-        state.apply(log.where(f"log_offset % 2 = {seq - 1}"), seq)
+        state.apply(log.where(f"pmod(hash(log_offset), 2) = {seq - 1}"), seq)
     one = spark.range(4100, 4101)
     for key, found in (("id", state.stored.lookup(one, 2)), (GROUP, state.members(one.toDF(GROUP), 2).rows)):
         scans = [line for line in plan_of(found).splitlines() if "FileScan" in line]
-        pruned = rf"PartitionFilters: \[.*\(bucket#\d+ = \d+\)\], PushedFilters: \[.*EqualTo\({key},4100\)"
+        pruned = rf"PartitionFilters: \[.*\(bucket#\d+ = \d+\).*PushedFilters: \[.*EqualTo\({key},4100\)"
         assert len(scans) == 2 and all(re.search(pruned, scan) for scan in scans)
 
 

@@ -82,6 +82,13 @@ def test_a_private_table_removes_the_parts_it_wrote_once_they_are_merged(spark,
     assert tuples(reopened.lookup(spark.range(2, 9, 2), 5), "id", "value") == [(2, 2), (4, 4), (6, 5)]
 
 
+def test_an_empty_batch_does_not_disturb_a_bucketed_table(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "id bigint, value int", ["id"], bucketed=True)
+    for seq, size in enumerate((20, 0, 5), 1):
+        table.upsert(spark.range(size).withColumn("value", F.lit(seq)), seq)
+    assert tuples(table.lookup(spark.range(4, 6), 3), "id", "value") == [(4, 3), (5, 1)]
+
+
 def test_a_catalog_view_follows_a_change_log(spark, tmp_path):
     spark.sql("CREATE DATABASE IF NOT EXISTS tolls")
     log = ChangeLog(spark, str(tmp_path), "id bigint, value int", ["id"])
