@@ -1,17 +1,14 @@
 """Following links to their end, in a number of passes that grows with the logarithm of the depth.
 
 Every pass is written to the scratch folder, so plans stay short and a lost executor costs one pass.
+Every join is salted, as a root may have a large share of all nodes below it.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagflow.execution import stage
-
-# Jumps between two writes. Each pass multiplies the distance that a link spans by one more than this.
-_JUMPS_PER_PASS = 3
+from tagflow.operators.skew import Salting
 
 
 def forest_roots(links: DataFrame) -> DataFrame:
@@ -30,8 +27,7 @@ def forest_roots(links: DataFrame) -> DataFrame:
     )
     arrived, moving = reach.limit(0), reach
     while not moving.isEmpty():
-        known = arrived.unionByName(moving)
-        reach = stage(reduce(_jump, [known] * _JUMPS_PER_PASS, moving))
+        reach = stage(_jump(moving, arrived.unionByName(moving)))
         arrived = arrived.unionByName(reach.where("arrived"))
         moving = reach.where(~F.col("arrived"))
     return arrived.drop("arrived")
@@ -49,26 +45,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
         roots = forest_roots(hooks).select("node", "root")
-        components = _renamed(components, "component", roots).union(roots)
-        edges = stage(_downhill(_renamed(_renamed(edges, "a", roots), "b", roots)))
+        if not components.isEmpty():
+            components = stage(_renamed(components, roots, "component"))
+        components = components.union(roots)
+        edges = stage(_downhill(_renamed(edges, roots, "a", "b")))
     return components
 
 
 def _jump(moving: DataFrame, known: DataFrame) -> DataFrame:
-    """Extend each link by the known link of its end; an end without one is a root.
-
-    Nodes that have arrived look up themselves, so that they do not pile up on a large tree's root.
-    A node with very many children is left to the adaptive skew join, as no row is multiplied.
-    """
-    arrived, ahead = F.col("arrived"), F.col("ahead")
-    onward = known.select(F.col("node").alias("via"), F.struct("root", "depth", "arrived").alias("ahead"))
-    via = F.when(arrived, F.col("node")).otherwise(F.col("root"))
-    stays = arrived | ahead.isNull()
-    return moving.join(onward, via == F.col("via"), "left").select(
+    """Extend each link by the known link of its end; an end without one is a root."""
+    onward = known.select(F.col("node").alias("root"), F.struct("root", "depth", "arrived").alias("ahead"))
+    return Salting.measure("root", moving).look_up(moving, onward, ["node"]).select(
         "node",
-        F.when(stays, F.col("root")).otherwise(ahead["root"]).alias("root"),
-        (F.col("depth") + F.when(stays, 0).otherwise(ahead["depth"])).alias("depth"),
-        (stays | ahead["arrived"]).alias("arrived"),
+        F.coalesce("ahead.root", "root").alias("root"),
+        (F.col("depth") + F.zeroifnull("ahead.depth")).alias("depth"),
+        F.coalesce("ahead.arrived", F.lit(True)).alias("arrived"),
     )
 
 
@@ -78,6 +69,10 @@ def _downhill(edges: DataFrame) -> DataFrame:
     return proper.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
-def _renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    joined = rows.join(roots.toDF(column, "_root"), column, "left")
-    return joined.withColumn(column, F.coalesce("_root", column)).select(*rows.columns)
+def _renamed(rows: DataFrame, roots: DataFrame, *columns: str) -> DataFrame:
+    """Stored rows with the nodes in some columns replaced by their roots."""
+    renamed = rows
+    for column in columns:
+        joined = Salting.measure(column, rows).look_up(renamed, roots.toDF(column, "_root"), rows.columns)
+        renamed = joined.withColumn(column, F.coalesce("_root", column)).select(*rows.columns)
+    return renamed

@@ -131,6 +131,14 @@ class Salting:
             left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
         return left.join(right, on).drop("_row", "_column")
 
+    def look_up(self, rows: DataFrame, table: DataFrame, by: Sequence[str]) -> DataFrame:
+        """The left join of the measured ``rows`` to a table with one row per key."""
+        if not self.grids:
+            return rows.join(table, self.key, "left")
+        cells = self.left_only()._extent(0)
+        rows, table = rows.withColumn("_row", _pick(by, cells)), table.withColumn("_row", _each(cells))
+        return rows.join(table, [self.key, "_row"], "left").drop("_row")
+
     def _extent(self, axis: int) -> Column:
         split = {key_hash: grid[axis] for key_hash, grid in self.grids.items() if grid[axis] > 1}
         if not split:

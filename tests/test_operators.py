@@ -152,7 +152,7 @@ def test_lookups_of_every_size_find_the_same_rows(spark, monkeypatch, limit):
     assert lookup.matching(table, wanted.limit(0)).isEmpty()
 
 
-def test_roots_of_a_long_chain_and_a_wide_star(spark):
+def test_roots_of_a_long_chain_and_a_wide_star(spark, splitting):
     chain = random.Random(0).sample(range(1_000), 700)
     links = [*zip(chain[1:], chain), *[(leaf, -1) for leaf in range(1_000, 1_400)]]
     roots = forest_roots(spark.createDataFrame(links, "node bigint, parent bigint"))
@@ -161,7 +161,7 @@ def test_roots_of_a_long_chain_and_a_wide_star(spark):
     assert tuples(roots, "node", "root", "depth") == sorted(expected)
 
 
-def test_components_of_shuffled_paths_and_a_star_around_its_highest_node(spark):
+def test_components_of_shuffled_paths_and_a_star_around_its_highest_node(spark, eager_salting):
     nodes = random.Random(0).sample(range(-300, 300), 600)
     paths, leaves = [nodes[:400], nodes[400:402], nodes[402:500]], nodes[500:]
     edges = [edge for path in paths for edge in zip(path, path[1:])] + [(999, leaf) for leaf in leaves]
