@@ -72,7 +72,9 @@ def _carefully(text: Column, layout: Layout) -> Column:
     schema = f"items array<struct<{members}seal string>>, error string"
     parsed = F.struct(
         F.from_json(sealed, schema, _STRICT).alias("marked"),
-        F.from_json(text, ", ".join(f"{f.wire_name} string" for f in layout.fields), _UNLIMITED).alias("plain"),
+        F.from_json(
+            text, ", ".join(f"{f.wire_name} string" for f in layout.fields), _UNLIMITED
+        ).alias("plain"),
     )
 
     def checked(both: Column) -> Column:

@@ -32,8 +32,8 @@ def matching(rows: DataFrame, wanted: DataFrame, n_buckets: int | None = None) -
     are broadcast. Others are stored first, which lets the adaptive skew join split the table's hot keys.
     """
     key = wanted.columns[0]
-    bucket = bucket_of(key, n_buckets or 1)
-    count, lowest, highest, buckets = wanted.agg(F.count(key), F.min(key), F.max(key), F.collect_set(bucket)).first()
+    touched = F.collect_set(bucket_of(key, n_buckets or 1))
+    count, lowest, highest, buckets = wanted.agg(F.count(key), F.min(key), F.max(key), touched).first()
     is_near = F.col(key).between(lowest, highest)
     if 0 < count <= MAX_LISTED_KEYS:
         listed = {f"{value}L" for (value,) in wanted.select(key).dropna().collect()}

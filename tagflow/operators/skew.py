@@ -77,7 +77,9 @@ class Salting:
         Ids are sampled instead of rows, and each counts once per key, however many records it has sent.
         """
         fraction = _sample_fraction(left.sparkSession)
-        drawn = _sides(left, right, key, "id").where(F.pmod(F.xxhash64("id"), F.lit(2**30)) < fraction * 2**30)
+        drawn = _sides(left, right, key, "id").where(
+            F.pmod(F.xxhash64("id"), F.lit(2**30)) < fraction * 2**30
+        )
         return cls._from_sample(key, drawn.distinct().withColumn("weight", F.lit(1 / fraction)))
 
     @classmethod

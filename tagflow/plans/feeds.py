@@ -18,7 +18,7 @@ from tagflow.sinks.tables import Tables
 from tagflow.sinks.topics import keyed_by, send, with_message
 from tagflow.sources.feeds import check_lines, read_feed, refused_lines, valid_lines
 from tagflow.sources.tables import MESSAGES, load, table_location
-from tagflow.sources.topics import MESSAGE_COLUMNS, check_messages, read_messages, unusable, usable
+from tagflow.sources.topics import check_messages, read_messages, unusable, usable
 
 
 def merchant_json_load(
@@ -113,7 +113,9 @@ def status_from_feeds(
 def status_topic_dump(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Export the decoded status topic from its beginning as JSON lines; return each with its offset."""
     records = load(spark, data, "status_log").select("log_offset", *STATUS.columns).distinct()
-    lines = stage(records.select("log_offset", json_line(F.struct(*STATUS.columns), STATUS).alias("json_line")))
+    lines = stage(
+        records.select("log_offset", json_line(F.struct(*STATUS.columns), STATUS).alias("json_line"))
+    )
     Tables(spark, output).write("status_topic_dump", lines.orderBy("log_offset").select("json_line"), "text")
     return lines
 
@@ -142,7 +144,9 @@ def print_topic(
         return tables.write("topic_lines", lines, "text")
 
 
-def _load_lines(lines: DataFrame, kind: str, schema_id: int, tables: Tables, forward_to: str | None) -> DataFrame:
+def _load_lines(
+    lines: DataFrame, kind: str, schema_id: int, tables: Tables, forward_to: str | None
+) -> DataFrame:
     """Parse and encode once into a load report, from which topic and quarantine are both cut.
 
     The folder ``<kind>_topic`` is a landed topic with one partition, to which each load adds one commit. Its

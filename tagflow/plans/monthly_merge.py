@@ -89,8 +89,9 @@ def _inputs_by_month(merchant_log: DataFrame, tag_log: DataFrame) -> dict[date,
         log.select(utc_month("sent_at").alias("month"), F.xxhash64(F.lit(side), "log_offset").alias("record"))
         for side, log in enumerate((merchant_log, tag_log))
     )
+    summaries = merchants.union(tags).groupBy("month").agg(F.count("*"), F.bit_xor("record"))
     digest, inputs = hashlib.sha256(), {}
-    for summary in sorted(merchants.union(tags).groupBy("month").agg(F.count("*"), F.bit_xor("record")).collect()):
+    for summary in sorted(summaries.collect()):
         digest.update("/".join(map(str, summary)).encode())
         inputs[summary.month] = digest.hexdigest()[:16]
     return inputs
@@ -118,8 +119,12 @@ def _changes_by_month(
 
     def changes(step: int, month: date) -> DataFrame:
         in_month = F.col("step") == step
-        changed = as_status_changes(status_transitions(tags.where(in_month), merchants.where(in_month), salting))
-        return changed.select(*STATUS_KEY, F.col("after").withField("merged_month", F.lit(month)).alias("after"))
+        changed = as_status_changes(
+            status_transitions(tags.where(in_month), merchants.where(in_month), salting)
+        )
+        return changed.select(
+            *STATUS_KEY, F.col("after").withField("merged_month", F.lit(month)).alias("after")
+        )
 
     return {month: changes(step, month) for step, month in enumerate(months, len(base))}
 

@@ -56,7 +56,9 @@ class StoredTopic:
 
     def __init__(self, tables: Tables, kind: str, layout: Layout):
         self._tables, self._layout = tables, layout
-        self._latest, self._quarantine, self._recovered = (f"{kind}_{n}" for n in ("latest", "quarantine", "recovered"))
+        self._latest = f"{kind}_latest"
+        self._quarantine = f"{kind}_quarantine"
+        self._recovered = f"{kind}_recovered"
 
     def load_once(self, topic: str) -> None:
         """Read the topic into the tables, unless that has been done."""
@@ -64,7 +66,9 @@ class StoredTopic:
             return
         decoded = stage(decode_messages(read_messages(self._tables.spark, topic), self._layout))
         records = self._records(decoded)
-        self._tables.write_all(**{self._quarantine: unusable(decoded).distinct(), self._recovered: records.limit(0)})
+        self._tables.write_all(
+            **{self._quarantine: unusable(decoded).distinct(), self._recovered: records.limit(0)}
+        )
         self._tables.write(self._latest, _newest(records))
 
     def replay(self, versions: Sequence[Layout]) -> None:

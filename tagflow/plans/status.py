@@ -78,7 +78,9 @@ def tag_status_delta(
     tag_log = with_status_names(load(spark, data, "tag_log"))
     ends = [instant(earlier), instant(later)]
     merchants = stage(regroup(transitions_at(merchant_log, merchant_value(), ends).where("step = 1"), GROUP))
-    tags = affected_tags(regroup(transitions_at(tag_log, tag_value(), ends).where("step = 1"), GROUP), merchants)
+    tags = affected_tags(
+        regroup(transitions_at(tag_log, tag_value(), ends).where("step = 1"), GROUP), merchants
+    )
     transitions = status_transitions(tags, merchants, Salting.of_logs(GROUP, tag_log, merchant_log))
     delta = transitions.select(*STATUS_KEY, change_op(), "after.*")
     return Tables(spark, output).write("tag_status_delta", delta)

@@ -13,7 +13,7 @@ from tagflow.functions.messages import frame, key_bytes
 from tagflow.functions.times import change_time
 from tagflow.operators.skew import Salting
 from tagflow.operators.tables import current_rows, latest_by_key, upserts
-from tagflow.records import GROUP, LAYOUTS, MERCHANT, ROSTER, STATUS, TAG, TAG_WITH_ROSTER, Layout
+from tagflow.records import GROUP, MERCHANT, ROSTER, STATUS, TAG, TAG_WITH_ROSTER, Layout
 from tagflow.rules import (
     STATUS_KEY,
     STATUS_VALUES,
@@ -81,7 +81,9 @@ def status_from_wire(
         with _decoded(load(spark, data, f"{kind}_wire"), layout) as decoded:
             tables.write(f"{kind}_wire_quarantine", unusable(decoded).distinct())
             log = usable(decoded).select(*layout.columns, "is_delete", *MESSAGE_ORDER)
-            return stage(upserts(latest_by_key(log, ["id"], F.struct(*MESSAGE_ORDER))).select(*layout.columns))
+            return stage(
+                upserts(latest_by_key(log, ["id"], F.struct(*MESSAGE_ORDER))).select(*layout.columns)
+            )
 
     merchants, tags = together(
         spark,

@@ -101,13 +101,14 @@ def merchant_value() -> Column:
 
 
 def affected_tags(tags: DataFrame, merchants: DataFrame, *within: str) -> DataFrame:
-    """Of the transitions of tags by group, those whose statuses can change: by the tag, or by its group's codes.
+    """The transitions of those tags that changed, or are in a group whose codes did.
 
     ``within`` names the columns that tell steps apart if there are several. ``merchants`` is read twice.
     """
     groups = _code_transitions(merchants, *within).where(is_change()).select(GROUP, *within).distinct()
     groups = lookup.broadcast_if_few(groups.withColumn("is_affected", F.lit(True)), merchants.count())
-    return tags.join(groups, [GROUP, *within], "left").where(is_change() | F.col("is_affected")).drop("is_affected")
+    marked = tags.join(groups, [GROUP, *within], "left")
+    return marked.where(is_change() | F.col("is_affected")).drop("is_affected")
 
 
 def status_transitions(tags: DataFrame, merchants: DataFrame, salting: Salting) -> DataFrame:

@@ -144,7 +144,8 @@ class UpsertTable:
 
     def current(self, history: DataFrame, upto: int | None) -> DataFrame:
         """The last row per key among rows of the history; a single part needs no fold."""
-        return (latest_by_key(history, self.keys, "seq") if len(self._parts(upto)) > 1 else history).drop("seq")
+        rows = latest_by_key(history, self.keys, "seq") if len(self._parts(upto)) > 1 else history
+        return rows.drop("seq")
 
     def publish(self, name: str, *columns: str, where: str = "true") -> DataFrame:
         """Make the table, or some SQL expressions over it, available to the session's SQL under a name.
@@ -154,10 +155,10 @@ class UpsertTable:
         spark, rows = self.changes.spark, self.read()
         columns = columns or rows.columns
         if (database := spark.conf.get(DATABASE_SETTING, None)) and self.changes.read().inputFiles():
-            newest = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY seq DESC) = 1 AS is_newest"
+            newest = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY seq DESC) = 1"
             spark.sql(
                 f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT {', '.join(columns)} "
-                f"FROM (SELECT *, {newest} FROM parquet.`{self.changes.location}`) "
+                f"FROM (SELECT *, {newest} AS is_newest FROM parquet.`{self.changes.location}`) "
                 f"WHERE is_newest AND {self._is_present()} AND {where}"
             )
         return named(name, rows.where(where).selectExpr(*columns))
@@ -173,7 +174,7 @@ class UpsertTable:
         return placed.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *self.keys)
 
     def _release_merged(self, upto: int) -> None:
-        """Drop what the part ending at ``upto`` covers. A later batch has begun, so none of it is replayed."""
+        """Drop what the part ending at ``upto`` covers. With a later batch begun, none is replayed."""
         covered = range(upto - _merge_span(upto) + 1, upto + 1)
         batches, merged = self.changes.numbers, self._merged
         batches[:] = [n for n in batches if not (n in covered and self.changes.commits.release(n))]
@@ -201,7 +202,9 @@ class ChangeLog(UpsertTable):
     Consumers apply a key's changes in order of ``seq``. Reading gives what is then left.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str, keys: Sequence[str], bucketed: bool = False):
+    def __init__(
+        self, spark: SparkSession, location: str, schema: str, keys: Sequence[str], bucketed: bool = False
+    ):
         super().__init__(spark, location, f"op string, {schema}", keys, bucketed)
 
     def emit(self, transitions: DataFrame, seq: int, *also: Column | str) -> DataFrame:

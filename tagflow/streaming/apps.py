@@ -140,7 +140,9 @@ def run_status_app(
 
     def publish(merchant_rows: DataFrame, tag_rows: DataFrame, seq: int) -> None:
         step = state.step(merchant_rows, with_status_names(tag_rows), seq)
-        written = status.emit(as_status_changes(status_transitions(*step)).sortWithinPartitions(*STATUS_KEY), seq)
+        written = status.emit(
+            as_status_changes(status_transitions(*step)).sortWithinPartitions(*STATUS_KEY), seq
+        )
         if forward_to:
             messages = with_message(written, STATUS.under(status_schema), "id")
             _send_members(messages, f"{forward_to}/tag_status", "cod_ec", composite_keys)

@@ -66,7 +66,9 @@ def stream_group_list(spark: SparkSession, data: str, run: StreamRun | None = No
     """Republish a group's list of enabled merchants whenever it changes; delete it when empty."""
     run = run or StreamRun.in_scratch(spark)
     stream = run.read_table(spark, data, "merchant_log")
-    merchants = GroupedTable(run.location(_STATE), stream, _if_enabled("cod_ec", "tipo_ec", "liberado_operacao"))
+    merchants = GroupedTable(
+        run.location(_STATE), stream, _if_enabled("cod_ec", "tipo_ec", "liberado_operacao")
+    )
     schema = f"{GROUP} bigint, n_ecs bigint, {ROSTER.ddl('ecs')}"
     lists = ChangeLog(spark, run.location("group_lists"), schema, [GROUP])
 

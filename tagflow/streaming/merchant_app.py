@@ -42,9 +42,16 @@ def run_merchant_table_app(
     named("merchant_stream", topics.logs()[0])
     kept = ["log_offset", "sent_at", *MERCHANT.values]
     schema = f"{MERCHANT.ddl()}, partition_no int, log_offset bigint, sent_at timestamp"
-    heads = UpsertTable(spark, run.location("partition_heads"), schema, ["id", "partition_no"], True, private=True)
-    table = UpsertTable(spark, run.location(TABLE), f"{MERCHANT.ddl()}, msg_key binary, msg_value binary", ["id"])
-    message = {"msg_key": key_bytes("id"), "msg_value": F.concat(frame(MERCHANT.under(table_schema)), _optional_values())}
+    heads = UpsertTable(
+        spark, run.location("partition_heads"), schema, ["id", "partition_no"], bucketed=True, private=True
+    )
+    table = UpsertTable(
+        spark, run.location(TABLE), f"{MERCHANT.ddl()}, msg_key binary, msg_value binary", ["id"]
+    )
+    message = {
+        "msg_key": key_bytes("id"),
+        "msg_value": F.concat(frame(MERCHANT.under(table_schema)), _optional_values()),
+    }
 
     def advance(records: DataFrame, seq: int) -> None:
         newest = {name: F.max_by(name, "log_offset") for name in kept}
@@ -57,7 +64,9 @@ def run_merchant_table_app(
             send(written, f"{forward_to}/{TABLE}")
 
     run.follow(topics.stream, lambda batch, seq: topics.handle(batch, seq, advance))
-    return table.publish(TABLE).selectExpr(*MERCHANT.columns, "hex(msg_key) AS key_hex", "hex(msg_value) AS value_hex")
+    return table.publish(TABLE).selectExpr(
+        *MERCHANT.columns, "hex(msg_key) AS key_hex", "hex(msg_value) AS value_hex"
+    )
 
 
 def _leaders(heads: DataFrame) -> DataFrame:

@@ -50,7 +50,9 @@ def stream_merchant_flapping(spark: SparkSession, data: str, run: StreamRun | No
     """
     run = run or StreamRun.in_scratch(spark)
     cell_schema = f"id bigint, cell bigint, {_ALERT}, last_offset bigint"
-    cells = UpsertTable(spark, run.location("burst_cells"), cell_schema, ["id", "cell"], True, private=True)
+    cells = UpsertTable(
+        spark, run.location("burst_cells"), cell_schema, ["id", "cell"], bucketed=True, private=True
+    )
     alert_schema, alert_key = f"id bigint, {_ALERT}", ["id", "first_at"]
     alerts = ChangeLog(spark, run.location("flapping_alerts"), alert_schema, alert_key, bucketed=True)
     described = ["last_at", "n_records", "n_enabled", "ends_enabled"]

@@ -23,7 +23,10 @@ class RawTopics:
         require_locations(**{f"{kind}s": location for kind, (location, _) in topics.items()})
         self._spark, self._layouts = spark, {kind: layout for kind, (_, layout) in topics.items()}
         self.stream = union_all(
-            [run.read_topic(spark, location).withColumn("kind", F.lit(kind)) for kind, (location, _) in topics.items()]
+            [
+                run.read_topic(spark, location).withColumn("kind", F.lit(kind))
+                for kind, (location, _) in topics.items()
+            ]
         )
         schema, keys = f"kind string, {MESSAGES}, verdict string", ["log_offset", "partition_no", "kind"]
         self._quarantine = UpsertTable(spark, run.location("quarantine"), schema, keys)
@@ -41,7 +44,9 @@ class RawTopics:
             together(self._spark, *work, partial(self._quarantine.insert, refused, seq))
 
     def _decoded(self, messages: DataFrame) -> list[DataFrame]:
-        return [decode_messages(messages.where(F.col("kind") == k), layout) for k, layout in self._layouts.items()]
+        return [
+            decode_messages(messages.where(F.col("kind") == k), layout) for k, layout in self._layouts.items()
+        ]
 
 
 def landed_topics(data: str) -> list[str]:

@@ -46,10 +46,12 @@ def run_roster_app(
     """Publish each group's enabled merchants, and each tag with those of its group, whenever they change.
 
     A batch has at most one message per key, with a null value if the key has lost its record. The current
-    messages are the tables ``rosters`` and ``tag_rosters``, and are returned. An Avro record is its fields one
-    after the other, so merchants and tags are encoded once and messages are put together from their bytes.
+    messages are the tables ``rosters`` and ``tag_rosters``, and are returned. An Avro record is its fields
+    one after the other, so merchants and tags are encoded once and messages are joined from their bytes.
     """
-    topics = RawTopics(spark, run, merchant=(merchants, MERCHANT.under(merchant_schema)), tag=(tags, TAG.under(tag_schema)))
+    topics = RawTopics(
+        spark, run, merchant=(merchants, MERCHANT.under(merchant_schema)), tag=(tags, TAG.under(tag_schema))
+    )
     member = F.struct(GROUP, "body")
     values = F.when(live(is_enabled()), member), F.when(~F.col("is_delete"), member)
     state = StatusState(run.output, *_encoded(*topics.logs()), F.struct(*MESSAGE_ORDER), *values)
@@ -57,7 +59,9 @@ def run_roster_app(
 
     def publish(name: str, layout: Layout, changes: DataFrame, seq: int) -> None:
         message = F.col("after").withField("msg_value", F.concat(frame(layout), "after.body"))
-        written = outputs[name].emit(changes.withColumn("after", message), seq, key_bytes("out_key").alias("msg_key"))
+        written = outputs[name].emit(
+            changes.withColumn("after", message), seq, key_bytes("out_key").alias("msg_key")
+        )
         outputs[name].publish(name)
         if forward_to:
             send(written, f"{forward_to}/{name}")
@@ -68,12 +72,19 @@ def run_roster_app(
         together(
             spark,
             partial(publish, OUTPUTS["roster"], ROSTER.under(roster_schema), _roster_changes(lists), seq),
-            partial(publish, OUTPUTS["nested"], TAG_WITH_ROSTER.under(nested_schema), _nested_changes(step, lists), seq),
+            partial(
+                publish,
+                OUTPUTS["nested"],
+                TAG_WITH_ROSTER.under(nested_schema),
+                _nested_changes(step, lists),
+                seq,
+            ),
         )
 
     run.follow(topics.stream, lambda batch, seq: topics.handle(batch, seq, advance))
+    columns = "out_key", "n_ecs", F.hex("msg_value").alias("value_hex")
     rosters, nested = (
-        outputs[name].publish(name).selectExpr(f"'{output}' AS output_name", "out_key", "n_ecs", "hex(msg_value) AS value_hex")
+        outputs[name].publish(name).select(F.lit(output).alias("output_name"), *columns)
         for output, name in OUTPUTS.items()
     )
     return rosters.union(nested)
@@ -88,7 +99,7 @@ def _encoded(merchants: DataFrame, tags: DataFrame) -> tuple[DataFrame, DataFram
 
 
 def _lists(merchants: DataFrame) -> DataFrame:
-    """Each group's encoded list ``after`` the batch, null if empty, and whether it ``changed`` and ``existed``."""
+    """Each group's encoded list ``after`` the batch, if any, and whether it ``changed`` and ``existed``."""
     members = F.sort_array(F.collect_list(F.when(known("after"), F.struct("id", "after.body"))))
     lists = merchants.groupBy(GROUP).agg(
         F.bool_or(is_change()).alias("changed"),

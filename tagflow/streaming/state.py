@@ -37,7 +37,12 @@ class TrackedTable:
     """
 
     def __init__(
-        self, location: str, like: DataFrame, value: Column, version: Column | str = "log_offset", private: bool = True
+        self,
+        location: str,
+        like: DataFrame,
+        value: Column,
+        version: Column | str = "log_offset",
+        private: bool = True,
     ):
         self.value = value
         self._version = F.col(version) if isinstance(version, str) else version
@@ -79,11 +84,15 @@ class GroupedTable(TrackedTable):
     def __init__(self, location: str, like: DataFrame, value: Column, version: Column | str = "log_offset"):
         super().__init__(location, like, value, version)
         schema, keys = f"{GROUP} bigint, id bigint, after {self.value_type}", [GROUP, "id"]
-        self._by_group = UpsertTable(like.sparkSession, f"{location}_by_group", schema, keys, True, private=True)
+        self._by_group = UpsertTable(
+            like.sparkSession, f"{location}_by_group", schema, keys, bucketed=True, private=True
+        )
 
     def apply(self, changes: DataFrame, seq: int) -> DataFrame:
         transitions = super().apply(changes, seq)
-        self._by_group.upsert(regroup(transitions, GROUP).where(is_change()).select(GROUP, "id", "after"), seq)
+        self._by_group.upsert(
+            regroup(transitions, GROUP).where(is_change()).select(GROUP, "id", "after"), seq
+        )
         return transitions
 
     def members(self, groups: DataFrame, upto: int) -> Members:

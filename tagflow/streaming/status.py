@@ -85,13 +85,15 @@ def stream_status_bootstrap(
     The first run stores the snapshot: both tables with their offsets and deletes, and the statuses as
     batch 0 of the change log. The stream skips the early rows of exactly the files that the snapshot read.
     Early rows in any other file are streamed, and also kept as additions to the snapshot. Returns the
-    statuses, whose ``origin`` is ``snapshot`` if the early rows alone give the very same row, else ``stream``.
+    statuses, whose ``origin`` is ``snapshot`` if the early rows alone give the same row, else ``stream``.
     """
     run = run or StreamRun.in_scratch(spark)
     logs = [with_status_names(load(spark, data, name)) for name in _LOGS]
     state = StatusState(run.output, *logs)
     status = status_log(spark, run.location("status_changes"))
-    additions = [BatchLog(spark, run.location(f"late_{name}"), log.schema.toDDL()) for name, log in zip(_LOGS, logs)]
+    additions = [
+        BatchLog(spark, run.location(f"late_{name}"), log.schema.toDDL()) for name, log in zip(_LOGS, logs)
+    ]
     is_early, was_read = _snapshot_extent(spark, data, Tables(spark, run.output), cutoff)
 
     def advance(merchant_rows: DataFrame, tag_rows: DataFrame, seq: int) -> None:
@@ -151,7 +153,10 @@ def _with_origin(status: ChangeLog, snapshot: DataFrame) -> DataFrame:
         .unionByName(snapshot.withColumn("op", F.lit("U")), allowMissingColumns=True)
         .select(*STATUS_KEY, "seq", value)
         .groupBy(*STATUS_KEY)
-        .agg(F.expr("any_value(value) FILTER (WHERE seq IS NULL) AS before"), F.max_by("value", "seq").alias("after"))
+        .agg(
+            F.expr("any_value(value) FILTER (WHERE seq IS NULL) AS before"),
+            F.max_by("value", "seq").alias("after"),
+        )
     )
     origin = F.when(is_change(), "stream").otherwise("snapshot").alias("origin")
     return as_status(compared.where("after IS NOT NULL").select(*STATUS_KEY, "after.*", origin), "origin")
@@ -182,5 +187,6 @@ def _snapshot_extent(spark: SparkSession, data: str, tables: Tables, cutoff: str
         extent = merchants.union(tags).agg(F.unix_micros(instant(cutoff)), F.collect_set("file"))
         tables.write("snapshot_extent", extent.toDF("cutoff", "files"))
     extent = tables.read("snapshot_extent").first()
-    was_read = F.expr(f"{path} IN ({', '.join(f'{file}L' for file in extent.files)})" if extent.files else "false")
+    listed = ", ".join(f"{file}L" for file in extent.files)
+    was_read = F.expr(f"{path} IN ({listed})" if listed else "false")
     return F.col("sent_at") < F.timestamp_micros(F.lit(extent.cutoff)), was_read

@@ -62,7 +62,10 @@ def merchant_latest_by_offset(
     """
     run = run or StreamRun.in_scratch(spark)
     if topic:
-        named("merchant_stream", usable(decode_messages(run.read_topic(spark, topic), MERCHANT.under(schema_id))))
+        named(
+            "merchant_stream",
+            usable(decode_messages(run.read_topic(spark, topic), MERCHANT.under(schema_id))),
+        )
     else:
         named("merchant_stream", run.read_table(spark, data, "merchant_log"))
     return maintain_table("merchant_latest_by_offset", spark.sql(LATEST_BY_OFFSET), ["id"], run)

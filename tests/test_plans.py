@@ -73,7 +73,9 @@ def test_a_small_batch_reads_only_its_own_buckets_of_the_state(spark, sample, tm
 def test_unchanged_tags_are_joined_only_where_the_codes_changed(spark):
     def transitions(*rows: str):
         values = "named_struct('cod_ec', old) AS before, named_struct('cod_ec', new) AS after"
-        return spark.sql(f"SELECT id, {GROUP}, {values} FROM VALUES {', '.join(rows)} AS t(id, {GROUP}, old, new)")
+        return spark.sql(
+            f"SELECT id, {GROUP}, {values} FROM VALUES {', '.join(rows)} AS t(id, {GROUP}, old, new)"
+        )
 
     merchants = transitions("(1, 1, 5, 6)", "(2, 2, 5, 6)", "(3, 2, 6, 5)")
     tags = transitions("(1, 1, 0, 0)", "(2, 2, 0, 0)", "(3, 2, 0, 1)", "(4, 3, 0, 0)")

@@ -249,7 +249,10 @@ def test_change_feed_equals_a_replay_of_single_records(spark, inbox, run, reques
 
 
 def test_change_feed_does_not_depend_on_the_batch_size(spark, inbox, run):
-    logs = {name: sorted(awkward_data.tables(6)[name], key=itemgetter("log_offset")) for name in ("merchant_log", "tag_log")}
+    logs = {
+        name: sorted(awkward_data.tables(6)[name], key=itemgetter("log_offset"))
+        for name in ("merchant_log", "tag_log")
+    }
     for (name, rows), per_file in zip(logs.items(), (250, 150)):
         for start in range(0, len(rows), per_file):
             land(inbox, **{name: rows[start : start + per_file]})
@@ -260,7 +263,9 @@ def test_change_feed_does_not_depend_on_the_batch_size(spark, inbox, run):
 def test_change_feed_takes_offsets_of_any_size(spark, inbox, run):
     land(inbox, merchant_log=[merchant(0, 1, log_offset=-(2**63))])
     for offset, active in ((2**63 - 2, True), (2**63 - 1, False)):
-        feed = status_change_feed(spark, land(inbox, tag_log=[tag(1, 7, log_offset=offset, ativo=active)]), run)
+        feed = status_change_feed(
+            spark, land(inbox, tag_log=[tag(1, 7, log_offset=offset, ativo=active)]), run
+        )
     assert tuples(feed, "cause_offset", "ativo") == [(2**63 - 2, True), (2**63 - 1, False)]
 
 

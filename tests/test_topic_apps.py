@@ -44,9 +44,16 @@ def roster_messages(data) -> list[dict]:
     records = [("roster", group, ROSTER, {GROUP: group, "ecs": members}) for group, members in lists.items()]
     for own in tags:
         if members := lists.get(own[GROUP]):
-            records.append(("nested", own["id"], TAG_WITH_ROSTER, {**own, "identificador": own, "ecs": members}))
+            records.append(
+                ("nested", own["id"], TAG_WITH_ROSTER, {**own, "identificador": own, "ecs": members})
+            )
     return [
-        {"output_name": name, "out_key": key, "n_ecs": len(r["ecs"]), "value_hex": in_hex(message_value(r, layout))}
+        {
+            "output_name": name,
+            "out_key": key,
+            "n_ecs": len(r["ecs"]),
+            "value_hex": in_hex(message_value(r, layout)),
+        }
         for name, key, layout, r in records
     ]
 
@@ -57,7 +64,9 @@ def latest_values(data) -> list[dict]:
     leaders = {r["id"]: r for r in sorted(heads.values(), key=itemgetter("sent_at", "partition_no"))}
     rows = by_hand.pick(list(leaders.values()), MERCHANT.columns)
     for row in rows:
-        body = b"".join(b"\x02" + by_hand.encode(row[field.column], field.type) for field in MERCHANT.fields[1:])
+        body = b"".join(
+            b"\x02" + by_hand.encode(row[field.column], field.type) for field in MERCHANT.fields[1:]
+        )
         row.update(key_hex=in_hex(message_key(row["id"])), value_hex=f"0000000010{in_hex(body)}")
     return rows
 
@@ -65,7 +74,9 @@ def latest_values(data) -> list[dict]:
 def replay_outcomes(data) -> list[dict]:
     outcomes = []
     for kind, first in (("merchant", MERCHANT), ("tag", TAG)):
-        readings = list(zip(*[by_hand.decoded_topic(data, kind, layout) for layout in (first, NEW_VERSIONS[kind])]))
+        readings = list(
+            zip(*[by_hand.decoded_topic(data, kind, layout) for layout in (first, NEW_VERSIONS[kind])])
+        )
         last = {reading["id"]: reading for both in readings for reading in both}
         for record in (new for old, new in readings if old["id"] is None):
             row = {"kind": kind, **by_hand.pick([record], ["partition_no", "log_offset", "id"])[0]}
@@ -81,14 +92,20 @@ def replay_outcomes(data) -> list[dict]:
 
 @pytest.mark.parametrize(
     "job, expected",
-    [(roster_app, roster_messages), (merchant_table_app, latest_values), (quarantine_replay, replay_outcomes)],
+    [
+        (roster_app, roster_messages),
+        (merchant_table_app, latest_values),
+        (quarantine_replay, replay_outcomes),
+    ],
 )
 def test_on_the_sample(spark, sample, job, expected):
     assert_same_rows(job(spark, sample), expected(sample))
 
 
 def test_rosters_survive_batching_disorder_and_failures(spark, tmp_path, run, monkeypatch, eager_salting):
-    result = run_through_failures(spark, roster_app, str(tmp_path), run, arrivals(7), "tag_rosters", monkeypatch)
+    result = run_through_failures(
+        spark, roster_app, str(tmp_path), run, arrivals(7), "tag_rosters", monkeypatch
+    )
     assert_same_rows(result, roster_messages(tmp_path))
     assert spark.table("rosters").count() + spark.table("tag_rosters").count() == result.count()
     assert_well_formed(changes_of(spark, run, "tag_rosters"), ["out_key"])
@@ -97,8 +114,14 @@ def test_rosters_survive_batching_disorder_and_failures(spark, tmp_path, run, mo
 def test_only_changed_messages_are_published_under_the_given_schema_ids(spark, tmp_path, run):
     ids = {"merchant_schema": 1, "tag_schema": 2, "roster_schema": 3, "nested_schema": 4}
     job = partial(run_roster_app, spark, *landed_topics(str(tmp_path)), run, **ids)
-    merchants = [message(merchant(n, n % 3, group=n % 3, flag=int(n < 4)), MERCHANT.under(1)) for n in range(5)]
-    land(tmp_path, merchant_wire=merchants[:3], tag_wire=[message(tag(n, 7 + n, n), TAG.under(2)) for n in range(3)])
+    merchants = [
+        message(merchant(n, n % 3, group=n % 3, flag=int(n < 4)), MERCHANT.under(1)) for n in range(5)
+    ]
+    land(
+        tmp_path,
+        merchant_wire=merchants[:3],
+        tag_wire=[message(tag(n, 7 + n, n), TAG.under(2)) for n in range(3)],
+    )
     assert {row["value_hex"][:10] for row in rows_of(job())} == {"0000000003", "0000000004"}
     land(tmp_path, merchant_wire=merchants[3:])
     job(forward_to=str(tmp_path / "sent"))
@@ -108,7 +131,9 @@ def test_only_changed_messages_are_published_under_the_given_schema_ids(spark, t
 
 
 def test_latest_values_survive_batching_disorder_and_failures(spark, tmp_path, run, monkeypatch):
-    result = run_through_failures(spark, merchant_table_app, str(tmp_path), run, arrivals(8), TABLE, monkeypatch)
+    result = run_through_failures(
+        spark, merchant_table_app, str(tmp_path), run, arrivals(8), TABLE, monkeypatch
+    )
     assert_same_rows(result, latest_values(tmp_path))
     assert spark.table(TABLE).count() == result.count() and spark.table("merchant_stream").isStreaming
 
@@ -123,17 +148,28 @@ def test_a_newer_record_with_a_slow_clock_hands_the_lead_to_another_partition(sp
 def test_the_standing_query_reads_a_raw_topic(spark, tmp_path, run):
     messages = [message(merchant(offset, 1, code=offset), MERCHANT.under(21)) for offset in (1, 2)]
     topic = landed_topics(land(tmp_path, merchant_wire=[*messages, message(merchant(3, 1), MERCHANT)]))[0]
-    assert tuples(merchant_latest_by_offset(spark, "", run, topic=topic, schema_id=21), "id", "cod_ec") == [(1, 2)]
+    assert tuples(
+        merchant_latest_by_offset(spark, "", run, topic=topic, schema_id=21), "id", "cod_ec"
+    ) == [(1, 2)]
 
 
 def test_a_replay_never_undoes_a_newer_change_and_can_be_repeated(spark, tmp_path):
     old = [message(merchant(offset, offset), MERCHANT) for offset in (1, 9)]
     deleted = {**merchant(8, 3), "partition_no": 0, "msg_key": message_key(3)}
-    new = [message(merchant(2 + n, sender, note="x"), NEW_VERSIONS["merchant"]) for n, sender in enumerate((1, 9, 3))]
-    data = land(tmp_path / "data", merchant_wire=[*old, deleted, *new * 2], tag_wire=[message(tag(0, 1), TAG.under(52))])
+    new = [
+        message(merchant(2 + n, sender, note="x"), NEW_VERSIONS["merchant"])
+        for n, sender in enumerate((1, 9, 3))
+    ]
+    data = land(
+        tmp_path / "data",
+        merchant_wire=[*old, deleted, *new * 2],
+        tag_wire=[message(tag(0, 1), TAG.under(52))],
+    )
     output = str(tmp_path / "output")
     first = rows_of(quarantine_replay(spark, data, output))
-    assert {row["id"]: row["outcome"] for row in first} == {1: "current", 9: "superseded", 3: "superseded", None: "rejected"}
+    assert {row["id"]: row["outcome"] for row in first} == {
+        1: "current", 9: "superseded", 3: "superseded", None: "rejected"
+    }
     tables, files = Tables(spark, output), set(Path(output).rglob("*"))
     assert tuples(tables.read("merchant_latest"), "id", "log_offset") == [(1, 2), (3, 8), (9, 9)]
     assert [tables.read(f"{kind}_quarantine").count() for kind in NEW_VERSIONS] == [0, 1]

@@ -120,9 +120,14 @@ def test_decoding_splits_a_topic_into_table_and_quarantine(spark, data, tmp_path
     assert tables.read(f"{kind}_decoded").count() == len(messages) - len(refused)
 
 
-@pytest.mark.parametrize("kind, layout", [("status", STATUS.under(100_015)), ("group", ROSTER.under(100_013))])
+@pytest.mark.parametrize(
+    "kind, layout", [("status", STATUS.under(100_015)), ("group", ROSTER.under(100_013))]
+)
 def test_decoding_the_output_topics(spark, sample, kind, layout):
-    messages = [{**m, "n_ecs": len(m["ecs"]) if m.get("ecs") is not None else None} for m in by_hand.decoded_topic(sample, kind, layout)]
+    messages = [
+        {**m, "n_ecs": len(m["ecs"]) if m.get("ecs") is not None else None}
+        for m in by_hand.decoded_topic(sample, kind, layout)
+    ]
     decode = getattr(wire, f"{kind}_wire_decode")
     result = decode(spark, sample)
     assert set(layout.columns) < set(result.columns)
