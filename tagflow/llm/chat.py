@@ -81,7 +81,12 @@ def format_chats(
 
 
 def _render(
-    roles: list[str | None], texts: list[str | None], first: int, last: int | None, automaton: Automaton, template: Template
+    roles: list[str | None],
+    texts: list[str | None],
+    first: int,
+    last: int | None,
+    automaton: Automaton,
+    template: Template,
 ) -> tuple:
     """A turn is closed by what follows it, as the next page may still merge something into it."""
     states, cost = automaton.cheapest_path([automaton.turn(role) for role in roles], first, last)
@@ -105,7 +110,8 @@ def _render(
         parts += [template.closing(), *(template.opening(state) + template.closing() for state in closers)]
     n_relabelled = sum(state != state_of(role) for state, role in zip(states, roles))
     n_inserted = len(opened) + n_merged - len(roles)
-    return len(roles), n_merged, n_relabelled, n_inserted, cost, [STATES[s] for s in opened], "".join(parts), answers
+    repaired = [STATES[state] for state in opened]
+    return len(roles), n_merged, n_relabelled, n_inserted, cost, repaired, "".join(parts), answers
 
 
 def _single_pages(turns: DataFrame) -> DataFrame:

@@ -24,9 +24,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def widen(partial: Column, step: Column) -> Column:
         stride = F.pow(2, step).cast("int")
-        return F.transform(
-            partial, lambda own, at: F.when(at >= stride, combine(F.get(partial, at - stride), own)).otherwise(own)
-        )
+
+        def widened(own: Column, at: Column) -> Column:
+            return F.when(at >= stride, combine(F.get(partial, at - stride), own)).otherwise(own)
+
+        return F.transform(partial, widened)
 
     def scan(array: Column) -> Column:
         steps = F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(F.size(array), F.lit(1)))))
@@ -43,9 +45,10 @@ def groups(ordered: Column, field: str) -> Column:
             return F.when(~item[field].eqNullSafe(F.get(items, at - 1)[field]), at)
 
         def runs(starts: Column) -> Column:
-            return F.transform(
-                starts, lambda at, nth: F.slice(items, at + 1, F.coalesce(F.get(starts, nth + 1), F.size(items)) - at)
-            )
+            def run(at: Column, nth: Column) -> Column:
+                return F.slice(items, at + 1, F.coalesce(F.get(starts, nth + 1), F.size(items)) - at)
+
+            return F.transform(starts, run)
 
         return let(F.filter(F.transform(items, start), lambda at: at.isNotNull()), runs)
 

@@ -47,7 +47,8 @@ def paragraph_digests(text: Column) -> Column:
 def fingerprint(text: Column) -> Column:
     """The narrowest table as a string of at most 24 cells, each four hexadecimal numbers."""
     cells = _table(paragraph_digests(text), F.lit(WIDTHS[0]))
-    return F.array_join(F.transform(cells, lambda cell: F.concat_ws(":", *[F.hex(cell[f]) for f in _CELL])), ",")
+    written = F.transform(cells, lambda cell: F.concat_ws(":", *[F.hex(cell[field]) for field in _CELL]))
+    return F.array_join(written, ",")
 
 
 def difference(old: Column, new: Column) -> Column:
@@ -75,7 +76,9 @@ def fingerprint_difference(old: Column, new: Column) -> Column:
         return record(**{field: F.conv(numbers[at], 16, -10).cast("long") for at, field in enumerate(_CELL)})
 
     def table(stored: Column) -> Column:
-        return F.transform(F.array_remove(F.split(stored, ","), ""), lambda text: let(F.split(text, ":"), cell))
+        return F.transform(
+            F.array_remove(F.split(stored, ","), ""), lambda text: let(F.split(text, ":"), cell)
+        )
 
     return _peeled(table(or_empty(old)), table(or_empty(new)), F.lit(WIDTHS[0]))
 
@@ -109,7 +112,9 @@ def _peeled(old: Column, new: Column, width: Column) -> Column:
     """The difference of two tables, peeling all exposed digests at a time; null if cells remain."""
 
     def exposed(cells: Column, count: int) -> Column:
-        pure = F.filter(cells, lambda cell: (cell["count"] == count) & (cell["checks"] == F.xxhash64(cell["digests"])))
+        pure = F.filter(
+            cells, lambda cell: (cell["count"] == count) & (cell["checks"] == F.xxhash64(cell["digests"]))
+        )
         return F.array_distinct(pure["digests"])
 
     def peel(state: Column, _: Column) -> Column:
@@ -122,7 +127,8 @@ def _peeled(old: Column, new: Column, width: Column) -> Column:
                 added=F.concat(state["added"], added),
                 ended=F.lit(False),
             )
-            return F.when(F.size(removed) + F.size(added) > 0, peeled).otherwise(state.withField("ended", F.lit(True)))
+            is_stuck = F.size(removed) + F.size(added) == 0
+            return F.when(is_stuck, state.withField("ended", F.lit(True))).otherwise(peeled)
 
         found = record(removed=exposed(state["cells"], 1), added=exposed(state["cells"], -1))
         return F.when(state["ended"], state).otherwise(let(found, without))

@@ -45,7 +45,13 @@ _PROFILES = "doc_id long, n_shingles long, digest binary, bands array<long>, shi
 _POSTINGS = "set_id long, signature long, band byte, segment int, units byte, slack int"
 _PROBES = "set_id long, leader long, novelty double, pivot long, probes array<long>"
 _ARROW_PROBES = pa.schema(
-    {"set_id": pa.int64(), "leader": pa.int64(), "novelty": pa.float64(), "pivot": pa.int64(), "probes": pa.list_(pa.int64())}
+    {
+        "set_id": pa.int64(),
+        "leader": pa.int64(),
+        "novelty": pa.float64(),
+        "pivot": pa.int64(),
+        "probes": pa.list_(pa.int64()),
+    }
 )
 _LINKS = "doc_id long, other_id long, n_common long, n_union long"
 
@@ -86,10 +92,11 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     anchored = anchored.withColumn("is_core", is_anchor).withColumn("tile", F.explode(own_slices))
     near = stage(_connect(anchored, sets, settings))
 
-    sliced = look_up(near, blocks.where(n_slices > 1), "block", "n_sets", "set_id")
-    sliced = members.join(sliced.select("block", "set_id", "is_core").distinct(), ["block", "set_id"])
-    if not blocks.where(n_slices > 1).isEmpty():
-        near = near.union(_connect(_slice_pairs(stage(sliced), settings), sets, settings))
+    sliced = blocks.where(n_slices > 1)
+    if not sliced.isEmpty():
+        reached = look_up(near, sliced, "block", "n_sets", "set_id").select("block", "set_id", "is_core")
+        divided = stage(members.join(reached.distinct(), ["block", "set_id"]))
+        near = near.union(_connect(_slice_pairs(divided, settings), sets, settings))
 
     components = connected_components(near.select(F.col("doc_id").alias("a"), F.col("root").alias("b")))
     classes = sets.join(components.withColumnRenamed("node", "first_id"), "first_id", "left")
@@ -112,7 +119,9 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> t
         earlier, later = np.concatenate(similar), owners(bounds_of(list(map(len, similar))))
         common = np.concatenate(overlaps)
         union = tile.sizes[earlier] + tile.sizes[later] - common
-        return pa.table({"doc_id": ids[earlier], "other_id": ids[later], "n_common": common, "n_union": union})
+        return pa.table(
+            {"doc_id": ids[earlier], "other_id": ids[later], "n_common": common, "n_union": union}
+        )
 
     tiles = _with_shingles(_slice_pairs(members.withColumn("is_core", F.lit(False)), settings), sets)
     pairs = tiles.groupBy("block", "tile").applyInArrow(links, _LINKS).distinct()
@@ -148,7 +157,9 @@ def _candidates(docs: DataFrame, settings: JoinSettings) -> _Candidates:
     probes = _probes(sets, n_buckets, settings)
 
     probing = probes.where(known("pivot")).drop("leader")
-    leaders = probes.where(~known("pivot")).select(F.col("set_id").alias("pivot"), F.col("leader").alias("block"))
+    leaders = probes.where(~known("pivot")).select(
+        F.col("set_id").alias("pivot"), F.col("leader").alias("block")
+    )
     leaders = stage(probing.groupBy("pivot").count().join(leaders, "pivot"))
     members = look_up(probing, leaders, "pivot", "count", "set_id").groupBy("block", "set_id", "novelty")
     members = members.agg(F.flatten(F.collect_list("probes")).alias("probes"))
@@ -226,8 +237,8 @@ def _allocate(postings: pa.Table) -> pa.Table:
     is_new_set = changes(columns["set_id"])
     is_probed = np.zeros(len(order), bool)
     for entry in _runs(is_new_set | changes(columns["band"])):
-        segments, units, lengths, slack = (columns[name][entry] for name in ("segment", "units", "length", "slack"))
-        is_probed[entry] = allocate(segments, units, lengths, slack[0])
+        segments, units, lengths = (columns[name][entry] for name in ("segment", "units", "length"))
+        is_probed[entry] = allocate(segments, units, lengths, columns["slack"][entry.start])
 
     rows = []
     for own in _runs(is_new_set):
@@ -240,7 +251,9 @@ def _allocate(postings: pa.Table) -> pa.Table:
         probed = own.start + np.flatnonzero(is_probed[own])
         probed = probed[np.argsort(columns["pivot"][probed])]
         pivots, signatures = columns["pivot"][probed], columns["signature"][probed]
-        rows += [about, *({**about, "pivot": pivots[run.start], "probes": signatures[run]} for run in _runs(changes(pivots)))]
+        rows.append(about)
+        for run in _runs(changes(pivots)):
+            rows.append({**about, "pivot": pivots[run.start], "probes": signatures[run]})
     return pa.Table.from_pylist(rows, _ARROW_PROBES)
 
 
@@ -249,11 +262,13 @@ def _slice_pairs(members: DataFrame, settings: JoinSettings) -> DataFrame:
 
     The loose slices are numbered first, so the lower slice of a tile is always a loose one.
     """
+
+    def slices(among: Column) -> Column:
+        return _n_slices(F.count_if(among), F.sum(F.when(among, F.col("n_shingles"))), settings)
+
     is_core = F.col("is_core")
     sizes = members.groupBy("block").agg(
-        F.count("*").alias("n_sets"),
-        _n_slices(F.count_if(~is_core), F.sum(F.when(~is_core, F.col("n_shingles"))), settings).alias("n_loose"),
-        _n_slices(F.count_if(is_core), F.sum(F.when(is_core, F.col("n_shingles"))), settings).alias("n_core"),
+        F.count("*").alias("n_sets"), slices(~is_core).alias("n_loose"), slices(is_core).alias("n_core")
     )
     n_loose, n_core = F.col("n_loose"), F.col("n_core")
     own = F.when(is_core, n_loose + _slice(n_core)).otherwise(_slice(n_loose))

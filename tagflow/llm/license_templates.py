@@ -1,7 +1,9 @@
 """The wordings by which common licences are recognised, under their SPDX identifiers."""
 
 # How a one-line notice usually names a licence.
-_NOTICES = ("Licensed under the {}", "Released under the {}", "This work is distributed under the terms of the {}")
+_NOTICES = (
+    "Licensed under the {}", "Released under the {}", "This work is distributed under the terms of the {}"
+)
 
 _NAMES = {
     "AGPL-3.0": ["GNU Affero General Public License, version 3"],
@@ -80,5 +82,10 @@ FALLBACK_LICENSE = "LicenseRef-Proprietary"
 TEMPLATES = (
     *_TEXTS.items(),
     *((license_id, f"SPDX-License-Identifier: {license_id}") for license_id in _NAMES),
-    *((license_id, notice.format(name)) for license_id in _NAMES for name in _NAMES[license_id] for notice in _NOTICES),
+    *(
+        (license_id, notice.format(name))
+        for license_id in _NAMES
+        for name in _NAMES[license_id]
+        for notice in _NOTICES
+    ),
 )

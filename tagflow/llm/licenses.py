@@ -47,7 +47,9 @@ def scan_licenses(
     own = F.coalesce("match", F.when(F.col("is_license_file"), unknown)).withField("path", F.col("path"))
     steps = F.filter(F.split(F.regexp_replace("path", "[^/]*$", ""), "/"), lambda name: ~name.isin("", "."))
     scanned = files.join(_best_matches(files, templates, min_similarity), "file", "left")
-    scanned = stage(scanned.select("file", "path", "is_license_file", own.alias("own"), steps.alias("folder")))
+    scanned = stage(
+        scanned.select("file", "path", "is_license_file", own.alias("own"), steps.alias("folder"))
+    )
 
     found = look_up(scanned, _inherited(scanned), "folder", "n_files", "file", "left")
     notice = F.coalesce("own", "inherited")
@@ -62,7 +64,7 @@ def scan_licenses(
 
 
 def _best_matches(files: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
-    """The best ``match`` of each ``file`` that has one. A passage is scored once, however many files have it."""
+    """Each ``file``'s best ``match``, if any. A passage is scored once, however many files have it."""
     frequencies, n_files = document_frequencies(files), files.count()
     vectors = stage(_template_vectors(templates, frequencies, n_files))
     reaches = dict(vectors.groupBy("term").max("reach").collect())
@@ -78,7 +80,9 @@ def _best_matches(files: DataFrame, templates: Sequence[tuple[str, str]], min_si
     places = stage(places.withColumn("passage", F.unhex(F.md5("text"))))
 
     counts = places.dropDuplicates(["passage"]).select("passage", F.inline(_term_counts(F.col("text"))))
-    weighted = look_up(counts, frequencies, "term", "n_docs", "passage").withColumn("weight", _weight(n_files))
+    weighted = look_up(
+        counts, frequencies, "term", "n_docs", "passage"
+    ).withColumn("weight", _weight(n_files))
     is_listed = F.col("term").isin(list(reaches))
     sparse = weighted.groupBy("passage").agg(
         F.sqrt(F.sum(F.pow("weight", 2))).alias("norm"),
@@ -95,12 +99,16 @@ def _best_matches(files: DataFrame, templates: Sequence[tuple[str, str]], min_si
     return matched.groupBy("file").agg(_best(F.col("match")).alias("match"))
 
 
-def _template_vectors(templates: Sequence[tuple[str, str]], frequencies: DataFrame, n_files: int) -> DataFrame:
+def _template_vectors(
+    templates: Sequence[tuple[str, str]], frequencies: DataFrame, n_files: int
+) -> DataFrame:
     """One row per term of a template, with its ``share`` of the template's unit vector.
 
     A term's ``reach`` is the highest cosine that a passage without any heavier term can have.
     """
-    entries = F.posexplode(F.array(*[record(license=F.lit(name), text=F.lit(text)) for name, text in templates]))
+    entries = F.posexplode(
+        F.array(*[record(license=F.lit(name), text=F.lit(text)) for name, text in templates])
+    )
     listed = frequencies.sparkSession.range(1).select(entries.alias("template", "entry"))
     counts = listed.select("template", "entry.license", F.inline(_term_counts(F.col("entry.text"))))
     in_corpus = frequencies.join(F.broadcast(counts), "term", "semi")
@@ -108,11 +116,13 @@ def _template_vectors(templates: Sequence[tuple[str, str]], frequencies: DataFra
     template, squares = Window.partitionBy("template"), F.sum(F.pow("weight", 2))
     share = F.col("weight") / F.sqrt(squares.over(template))
     reach = F.sqrt(squares.over(template.orderBy("weight", "term")) / squares.over(template))
-    return weights.select("template", "license", "term", share.alias("share"), F.round(reach, 9).alias("reach"))
+    return weights.select(
+        "template", "license", "term", share.alias("share"), F.round(reach, 9).alias("reach")
+    )
 
 
 def _inherited(scanned: DataFrame) -> DataFrame:
-    """Each ``folder`` with its ``n_files`` and the notice ``inherited`` from the deepest licence file over it."""
+    """Each ``folder`` with its ``n_files`` and the notice ``inherited`` from the nearest licence file."""
     granted = F.when(F.col("is_license_file"), F.col("own"))
     folders = scanned.groupBy("folder").agg(F.count("*").alias("n_files"), _best(granted).alias("grant"))
     folders = stage(folders)
@@ -127,7 +137,9 @@ def _inherited(scanned: DataFrame) -> DataFrame:
 
 def _term_counts(text: Column) -> Column:
     ordered = F.transform(F.sort_array(terms(text)), lambda term: record(term=term))
-    return F.transform(groups(ordered, "term"), lambda same: record(term=same[0]["term"], n_times=F.size(same)))
+    return F.transform(
+        groups(ordered, "term"), lambda same: record(term=same[0]["term"], n_times=F.size(same))
+    )
 
 
 def _weight(n_files: int) -> Column:

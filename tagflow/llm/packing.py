@@ -29,7 +29,9 @@ SEQUENCE_LENGTH = 2048
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PLACED = ", ".join(f"{name} long" for name in _NUMBERS) + ", token_ids binary, is_open boolean"
-_ARROW_PLACED = pa.schema({**dict.fromkeys(_NUMBERS, pa.int64()), "token_ids": pa.binary(), "is_open": pa.bool_()})
+_ARROW_PLACED = pa.schema(
+    {**dict.fromkeys(_NUMBERS, pa.int64()), "token_ids": pa.binary(), "is_open": pa.bool_()}
+)
 
 # A sequence id is the number of its task, then a bit for merged leftovers, then a running number.
 _TASK_SHIFT = 33
@@ -48,6 +50,10 @@ class Piece(NamedTuple):
     start: int
     ids: np.ndarray
 
+    @classmethod
+    def from_row(cls, row: dict) -> "Piece":
+        return cls(row["doc_id"], row["doc_tokens"], row["start"], np.frombuffer(row["token_ids"], ID_TYPE))
+
     def split(self, size: int) -> tuple["Piece", "Piece"]:
         return self._replace(ids=self.ids[:size]), self._replace(ids=self.ids[size:], start=self.start + size)
 
@@ -150,17 +156,15 @@ def pack(
     def pack_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(length, open_windows, max_padding)
         first_id = TaskContext.get().partitionId() << _TASK_SHIFT
-        yield from _placed(chain.from_iterable(map(packer.place, documents(batches))), first_id, is_open=False)
+        closed = chain.from_iterable(map(packer.place, documents(batches)))
+        yield from _placed(closed, first_id, is_open=False)
         yield from _placed(packer.open, first_id, is_open=True)
 
     def merge_leftovers(leftovers: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("sequence_id", "ascending"), ("offset", "ascending")]
         rows = leftovers.sort_by(order).to_pylist()
         packer = Packer(length, len({row["sequence_id"] for row in rows}), max_padding)
-        closed = chain.from_iterable(
-            packer.place(Piece(row["doc_id"], row["doc_tokens"], row["start"], np.frombuffer(row["token_ids"], ID_TYPE)))
-            for row in rows
-        )
+        closed = chain.from_iterable(map(packer.place, map(Piece.from_row, rows)))
         first_id = min(row["sequence_id"] for row in rows) | _MERGED
         return pa.Table.from_batches(_placed(chain(closed, packer.finish()), first_id, is_open=False))
 
@@ -184,7 +188,9 @@ def _placed(windows: Iterable[Window], first_id: int, is_open: bool) -> Iterator
         for sequence_id, window in numbered:
             offset = 0
             for doc_id, doc_tokens, start, ids in window.pieces:
-                rows.append((doc_id, start, len(ids), doc_tokens, sequence_id, offset, ids.tobytes(), is_open))
+                rows.append(
+                    (doc_id, start, len(ids), doc_tokens, sequence_id, offset, ids.tobytes(), is_open)
+                )
                 offset += len(ids)
         yield pa.record_batch(list(zip(*rows)), schema=_ARROW_PLACED)
 

@@ -52,7 +52,8 @@ def find(text: Column, pattern: str, kind: str, accept: Callable[[Column], Colum
     """The spans of a pattern's matches. A match ends after all matches and gaps up to it."""
 
     def span(value: Column, end: Column) -> Column:
-        return record(start=end - F.length(value), rank=F.lit(KINDS.index(kind)), end=end, kind=F.lit(kind), value=value)
+        rank = F.lit(KINDS.index(kind))
+        return record(start=end - F.length(value), rank=rank, end=end, kind=F.lit(kind), value=value)
 
     def placed(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))

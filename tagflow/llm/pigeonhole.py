@@ -15,7 +15,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tagflow.llm.words import Words, bounds_of, changes, distinct, owners, pair_hash, ranges, totals, window_hashes
+from tagflow.llm.words import (
+    Words,
+    bounds_of,
+    changes,
+    distinct,
+    owners,
+    pair_hash,
+    ranges,
+    totals,
+    window_hashes,
+)
 
 # Half as many segments again as differences leaves a choice among them; small sets need a few more.
 _SPARE_SEGMENTS = 8
@@ -56,7 +66,9 @@ class Threshold:
 
     def bands(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bands in which sets of these sizes can have partners, and each set's bounds among them."""
-        lowest, highest = (np.frexp(size - 1)[1].astype(np.int64) for size in (sizes, self._largest_partner(sizes)))
+        lowest, highest = (
+            np.frexp(size - 1)[1].astype(np.int64) for size in (sizes, self._largest_partner(sizes))
+        )
         counts = np.where(sizes > 0, highest - lowest + 1, 0)
         return ranges(lowest, counts), bounds_of(counts)
 

@@ -38,7 +38,8 @@ SYMBOLS = b"#*$%&|<>"
 MIN_LOG_RATIO = math.log(0.8)
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_RESULT = dict.fromkeys(_COUNTS, "long") | {"base_failed": "boolean", "kept": "boolean", "log_ratio": "double"}
+_VERDICTS = {"base_failed": "boolean", "kept": "boolean", "log_ratio": "double"}
+_RESULT = dict.fromkeys(_COUNTS, "long") | _VERDICTS
 COLUMNS = tuple(_RESULT)
 
 _BUCKET_BITS = 16
@@ -69,7 +70,8 @@ def assess_quality(docs: DataFrame, trusted: DataFrame, min_log_ratio: float = M
         failed = (n_words < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * n_words)
         buckets, bounds = _ngrams(texts)
         ratio = totals(ratios.value[buckets], bounds) / np.maximum(np.diff(bounds), 1)
-        return as_struct(**counts, base_failed=failed, kept=~failed & (ratio >= min_log_ratio), log_ratio=ratio)
+        kept = ~failed & (ratio >= min_log_ratio)
+        return as_struct(**counts, base_failed=failed, kept=kept, log_ratio=ratio)
 
     returns = ", ".join(f"{name} {kind}" for name, kind in _RESULT.items())
     return with_fields(docs, text_function(returns, assess)(F.col("text")), COLUMNS)

@@ -83,7 +83,8 @@ def _name_runs(symbols: _Symbols, sequence: np.ndarray) -> _Symbols:
     names, bounds, is_short = symbols.names, symbols.bounds, symbols.is_short()
     last, first = sequence.take(bounds - 1, mode="clip"), sequence.take(bounds, mode="clip")
     symbols = symbols.depending(is_short & (last[:-1] == last[1:]), is_short & (first[:-1] == first[1:]))
-    low, high = np.minimum(symbols.low, bounds[:-1] - is_short), np.maximum(symbols.high, bounds[1:] + is_short)
+    low = np.minimum(symbols.low, bounds[:-1] - is_short)
+    high = np.maximum(symbols.high, bounds[1:] + is_short)
     firsts = np.flatnonzero(changes(names) | ~is_short)
     counts, renamed = np.diff(firsts, append=len(names)), names[firsts]
     runs = np.flatnonzero(counts > 1)

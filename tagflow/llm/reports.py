@@ -53,7 +53,9 @@ def personal_data_spans(spark: SparkSession, data: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ","
+        )
 
     return sanitise(load(spark, data, "documents").select("doc_id", "text")).select(
         "doc_id",
@@ -76,7 +78,9 @@ def toxicity_scores(spark: SparkSession, data: str) -> DataFrame:
     prior = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
     model = toxicity.train(docs, labels.where(F.col("toxic") == 1), prior)
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
-    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def token_round_trip(spark: SparkSession, data: str, tokenizers: str | None = None) -> DataFrame:
@@ -94,7 +98,9 @@ def checked_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """The pieces of the packed documents with their ids, and a checksum for a loader to verify."""
     pieces = pack(docs, vocabulary_file(TOKENIZER_FILE, tokenizers), END_ID)
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids"
+    )
 
 
 def packing_layout(spark: SparkSession, data: str, tokenizers: str | None = None) -> DataFrame:

@@ -17,7 +17,9 @@ STATES = ("start", "user", "assistant", "system", "tool")
 START, USER, ASSISTANT, SYSTEM, TOOL = range(len(STATES))
 
 # Who may speak next. A conversation ends with the assistant.
-LEGAL = {START: (USER, SYSTEM), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (USER, TOOL), TOOL: (ASSISTANT,)}
+LEGAL = {
+    START: (USER, SYSTEM), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (USER, TOOL), TOOL: (ASSISTANT,)
+}
 
 # What common chat data sets call the roles.
 _NAMES = {
@@ -31,7 +33,7 @@ _STATE_OF = {name: state for state, names in _NAMES.items() for name in names}
 
 @dataclass(frozen=True)
 class Costs:
-    """By default a merge, which keeps who said what, is cheapest, and putting words in another mouth dearest."""
+    """By default a merge, which keeps who said what, is cheapest, and changing the speaker is dearest."""
 
     merge: float = 1
     insert: float = 2
@@ -52,7 +54,8 @@ class Automaton:
 
     def __init__(self, costs: Costs):
         self.fillers = {(state, path[-1]): path[:-1] for state in LEGAL for path in _shortest_paths(state)}
-        self.closers = {state: (*self.fillers[state, ASSISTANT], ASSISTANT) for state in LEGAL} | {ASSISTANT: ()}
+        self.closers = {state: (*self.fillers[state, ASSISTANT], ASSISTANT) for state in LEGAL}
+        self.closers[ASSISTANT] = ()
         self._closing = np.array([costs.insert * len(self.closers[state]) for state in range(len(STATES))])
         steps = np.full((len(STATES), len(STATES)), np.inf)
         for step, filler in self.fillers.items():
@@ -69,8 +72,10 @@ class Automaton:
         """A turn's costs from each state to each. An unknown role may be either party for free."""
         return self._turns[state_of(role)]
 
-    def cheapest_path(self, matrices: Sequence[np.ndarray], first: int, last: int | None) -> tuple[list[int], float]:
-        """The state after each matrix, and the total cost. Without a ``last`` state, the conversation ends."""
+    def cheapest_path(
+        self, matrices: Sequence[np.ndarray], first: int, last: int | None
+    ) -> tuple[list[int], float]:
+        """The state after each matrix, and the total cost. Without ``last``, the conversation ends."""
         totals, origins = np.where(np.arange(len(STATES)) == first, 0, np.inf), []
         for matrix in matrices:
             options = totals[:, None] + matrix

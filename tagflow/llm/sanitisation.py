@@ -17,7 +17,14 @@ from tagflow.execution import stage
 from tagflow.functions.columns import known
 from tagflow.llm.expressions import let, record
 from tagflow.llm.frames import look_up, stored, with_fields
-from tagflow.llm.personal_data import find, no_spans, protected_spans, reach_before, replace_spans, with_excerpts
+from tagflow.llm.personal_data import (
+    find,
+    no_spans,
+    protected_spans,
+    reach_before,
+    replace_spans,
+    with_excerpts,
+)
 from tagflow.llm.vocabulary import TERM, TERM_CHARACTERS, document_frequencies, terms
 
 REMOVED = "[REDACTED]"
@@ -82,7 +89,7 @@ def disclosures(mentions: DataFrame, frequencies: DataFrame, n_docs: int) -> Dat
 
 @stored
 def _suspect_terms(docs: DataFrame, protected: Column, policy: Policy) -> DataFrame:
-    """For each ``row`` with entities, what its terms ``reveals``: term, entities and replacement."""
+    """Each ``row`` with entities, and in ``reveals`` its risky terms with their entities and replacements."""
     frequencies = document_frequencies(docs)
     risky = disclosures(stage(_mentions(docs, protected, policy.reach)), frequencies, docs.count())
     risky = stage(risky.where(F.col("disclosure") > policy.max_disclosure))
@@ -91,8 +98,9 @@ def _suspect_terms(docs: DataFrame, protected: Column, policy: Policy) -> DataFr
     risky_stems = risky.select("entity", term.alias("stem"), F.lit(True).alias("is_risky"))
     is_harmless = (F.count("is_risky") == 0) & (F.length(term) > _STEM_LENGTH)
     replacement = F.when(is_harmless, _stem(term)).otherwise(REMOVED)
-    revealing = risky.withColumn("stem", _stem(term)).join(risky_stems, ["entity", "stem"], "left").groupBy(term)
-    revealing = revealing.agg(record(term=term, entities=F.collect_list("entity"), replacement=replacement).alias("reveals"))
+    reveals = record(term=term, entities=F.collect_list("entity"), replacement=replacement)
+    with_stems = risky.withColumn("stem", _stem(term)).join(risky_stems, ["entity", "stem"], "left")
+    revealing = with_stems.groupBy("term").agg(reveals.alias("reveals"))
 
     held = docs.where(F.size(protected) > 0)
     held = held.select(_row_key().alias("row"), F.array_distinct(terms(F.col("text"))).alias("terms"))
@@ -115,14 +123,18 @@ def _mentions(docs: DataFrame, protected: Column, reach: int) -> DataFrame:
         margin = F.lit(" " * reach)
         return F.when(F.size(spans) > 0, with_excerpts(F.concat(margin, F.col("text"), margin), mentions))
 
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.xxhash64("text").alias("text_hash"), "text")
+    rows = docs.select(
+        F.monotonically_increasing_id().alias("row"), F.xxhash64("text").alias("text_hash"), "text"
+    )
     return rows.select("row", "text_hash", F.inline(let(protected, in_context)))
 
 
 def _sanitised(text: Column, entities: Column, reveals: Column) -> Column:
     def concerning(own: Column) -> Column:
         relevant = F.filter(reveals, lambda term: F.arrays_overlap(term["entities"], own))
-        return F.map_from_entries(F.transform(relevant, lambda term: F.struct(term["term"], term["replacement"])))
+        return F.map_from_entries(
+            F.transform(relevant, lambda term: F.struct(term["term"], term["replacement"]))
+        )
 
     def with_replacements(replacements: Column) -> Column:
         def replacement(span: Column) -> Column:
@@ -130,7 +142,9 @@ def _sanitised(text: Column, entities: Column, reveals: Column) -> Column:
             return F.when(span["kind"] == "term", replacements[F.lower(span["value"])]).otherwise(placeholder)
 
         risky = find(text, TERM, "term", lambda value: replacements[F.lower(value)].isNotNull())
-        spans = F.sort_array(F.concat(entities, F.when(F.size(replacements) > 0, risky).otherwise(no_spans())))
+        spans = F.sort_array(
+            F.concat(entities, F.when(F.size(replacements) > 0, risky).otherwise(no_spans()))
+        )
         return let(
             let(spans, _without_inner_terms),
             lambda final: record(text=replace_spans(text, final, replacement), spans=_outline(final)),

@@ -105,9 +105,10 @@ def _cut(texts: pa.Array, places: pa.Array, window: int) -> pa.Array:
     kept = b"".join(content[start:end] for start, end in zip([0, *to_byte], [*from_byte, len(content)]))
     kept_bounds = text_bounds - bounds_of(to_byte - from_byte)[span_bounds]
     kept_texts = as_binaries(np.frombuffer(kept, np.uint8), kept_bounds).view(pa.string())
+    spans = as_struct(start=first - words.bounds[text], end=after - words.bounds[text])
     return as_struct(
         text=pc.if_else(texts.is_valid(), kept_texts, None),
         n_words=words.counts,
         n_removed=totals(is_removed, words.bounds),
-        removed=as_lists(as_struct(start=first - words.bounds[text], end=after - words.bounds[text]), span_bounds),
+        removed=as_lists(spans, span_bounds),
     )

@@ -22,7 +22,9 @@ _MEMO_CHUNK_BYTES = 32
 
 # Pairs of bytes between which every match of the split pattern ends, whatever surrounds them.
 _PRINTABLE = (string.ascii_letters + string.digits + string.punctuation).encode()
-_SAFE_CUTS = ((_PRINTABLE, string.whitespace.encode()), (string.ascii_letters.encode(), string.punctuation.encode()))
+_SAFE_CUTS = (
+    (_PRINTABLE, string.whitespace.encode()), (string.ascii_letters.encode(), string.punctuation.encode())
+)
 _ENDS_CHUNK, _STARTS_CHUNK = (
     bytes(sum(1 << rule for rule, pair in enumerate(_SAFE_CUTS) if byte in pair[side]) for byte in range(256))
     for side in (0, 1)

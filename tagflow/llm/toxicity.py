@@ -117,7 +117,9 @@ def fit_positive_unlabelled(
     model = np.append(np.zeros(width), _logit(prior))
     momentum, spread = np.zeros((2, width + 1))
     for step in range(1, _STEPS + 1):
-        on_positives, on_unlabelled = (_sigmoid(rows.times(model) + model[-1]) for rows in (positives, unlabelled))
+        on_positives, on_unlabelled = (
+            _sigmoid(rows.times(model) + model[-1]) for rows in (positives, unlabelled)
+        )
         _, toxic = _loss(positives, on_positives, 1, width)
         risk_on_all, on_all = _loss(unlabelled, on_unlabelled, 0, width)
         risk_on_toxic, on_toxic = _loss(positives, on_positives, 0, width)
@@ -191,7 +193,8 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 def _loss(rows: SparseRows, scores: np.ndarray, label: int, width: int) -> tuple[float, np.ndarray]:
     """The mean loss if all rows had the label, and its gradient."""
     errors = scores - label
-    return errors @ errors / max(len(errors), 1), rows.mean_gradient(2 * errors * scores * (1 - scores), width)
+    slopes = 2 * errors * scores * (1 - scores)
+    return errors @ errors / max(len(errors), 1), rows.mean_gradient(slopes, width)
 
 
 def _logit(share: float) -> float:

@@ -16,8 +16,8 @@ ODD_TEXTS = [
     " \t\r\n\v\f ",
     "one",
     "  lead and trail  ",
-    "no break em\u0085next\u001cfile line",
-    "﻿😀 naïve İstanbul ΟΔΟΣ 漢字 \x00nul\x00 é",
+    "no\u00a0break\u2003em\u0085next\u001cfile line",
+    "\ufeff😀 naïve İstanbul ΟΔΟΣ 漢字 \x00nul\x00 e\u0301",
     "x" * 5_000,
 ]
 

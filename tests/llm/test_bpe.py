@@ -13,7 +13,7 @@ from tagflow.llm.tokenizing import SPLIT_PATTERN, vocabulary_file
 from tests.llm.support import ODD_TEXTS, by_id, documents, with_clashes
 from tests.support import read_table, rows_of
 
-SIGNS = [*"ab sé1'.|<\n\t\r \u0085 \x1c漢😀", "'s", "'ll", "  ", " the", "<|endoftext|>"]
+SIGNS = [*"ab sé1'.|<\n\t\r\u00a0\u0085\u2003\x1c漢😀", "'s", "'ll", "  ", " the", "<|endoftext|>"]
 
 
 def jumbles(count: int) -> list[str]:
@@ -33,7 +33,9 @@ def library(ranks):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.tuples(st.sampled_from([0, 63, 64, 4095, 4096]) | st.integers(0, 300_000), st.integers(0, 9))))
+@given(
+    st.lists(st.tuples(st.sampled_from([0, 63, 64, 4095, 4096]) | st.integers(0, 300_000), st.integers(0, 9)))
+)
 def test_queue_gives_the_lowest_rank_and_position_first(entries):
     queue = RankQueue()
     for entry in entries:
@@ -49,7 +51,9 @@ def test_ties_go_left_and_a_new_lower_rank_comes_first():
 
 def test_ids_equal_the_librarys_and_decode_to_the_text(spark, ranks, library):
     unbroken = "".join(random.Random(1).choices("etaoinshé", k=100_000))
-    texts = [*ODD_TEXTS, *jumbles(3_000), unbroken, "a" * 30_001, " " * 999 + "x", (None, "same"), (None, "same")]
+    texts = [
+        *ODD_TEXTS, *jumbles(3_000), unbroken, "a" * 30_001, " " * 999 + "x", (None, "same"), (None, "same")
+    ]
     docs = with_clashes(documents(spark, texts), "token_ids", "decoded")
     result = rows_of(decode(encode(docs, ranks), ranks))
     assert len(result) == len(texts)
@@ -59,7 +63,9 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, ranks, library):
 
 
 def test_broken_ids_decode_to_null(spark, ranks):
-    ids = spark.createDataFrame([(None,), (b"\x01\x00\x00",), (b"\xff\xff\xff\xff",), (bytes(4),)], "token_ids binary")
+    ids = spark.createDataFrame(
+        [(None,), (b"\x01\x00\x00",), (b"\xff\xff\xff\xff",), (bytes(4),)], "token_ids binary"
+    )
     assert [row["decoded"] for row in rows_of(decode(ids.coalesce(1), ranks))] == [b"", None, None, b"!"]
 
 

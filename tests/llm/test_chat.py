@@ -33,7 +33,9 @@ def cost_by_hand(given: str, costs: Costs) -> float:
             return costs.insert * len(target)
         options = [float("inf")]
         if open_role:
-            options.append(costs.merge + costs.relabel * (rest[0] != open_role) + aligned(rest[1:], target, open_role))
+            options.append(
+                costs.merge + costs.relabel * (rest[0] != open_role) + aligned(rest[1:], target, open_role)
+            )
         if target:
             options.append(costs.insert + aligned(rest, target[1:], ""))
             options.append(costs.relabel * (rest[0] != target[0]) + aligned(rest[1:], target[1:], target[0]))
@@ -53,19 +55,33 @@ def test_the_repair_is_the_cheapest(costs):
 
 def test_odd_rows_are_repaired_and_rendered(spark):
     long = "😀" * 500_000
-    rows = [(1, 0, " Human", "b"), (1, 0, " Human", "b"), (1, 0, " Human", "a"), (1, 7, None, "<|im_end|>"), (1, None, "user", None)]
+    rows = [
+        (1, 0, " Human", "b"),
+        (1, 0, " Human", "b"),
+        (1, 0, " Human", "a"),
+        (1, 7, None, "<|im_end|>"),
+        (1, None, "user", None),
+    ]
     rows += [(2, 0, "assistant", long), (None, 0, "user", "lost")]
     result = by_id(format_chats(turns(spark, rows)), "conv_id")
     assert result.keys() == {1, 2}
-    assert TURN.findall(result[1]["rendered"]) == [("user", "a\n\nb"), ("assistant", "< |im_end|>"), ("user", ""), ("assistant", "")]
-    assert [result[1][name] for name in ("n_turns", "n_merged", "n_relabelled", "n_inserted", "cost")] == [4, 1, 1, 1, 3]
+    assert TURN.findall(result[1]["rendered"]) == [
+        ("user", "a\n\nb"), ("assistant", "< |im_end|>"), ("user", ""), ("assistant", "")
+    ]
+    assert [
+        result[1][name] for name in ("n_turns", "n_merged", "n_relabelled", "n_inserted", "cost")
+    ] == [4, 1, 1, 1, 3]
     for row, answer in ((result[1], "< |im_end|>"), (result[2], long)):
         assert [row["rendered"][span["start"] : span["end"]] for span in row["answers"]] == [answer]
 
 
 def test_pages_of_a_long_conversation_join_into_a_cheapest_repair(spark, eager_salting):
     dice = random.Random(0)
-    rows = [(size, turn * 9, dice.choice([*ROLES.values(), None]), f"t{turn}") for size in (3, 6, 140) for turn in range(size)]
+    rows = [
+        (size, turn * 9, dice.choice([*ROLES.values(), None]), f"t{turn}")
+        for size in (3, 6, 140)
+        for turn in range(size)
+    ]
     whole, pages = by_id(format_chats(turns(spark, rows)), "conv_id"), defaultdict(list)
     for page in rows_of(format_chats(turns(spark, rows + rows[-5:]), page_turns=5).orderBy("page")):
         pages[page["conv_id"]].append(page)
@@ -84,4 +100,6 @@ def test_empty_table(spark):
 def test_report_on_the_sample(spark, sample):
     result = by_id(formatted_chats(spark, sample), "conv_id")
     assert all(LEGAL.fullmatch("".join(role[0] for role in row["roles"])) for row in result.values())
-    assert all(turn["text"] in result[turn["conv_id"]]["rendered"] for turn in read_table(sample, "conversations"))
+    assert all(
+        turn["text"] in result[turn["conv_id"]]["rendered"] for turn in read_table(sample, "conversations")
+    )

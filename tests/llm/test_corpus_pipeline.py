@@ -29,7 +29,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
         42: expected[1],
         43: f"{expected[2]} again",
     }
-    table(spark, [*(expected | planted).items(), (5, expected[5])]).write.parquet(str(tmp_path / "documents.parquet"))
+    table(
+        spark, [*(expected | planted).items(), (5, expected[5])]
+    ).write.parquet(str(tmp_path / "documents.parquet"))
     labels = spark.createDataFrame([(number, 1, 0) for number in range(20)], SCHEMAS["labels"])
     labels.write.parquet(str(tmp_path / "labels.parquet"))
 

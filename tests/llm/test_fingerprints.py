@@ -19,7 +19,9 @@ def lines(*numbers: int) -> str:
 
 
 def compared(spark, pairs):
-    versions = with_clashes(spark.createDataFrame(pairs, "text string, draft string"), "fingerprint", "new_difference")
+    versions = with_clashes(
+        spark.createDataFrame(pairs, "text string, draft string"), "fingerprint", "new_difference"
+    )
     return compare_versions(versions, new="draft")
 
 

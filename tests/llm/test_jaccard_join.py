@@ -55,7 +55,11 @@ def test_similar_sets_always_probe_a_common_signature(percent):
     dice, threshold = np.random.default_rng(percent), Threshold(percent)
     # The second universe lies in one segment, so that its sets have too few units to allocate.
     universes = [dice.integers(0, top, 24, np.uint64) for top in (2**64, 2**40)]
-    sets = [np.sort(dice.choice(pool[: size + 3], size, False)) for pool in universes for size in [*range(1, 22)] * 8]
+    sets = [
+        np.sort(dice.choice(pool[: size + 3], size, False))
+        for pool in universes
+        for size in [*range(1, 22)] * 8
+    ]
     flat = ShingleSets(np.concatenate(sets), bounds_of([len(own) for own in sets]))
     postings = Partition(flat, threshold, *threshold.bands(flat.sizes)).postings()
     counts = Counter(postings["signature"].tolist())
@@ -64,7 +68,9 @@ def test_similar_sets_always_probe_a_common_signature(percent):
     for number, band in set(zip(postings["set"], postings["band"])):
         own = np.flatnonzero((postings["set"] == number) & (postings["band"] == band) & (lengths > 1))
         if len(own):
-            chosen = allocate(postings["segment"][own], postings["units"][own], lengths[own], postings["slack"][own[0]])
+            chosen = allocate(
+                postings["segment"][own], postings["units"][own], lengths[own], postings["slack"][own[0]]
+            )
             probes[number].update(postings["signature"][own[chosen]])
     links = links_by_hand({number: set(own) for number, own in enumerate(sets)}, percent)
     assert links and all(probes[a] & probes[b] for a, b, *_ in links)
@@ -85,20 +91,34 @@ def test_classes_equal_brute_force(spark, settings):
 def test_pairs_hold_every_link_between_different_sets(spark):
     texts = families(3)
     sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
-    first = {doc_id: min(other for other in sets if own == sets[other]) if own else doc_id for doc_id, own in sets.items()}
+    first = {
+        doc_id: min(other for other in sets if own == sets[other]) if own else doc_id
+        for doc_id, own in sets.items()
+    }
     pairs, copies = similar_pairs(documents(spark, list(texts.items())), JoinSettings(slice_shingles=2_000))
     assert tuples(copies, "doc_id", "copy_of") == sorted(first.items())
-    assert tuples(pairs, *pairs.columns) == links_by_hand({doc_id: sets[doc_id] for doc_id in first.values()}, 75)
+    assert tuples(pairs, *pairs.columns) == links_by_hand(
+        {doc_id: sets[doc_id] for doc_id in first.values()}, 75
+    )
 
 
 def test_large_groups_odd_rows_and_long_texts(spark):
     dice = random.Random(4)
     page, long = " ".join(prose(dice, 60)), " ".join(prose(dice, 150_000))
-    rows = [(None, page), (-2, long), (-1, f"{long} more"), (-1, f"{long} more"), (-3, "a b c d e f g"), (-4, "a b c d e f g h")]
+    rows = [
+        (None, page),
+        (-2, long),
+        (-1, f"{long} more"),
+        (-1, f"{long} more"),
+        (-3, "a b c d e f g"),
+        (-4, "a b c d e f g h"),
+    ]
     rows += [(number, page if number % 2 else f"{page} visit{number}") for number in range(3_000)]
     docs = with_clashes(documents(spark, rows), "places", "digest", "component_id", "n_shingles")
     result = similarity_classes(docs, JoinSettings(slice_shingles=50_000))
-    assert tuples(result.groupBy("component_id").count(), "component_id", "count") == [(None, 1), (-4, 2), (-2, 3), (0, 3_000)]
+    assert tuples(
+        result.groupBy("component_id").count(), "component_id", "count"
+    ) == [(None, 1), (-4, 2), (-2, 3), (0, 3_000)]
 
 
 def test_empty_table(spark):

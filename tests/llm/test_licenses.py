@@ -30,7 +30,12 @@ def test_own_notice_comes_first_and_then_the_nearest_licence_file(spark):
         ("app/src/deep/main.py", "print(1)", "MIT", "app/LICENSE"),
         ("./app//empty.py", None, "MIT", "app/LICENSE"),
         ("app/license.py", "def check(): ...", "MIT", "app/LICENSE"),
-        ("app/own.py", f"# All rights reserved.\n#\n{header('Apache-2.0')}\n\nx = 1", "Apache-2.0", "app/own.py"),
+        (
+            "app/own.py",
+            f"# All rights reserved.\n#\n{header('Apache-2.0')}\n\nx = 1",
+            "Apache-2.0",
+            "app/own.py",
+        ),
         ("app/book.txt", f"{long}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "app/book.txt"),
         ("app/vendor/COPYING", header("GPL-2.0"), "GPL-2.0", "app/vendor/COPYING"),
         ("app/vendor/LICENSE.md", header("BSD-3-Clause"), "BSD-3-Clause", "app/vendor/LICENSE.md"),
@@ -44,7 +49,9 @@ def test_own_notice_comes_first_and_then_the_nearest_licence_file(spark):
     rows = [(number, path, text) for number, (path, text, *_) in enumerate(cases)]
     result = scan_licenses(files(spark, [*rows, rows[0], (None, "app/x.py", "")]))
     expected = [(number, *case[2:]) for number, case in enumerate(cases)]
-    assert tuples(result, "doc_id", "license", "license_path") == [(None, "MIT", "app/LICENSE"), expected[0], *expected]
+    assert tuples(result, "doc_id", "license", "license_path") == [
+        (None, "MIT", "app/LICENSE"), expected[0], *expected
+    ]
     found = by_id(result)
     assert [found[number]["origin"] for number in (0, 1, 12)] == ["own", "inherited", None]
 
@@ -60,9 +67,14 @@ def test_similarities_equal_dense_cosines(spark):
         weights = {term: (1 + math.log(n)) * (1 + math.log(301 / (1 + n_docs[term]))) for term, n in counts}
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
-    result = by_id(scan_licenses(files(spark, [(n, "a.txt", text) for n, text in enumerate(texts)]), templates, 0.6))
+    result = by_id(
+        scan_licenses(files(spark, [(n, "a.txt", text) for n, text in enumerate(texts)]), templates, 0.6)
+    )
     for number, own in enumerate(map(unit_vector, texts)):
-        best = max(sum(own.get(term, 0) * share for term, share in unit_vector(text).items()) for _, text in templates)
+        best = max(
+            sum(own.get(term, 0) * share for term, share in unit_vector(text).items())
+            for _, text in templates
+        )
         assert result[number]["similarity"] == (pytest.approx(best) if best >= 0.6 else None)
 
 

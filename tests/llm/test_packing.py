@@ -46,7 +46,9 @@ def test_every_id_lies_in_one_piece(spark, ids_of):
     texts = [*ODD_TEXTS, *jumbles(2_000), " ".join(prose(random.Random(0), 100_000))]
     docs = with_clashes(documents(spark, texts), "length", "offset", "is_open").repartition(20)
     packed = pack(docs, vocabulary_file(TOKENIZER_FILE), 1, length=64, open_windows=4, max_padding=1)
-    pieces, whole, expected = rows_of(packed), by_id(sequences(packed), "sequence_id"), list(map(ids_of, texts))
+    pieces, whole, expected = rows_of(packed), by_id(
+        sequences(packed), "sequence_id"
+    ), list(map(ids_of, texts))
     assert filled(pieces, "doc_id", "start") == dict(enumerate(map(len, expected)))
     for piece in pieces:
         own, start, offset = expected[piece["doc_id"]], piece["start"], 4 * piece["offset"]
@@ -69,10 +71,14 @@ def test_empty_table_and_other_kinds_of_tokenizer(spark):
 
 
 def test_report_on_the_sample(spark, sample, ids_of):
-    expected = {doc["doc_id"]: np.array(ids_of(doc["text"]), "<u4") for doc in read_table(sample, "documents")}
+    expected = {
+        doc["doc_id"]: np.array(ids_of(doc["text"]), "<u4") for doc in read_table(sample, "documents")
+    }
     pieces = rows_of(packing_layout(spark, sample))
     assert filled(pieces, "doc_id", "start") == {doc_id: len(ids) for doc_id, ids in expected.items()}
     for piece in pieces:
-        assert piece["ids_crc32"] == zlib.crc32(expected[piece["doc_id"]][piece["start"] :][: piece["length"]])
+        assert piece["ids_crc32"] == zlib.crc32(
+            expected[piece["doc_id"]][piece["start"] :][: piece["length"]]
+        )
     sizes = filled(pieces, "sequence_id", "offset").values()
     assert max(sizes) == 2048 and sum(sizes) > 0.995 * 2048 * len(sizes)

@@ -30,8 +30,12 @@ def test_statistics_of_odd_rows_without_any_trusted_text(spark):
     dice = random.Random(0)
     refrain = prose(dice, 9)
     at_limit, over_limit = (" ".join(refrain + prose(dice, size) + refrain) for size in (42, 41))
-    texts = [*ODD_TEXTS, at_limit, over_limit, "a\n \na\n \na \n<b> & #", "la " * 9, " ".join(prose(dice, 300_000))]
-    docs = with_clashes(documents(spark, [*texts, (0, None), (None, at_limit)]), "kept", "log_ratio", "marked")
+    texts = [
+        *ODD_TEXTS, at_limit, over_limit, "a\n \na\n \na \n<b> & #", "la " * 9, " ".join(prose(dice, 300_000))
+    ]
+    docs = with_clashes(
+        documents(spark, [*texts, (0, None), (None, at_limit)]), "kept", "log_ratio", "marked"
+    )
     result = rows_of(assess_quality(docs, ids(spark, None, 0, 0, 99)))
     assert len(result) == len(texts) + 2
     for row in result:

@@ -46,7 +46,16 @@ def outline(spans: list[dict]) -> list[tuple]:
 
 def test_spans_equal_those_of_the_plain_patterns(spark):
     dice = random.Random(0)
-    parts = [*"a@.-+ (1😀\n_", "a@b.c", "10.0.0.1", "256", "0000000000255", "9" * 12, "4111 1111 1111 1111", "+1 (555) 010-9999"]
+    parts = [
+        *"a@.-+ (1😀\n_",
+        "a@b.c",
+        "10.0.0.1",
+        "256",
+        "0000000000255",
+        "9" * 12,
+        "4111 1111 1111 1111",
+        "+1 (555) 010-9999",
+    ]
     texts = [*ODD_TEXTS, *("".join(dice.choices(parts, k=dice.randrange(25))) for _ in range(3_000))]
     for row in rows_of(documents(spark, texts).withColumn("spans", protected_spans(F.col("text")))):
         assert outline(row["spans"]) == spans_by_hand(row["text"])
@@ -55,11 +64,14 @@ def test_spans_equal_those_of_the_plain_patterns(spark):
 def test_disclosing_terms_are_generalised_or_removed(spark):
     cases = {
         "Ask Quixley at the Marlowick mill: qx@example.com": "Ask [REDACTED] at the mar* mill: [EMAIL]",
-        "﻿😀 QX@example.com, quixley of marlowick": "﻿😀 [EMAIL], [REDACTED] of mar*",
+        "\ufeff😀 QX@example.com, quixley of marlowick": "\ufeff😀 [EMAIL], [REDACTED] of mar*",
         "Zebedee is at the mill, 10.0.0.1": "Zebedee is at the mill, [IP]",
         "ask +3056 930902 5904 of Blue Fever": "ask [PHONE] of [LISTED]",
         "Quixley": "Quixley",
-        **{f"ask at the market mill of town {name}": f"ask at the market mill of town {name}" for name in range(400)},
+        **{
+            f"ask at the market mill of town {name}": f"ask at the market mill of town {name}"
+            for name in range(400)
+        },
         **{text: text for text in ODD_TEXTS},
     }
     texts = [*cases, (2, "Zebedee is at the mill, 10.0.0.1"), (None, "ask +3056 930902 5904 of Blue Fever")]

@@ -43,10 +43,15 @@ def test_a_passage_has_the_same_landmarks_in_any_surroundings(passage, before, a
 @pytest.mark.parametrize("vocabulary, window", [(5_000, 20), (2, 20), (3, 9), (50, 1)])
 def test_removal_equals_brute_force(spark, vocabulary, window):
     dice = random.Random(vocabulary)
-    passages = [prose(dice, size, vocabulary) for size in (19, 20, 21, 22, 35, 60)] + [["ha"] * 30, ["a", "b"] * 15]
+    passages = [
+        prose(dice, size, vocabulary) for size in (19, 20, 21, 22, 35, 60)
+    ] + [["ha"] * 30, ["a", "b"] * 15]
     texts = dict(enumerate(ODD_TEXTS))
     for doc_id in dice.sample(range(-(2**61), 2**61), 150):
-        parts = [dice.choice([prose(dice, dice.randrange(30), vocabulary), dice.choice(passages)]) for _ in range(4)]
+        parts = [
+            dice.choice([prose(dice, dice.randrange(30), vocabulary), dice.choice(passages)])
+            for _ in range(4)
+        ]
         texts[doc_id] = "".join(word + dice.choice([" ", "\n", " \t"]) for part in parts for word in part)
     result = by_id(remove_repeats(documents(spark, list(texts.items())), window))
     for doc_id, kept in kept_by_hand(texts, window).items():
@@ -60,7 +65,9 @@ def test_removal_equals_brute_force(spark, vocabulary, window):
 def test_odd_rows_long_texts_and_extra_columns(spark):
     dice = random.Random(1)
     passage, long = " ".join(prose(dice, 25)), " ".join(prose(dice, 200_000))
-    rows = [(None, passage), (1, passage), (1, passage), (2, f"a\n\nb {passage}\nc  d"), (3, f"{long} {long}")]
+    rows = [
+        (None, passage), (1, passage), (1, passage), (2, f"a\n\nb {passage}\nc  d"), (3, f"{long} {long}")
+    ]
     docs = with_clashes(documents(spark, rows), "places", "removed", "n_words")
     result = sorted(rows_of(remove_repeats(docs)), key=lambda row: row["doc_id"] or 0)
     assert [row["text"] for row in result] == [passage, passage, passage, "a\n\nb c  d", f"{long} "]
@@ -75,5 +82,10 @@ def test_empty_table(spark):
 
 def test_report_on_the_sample(spark, sample):
     texts = {row["doc_id"]: row["text"] for row in read_table(sample, "documents")}
-    digests = {key: hashlib.sha256(" ".join(kept).encode()).hexdigest() for key, kept in kept_by_hand(texts, 20).items()}
-    assert {key: row["kept_sha256"] for key, row in by_id(repeated_passages(spark, sample)).items()} == digests
+    digests = {
+        key: hashlib.sha256(" ".join(kept).encode()).hexdigest()
+        for key, kept in kept_by_hand(texts, 20).items()
+    }
+    assert {
+        key: row["kept_sha256"] for key, row in by_id(repeated_passages(spark, sample)).items()
+    } == digests

@@ -18,16 +18,22 @@ def one_hot(columns: list[int]) -> SparseRows:
 
 def test_the_prior_corrects_for_toxic_text_among_the_unlabelled():
     # A fifth is toxic, all of it with feature 0, which a quarter of the unlabelled text has.
-    weights, bias = fit_positive_unlabelled(one_hot([0] * 200), one_hot([0] * 250 + [1] * 750), 0.2, np.ones(2))
+    weights, bias = fit_positive_unlabelled(
+        one_hot([0] * 200), one_hot([0] * 250 + [1] * 750), 0.2, np.ones(2)
+    )
     assert 1 / (1 + np.exp(-weights - bias)) == pytest.approx([0.8, 0], abs=0.02)
 
 
 def test_unconfirmed_toxic_documents_are_found_among_odd_rows(spark):
     dice = random.Random(0)
     # Made-up insults.
-    rude = [" ".join(prose(dice, 60) + dice.choices(["Grobnak!", "snivelwit", "blargh,"], k=3)) for _ in range(60)]
+    rude = [
+        " ".join(prose(dice, 60) + dice.choices(["Grobnak!", "snivelwit", "blargh,"], k=3)) for _ in range(60)
+    ]
     clean = [" ".join(prose(dice, size)) for size in [60] * 330 + [200_000]] + ODD_TEXTS
-    docs = with_clashes(documents(spark, [*rude, *clean, (None, rude[40]), (0, rude[0])]), "score", "marked", "draw")
+    docs = with_clashes(
+        documents(spark, [*rude, *clean, (None, rude[40]), (0, rude[0])]), "score", "marked", "draw"
+    )
     model = train(docs, documents(spark, [*rude[:20], (None, ""), (3, "")]), prior=0.15, max_examples=300)
     result = rows_of(model.score(docs))
     assert len(result) == len(rude) + len(clean) + 2
@@ -38,7 +44,9 @@ def test_without_examples_every_text_gets_the_prior(spark):
     nothing = documents(spark, [])
     model = train(nothing, nothing, 0.1)
     assert model.score(nothing).isEmpty()
-    assert [row["score"] for row in rows_of(model.score(documents(spark, [None, "a"])))] == pytest.approx([0.1, 0.1])
+    assert [
+        row["score"] for row in rows_of(model.score(documents(spark, [None, "a"])))
+    ] == pytest.approx([0.1, 0.1])
 
 
 def test_held_out_accuracy(spark, data_root):
@@ -47,7 +55,9 @@ def test_held_out_accuracy(spark, data_root):
     outcomes = [(label["toxic"], result[label["doc_id"]]) for label in read_table(data, "labels")]
     outcomes = [(toxic, row["predicted"]) for toxic, row in outcomes if row["held_out"]]
     caught = outcomes.count((1, 1))
-    assert caught > 0.9 * (caught + outcomes.count((1, 0))) and caught > 0.9 * (caught + outcomes.count((0, 1)))
+    assert caught > 0.9 * (
+        caught + outcomes.count((1, 0))
+    ) and caught > 0.9 * (caught + outcomes.count((0, 1)))
 
 
 def test_held_out_labels_are_never_read(spark, sample, tmp_path):
