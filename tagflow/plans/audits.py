@@ -102,9 +102,9 @@ def log_lateness(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
-def tag_wire_key_audit(spark: SparkSession, data: str) -> DataFrame:
+def tag_wire_key_audit(spark: SparkSession, data: str, *, schema_id: int = TAG.schema_id) -> DataFrame:
     """Tags whose records lie in several topic partitions, and how those records were keyed."""
-    decoded = decode_messages(load(spark, data, "tag_wire"), TAG).where(F.col("verdict") == "ok")
+    decoded = decode_messages(load(spark, data, "tag_wire"), TAG.under(schema_id)).where(F.col("verdict") == "ok")
     records = decoded.select(
         "partition_no", "log_offset", "id", (F.col("msg_key") == key_bytes("id")).alias("key_fits")
     ).distinct()
