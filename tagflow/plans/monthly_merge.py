@@ -55,9 +55,11 @@ def status_table_merge(
     months = [month for month in inputs if [month] > base and month <= last]
 
     changes = _changes_by_month(base, months, merchant_log, tag_log) if months else {}
-    if redone := [month for month in months if month <= merged]:
+    if sound != max(covered, default=0):
+        redone = [month for month in months if month <= merged]
+        reached = max([*base, *redone], default=date.min)
         correction = _correction(table, sound, [changes.pop(month) for month in redone])
-        table.emit(correction, notes.add(redone[-1], inputs[redone[-1]]))
+        table.emit(correction, notes.add(reached, inputs.get(reached, "none")))
     for month, of_month in changes.items():
         table.emit(of_month, notes.add(month, inputs[month]))
     return table.publish("status_table")

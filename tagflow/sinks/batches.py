@@ -82,7 +82,7 @@ class UpsertTable:
     ):
         self.keys = list(keys)
         self._n_buckets = _bucket_count(spark, location) if bucketed else None
-        self._private = private
+        self._private, self._is_in_catalog = private, False
         layout = (f"{schema}, {BUCKET} int", BUCKET) if bucketed else (schema,)
         self.changes = BatchLog(spark, f"{location}/changes", *layout)
         self._merges = Commits(spark, f"{location}/merged", "upto=")
@@ -154,7 +154,9 @@ class UpsertTable:
         """
         spark, rows = self.changes.spark, self.read()
         columns = columns or rows.columns
-        if (database := spark.conf.get(DATABASE_SETTING, None)) and self.changes.read().inputFiles():
+        database = spark.conf.get(DATABASE_SETTING, None)
+        if database and not self._is_in_catalog and self.changes.read().inputFiles():
+            self._is_in_catalog = True
             newest = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY seq DESC) = 1"
             spark.sql(
                 f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT {', '.join(columns)} "

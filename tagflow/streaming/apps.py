@@ -6,7 +6,7 @@ topic or a folder, they also send each output on as messages, to a topic of the
 
 Several records share a group or a tag id, so a header names the one that a forwarded delete removes.
 Consumers that keep only the latest value per key need ``composite_keys`` instead: the key is then
-followed by eight more bytes with the merchant's id or code.
+followed by eight more bytes with the member's id or code. That also spreads a hot group over partitions.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,9 +76,12 @@ def run_rekey_app(
         keyed = records.withColumns({"out_key": F.col(key), "msg_key": key_bytes(key)})
         written = logs[name].append(in_key_order(keyed, "out_key", *MESSAGE_ORDER), seq)
         if forward_to:
+            sender = F.coalesce("out_key", "id")
+            if composite_keys and key != "id":
+                written, sender = _with_member_key(written, "id"), F.col("id")
             # Only messages that one task sends stay in order, so here a key is not split.
-            senders = written.withColumn("sender", F.coalesce("out_key", "id"))
-            send(keyed_by(senders, "sender", *MESSAGE_ORDER), f"{forward_to}/{name}", "id")
+            ordered = keyed_by(written.withColumn("sender", sender), "sender", *MESSAGE_ORDER)
+            send(ordered, f"{forward_to}/{name}", "id")
 
     def track(records: DataFrame, _: DataFrame, seq: int) -> None:
         transitions = latest.apply(records, seq)
@@ -153,9 +156,11 @@ def run_status_app(
 
 def _send_members(messages: DataFrame, topic: str, member: str, composite_keys: bool) -> None:
     """Send changes of which a batch has at most one per key and member, so that any task may send any."""
-    if composite_keys:
-        messages = messages.withColumn("msg_key", F.concat("msg_key", key_bytes(member)))
-    send(messages, topic, member)
+    send(_with_member_key(messages, member) if composite_keys else messages, topic, member)
+
+
+def _with_member_key(messages: DataFrame, member: str) -> DataFrame:
+    return messages.withColumn("msg_key", F.concat("msg_key", key_bytes(member)))
 
 
 def _if_enabled(merchant: Column) -> Column:
