@@ -5,6 +5,9 @@ Usage: python corpus_pipeline.py DATA OUTPUT
 Each stage takes what the one before it kept. Junk goes first, so that no good document is dropped as
 a copy of it. Whole copies go before passages, which would leave their scraps behind. Personal data is
 replaced after that, as its placeholders would make different texts look alike.
+
+Every stage takes long texts whole, drops extra columns, passes on nulls in ``lang`` and ``source``, and
+turns an empty table into an empty one. Stages that edit a text count its ``n_chars`` again.
 """
 
 import argparse
@@ -24,7 +27,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what passes the quality rules. Null and empty texts have too few words and go."""
+    """Keep each row that passes, be it repeated or without an id. Null and empty texts are too short."""
     return assess_quality(docs, trusted_ids(spark, sf_dir)).where("kept").select(COLUMNS)
 
 
@@ -39,18 +42,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that occurred earlier, and drop the documents that consisted of nothing else."""
+    """Cut out passages that occurred earlier, and drop the documents that consisted of nothing else.
+
+    Texts without words and rows without an id stay as they are, and repeated rows fare alike.
+    """
     cut = remove_repeats(docs)
     return _edited(cut.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words"))))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and the terms that disclose it. Every row stays."""
+    """Replace personal data and the terms that disclose it. Every row stays, and a null text stays null."""
     return _edited(sanitise(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and return its pieces, with their ids and their places in the sequences."""
+    """The pieces of every row, with their ids and places in the sequences. A null text is packed as empty."""
     return checked_pieces(docs)
 
 
