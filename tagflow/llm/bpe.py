@@ -37,8 +37,9 @@ def read_ranks(path: str) -> dict[bytes, int]:
 def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
     """Add ``token_ids``: the ranks of the tokens of ``text``, as little-endian 32-bit integers.
 
-    Nothing is shuffled, and rows do not affect each other. A null or empty text has no ids. There are
-    no special tokens, so their names are encoded like any text.
+    Nothing is shuffled, and rows do not affect each other. A null or empty text has no ids. There are no
+    special tokens, so their names are encoded like any text. Equal ranks merge from the left. Long texts
+    are taken whole, columns named like a result are replaced, and an empty table stays empty.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(dict(ranks))
     memo, pre_tokens = worker_memo(docs.sparkSession), regex.compile(SPLIT_PATTERN)

@@ -54,9 +54,9 @@ def format_chats(
     assistant speaks, without inserted or empty turns. The counts of edits and their ``cost`` come too.
 
     Repeated rows count once. Rows with the same ``turn`` are ordered by role and text, and a null turn
-    comes last. A null text is empty, and a null or unknown role becomes whichever party fits. A row
-    without ``conv_id`` is in no conversation and is left out, as are other columns. Between equally cheap
-    repairs, the order of ``STATES`` decides.
+    comes last. A null text is empty, and a null or unknown role becomes whichever party fits. A row without
+    ``conv_id`` is in no conversation and is left out, as are other columns. Between equally cheap repairs,
+    the order of ``STATES`` decides. Long texts are taken whole, and an empty table gives no rows.
     """
     if page_turns < 2:
         raise ValueError("a page holds at least two turns")

@@ -29,8 +29,9 @@ def compare_versions(docs: DataFrame, **versions: str) -> DataFrame:
     """Add the ``fingerprint`` of ``text`` and compare it with other text columns, given by name.
 
     ``compare_versions(docs, draft="draft_text")`` also adds ``draft_fingerprint`` and ``draft_difference``
-    (see ``difference``). A paragraph is a line without its outer blanks; order and repeats of paragraphs
-    do not count. A null, empty or blank text has the empty fingerprint. Rows do not affect each other.
+    (see ``difference``). A paragraph is a line without its outer blanks; order and repeats of paragraphs do
+    not count. A null, empty or blank text has the empty fingerprint. Rows do not affect each other. Long
+    texts are taken whole, columns named like a result are replaced, and an empty table stays empty.
     """
     compared = docs.withColumn("fingerprint", fingerprint(F.col("text")))
     for name, column in versions.items():

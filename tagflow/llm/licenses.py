@@ -38,7 +38,8 @@ def scan_licenses(
     and hides those further up; of several in one folder, the most similar one is passed down.
 
     A null or empty text has no notice. A null path inherits nothing. Repeated rows and null ids are
-    returned as they come, and other columns are dropped. ``templates`` are pairs of licence and text.
+    returned as they come, and other columns are dropped. ``templates`` are pairs of licence and text. Long
+    texts are taken whole, and an empty table gives no rows.
     """
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     key = record(doc_id=F.col("doc_id"), content=F.xxhash64("path", "text"))

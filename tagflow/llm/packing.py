@@ -132,7 +132,8 @@ def pack(
 
     A null or empty text is the end id alone. Every row is packed, be it repeated or without an id, and
     other columns are dropped. Of equally tight windows the one that has waited longest is used. Which
-    documents share a sequence depends on how the input is partitioned.
+    documents share a sequence depends on how the input is partitioned. Long texts are taken whole, and an
+    empty table gives no rows.
     """
     if length < 1 or open_windows < 1 or max_padding < 0:
         raise ValueError("packing needs a positive length, at least one open window and no negative padding")

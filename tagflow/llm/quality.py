@@ -58,9 +58,10 @@ def assess_quality(docs: DataFrame, trusted: DataFrame, min_log_ratio: float = M
     the text has twice. ``base_failed`` says that there are under 20 words or that over 30% of them
     repeat. Such a document is not kept, nor is one whose ratio is below ``min_log_ratio``.
 
-    A text without words has zero counts and a ratio of zero. Equal texts get equal results, and a
-    ratio at the threshold is kept. Every row is counted and judged, be it repeated or without an id.
-    Repeated or null trusted ids change nothing; with no trusted text, all ratios are zero.
+    A text without words has zero counts and a ratio of zero. Equal texts get equal results, and a ratio at
+    the threshold is kept. Every row is counted and judged, be it repeated or without an id. Repeated or
+    null trusted ids change nothing; with no trusted text, all ratios are zero. Long texts are taken whole,
+    columns named like a result are replaced, and an empty table stays empty.
     """
     ratios = docs.sparkSession.sparkContext.broadcast(fit_log_ratios(docs, trusted))
 

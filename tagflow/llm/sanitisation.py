@@ -52,8 +52,9 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     entities becomes its first three characters and a star if those are harmless, and ``[REDACTED]`` if
     not. A document without any entity has nothing to give away, is left as it is and is not shuffled.
 
-    A null text stays null and has no spans. Every row counts and is returned, be it repeated or
-    without an id. A term right at the threshold stays.
+    A null text stays null and has no spans. Every row counts and is returned, be it repeated or without an
+    id. A term right at the threshold stays. Long texts are taken whole, columns named like a result are
+    replaced, and an empty table stays empty.
     """
     text = F.col("text")
     protected = protected_spans(text, policy.listed)

@@ -48,9 +48,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     the input, not on what is left. Adds ``n_words`` of the input, ``n_removed``, and the ``removed``
     ranges of word numbers. A word goes with the blanks after it, so the rest keeps its layout.
 
-    A null text, or one shorter than a window, stays as it is. So does a row without an id, which has
-    no place in the order and makes nothing else a repeat. Rows with one id are one document: they do
-    not count as repeats of each other, and all lose the same word numbers.
+    A null text, or one shorter than a window, stays as it is. So does a row without an id, which has no
+    place in the order and makes nothing else a repeat. Rows with one id are one document: they do not count
+    as repeats of each other, and all lose the same word numbers. Long texts are taken whole, columns named
+    like a result are replaced, and an empty table stays empty.
     """
     if window < 1:
         raise ValueError("a window has at least one word")

@@ -58,7 +58,9 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the estimated chance that a document is toxic, which depends on its text alone.
 
-        A null or empty text has no cues and scores like any other text without them.
+        A null or empty text has no cues and scores like any other text without them. Equal texts score
+        alike, whatever their ids. Long texts are taken whole, columns named like a result are replaced, and
+        an empty table stays empty.
         """
 
         def scores(texts: pa.Array) -> pa.Array:
