@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tagflow.execution import stage
 from tagflow.functions.columns import known
 from tagflow.llm.frames import look_up, stored
-from tagflow.llm.occurrences import Occurrences, bucket_count, located, maybe_shared
+from tagflow.llm.occurrences import Occurrences, bucket_count, by_bucket, located, maybe_shared
 from tagflow.llm.pigeonhole import Partition, ShingleSets, Threshold, allocate
 from tagflow.llm.verification import Tile
 from tagflow.llm.words import (
@@ -227,7 +227,8 @@ def _probes(sets: DataFrame, n_buckets: int, settings: JoinSettings) -> DataFram
     )
     lists = stage(lists.where((F.col("length") > 1) & (F.col("units") > 0)).drop("units"))
     shared = look_up(postings, lists, "signature", "length", "set_id")
-    return shared.groupBy(F.pmod(F.xxhash64("set_id"), F.lit(n_buckets))).applyInArrow(_allocate, _PROBES)
+    bucket = F.pmod(F.hash("set_id"), F.lit(n_buckets))
+    return by_bucket(shared.withColumn("bucket", bucket)).applyInArrow(_allocate, _PROBES)
 
 
 def _allocate(postings: pa.Table) -> pa.Table:

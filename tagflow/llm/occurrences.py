@@ -10,13 +10,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tagflow.execution import shuffle_partitions
-from tagflow.llm.words import as_binaries, as_lists, changes, flat_bytes, flat_list, mix, owners, small_batches
+from tagflow.llm.words import as_binaries, as_lists, changes, flat_list, mix, owners, small_batches
 
-_PACKED = "bucket long, doc_ids binary, places binary, keys binary"
+_PACKED = "bucket int, doc_ids binary, places binary, keys binary"
 _TEXT_BYTES_PER_BUCKET = 8 << 20
 _HELD_OCCURRENCES = 1 << 19
 
@@ -38,9 +38,15 @@ Finder = Callable[[pa.RecordBatch], Occurrences]
 
 
 def bucket_count(docs: DataFrame) -> int:
-    """So many buckets that one holds the words of a few megabytes of text, and every task has several."""
+    """The fewest buckets that give all tasks equally many, each for a few megabytes of text at most."""
+    tasks = shuffle_partitions(docs.sparkSession)
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(4 * shuffle_partitions(docs.sparkSession), text_bytes // _TEXT_BYTES_PER_BUCKET)
+    return tasks * (1 + text_bytes // (tasks * _TEXT_BYTES_PER_BUCKET))
+
+
+def by_bucket(rows: DataFrame) -> GroupedData:
+    """Group by ``bucket``, dealing buckets to tasks in turn. Hashing so few would be uneven."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), "bucket").groupBy("bucket")
 
 
 def maybe_shared(docs: DataFrame, find: Finder, n_buckets: int) -> DataFrame:
@@ -100,8 +106,8 @@ def _repeats(docs: DataFrame, find: Finder, n_buckets: int, key_type: type, with
         lists = as_lists(places[order], np.append(starts, len(order)))
         return pa.table({"doc_id": doc_ids[order[starts]], "places": lists})
 
-    found = docs.mapInArrow(scatter, _PACKED).groupBy("bucket").applyInArrow(compare, _PACKED)
-    return found.drop("keys").groupBy("bucket").applyInArrow(by_document, "doc_id long, places array<int>")
+    found = by_bucket(docs.mapInArrow(scatter, _PACKED)).applyInArrow(compare, _PACKED)
+    return by_bucket(found.drop("keys")).applyInArrow(by_document, "doc_id long, places array<int>")
 
 
 def _equal_keys(doc_ids: np.ndarray, places: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,7 +139,7 @@ def _packed(found: Occurrences, n_buckets: int) -> pa.RecordBatch:
     bounds = np.append(starts, len(order))
     return pa.record_batch(
         {
-            "bucket": buckets[order[starts]].astype(np.int64),
+            "bucket": buckets[order[starts]].astype(np.int32),
             "doc_ids": as_binaries(found.doc_ids[order], bounds),
             "places": as_binaries(found.places[order].astype(np.int32), bounds),
             "keys": as_binaries(found.keys[order], bounds),
@@ -142,4 +148,4 @@ def _packed(found: Occurrences, n_buckets: int) -> pa.RecordBatch:
 
 
 def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(flat_bytes(chunk)[0] for chunk in column.chunks), kind)
+    return np.frombuffer(b"".join(column.to_numpy()), kind)
