@@ -79,7 +79,8 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     Words are compared with A to Z lowered. A text with fewer words than a shingle is one shingle. A
     null text or one without words has none and links with nothing, and so does a row without an id,
     whose component is null. A similarity right at the threshold links. Rows that share an id are each
-    matched by their own text. Other columns are dropped.
+    matched by their own text. Long texts are taken whole, other columns are dropped, and an empty table
+    gives no rows.
 
     Near copies of one text cost linear work however many they are, as a block is first connected
     through its most typical set. Only the sets that this leaves out are compared with whole slices.
@@ -193,6 +194,7 @@ def _profiles(texts: DataFrame, n_buckets: int, settings: JoinSettings) -> DataF
             is_free = np.ones(len(parts.signatures), bool)
             is_free[located(batch["places"], parts.by_set, np.diff(parts.by_set))] = False
             is_open = totals(is_free, parts.by_entry) < parts.units_needed
+            is_open &= batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)[parts.set_of_entry]
             n_open = np.bincount(parts.set_of_entry[is_open], minlength=len(batch))
             needed = sets.hashes[np.repeat(n_open > 0, sets.sizes)]
             bounds = bounds_of(sets.sizes * (n_open > 0))

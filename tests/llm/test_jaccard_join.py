@@ -121,6 +121,13 @@ def test_large_groups_odd_rows_and_long_texts(spark):
     ) == [(None, 1), (-4, 2), (-2, 3), (0, 3_000)]
 
 
+def test_rows_without_an_id_link_with_nothing_even_if_their_shingles_crowd_into_one_segment(spark):
+    dice = random.Random(5)
+    texts = [" ".join(prose(dice, 7)) for _ in range(1_000)]
+    result = similarity_classes(documents(spark, [*texts[:500], *[(None, text) for text in texts]]))
+    assert tuples(result, "doc_id", "component_id") == [(None, None)] * 500 + [(n, n) for n in range(500)]
+
+
 def test_empty_table(spark):
     result = similarity_classes(documents(spark, []))
     assert result.isEmpty() and result.columns == ["doc_id", "n_shingles", "component_id"]
