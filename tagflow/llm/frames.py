@@ -14,10 +14,10 @@ _DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enab
 # This many ids take about 32 MB in a broadcast hash table.
 _MAX_BROADCAST_IDS = 2**20
 
-# A key is split into pieces of about this many rows, if it is among the largest keys. Any other
-# key holds less than a hundred-thousandth of the rows.
-_ROWS_PER_PIECE = 500
-_MAX_SPLIT_KEYS = 100_000
+# A key is split into pieces of this share of all rows, which bounds the number of split keys, or of
+# this many rows if that is more.
+_PIECE_SHARE = 1 / 100_000
+_MIN_PIECE_ROWS = 500
 
 
 def stored(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -58,13 +58,11 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, size: str, by: str, how
     """Join ``rows`` to a table with one row per key, salting the keys that have many rows.
 
     The table's column ``size`` says how many rows a key has, and the column ``by`` tells them apart.
-    The table is read twice, so it should be stored or cheap.
+    The table is read several times, so it should be stored.
     """
-    most = 4 * shuffle_partitions(rows.sparkSession)
-    pieces = F.least(F.ceil(F.col(size) / _ROWS_PER_PIECE), F.lit(most))
-    largest = table.select(F.xxhash64(key).alias("_hash"), size).where(pieces > 1)
-    largest = largest.orderBy(F.desc(size), "_hash").limit(_MAX_SPLIT_KEYS)
-    split = F.broadcast(largest.groupBy("_hash").agg(F.max(pieces).alias("_pieces")))
+    piece_rows = max(_MIN_PIECE_ROWS, _PIECE_SHARE * (table.agg(F.sum(size)).first()[0] or 0))
+    large = table.where(F.col(size) > piece_rows).groupBy(F.xxhash64(key).alias("_hash"))
+    split = F.broadcast(large.agg(F.ceil(F.max(size) / piece_rows).alias("_pieces")))
     n_pieces = F.coalesce("_pieces", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
