@@ -30,6 +30,10 @@ _ENDS_CHUNK, _STARTS_CHUNK = (
     for side in (0, 1)
 )
 
+# Whether two bytes are a letter in UTF-8, as in the Latin, Greek, Cyrillic and Arabic scripts.
+_IS_LETTER = np.zeros((256, 256), bool)
+_IS_LETTER[0xC2:0xE0, 0x80:0xC0] = np.reshape([chr(code).isalpha() for code in range(0x80, 0x800)], (-1, 64))
+
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -50,14 +54,16 @@ def encode_texts(
     """The ids of all texts, and their bounds.
 
     Texts are cut into chunks of about a word where that cannot change the pre-tokens, and only the
-    chunks that ``memo`` lacks go to ``encode_chunks``. The memo starts afresh at about 150 MB.
+    chunks that ``memo`` lacks go to ``encode_chunks``. At about 150 MB the memo forgets the quarter that
+    it learnt last, as frequent words are met early.
     """
     content, text_bounds = flat_bytes(texts)
     cuts = _chunk_bounds(content, text_bounds)
     chunks = as_binaries(np.frombuffer(content, np.uint8), cuts).dictionary_encode()
     different = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
     if len(memo) > _MEMO_CHUNKS:
-        memo.clear()
+        for _ in range(len(memo) // 4):
+            memo.popitem()
     encoded = list(map(memo.get, different))
     unknown = [at for at, ids in enumerate(encoded) if ids is None]
     for at, ids in zip(unknown, encode_chunks([different[at].decode(errors="replace") for at in unknown])):
@@ -69,12 +75,16 @@ def encode_texts(
 
 
 def _chunk_bounds(content: bytes, text_bounds: np.ndarray) -> np.ndarray:
-    """Besides the safe pairs, a space before a printable character always starts a pre-token."""
+    """Besides the safe pairs, a pre-token starts at a space before a printable character, and at a sign
+    or blank after a letter of two bytes.
+    """
     codes = np.frombuffer(content, np.uint8)
     ending = np.frombuffer(content.translate(_ENDS_CHUNK), np.uint8)
     starting = np.frombuffer(content.translate(_STARTS_CHUNK), np.uint8)
     is_cut = np.zeros(len(codes) + 1, bool)
     is_cut[1:-1] = (ending[:-1] & starting[1:]) != 0
     is_cut[:-2] |= (codes[:-1] == ord(" ")) & (ending[1:] != 0)
+    signs = np.flatnonzero((codes[1:-1] >= 0x80) & (starting[2:] != 0)) + 2
+    is_cut[signs] |= _IS_LETTER[codes[signs - 2], codes[signs - 1]]
     is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)

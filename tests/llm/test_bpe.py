@@ -13,7 +13,7 @@ from tagflow.llm.tokenizing import SPLIT_PATTERN, vocabulary_file
 from tests.llm.support import ODD_TEXTS, by_id, documents, with_clashes
 from tests.support import read_table, rows_of
 
-SIGNS = [*"ab sé1'.|<\n\t\r\u00a0\u0085\u2003\x1c漢😀", "'s", "'ll", "  ", " the", "<|endoftext|>"]
+SIGNS = [*"ab séж×1'.|<\n\t\r\u00a0\u0085\u2003\x1c漢😀", "'s", "'ll", "  ", " the", "<|endoftext|>"]
 
 
 def jumbles(count: int) -> list[str]:
