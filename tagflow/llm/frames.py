@@ -6,7 +6,7 @@ from functools import wraps
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagflow.execution import scratch_folder, settings, short_lived_scratch, shuffle_partitions
+from tagflow.execution import scratch_folder, settings, short_lived_scratch
 from tagflow.functions.columns import known, once
 
 _DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
