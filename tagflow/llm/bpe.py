@@ -7,7 +7,6 @@ ever rescanned, so a pre-token of a megabyte costs about as much per byte as a w
 """
 
 import base64
-import struct
 from collections.abc import Iterator, Mapping
 from heapq import heappop, heappush
 
@@ -44,12 +43,13 @@ def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
     vocabulary = docs.sparkSession.sparkContext.broadcast(dict(ranks))
     memo, pre_tokens = worker_memo(docs.sparkSession), regex.compile(SPLIT_PATTERN)
 
-    def encode_chunks(chunks: list[str]) -> list[bytes]:
-        known, encoded = vocabulary.value, []
+    def encode_chunks(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        known, ids, bounds = vocabulary.value, [], [0]
         for chunk in chunks:
-            ids = [rank for piece in pre_tokens.findall(chunk) for rank in merge_bytes(piece.encode(), known)]
-            encoded.append(struct.pack(f"<{len(ids)}I", *ids))
-        return encoded
+            for piece in pre_tokens.findall(chunk):
+                ids += merge_bytes(piece.encode(), known)
+            bounds.append(len(ids))
+        return np.array(ids, ID_TYPE), np.array(bounds)
 
     def token_ids(texts: pa.Array) -> pa.Array:
         return as_binaries(*encode_texts(texts, encode_chunks, memo.value))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import AddedToken, Tokenizer, pre_tokenizers
 
 from tagflow.execution import stage
 from tagflow.llm.tokenizing import ID_TYPE, encode_texts, worker_memo
@@ -39,6 +39,10 @@ _MERGED = 1 << 32
 _TASKS_PER_MERGE = 16
 _WINDOWS_PER_BATCH = 512
 
+# Texts are always cut between these two characters, so no chunk holds them both.
+_SEPARATOR = "x\n"
+_CHUNKS_PER_CALL = 32
+
 _room = attrgetter("room")
 
 
@@ -139,13 +143,12 @@ def pack(
         raise ValueError("packing needs a positive length, at least one open window and no negative padding")
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(_read_tokenizer(tokenizer_file))
-    memo, loaded = worker_memo(spark), worker_memo(spark)
+    memo = worker_memo(spark)
 
-    def encode_chunks(chunks: list[str]) -> list[bytes]:
-        if not loaded.value:
-            loaded.value["tokenizer"] = _tokenizer(definition.value)
-        encodings = loaded.value["tokenizer"].encode_batch_fast(chunks, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+    def encode_chunks(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if "tokenizer" not in memo.value:
+            memo.value["tokenizer"] = _tokenizer(definition.value)
+        return _encode_together(memo.value["tokenizer"], chunks)
 
     def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
         for batch in small_batches(batches):
@@ -215,4 +218,14 @@ def _tokenizer(definition: str) -> Tokenizer:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = True
+    tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
     return tokenizer
+
+
+def _encode_together(tokenizer: Tokenizer, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Encode a few dozen chunks per call, as a call costs more than a word does."""
+    texts = [_SEPARATOR.join((*some, "")) for some in batched(chunks, _CHUNKS_PER_CALL)]
+    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
+    ends = np.flatnonzero(ids == tokenizer.token_to_id(_SEPARATOR))
+    return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))

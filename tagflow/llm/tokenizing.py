@@ -1,15 +1,16 @@
-"""Encoding a corpus with a byte-level vocabulary while encoding each different word only once."""
+"""Encoding a corpus with a byte-level vocabulary without encoding frequent words again and again."""
 
 import os
 import string
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from tagflow.llm.words import as_binaries, flat_bytes
+from tagflow.llm.words import as_binaries, bounds_of, eight_bytes, flat_bytes, pair_hash, ranges
 
 # How byte-level vocabularies split a text into the pre-tokens that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -17,8 +18,13 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Ids are stored as little-endian unsigned 32-bit integers, as training loaders read them.
 ID_TYPE = np.dtype("<u4")
 
-_MEMO_CHUNKS = 1_300_000
-_MEMO_CHUNK_BYTES = 32
+# A slot of the memo is one cache line: a chunk of up to 23 bytes with its length, and up to nine ids.
+_MEMO_BITS = 21
+_KEY_BYTES, _MAX_IDS = 24, 9
+_SLOT = np.dtype([("key", "<u8", _KEY_BYTES // 8), ("n_ids", "<i4"), ("ids", ID_TYPE, _MAX_IDS)])
+
+# From chunks of text to all their ids, and each chunk's bounds among them.
+Encoder = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
 # Pairs of bytes between which every match of the split pattern ends, whatever surrounds them.
 _PRINTABLE = (string.ascii_letters + string.digits + string.punctuation).encode()
@@ -48,32 +54,54 @@ def worker_memo(spark: SparkSession) -> Broadcast:
     return spark.sparkContext.broadcast({})
 
 
-def encode_texts(
-    texts: pa.Array, encode_chunks: Callable[[list[str]], list[bytes]], memo: dict[bytes, bytes]
-) -> tuple[np.ndarray, np.ndarray]:
+def encode_texts(texts: pa.Array, encode_chunks: Encoder, memo: dict) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, and their bounds.
 
     Texts are cut into chunks of about a word where that cannot change the pre-tokens, and only the
-    chunks that ``memo`` lacks go to ``encode_chunks``. At about 150 MB the memo forgets the quarter that
-    it learnt last, as frequent words are met early.
+    chunks that ``memo`` lacks go to ``encode_chunks``. The memo is a table of 128 MB in which a chunk
+    has one possible slot, and takes it from whichever chunk was there.
     """
     content, text_bounds = flat_bytes(texts)
     cuts = _chunk_bounds(content, text_bounds)
     chunks = as_binaries(np.frombuffer(content, np.uint8), cuts).dictionary_encode()
-    different = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
-    if len(memo) > _MEMO_CHUNKS:
-        for _ in range(len(memo) // 4):
-            memo.popitem()
-    encoded = list(map(memo.get, different))
-    unknown = [at for at, ids in enumerate(encoded) if ids is None]
-    for at, ids in zip(unknown, encode_chunks([different[at].decode(errors="replace") for at in unknown])):
-        encoded[at] = ids
-        if len(different[at]) <= _MEMO_CHUNK_BYTES:
-            memo[different[at]] = ids
-    ids, chunk_bounds = flat_bytes(pa.array(encoded, pa.large_binary()).take(chunks.indices))
+    if "slots" not in memo:
+        memo["slots"] = np.zeros(1 << _MEMO_BITS, _SLOT)
+    ids, chunk_bounds = flat_bytes(
+        _encoded(chunks.dictionary, encode_chunks, memo["slots"]).take(chunks.indices)
+    )
     return np.frombuffer(ids, ID_TYPE), chunk_bounds[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
 
 
+def _encoded(chunks: pa.Array, encode_chunks: Encoder, slots: np.ndarray) -> pa.Array:
+    """The ids of different chunks, one binary each."""
+    content, bounds = flat_bytes(chunks)
+    read, sizes = eight_bytes(content), np.diff(bounds)
+    keys = np.column_stack([read(bounds[:-1] + done, sizes - done) for done in range(0, _KEY_BYTES, 8)])
+    keys.view(np.uint8)[:, -1] = np.minimum(sizes, _KEY_BYTES)
+    places = (reduce(pair_hash, keys.T) >> np.uint64(64 - _MEMO_BITS)).view(np.int64)
+    found = slots.take(places)
+    unknown = np.flatnonzero((found["key"] != keys).any(axis=1))
+    ids, id_bounds = encode_chunks(
+        [chunk.decode(errors="replace") for chunk in chunks.take(unknown).to_numpy(False)]
+    )
+
+    counts = np.diff(id_bounds)
+    fitting = np.flatnonzero((sizes[unknown] < _KEY_BYTES) & (counts <= _MAX_IDS))
+    learnt = np.zeros(len(fitting), _SLOT)
+    learnt["key"], learnt["n_ids"] = keys[unknown[fitting]], counts[fitting]
+    learnt["ids"][_in_use(learnt)] = ids[ranges(id_bounds[fitting], counts[fitting])]
+    slots.put(places[unknown[fitting]], learnt)
+
+    sources = np.arange(len(chunks))
+    sources[unknown] = len(chunks) + np.arange(len(unknown))
+    recalled = as_binaries(found["ids"][_in_use(found)], bounds_of(found["n_ids"]))
+    return pa.concat_arrays([recalled, as_binaries(ids, id_bounds)]).take(sources)
+
+
+def _in_use(slots: np.ndarray) -> np.ndarray:
+    return np.arange(_MAX_IDS) < slots["n_ids"][:, None]
+
+
 def _chunk_bounds(content: bytes, text_bounds: np.ndarray) -> np.ndarray:
     """Besides the safe pairs, a pre-token starts at a space before a printable character, and at a sign
     or blank after a letter of two bytes.

@@ -58,13 +58,11 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """64 bits for each word, from eight of its bytes at a time."""
-        eights = np.ndarray(len(self.content), "<u8", self.content + bytes(8), strides=(1,))
-        sizes = self.ends - self.starts
-        hashes = mix(sizes.astype(np.uint64) * _ODD ^ eights[self.starts] & _LOW_BYTES[np.minimum(sizes, 8)])
+        read, sizes = eight_bytes(self.content), self.ends - self.starts
+        hashes = mix(sizes.astype(np.uint64) * _ODD ^ read(self.starts, sizes))
         for done in range(8, _LONG_WORD_BYTES, 8):
             rest = np.flatnonzero(sizes > done)
-            more = eights[self.starts[rest] + done] & _LOW_BYTES[np.minimum(sizes[rest] - done, 8)]
-            hashes[rest] = mix(hashes[rest] ^ more)
+            hashes[rest] = mix(hashes[rest] ^ read(self.starts[rest] + done, sizes[rest] - done))
         for word in np.flatnonzero(sizes > _LONG_WORD_BYTES):
             hashes[word] = xxhash.xxh3_64_intdigest(self.content[self.starts[word] : self.ends[word]])
         return hashes
@@ -74,6 +72,14 @@ class Words:
         return ranges(self.bounds[:-1], np.maximum(self.counts - width + 1, 0))
 
 
+def eight_bytes(content: bytes) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from starts and sizes to the first eight bytes of those ranges, as numbers."""
+    eights = np.ndarray(
+        len(content) + _LONG_WORD_BYTES, "<u8", content + bytes(_LONG_WORD_BYTES + 8), 0, (1,)
+    )
+    return lambda starts, sizes: eights[starts] & _LOW_BYTES.take(sizes, mode="clip")
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scramble of 64-bit values: the finaliser of SplitMix64."""
     values = (values ^ values >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
