@@ -184,9 +184,7 @@ def _profiles(texts: DataFrame, n_buckets: int, settings: JoinSettings) -> DataF
 
     def subsets(batch: pa.RecordBatch) -> Occurrences:
         _, parts = partitioned(batch)
-        row = owners(parts.by_set)
-        places = np.arange(len(row)) - parts.by_set[row]
-        return Occurrences(batch["doc_id"].to_numpy()[row], places, parts.signatures, parts.signatures)
+        return Occurrences.numbered(batch["doc_id"], parts.signatures, parts.by_set)
 
     def profile(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -214,16 +212,31 @@ def _profiles(texts: DataFrame, n_buckets: int, settings: JoinSettings) -> DataF
 
 
 @stored
-def _probes(sets: DataFrame, n_buckets: int, settings: JoinSettings) -> DataFrame:
-    """The signatures that each set ``probes``, by the ``pivot`` of their lists, and a row without either."""
+def _postings(sets: DataFrame, n_buckets: int, settings: JoinSettings) -> DataFrame:
+    """The index of subsets and deletions. Most are unique, and are weeded out before they become rows."""
+
+    def postings(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+        return Partition(_sets(batch["shingles"]), settings.threshold, *flat_list(batch["bands"])).postings()
+
+    def signatures(batch: pa.RecordBatch) -> Occurrences:
+        rows, bounds = postings(batch)
+        return Occurrences.numbered(batch["doc_id"], rows["signature"].to_numpy().view(np.uint64), bounds)
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "shingles"):
-            parts = Partition(_sets(batch["shingles"]), settings.threshold, *flat_list(batch["bands"]))
-            columns = parts.postings()
-            yield pa.record_batch({"set_id": batch["set_id"].take(columns.pop("set")), **columns})
+            rows, bounds = postings(batch)
+            rows = rows.add_column(0, "set_id", batch["doc_id"].take(owners(bounds)))
+            yield rows.take(np.sort(located(batch["places"], bounds, np.diff(bounds))))
+
+    as_documents = sets.select(F.col("set_id").alias("doc_id"), "bands", "shingles")
+    shared = maybe_shared(as_documents, signatures, n_buckets, sized_by="shingles")
+    return as_documents.join(shared, "doc_id").mapInArrow(index, _POSTINGS)
 
-    postings = sets.select("set_id", "bands", "shingles").mapInArrow(index, _POSTINGS)
+
+@stored
+def _probes(sets: DataFrame, n_buckets: int, settings: JoinSettings) -> DataFrame:
+    """The signatures that each set ``probes``, by the ``pivot`` of their lists, and a row without either."""
+    postings = _postings(sets, n_buckets, settings)
     lists = postings.groupBy("signature").agg(
         F.count("*").alias("length"), F.min("set_id").alias("pivot"), F.max("units").alias("units")
     )

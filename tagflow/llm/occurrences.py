@@ -33,6 +33,12 @@ class Occurrences(NamedTuple):
     routes: np.ndarray
     keys: np.ndarray
 
+    @classmethod
+    def numbered(cls, doc_ids: pa.Array, hashes: np.ndarray, bounds: np.ndarray) -> "Occurrences":
+        """Each document's pieces with their numbers as places, and one hash, which suffices to screen."""
+        row = owners(bounds)
+        return cls(doc_ids.to_numpy()[row], np.arange(len(row)) - bounds[row], hashes, hashes)
+
 
 Finder = Callable[[pa.RecordBatch], Occurrences]
 
@@ -49,17 +55,18 @@ def by_bucket(rows: DataFrame) -> GroupedData:
     return rows.repartitionById(shuffle_partitions(rows.sparkSession), "bucket").groupBy("bucket")
 
 
-def maybe_shared(docs: DataFrame, find: Finder, n_buckets: int) -> DataFrame:
+def maybe_shared(docs: DataFrame, find: Finder, n_buckets: int, sized_by: str = "text") -> DataFrame:
     """``doc_id`` and the ``places`` of all pieces that occur twice, and of about one other in 4,000.
 
-    Half of each key is left behind, so this only rules pieces out.
+    Half of each key is left behind, so this only rules pieces out. ``find`` gets about a megabyte of the
+    column ``sized_by`` at a time.
     """
-    return _repeats(docs, find, n_buckets, np.uint32, with_earliest=True)
+    return _repeats(docs, find, n_buckets, sized_by, np.uint32, with_earliest=True)
 
 
 def seen_before(docs: DataFrame, find: Finder, n_buckets: int) -> DataFrame:
     """``doc_id`` and the ``places`` of the pieces that also occur at a lower id or an earlier place."""
-    return _repeats(docs, find, n_buckets, np.uint64, with_earliest=False)
+    return _repeats(docs, find, n_buckets, "text", np.uint64, with_earliest=False)
 
 
 def located(places: pa.Array, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -69,7 +76,9 @@ def located(places: pa.Array, starts: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return (starts[text] + within)[within < sizes[text]]
 
 
-def _repeats(docs: DataFrame, find: Finder, n_buckets: int, key_type: type, with_earliest: bool) -> DataFrame:
+def _repeats(
+    docs: DataFrame, find: Finder, n_buckets: int, sized_by: str, key_type: type, with_earliest: bool
+) -> DataFrame:
     """A place that is already known to be a repeat travels as its complement, which is negative.
 
     Keys are made odd, which frees 0 for the occurrences that need not be compared again.
@@ -82,7 +91,7 @@ def _repeats(docs: DataFrame, find: Finder, n_buckets: int, key_type: type, with
         return equal if with_earliest else equal[is_later], equal[equal != earliest]
 
     def scatter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, places, routes, keys in _gathered(map(find, small_batches(batches))):
+        for doc_ids, places, routes, keys in _gathered(map(find, small_batches(batches, sized_by))):
             repeats, spare = match(doc_ids, places, routes)
             places[repeats] = ~places[repeats]
             keys = keys.astype(key_type) | 1

@@ -105,8 +105,8 @@ class Partition:
         self._sums = np.add.reduceat(self._hashes, firsts)
         self.signatures = pair_hash(self._sums, np.repeat(bands, np.diff(self.by_entry)))
 
-    def postings(self) -> dict[str, np.ndarray]:
-        """The index entries: every subset, and every non-empty subset with one shingle deleted.
+    def postings(self) -> tuple[pa.RecordBatch, np.ndarray]:
+        """Every subset and every non-empty subset with one shingle deleted, and each set's bounds among them.
 
         ``units`` is what a subset can be allocated, and 0 for a deletion. ``slack`` is how many units the
         entry has beyond its need. The rare entries that have too few also post the empty subset.
@@ -119,14 +119,16 @@ class Partition:
         nothing = np.zeros(len(short), np.uint64)
         entry = np.concatenate([entries, entries[reduced], short])
         sums = np.concatenate([self._sums, self._sums[reduced] - self._hashes[deleted], nothing])
-        return {
-            "set": self.set_of_entry[entry],
+        columns = {
             "signature": pair_hash(sums, self.bands[entry]).view(np.int64),
             "band": self.bands[entry].astype(np.int8),
             "segment": np.concatenate([self.segments, self.segments[reduced], nothing]).astype(np.int32),
             "units": np.concatenate([units, np.zeros_like(reduced), np.ones_like(short)]).astype(np.int8),
             "slack": slack[entry].astype(np.int32),
         }
+        sets = self.set_of_entry[entry]
+        bounds = bounds_of(np.bincount(sets, minlength=len(self.by_set) - 1))
+        return pa.record_batch(columns).take(np.argsort(sets, kind="stable")), bounds
 
 
 def allocate(segments: np.ndarray, units: np.ndarray, lengths: np.ndarray, slack: int) -> np.ndarray:

@@ -72,8 +72,7 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
 def _landmarks(batch: pa.RecordBatch, window: int) -> Occurrences:
     words = Words.of(batch["text"])
     names, _, _, bounds = landmarks(words, words.hashes(), window)
-    text = owners(bounds)
-    return Occurrences(batch["doc_id"].to_numpy()[text], np.arange(len(names)) - bounds[text], names, names)
+    return Occurrences.numbered(batch["doc_id"], names, bounds)
 
 
 def _suspects(batch: pa.RecordBatch, window: int) -> Occurrences:

@@ -8,7 +8,7 @@ import pytest
 from tagflow.llm.jaccard_join import JoinSettings, similar_pairs, similarity_classes
 from tagflow.llm.pigeonhole import Partition, ShingleSets, Threshold, allocate
 from tagflow.llm.reports import near_duplicate_classes
-from tagflow.llm.words import bounds_of
+from tagflow.llm.words import bounds_of, owners
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes, words
 from tests.support import read_table, tuples
 
@@ -61,7 +61,8 @@ def test_similar_sets_always_probe_a_common_signature(percent):
         for size in [*range(1, 22)] * 8
     ]
     flat = ShingleSets(np.concatenate(sets), bounds_of([len(own) for own in sets]))
-    postings = Partition(flat, threshold, *threshold.bands(flat.sizes)).postings()
+    rows, bounds = Partition(flat, threshold, *threshold.bands(flat.sizes)).postings()
+    postings = {"set": owners(bounds), **{name: rows[name].to_numpy() for name in rows.column_names}}
     counts = Counter(postings["signature"].tolist())
     lengths = np.array([counts[signature] for signature in postings["signature"].tolist()])
     probes = defaultdict(set)
@@ -125,7 +126,7 @@ def test_rows_without_an_id_link_with_nothing_even_if_their_shingles_crowd_into_
     dice = random.Random(5)
     texts = [" ".join(prose(dice, 7)) for _ in range(1_000)]
     result = similarity_classes(documents(spark, [*texts[:500], *[(None, text) for text in texts]]))
-    assert tuples(result, "doc_id", "component_id") == [(None, None)] * 500 + [(n, n) for n in range(500)]
+    assert tuples(result, "doc_id", "component_id") == [(None, None)] * 1_000 + [(n, n) for n in range(500)]
 
 
 def test_empty_table(spark):
