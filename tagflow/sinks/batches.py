@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagflow.execution import cached, shuffle_partitions
+from tagflow.execution import cached
 from tagflow.files import Folder
 from tagflow.operators.lookup import BUCKET, bucket_of, matching
 from tagflow.operators.tables import latest_by_key, union_all
@@ -16,7 +16,8 @@ from tagflow.sinks.tables import DATABASE_SETTING, named
 # How many parts of an upsert table are merged into one. Stored tables depend on this number.
 PARTS_PER_MERGE = 16
 
-_MAX_BUCKETS = 256
+# A batch writes a file to each bucket that it touches.
+_MIN_BUCKETS, _MAX_BUCKETS = 8, 256
 _BUCKETS_MARK = "_buckets-"
 
 
@@ -222,12 +223,12 @@ class ChangeLog(UpsertTable):
 
 
 def _bucket_count(spark: SparkSession, location: str) -> int:
-    """As many buckets as the session that made the table had shuffle partitions, noted in its folder."""
+    """About one bucket per core of the session that made the table, as noted in its folder."""
     folder = Folder(spark, location)
     for name in folder.names():
         if name.startswith(_BUCKETS_MARK):
             return int(name.removeprefix(_BUCKETS_MARK))
-    count = min(shuffle_partitions(spark), _MAX_BUCKETS)
+    count = min(max(spark.sparkContext.defaultParallelism, _MIN_BUCKETS), _MAX_BUCKETS)
     folder.make(f"{_BUCKETS_MARK}{count}")
     return count
 
