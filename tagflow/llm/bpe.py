@@ -41,7 +41,7 @@ def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
     are taken whole, columns named like a result are replaced, and an empty table stays empty.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(dict(ranks))
-    memo, pre_tokens = worker_memo(docs.sparkSession), regex.compile(SPLIT_PATTERN)
+    memo, pre_tokens = worker_memo(docs.sparkSession, megabytes=128), regex.compile(SPLIT_PATTERN)
 
     def encode_chunks(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         known, ids, bounds = vocabulary.value, [], [0]

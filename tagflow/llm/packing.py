@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer, pre_tokenizers
 
-from tagflow.execution import stage
+from tagflow.execution import settings, stage
 from tagflow.llm.tokenizing import ID_TYPE, encode_texts, worker_memo
 from tagflow.llm.words import small_batches
 
@@ -43,6 +43,9 @@ _WINDOWS_PER_BATCH = 512
 _SEPARATOR = "x\n"
 _CHUNKS_PER_CALL = 32
 
+# A worker also holds the tokenizer and its memo, and has no use for more text at once.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 _room = attrgetter("room")
 
 
@@ -143,7 +146,7 @@ def pack(
         raise ValueError("packing needs a positive length, at least one open window and no negative padding")
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(_read_tokenizer(tokenizer_file))
-    memo = worker_memo(spark)
+    memo = worker_memo(spark, megabytes=64)
 
     def encode_chunks(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if "tokenizer" not in memo.value:
@@ -172,7 +175,8 @@ def pack(
         first_id = min(row["sequence_id"] for row in rows) | _MERGED
         return pa.Table.from_batches(_placed(chain(closed, packer.finish()), first_id, is_open=False))
 
-    placed = stage(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack_task, _PLACED))
+    with settings(spark, _SMALL_BATCHES):
+        placed = stage(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack_task, _PLACED))
     merge = F.floor(F.shiftright("sequence_id", _TASK_SHIFT) / _TASKS_PER_MERGE)
     merged = placed.where("is_open").groupBy(merge).applyInArrow(merge_leftovers, _PLACED)
     return placed.where(~F.col("is_open")).union(merged).drop("is_open")

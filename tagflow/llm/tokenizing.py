@@ -19,7 +19,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 ID_TYPE = np.dtype("<u4")
 
 # A slot of the memo is one cache line: a chunk of up to 23 bytes with its length, and up to nine ids.
-_MEMO_BITS = 21
 _KEY_BYTES, _MAX_IDS = 24, 9
 _SLOT = np.dtype([("key", "<u8", _KEY_BYTES // 8), ("n_ids", "<i4"), ("ids", ID_TYPE, _MAX_IDS)])
 
@@ -49,23 +48,23 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def worker_memo(spark: SparkSession) -> Broadcast:
+def worker_memo(spark: SparkSession, megabytes: int) -> Broadcast:
     """A dict of its own for each Python worker, which unpacks a broadcast once and keeps it across tasks."""
-    return spark.sparkContext.broadcast({})
+    return spark.sparkContext.broadcast({"n_slots": (megabytes << 20) // _SLOT.itemsize})
 
 
 def encode_texts(texts: pa.Array, encode_chunks: Encoder, memo: dict) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, and their bounds.
 
     Texts are cut into chunks of about a word where that cannot change the pre-tokens, and only the
-    chunks that ``memo`` lacks go to ``encode_chunks``. The memo is a table of 128 MB in which a chunk
+    chunks that ``memo`` lacks go to ``encode_chunks``. The memo is a table of fixed size in which a chunk
     has one possible slot, and takes it from whichever chunk was there.
     """
     content, text_bounds = flat_bytes(texts)
     cuts = _chunk_bounds(content, text_bounds)
     chunks = as_binaries(np.frombuffer(content, np.uint8), cuts).dictionary_encode()
     if "slots" not in memo:
-        memo["slots"] = np.zeros(1 << _MEMO_BITS, _SLOT)
+        memo["slots"] = np.zeros(memo["n_slots"], _SLOT)
     ids, chunk_bounds = flat_bytes(
         _encoded(chunks.dictionary, encode_chunks, memo["slots"]).take(chunks.indices)
     )
@@ -78,7 +77,7 @@ def _encoded(chunks: pa.Array, encode_chunks: Encoder, slots: np.ndarray) -> pa.
     read, sizes = eight_bytes(content), np.diff(bounds)
     keys = np.column_stack([read(bounds[:-1] + done, sizes - done) for done in range(0, _KEY_BYTES, 8)])
     keys.view(np.uint8)[:, -1] = np.minimum(sizes, _KEY_BYTES)
-    places = (reduce(pair_hash, keys.T) >> np.uint64(64 - _MEMO_BITS)).view(np.int64)
+    places = (reduce(pair_hash, keys.T) % np.uint64(len(slots))).view(np.int64)
     found = slots.take(places)
     unknown = np.flatnonzero((found["key"] != keys).any(axis=1))
     ids, id_bounds = encode_chunks(
