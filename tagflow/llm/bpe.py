@@ -7,15 +7,18 @@ ever rescanned, so a pre-token of a megabyte costs about as much per byte as a w
 """
 
 import base64
+import re
+import sys
 from collections.abc import Iterator, Mapping
+from functools import cache
 from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers
 
 from tagflow.llm.tokenizing import ID_TYPE, SPLIT_PATTERN, encode_texts, worker_memo
 from tagflow.llm.words import as_binaries, as_lists, flat_bytes, text_function
@@ -41,7 +44,7 @@ def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
     are taken whole, columns named like a result are replaced, and an empty table stays empty.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(dict(ranks))
-    memo, pre_tokens = worker_memo(docs.sparkSession, megabytes=128), regex.compile(SPLIT_PATTERN)
+    memo, pre_tokens = worker_memo(docs.sparkSession, megabytes=128), _split_pattern()
 
     def encode_chunks(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         known, ids, bounds = vocabulary.value, [], [0]
@@ -152,3 +155,21 @@ def merge_bytes(piece: bytes, ranks: Ranks) -> list[int]:
         ids.append(ranks[piece[start : after[start]]])
         start = after[start]
     return ids
+
+
+@cache
+def _split_pattern() -> re.Pattern:
+    """``SPLIT_PATTERN`` with its letters, digits and blanks spelt out as the tokenizer libraries know them.
+
+    Python's pattern engines follow other versions of Unicode, and would split rare scripts differently.
+    """
+    codes = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1]
+    characters = codes.astype("<u4").tobytes().decode("utf-32-le")
+
+    def spelt_out(signs: re.Match) -> str:
+        members = normalizers.Replace(Regex(f"[^{signs[0]}]+"), "").normalize_str(characters)
+        found = np.frombuffer(members.encode("utf-32-le"), "<u4")
+        runs = np.split(found, np.flatnonzero(np.diff(found) > 1) + 1)
+        return "[" + "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs) + "]"
+
+    return re.compile(re.sub(r"\[.*?]|\\p\{.}|\\[sS]", spelt_out, SPLIT_PATTERN))

@@ -1,5 +1,6 @@
 import hashlib
 import random
+import sys
 
 import numpy as np
 import pytest
@@ -62,6 +63,14 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, ranks, library):
         assert row["decoded"] == (row["text"] or "").encode()
 
 
+def test_signs_of_every_unicode_version_are_split_as_by_the_library(spark, ranks, library):
+    # Made-up texts: an apostrophe starts a contraction after a letter or digit, but joins any other sign.
+    codes = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, sys.maxunicode, 61)]
+    texts = [" ".join(f"{chr(code)}'s" for code in codes[at : at + 64]) for at in range(0, len(codes), 64)]
+    for row in rows_of(encode(documents(spark, texts), ranks)):
+        assert np.frombuffer(row["token_ids"], "<u4").tolist() == library.encode_ordinary(row["text"])
+
+
 def test_broken_ids_decode_to_null(spark, ranks):
     ids = spark.createDataFrame(
         [(None,), (b"\x01\x00\x00",), (b"\xff\xff\xff\xff",), (bytes(4),)], "token_ids binary"
