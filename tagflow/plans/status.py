@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagflow.execution import shuffle_partitions, stage
+from tagflow.execution import settings, shuffle_partitions, stage
 from tagflow.functions.columns import known
 from tagflow.functions.times import instant, to_utc
 from tagflow.operators.changelog import change_op, compare_tables, is_change
@@ -33,11 +33,15 @@ from tagflow.sinks.tables import Tables
 from tagflow.sinks.topics import in_key_order, keyed_by
 from tagflow.sources.tables import load
 
+# Adaptive execution merges tasks by the size of their tags, unaware that the join then multiplies those.
+_ROOM_TO_FAN_OUT = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
+
 
 def tag_status(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Rebuild the status table: every current tag at every enabled merchant code of its group."""
     status = status_table(load(spark, data, "merchant_log"), load(spark, data, "tag_log"))
-    return Tables(spark, output).write("tag_status", status)
+    with settings(spark, _ROOM_TO_FAN_OUT):
+        return Tables(spark, output).write("tag_status", status)
 
 
 def tag_status_per_group(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
