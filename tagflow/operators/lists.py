@@ -34,8 +34,13 @@ def list_pages(
     return pages.withColumn("is_whole", (F.col("page") == 0) & (F.size("items") < page_size))
 
 
-def whole_lists(pages: DataFrame, key: str) -> DataFrame:
-    """One row per key with all its ``items``; only keys with several pages are shuffled."""
-    joined = pages.where(~F.col("is_whole")).groupBy(key)
-    joined = joined.agg(F.flatten(ordered_list(F.col("items"), "page")).alias("items"))
-    return pages.where("is_whole").select(key, "items").unionByName(joined)
+def whole_lists_query(key: str) -> str:
+    """SQL over a ``{table}`` of pages for each key with all its ``items``, so that a view can hold it.
+
+    Only keys with several pages are shuffled.
+    """
+    joined = "flatten(sort_array(collect_list(struct(page, items))).items)"
+    return (
+        f"SELECT {key}, items FROM {{table}} WHERE is_whole UNION ALL "
+        f"SELECT {key}, {joined} AS items FROM {{table}} WHERE NOT is_whole GROUP BY {key}"
+    )

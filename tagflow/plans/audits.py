@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagflow.execution import stage
+from tagflow.execution import stage, together
 from tagflow.functions.columns import any_null, known, once
 from tagflow.functions.messages import key_bytes
 from tagflow.functions.times import change_time, utc_day
@@ -25,19 +25,28 @@ WAITS = (0, 60, 3_600, 86_400, 604_800)
 
 
 def log_validation(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
-    """Split both logs into clean and quarantined records, and list every rule that one breaks."""
+    """Split both logs into clean and quarantined records, and list every rule that one breaks.
+
+    Each log is read once and committed as one table, such as ``tag_log_checked``, so its partitions
+    ``verdict=clean`` and ``verdict=quarantine`` always add up to the log.
+    """
     bad_flag = ~F.col("liberado_operacao").isin(0, 1)
     bad_date = known("data_alteracao") & change_time("data_alteracao").isNull()
-    merchants = _split_by_rules(load(spark, data, "merchant_log"), MERCHANT, bad_flag=bad_flag)
-    tags = _split_by_rules(load(spark, data, "tag_log"), TAG, bad_date=bad_date)
-    _, _, bad_merchants, bad_tags = Tables(spark, output).write_all(
-        merchant_log_clean=merchants[0],
-        tag_log_clean=tags[0],
-        merchant_log_quarantine=merchants[1],
-        tag_log_quarantine=tags[1],
+    tables = Tables(spark, output)
+
+    def findings(kind: str, layout: Layout, **value_rules: Column) -> DataFrame:
+        records = _with_verdicts(load(spark, data, f"{kind}_log").distinct(), layout, **value_rules)
+        checked = tables.write(f"{kind}_log_checked", records, partition_by=["verdict"])
+        quarantine = checked.where(F.col("verdict") == "quarantine")
+        rule = F.explode("broken_rules").alias("rule_name")
+        return quarantine.select(_kind(kind), "log_offset", rule, "id")
+
+    merchants, tags = together(
+        spark,
+        lambda: findings("merchant", MERCHANT, bad_flag=bad_flag),
+        lambda: findings("tag", TAG, bad_date=bad_date),
     )
-    finding = ["log_offset", F.explode("broken_rules").alias("rule_name"), "id"]
-    return bad_merchants.select(_kind("merchant"), *finding).union(bad_tags.select(_kind("tag"), *finding))
+    return merchants.union(tags)
 
 
 def wire_partition_audit(
@@ -244,19 +253,15 @@ def _kind(kind: str) -> Column:
     return F.lit(kind).alias("kind")
 
 
-def _split_by_rules(
-    log: DataFrame, layout: Layout, **value_rules: Column
-) -> tuple[DataFrame, DataFrame]:
-    """The clean records, and the others with their ``broken_rules``; deletes only need an id."""
+def _with_verdicts(log: DataFrame, layout: Layout, **value_rules: Column) -> DataFrame:
+    """Add each record's ``broken_rules`` and its ``verdict``; deletes only need an id."""
     value_rules = {"null_field": any_null(layout.values), **value_rules}
     findings = [
         F.when(F.isnull("id"), "no_id"),
         *[F.when(~F.col("is_delete") & broken, name) for name, broken in value_rules.items()],
     ]
-    is_clean = F.coalesce(*findings).isNull()
-    broken_rules = F.array_compact(F.array(*findings))
-    quarantine = log.where(~is_clean).distinct().withColumn("broken_rules", broken_rules)
-    return log.where(is_clean).distinct(), quarantine
+    verdict = F.when(F.size("broken_rules") == 0, "clean").otherwise("quarantine")
+    return log.withColumn("broken_rules", F.array_compact(F.array(*findings))).withColumn("verdict", verdict)
 
 
 def _join_stretches(stretches: DataFrame, keys: list[str]) -> DataFrame:

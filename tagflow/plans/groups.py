@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tagflow.execution import stage
 from tagflow.functions.columns import any_null, known
-from tagflow.operators.lists import PAGE_SIZE, list_pages, whole_lists
+from tagflow.operators.lists import PAGE_SIZE, list_pages, whole_lists_query
 from tagflow.operators.skew import Salting
 from tagflow.operators.tables import current_rows, latest_by_key, upserts
 from tagflow.operators.timeline import Timeline, previous
 from tagflow.records import GROUP, MERCHANT, TAG
 from tagflow.rules import current_enabled, is_enabled, rosters
-from tagflow.sinks.tables import Tables, named
+from tagflow.sinks.tables import Tables, named_view
 from tagflow.sources.tables import load
 
 
@@ -39,7 +39,8 @@ def group_list_log(spark: SparkSession, data: str, output: str | None = None) ->
 
     The lists are stored in pages; the view ``group_list_log`` puts them together when it is read.
     """
-    return named("group_list_log", _merchant_lists(group_list_log_pages(spark, data, output)))
+    group_list_log_pages(spark, data, output)
+    return _merchant_lists(spark, "group_list_log")
 
 
 def group_list_table(
@@ -52,8 +53,8 @@ def group_list_table(
     log = load(spark, data, "merchant_log")
     members = current_enabled(log, "cod_ec", "tipo_ec").where(known(GROUP))
     pages = list_pages(members, GROUP, "id", MERCHANT.columns, page_size, sized_by=log)
-    stored = Tables(spark, output).write_named("group_list_table_pages", pages)
-    return named("group_list_table", _merchant_lists(stored))
+    Tables(spark, output).write_named("group_list_table_pages", pages)
+    return _merchant_lists(spark, "group_list_table")
 
 
 def tag_group_nested(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
@@ -105,9 +106,9 @@ def tags_with_rosters(merchant_log: DataFrame, tag_log: DataFrame) -> DataFrame:
     return nested.select("id", F.struct(*TAG.columns).alias("identificador"), "ecs")
 
 
-def _merchant_lists(pages: DataFrame) -> DataFrame:
-    lists = whole_lists(pages, GROUP).withColumnRenamed("items", "ecs")
-    return lists.select(GROUP, F.size("ecs").cast("bigint").alias("n_ecs"), "ecs")
+def _merchant_lists(spark: SparkSession, name: str) -> DataFrame:
+    query = f"SELECT {GROUP}, bigint(size(items)) AS n_ecs, items AS ecs FROM ({whole_lists_query(GROUP)})"
+    return named_view(spark, name, query, f"{name}_pages")
 
 
 def _listed_ids() -> Column:

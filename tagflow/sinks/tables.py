@@ -82,3 +82,11 @@ def named(name: str, rows: DataFrame) -> DataFrame:
     """Make rows available to the session's SQL under a name."""
     rows.createOrReplaceTempView(name)
     return rows
+
+
+def named_view(spark: SparkSession, name: str, query: str, table: str) -> DataFrame:
+    """Name a query over a named ``{table}``: for the session, and in the catalog if the table is there."""
+    if database := spark.conf.get(DATABASE_SETTING, None):
+        lasting = query.format(table=f"{database}.{table}")
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {lasting}")
+    return named(name, spark.sql(query.format(table=table)))

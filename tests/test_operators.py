@@ -11,7 +11,7 @@ from tagflow.execution import settings
 from tagflow.operators import lookup, timeline
 from tagflow.operators.graph import connected_components, forest_roots
 from tagflow.operators.history import ALWAYS, FOREVER, join_spans
-from tagflow.operators.lists import list_pages, whole_lists
+from tagflow.operators.lists import list_pages, whole_lists_query
 from tagflow.operators.quantiles import exact_percentiles
 from tagflow.operators.skew import Salting, hot_keys
 from tagflow.operators.timeline import Timeline
@@ -124,7 +124,8 @@ def test_pages_are_bounded_and_add_up_to_the_lists(spark, splitting):
     frame = spark.createDataFrame(rows, "key bigint, at bigint, value bigint")
     pages = list_pages(frame, "key", "at", ["value"], page_size=3)
     assert pages.agg(F.max(F.size("items"))).first()[0] == 3
-    lists = [(key, [item.value for item in items]) for key, items in whole_lists(pages, "key").collect()]
+    whole = spark.sql(whole_lists_query("key"), table=pages)
+    lists = [(key, [item.value for item in items]) for key, items in whole.collect()]
     keys = sorted({key for key, _, _ in rows})
     assert sorted(lists) == [(key, [value for k, _, value in rows if k == key]) for key in keys]
 

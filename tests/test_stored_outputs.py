@@ -4,9 +4,10 @@ from datetime import datetime, timezone
 
 import pytest
 
+from tagflow.execution import settings
 from tagflow.jobs import JOBS
 from tagflow.plans.estimates import plates_per_group
-from tagflow.sinks.tables import Tables
+from tagflow.sinks.tables import DATABASE_SETTING, Tables
 from tests.support import START, assert_same_rows, defined_result, land, rows_of, tag, tuples
 
 
@@ -26,12 +27,22 @@ def test_sql_can_query_a_result_by_name(spark, awkward, job):
     assert_same_rows(spark.sql(f"SELECT * FROM {job}"), defined_result(awkward, job))
 
 
+@pytest.mark.parametrize("job", ["group_list_log", "group_list_table"])
+def test_other_sessions_see_the_latest_lists_in_the_catalog(spark, sample, awkward, tmp_path, job):
+    spark.sql("CREATE DATABASE IF NOT EXISTS tolls")
+    for data in (sample, awkward):
+        with settings(spark, {DATABASE_SETTING: "tolls"}):
+            JOBS[job](spark, data, str(tmp_path))
+        assert_same_rows(spark.newSession().table(f"tolls.{job}"), defined_result(data, job))
+
+
 def test_clean_and_quarantined_records_add_up_to_the_log(spark, awkward, tmp_path):
     findings = rows_of(JOBS["log_validation"](spark, awkward, str(tmp_path)))
     tables = Tables(spark, str(tmp_path))
     for kind in ("merchant", "tag"):
-        quarantine = tables.read(f"{kind}_log_quarantine")
-        both = tables.read(f"{kind}_log_clean").union(quarantine.drop("broken_rules"))
+        checked = tables.read(f"{kind}_log_checked")
+        quarantine = checked.where("verdict = 'quarantine'")
+        both = checked.where("verdict = 'clean'").union(quarantine).drop("broken_rules", "verdict")
         assert_same_rows(both, defined_result(awkward, f"{kind}_changes"))
         offending = {(finding["log_offset"],) for finding in findings if finding["kind"] == kind}
         assert tuples(quarantine, "log_offset") == sorted(offending)
