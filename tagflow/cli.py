@@ -7,6 +7,7 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagflow.execution import SESSION_SETTINGS
 from tagflow.jobs import JOBS, is_streaming
 from tagflow.plans.feeds import print_topic, status_from_feeds
 from tagflow.plans.wire import send_table
@@ -53,7 +54,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = COMMANDS[name]
     if is_streaming(job):
         options["run"] = StreamRun(**{field.name: options.pop(field.name) for field in fields(StreamRun)})
-    spark = SparkSession.builder.appName(f"tagflow {name}").config("spark.ui.enabled", "false").getOrCreate()
+    spark = SparkSession.builder.appName(f"tagflow {name}").config(map=SESSION_SETTINGS).getOrCreate()
     if "output" in options and "output" not in inspect.signature(job).parameters:
         Tables(spark, options.pop("output")).write(name, job(spark, **options))
     else:

@@ -12,6 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagflow.files import Folder
 
+# For a session that runs nothing but these jobs. By default Spark keeps only a hundred compiled classes and
+# shares none with a stream's own session, so that batches would compile the same code again and again.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 _releases: ContextVar[ExitStack | None] = ContextVar("scratch_releases", default=None)
 
 
