@@ -4,14 +4,17 @@ A pre-token is a linked list of symbols, at first its bytes. Each adjacent pair
 has waits in a queue under its rank, and the lowest rank is merged first, leftmost first. A merge
 queues the two new pairs and leaves the old ones to be skipped when their turn comes. Nothing is
 ever rescanned, so a pre-token of a megabyte costs about as much per byte as a word.
+
+The pre-tokens of a batch share one queue, so a rank is looked for once and then serves all of them.
 """
 
 import base64
 import re
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cache
 from heapq import heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
 from tagflow.llm.tokenizing import ID_TYPE, SPLIT_PATTERN, encode_texts, worker_memo
-from tagflow.llm.words import as_binaries, as_lists, flat_bytes, text_function
+from tagflow.llm.words import as_binaries, as_lists, bounds_of, changes, flat_bytes, text_function
 
 Ranks = Mapping[bytes, int]
 
@@ -47,12 +50,9 @@ def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
     memo, pre_tokens = worker_memo(docs.sparkSession, megabytes=128), _split_pattern()
 
     def encode_chunks(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        known, ids, bounds = vocabulary.value, [], [0]
-        for chunk in chunks:
-            for piece in pre_tokens.findall(chunk):
-                ids += merge_bytes(piece.encode(), known)
-            bounds.append(len(ids))
-        return np.array(ids, ID_TYPE), np.array(bounds)
+        splits = list(map(pre_tokens.findall, chunks))
+        ids, bounds = merge_bytes([piece.encode() for split in splits for piece in split], vocabulary.value)
+        return np.array(ids, ID_TYPE), bounds[bounds_of(list(map(len, splits)))]
 
     def token_ids(texts: pa.Array) -> pa.Array:
         return as_binaries(*encode_texts(texts, encode_chunks, memo.value))
@@ -86,23 +86,30 @@ class RankQueue:
     branch, so the lowest rank is found by three find-first-set steps. Only words in use are stored.
     """
 
-    __slots__ = ("buckets", "leaves", "branches", "root")
+    __slots__ = ("buckets", "leaves", "branches", "root", "lowest")
 
     def __init__(self):
         self.buckets: dict[int, list[int]] = {}
         self.leaves: dict[int, int] = {}
         self.branches: dict[int, int] = {}
-        self.root = 0
+        self.root = self.lowest = 0
 
     def push(self, rank: int, position: int) -> None:
-        if rank in self.buckets:
-            heappush(self.buckets[rank], position)
-            return
-        self.buckets[rank] = [position]
+        bucket = self.buckets.get(rank)
+        if bucket is None:
+            self.open(rank, [position])
+        else:
+            heappush(bucket, position)
+
+    def open(self, rank: int, positions: list[int]) -> None:
+        """Give a rank that has no bucket one with these ascending positions."""
+        self.buckets[rank] = positions
         leaf, branch = rank >> 6, rank >> 12
         self.leaves[leaf] = self.leaves.get(leaf, 0) | 1 << (rank & 63)
         self.branches[branch] = self.branches.get(branch, 0) | 1 << (leaf & 63)
         self.root |= 1 << branch
+        if rank < self.lowest:
+            self.lowest = rank
 
     def drain(self) -> Iterator[tuple[int, int]]:
         """Take out the lowest rank with its lowest position until none is left. Pushes meanwhile count."""
@@ -113,48 +120,64 @@ class RankQueue:
             leaf_bit = branches[branch] & -branches[branch]
             leaf = branch << 6 | leaf_bit.bit_length() - 1
             rank_bit = leaves[leaf] & -leaves[leaf]
-            rank = leaf << 6 | rank_bit.bit_length() - 1
-            position = heappop(buckets[rank])
-            if not buckets[rank]:
+            rank = self.lowest = leaf << 6 | rank_bit.bit_length() - 1
+            bucket = buckets[rank]
+            while bucket and self.lowest == rank:
+                yield rank, heappop(bucket)
+            if not bucket:
                 del buckets[rank]
                 leaves[leaf] ^= rank_bit
                 if not leaves[leaf]:
                     branches[branch] ^= leaf_bit
                     if not branches[branch]:
                         self.root ^= branch_bit
-            yield rank, position
 
 
-def merge_bytes(piece: bytes, ranks: Ranks) -> list[int]:
-    """The ids of one pre-token. A symbol is known by the position of its first byte."""
-    if piece in ranks:
-        return [ranks[piece]]
-    size, queue, rank_of = len(piece), RankQueue(), ranks.get
-    before, after = list(range(-1, size)), list(range(1, size + 1))
-    waiting = [rank_of(piece[start : start + 2]) for start in range(size - 1)] + [None]
-    for start, rank in enumerate(waiting):
-        if rank is not None:
-            queue.push(rank, start)
+def merge_bytes(pieces: Sequence[bytes], ranks: Ranks) -> tuple[list[int], np.ndarray]:
+    """The ids of pre-tokens, and the bounds of each. A symbol is known by the position of its first byte."""
+    content, bounds = b"".join(pieces), bounds_of(list(map(len, pieces)))
+    is_token = np.array([piece in ranks for piece in pieces], bool)
+    edges, ends = np.zeros(len(content) + 1, bool), np.arange(1, len(content) + 1)
+    edges[bounds], ends[bounds[:-1][is_token]] = True, bounds[1:][is_token]
+    pairs = np.flatnonzero(~edges[1:] & np.repeat(~is_token, np.diff(bounds)))
+    queue, waiting = _queued_pairs(content, pairs, ranks)
+    before, after, is_edge = list(range(-1, len(content))), ends.tolist(), edges.tobytes()
+    rank_of, push = ranks.get, queue.push
 
     for rank, start in queue.drain():
         if waiting[start] != rank:
             continue
-        waiting[after[start]] = None
-        end = after[start] = after[after[start]]
+        middle = after[start]
+        waiting[middle] = None
+        end = after[start] = after[middle]
         before[end] = start
-        waiting[start] = rank = rank_of(piece[start : after[end]]) if end < size else None
+        waiting[start] = rank = None if is_edge[end] else rank_of(content[start : after[end]])
         if rank is not None:
-            queue.push(rank, start)
-        if start:
-            waiting[before[start]] = rank = rank_of(piece[before[start] : end])
+            push(rank, start)
+        if not is_edge[start]:
+            left = before[start]
+            waiting[left] = rank = rank_of(content[left:end])
             if rank is not None:
-                queue.push(rank, before[start])
-
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : after[start]]])
-        start = after[start]
-    return ids
+                push(rank, left)
+
+    cuts, start = [0], 0
+    while start < len(content):
+        cuts.append(start := after[start])
+    return [ranks[content[start:end]] for start, end in pairwise(cuts)], np.searchsorted(cuts, bounds)
+
+
+def _queued_pairs(content: bytes, starts: np.ndarray, ranks: Ranks) -> tuple[RankQueue, list[int | None]]:
+    """A queue of the pairs of bytes at ``starts``, and the rank under which each position waits."""
+    codes = np.frombuffer(content, np.uint8).astype(np.uint16)
+    pairs = codes[starts] << 8 | codes[starts + 1]
+    order = np.argsort(pairs, kind="stable")
+    queue, waiting = RankQueue(), np.full(len(content), None)
+    for same in np.split(starts[order], np.flatnonzero(changes(pairs[order])))[1:]:
+        rank = ranks.get(content[same[0] : same[0] + 2])
+        if rank is not None:
+            waiting[same] = rank
+            queue.open(rank, same.tolist())
+    return queue, waiting.tolist()
 
 
 @cache

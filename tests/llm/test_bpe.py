@@ -1,6 +1,7 @@
 import hashlib
 import random
 import sys
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -46,8 +47,24 @@ def test_queue_gives_the_lowest_rank_and_position_first(entries):
 
 def test_ties_go_left_and_a_new_lower_rank_comes_first():
     ranks = {b"a": 0, b"b": 1, b"aba": 2, b"ab": 3, b"aa": 4}
-    assert merge_bytes(b"aaa", ranks) == [4, 0]
-    assert merge_bytes(b"abab", ranks) == [2, 1]
+    assert merge_bytes([b"aaa"], ranks)[0] == [4, 0]
+    assert merge_bytes([b"abab"], ranks)[0] == [2, 1]
+
+
+def test_pre_tokens_that_share_a_queue_do_not_affect_each_other():
+    # Made-up vocabularies in any order, so that merges often uncover lower ranks.
+    dice = random.Random(2)
+
+    def pieces(count: int, longest: int) -> list[bytes]:
+        return [bytes(dice.choices(b"ab", k=dice.randint(1, longest))) for _ in range(count)]
+
+    for count in range(200):
+        ranks = {token: rank for rank, token in enumerate(dict.fromkeys([b"a", b"b", *pieces(30, 5)]))}
+        library = tiktoken.Encoding("own", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
+        batch = pieces(count % 20, 30)
+        ids, bounds = merge_bytes(batch, ranks)
+        expected = [library.encode_ordinary(piece.decode()) for piece in batch]
+        assert [ids[start:end] for start, end in pairwise(bounds)] == expected
 
 
 def test_ids_equal_the_librarys_and_decode_to_the_text(spark, ranks, library):
