@@ -6,7 +6,7 @@ from functools import wraps
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagflow.execution import scratch_folder, settings, short_lived_scratch
+from tagflow.execution import scratch_folder, settings, short_lived_scratch, stage
 from tagflow.functions.columns import known, once
 
 _DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -54,6 +54,23 @@ def marked_texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(marks, "doc_id", "left").fillna({"marked": False})
 
 
+def different_texts(texts: DataFrame) -> DataFrame:
+    """Every ``text`` once, ``marked`` if any of its rows is.
+
+    Texts without a copy are not shuffled, unless the others are too many to broadcast their hashes.
+    """
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return stage(rows.groupBy("text").agg(F.max("marked").alias("marked")))
+
+    hashed = texts.select(F.xxhash64("text").alias("hash"), "text", "marked")
+    repeated = stage(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    if repeated.count() > _MAX_BROADCAST_IDS:
+        return merged(texts)
+    single, copied = (hashed.join(F.broadcast(repeated), "hash", how) for how in ("anti", "semi"))
+    return single.drop("hash").unionByName(merged(copied))
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: str, size: str, by: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table with one row per key, salting the keys that have many rows.
 

@@ -75,7 +75,9 @@ def toxicity_scores(spark: SparkSession, data: str) -> DataFrame:
     docs = load(spark, data, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labels = load(spark, data, "labels").where(~held_out)
-    prior = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
+    labelled = docs.select("doc_id", F.xxhash64("text").alias("text_hash")).join(labels, "doc_id")
+    by_text = labelled.groupBy("text_hash").agg(F.max(F.col("toxic") == 1).alias("is_toxic"))
+    prior = by_text.agg(F.avg(F.col("is_toxic").cast("int"))).first()[0] or 0.0
     model = toxicity.train(docs, labels.where(F.col("toxic") == 1), prior)
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
     return model.score(docs).select(

@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagflow.execution import short_lived_scratch
 from tagflow.llm.counting import feature_counts
-from tagflow.llm.frames import marked_texts
+from tagflow.llm.frames import different_texts, marked_texts
 from tagflow.llm.words import (
     WITHOUT_SIGNS,
     Words,
@@ -34,7 +35,6 @@ _BUCKET_BITS = 22
 _STEM_BYTES = (4, 6)
 
 # A cue is a word or stem that is clearly more frequent in the toxic documents than in the corpus.
-_MAX_CUES = 512
 _MIN_CUE_DOCUMENTS = 2
 _MIN_CUE_PRECISION = 0.2
 
@@ -49,7 +49,7 @@ _WEIGHT_DECAY = 0.05
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Logistic regression on the rates of a few hundred hashed words and stems, the ``cues``."""
+    """Logistic regression on the rates of hashed words and stems, the ``cues``."""
 
     cues: np.ndarray
     weights: np.ndarray
@@ -72,20 +72,21 @@ class ToxicityModel:
 def train(docs: DataFrame, toxic: DataFrame, prior: float, max_examples: int = 20_000) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` is in ``toxic``, with all ``docs`` as unlabelled text.
 
-    ``prior`` is the share of toxic documents in the corpus. The cues are chosen from counts over all
-    documents. Their weights are fitted on at most ``max_examples`` toxic and as many unlabelled
-    documents, picked by hash. Repeated rows count as often as they occur, and null ids are unlabelled.
-    With no toxic document, or a prior of 0 or 1, the model gives every text the prior.
+    Equal texts count once, as toxic if any of their ids is, and ``prior`` is the share of toxic ones among
+    the different texts. The cues are chosen from counts over all texts, and every one is kept. Their weights
+    are fitted on at most ``max_examples`` toxic and as many unlabelled texts, picked by hash. Null ids are
+    unlabelled. With no toxic document, or a prior of 0 or 1, the model gives every text the prior.
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior is a share between 0 and 1")
-    texts = marked_texts(docs, toxic)
-    n_all, n_toxic = texts.agg(F.count("*"), F.count_if("marked")).first()
-    if not n_toxic or prior in (0, 1):
-        return ToxicityModel(np.empty(0, np.int64), np.empty(0), _logit(prior))
-    cues, strengths = _choose_cues(texts, n_toxic / n_all, prior)
-    positives = _examples(texts.where("marked"), n_toxic, max_examples, cues)
-    unlabelled = _examples(docs, n_all, max_examples, cues)
+    with short_lived_scratch():
+        texts = different_texts(marked_texts(docs, toxic))
+        n_all, n_toxic = texts.agg(F.count("*"), F.count_if("marked")).first()
+        if not n_toxic or prior in (0, 1):
+            return ToxicityModel(np.empty(0, np.int64), np.empty(0), _logit(prior))
+        cues, strengths = _choose_cues(texts, n_toxic / n_all, prior)
+        positives = _examples(texts.where("marked"), n_toxic, max_examples, cues)
+        unlabelled = _examples(texts, n_all, max_examples, cues)
     return ToxicityModel(cues, *fit_positive_unlabelled(positives, unlabelled, prior, strengths))
 
 
@@ -143,10 +144,9 @@ def _choose_cues(texts: DataFrame, confirmed_share: float, prior: float) -> tupl
     precision = prior * seen / expected
     is_cue = (seen >= _MIN_CUE_DOCUMENTS) & (precision > prior + _MIN_CUE_PRECISION * (1 - prior))
     evidence = seen * F.log(seen / expected) - seen + expected
-    best = counts.where(is_cue).select("bucket", evidence.alias("evidence"))
-    best = best.orderBy(F.desc("evidence"), "bucket").limit(_MAX_CUES).toArrow()
-    strengths = best["evidence"].to_numpy()
-    return best["bucket"].to_numpy(), strengths / strengths.max(initial=0)
+    cues = counts.where(is_cue).select("bucket", evidence.alias("evidence")).toArrow().sort_by("bucket")
+    strengths = cues["evidence"].to_numpy()
+    return cues["bucket"].to_numpy(), strengths / strengths.max(initial=0)
 
 
 def _examples(docs: DataFrame, n_docs: int, most: int, cues: np.ndarray) -> SparseRows:
@@ -154,11 +154,11 @@ def _examples(docs: DataFrame, n_docs: int, most: int, cues: np.ndarray) -> Spar
 
     def rates(texts: pa.Array) -> pa.Array:
         columns, values, bounds = _cue_rates(texts, cues)
-        return as_struct(cues=as_lists(columns.astype(np.int16), bounds), rates=as_lists(values, bounds))
+        return as_struct(cues=as_lists(columns.astype(np.int32), bounds), rates=as_lists(values, bounds))
 
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**52)) / 2**52
+    draw = F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52
     drawn = docs.select(draw.alias("draw"), "text").where(F.col("draw") < (1.1 * most + 100) / n_docs)
-    row = text_function("cues array<short>, rates array<float>", rates)(F.col("text"))
+    row = text_function("cues array<int>, rates array<float>", rates)(F.col("text"))
     lowest = drawn.select("draw", row.alias("row")).orderBy("draw").limit(most)
     table = lowest.select("row.*").toArrow()
     return SparseRows(flat_list(table["cues"])[0], *flat_list(table["rates"]))
@@ -178,11 +178,11 @@ def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _cue_rates(texts: pa.Array, cues: np.ndarray) -> SparseRows:
     """How often each text has each cue per hundred words, damped for very short texts."""
     buckets, bounds = _buckets(texts)
-    numbers = np.full(1 << _BUCKET_BITS, -1, np.int16)
+    numbers = np.full(1 << _BUCKET_BITS, -1, np.int32)
     numbers[cues] = np.arange(len(cues))
     hits = np.flatnonzero(numbers[buckets] >= 0)
-    cells, counts = np.unique(owners(bounds)[hits] * _MAX_CUES + numbers[buckets[hits]], return_counts=True)
-    rows, columns = np.divmod(cells, _MAX_CUES)
+    cells, counts = np.unique(owners(bounds)[hits] * len(cues) + numbers[buckets[hits]], return_counts=True)
+    rows, columns = np.divmod(cells, len(cues))
     n_words = np.diff(bounds)[rows] / (1 + len(_STEM_BYTES))
     rates = (100 * counts / (50 + n_words)).astype(np.float32)
     return SparseRows(columns, rates, np.searchsorted(rows, np.arange(len(bounds))))

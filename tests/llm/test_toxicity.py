@@ -40,6 +40,38 @@ def test_unconfirmed_toxic_documents_are_found_among_odd_rows(spark):
     assert all(0 < row["score"] < 1 and (row["score"] >= 0.3) == (row["text"] in rude) for row in result)
 
 
+def test_every_cue_reaches_the_score(spark):
+    # Made-up insults, each in just two texts. With their stems they are too many for a 16-bit number.
+    insults = [f"{number:04x}" for number in range(12_000)]
+    parts = [insults[start : start + 60] for start in range(0, len(insults), 60)]
+    rude = [" ".join(order) for part in parts for order in (part, part[::-1])]
+    dice = random.Random(0)
+    docs = documents(spark, rude + [" ".join(prose(dice, 60)) for _ in range(1_600)])
+    model = train(docs, documents(spark, rude), prior=0.2)
+    assert all((row["score"] >= 0.3) == (row["doc_id"] < len(rude)) for row in rows_of(model.score(docs)))
+    assert len(model.cues) > 2**15
+
+
+def test_copies_of_a_toxic_text_change_no_score(spark, tmp_path):
+    dice = random.Random(0)
+    # Made-up insults.
+    rude = [" ".join([*prose(dice, size), "grobnak", "snivelwit"]) for size in [400] + [60] * 59]
+    texts = rude + [" ".join(prose(dice, 60)) for _ in range(340)]
+
+    def scores(name: str, corpus: list[str]) -> list[float]:
+        folder, ids = tmp_path / name, range(len(corpus))
+        folder.mkdir()
+        toxic = pa.array([int(text in rude) for text in corpus], pa.int32())
+        pq.write_table(pa.table({"doc_id": ids, "text": corpus}), folder / "documents.parquet")
+        pq.write_table(pa.table({"doc_id": ids, "toxic": toxic}), folder / "labels.parquet")
+        result = by_id(toxicity_scores(spark, str(folder)))
+        return [result[doc_id]["score"] for doc_id in ids]
+
+    plain, flooded = scores("plain", texts), scores("flooded", texts + [rude[0]] * 2_000)
+    assert [score >= 0.3 for score in flooded[: len(texts)]] == [text in rude for text in texts]
+    assert flooded == pytest.approx(plain + [plain[0]] * 2_000)
+
+
 def test_without_examples_every_text_gets_the_prior(spark):
     nothing = documents(spark, [])
     model = train(nothing, nothing, 0.1)
