@@ -1,48 +1,38 @@
 """Removing personal data together with the terms that would give it away.
 
-Blanking an address helps little if a rare word next to it occurs only where that address does. The
+Blanking an address helps little if a rare word in its text occurs only where that address does. The
 pointwise mutual information of a term and an entity, as a share of the entity's own information
 content, says how much of the entity the term discloses: 1 if the term never occurs without it, and 0
 if they are independent (Sanchez and Batet, "C-sanitized: a privacy model for document redaction and
 sanitization", 2016). Both are estimated from the whole corpus, with built-in functions only.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagflow.execution import stage
-from tagflow.functions.columns import known
+from tagflow.functions.columns import known, once
 from tagflow.llm.expressions import let, record
 from tagflow.llm.frames import look_up, stored, with_fields
-from tagflow.llm.personal_data import (
-    find,
-    no_spans,
-    protected_spans,
-    reach_before,
-    replace_spans,
-    with_excerpts,
-)
-from tagflow.llm.vocabulary import TERM, TERM_CHARACTERS, document_frequencies, terms
+from tagflow.llm.personal_data import find, no_spans, protected_spans, reach_before, replace_spans
+from tagflow.llm.vocabulary import TERM, document_frequencies, terms
 
 REMOVED = "[REDACTED]"
 
 _STEM_LENGTH = 3
-_UNCUT_TERM = f"(?<=[^{TERM_CHARACTERS}]){TERM}+(?=[^{TERM_CHARACTERS}])"
 
 
 @dataclass(frozen=True)
 class Policy:
     """What is protected besides addresses and numbers, and how much of it a term may disclose.
 
-    A term occurs with an entity in a document if it stands within ``reach`` characters of a mention.
+    A term occurs with an entity if one document has both, however far apart they stand.
     """
 
     listed: tuple[str, ...] = ()
     max_disclosure: float = 0.9
-    reach: int = 200
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -67,33 +57,42 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return untouched.union(with_fields(holders, cleaned, ("text", "spans")))
 
 
-def disclosures(mentions: DataFrame, frequencies: DataFrame, n_docs: int) -> DataFrame:
-    """The ``disclosure`` of each ``entity`` by each ``term`` or stem that two different texts have near it.
+def disclosures(holders: DataFrame, frequencies: DataFrame, n_docs: int, above: float) -> DataFrame:
+    """Each ``entity`` and ``term`` or stem in two different texts whose ``disclosure`` is ``above`` a share.
 
     Copies of one text are no evidence of a tie. A stem is taken to be only as frequent as its most
-    frequent term, which errs towards removing rather than generalising.
+    frequent term, which errs towards removing rather than generalising. A pair is not counted if the term
+    is too frequent to disclose that much even if all the entity's documents had it.
     """
-    with_stems = F.array_union("near", F.transform("near", _stem))
-    pairs = mentions.select("row", "text_hash", "entity", F.explode(with_stems).alias("term"))
-    pairs = pairs.groupBy("entity", "term").agg(
-        F.count_distinct("row").alias("n_both"), (F.min("text_hash") < F.max("text_hash")).alias("is_varied")
-    )
-    stems = frequencies.groupBy(_stem(F.col("term")).alias("term")).agg(F.max("n_docs").alias("n_docs"))
-    entities = mentions.groupBy("entity").agg(F.count_distinct("row").alias("n_mentioning"))
-    pairs = look_up(pairs.where("is_varied"), frequencies.union(stage(stems)), "term", "n_docs", "entity")
-    pairs = look_up(pairs, stage(entities), "entity", "n_mentioning", "term")
 
-    information = F.log(n_docs / F.col("n_mentioning"))
-    mutual_information = information + F.log(F.col("n_both") / F.greatest("n_docs", "n_both"))
-    return pairs.select("entity", "term", F.try_divide(mutual_information, information).alias("disclosure"))
+    def disclosure(n_both: str) -> Column:
+        information = F.log(n_docs / F.col("n_mentioning"))
+        mutual_information = information + F.log(F.col(n_both) / F.greatest("n_docs", n_both))
+        return F.try_divide(mutual_information, information)
+
+    mentions = holders.select("holder", "text_hash", F.explode("entities").alias("entity"))
+    mentions = stage(look_up(mentions, stage(_recurring(mentions)), "entity", "n_mentioning", "holder"))
+
+    shared = frequencies.where(F.col("n_docs") > 1)
+    stems = shared.groupBy(_stem(F.col("term")).alias("term")).agg(F.max("n_docs").alias("n_docs"))
+    with_stems = F.array_union("terms", F.transform("terms", _stem))
+    held = holders.join(mentions, "holder", "semi").select("holder", F.explode(with_stems).alias("term"))
+    held = look_up(held, shared.union(stage(stems)), "term", "n_docs", "holder")
+
+    pairs = mentions.join(held, "holder").where(disclosure("n_mentioning") > above)
+    pairs = pairs.groupBy("entity", "term", "n_mentioning", "n_docs").agg(
+        F.count("*").alias("n_both"), _is_varied().alias("is_varied")
+    )
+    pairs = pairs.where("is_varied").select("entity", "term", disclosure("n_both").alias("disclosure"))
+    return pairs.where(F.col("disclosure") > above)
 
 
 @stored
 def _suspect_terms(docs: DataFrame, protected: Column, policy: Policy) -> DataFrame:
     """Each ``row`` with entities, and in ``reveals`` its risky terms with their entities and replacements."""
     frequencies = document_frequencies(docs)
-    risky = disclosures(stage(_mentions(docs, protected, policy.reach)), frequencies, docs.count())
-    risky = stage(risky.where(F.col("disclosure") > policy.max_disclosure))
+    holders = stage(_holders(docs, protected))
+    risky = stage(disclosures(holders, frequencies, docs.count(), policy.max_disclosure))
 
     term = F.col("term")
     risky_stems = risky.select("entity", term.alias("stem"), F.lit(True).alias("is_risky"))
@@ -103,31 +102,41 @@ def _suspect_terms(docs: DataFrame, protected: Column, policy: Policy) -> DataFr
     with_stems = risky.withColumn("stem", _stem(term)).join(risky_stems, ["entity", "stem"], "left")
     revealing = with_stems.groupBy("term").agg(reveals.alias("reveals"))
 
-    held = docs.where(F.size(protected) > 0)
-    held = held.select(_row_key().alias("row"), F.array_distinct(terms(F.col("text"))).alias("terms"))
-    held = held.select("row", F.explode_outer("terms").alias("term"))
+    held = holders.select("row", F.explode("terms").alias("term"))
     found = look_up(held, stage(frequencies.join(revealing, "term", "left")), "term", "n_docs", "row")
     return found.where(known("reveals")).groupBy("row").agg(F.collect_set("reveals").alias("reveals"))
 
 
-def _mentions(docs: DataFrame, protected: Column, reach: int) -> DataFrame:
-    """One row for each mention of an ``entity``, with the different terms ``near`` it."""
-
-    def in_context(spans: Column) -> Column:
-        def mentions(excerpt: Callable[[Column, Column], Column]) -> Column:
-            def mention(span: Column) -> Column:
-                near = terms(excerpt(span["start"], span["end"] + 2 * reach), _UNCUT_TERM)
-                return record(entity=_entity(span), near=F.array_distinct(near))
+def _holders(docs: DataFrame, protected: Column) -> DataFrame:
+    """The different ``entities`` and ``terms`` of each row with entities; ``holder`` tells repeats apart."""
+    entities = once(F.array_distinct(F.transform(protected, _entity)))
+    rows = docs.withColumn("entities", entities).where(F.size("entities") > 0)
+    return rows.select(
+        F.monotonically_increasing_id().alias("holder"),
+        _row_key().alias("row"),
+        F.xxhash64("text").alias("text_hash"),
+        "entities",
+        F.array_distinct(terms(F.col("text"))).alias("terms"),
+    )
 
-            return F.transform(spans, mention)
 
-        margin = F.lit(" " * reach)
-        return F.when(F.size(spans) > 0, with_excerpts(F.concat(margin, F.col("text"), margin), mentions))
+def _recurring(mentions: DataFrame) -> DataFrame:
+    """Each ``entity`` that two different texts have, with the number of its rows, ``n_mentioning``.
 
-    rows = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.xxhash64("text").alias("text_hash"), "text"
+    Entities of exactly the same texts are disclosed by the same terms, so one stands for them all. Two
+    versions of a directory thus cost one pair per term, not one per term and address.
+    """
+    entities = mentions.groupBy("entity").agg(
+        F.count("*").alias("n_mentioning"),
+        F.sum(F.col("text_hash").cast("decimal(38, 0)")).alias("texts_hash"),
+        _is_varied().alias("is_varied"),
     )
-    return rows.select("row", "text_hash", F.inline(let(protected, in_context)))
+    alike = entities.where("is_varied").groupBy("texts_hash", "n_mentioning")
+    return alike.agg(F.min("entity").alias("entity")).drop("texts_hash")
+
+
+def _is_varied() -> Column:
+    return F.min("text_hash") < F.max("text_hash")
 
 
 def _sanitised(text: Column, entities: Column, reveals: Column) -> Column:

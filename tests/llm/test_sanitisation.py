@@ -1,15 +1,17 @@
 """All names, addresses and numbers here are made up."""
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from tagflow.llm.personal_data import protected_spans
 from tagflow.llm.reports import personal_data_spans
 from tagflow.llm.sanitisation import Policy, sanitise
-from tests.llm.support import ODD_TEXTS, assert_native, by_id, documents, with_clashes
+from tests.llm.support import ODD_TEXTS, assert_native, by_id, documents, prose, with_clashes
 from tests.support import read_table, rows_of
 
 
@@ -84,6 +86,38 @@ def test_disclosing_terms_are_generalised_or_removed(spark):
     assert outline(first["spans"]) == [("term", 4, 11), ("term", 19, 28), ("email", 35, 49)]
 
 
+def test_a_term_discloses_an_entity_from_anywhere_in_the_text(spark):
+    body = "the mill is open " * 300
+    letters = [f"Quixley {body}qx@example.com", f"qx@example.com {body}Quixley"]
+    result = by_id(sanitise(documents(spark, [*letters, *(f"the mill is open {n}" for n in range(50))])))
+    assert [result[n]["text"] for n in (0, 1)] == [f"[REDACTED] {body}[EMAIL]", f"[EMAIL] {body}[REDACTED]"]
+
+
+def test_replaced_terms_equal_those_from_counting_all_pairs(spark):
+    dice = random.Random(0)
+    signatures = [f"u{n}@example.com" + f" 10.0.0.{n}" * (n % 2) for n in range(40)]
+    texts = [" ".join(prose(dice, 80, 4_000) + dice.sample(signatures, n % 3)) for n in range(200)]
+    texts += texts[:20] + [f"{texts[1]} v{n}" for n in range(30)]
+    terms = {text: set(re.findall(r"\w+", text)) for text in texts}
+    entities = {text: {text[start:end] for _, start, end in spans_by_hand(text)} for text in texts}
+    frequencies = Counter(term for text in texts for term in terms[text])
+
+    def discloses(term: str, entity: str) -> bool:
+        mentioning = [text for text in texts if entity in entities[text]]
+        both = [text for text in mentioning if term in terms[text]]
+        information = math.log(len(texts) / len(mentioning))
+        return len(set(both)) > 1 and 1 + math.log(len(both) / frequencies[term]) / information > 0.9
+
+    result = by_id(sanitise(documents(spark, texts)))
+    for number, text in enumerate(texts):
+        expected = [
+            ("term", *match.span())
+            for match in re.finditer(r"[vw][0-9]+", text)
+            if any(discloses(match[0], entity) for entity in entities[text])
+        ]
+        assert [span for span in outline(result[number]["spans"]) if span[0] == "term"] == expected
+
+
 def test_very_long_runs_and_very_many_mentions(spark):
     runs = f"{'a' * 300_000} @ {'1' * 300_000} x@{'y.' * 50_000}z"
     result = by_id(sanitise(documents(spark, [runs, "".join(f"é u{n}@example.com " for n in range(5_000))])))
