@@ -1,5 +1,6 @@
 """Where intermediate results live and how independent actions share the cluster."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -20,6 +21,10 @@ SESSION_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# How many rows a task is given to sort. At about 200 bytes each, these stay in its memory.
+TASK_ROWS_SETTING = "spark.tagflow.taskRows"
+DEFAULT_TASK_ROWS = 1_000_000
+
 _releases: ContextVar[ExitStack | None] = ContextVar("scratch_releases", default=None)
 
 
@@ -82,6 +87,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, n_rows: float) -> int | None:
+    """How many tasks sort this many rows in memory; None if they are so few that Spark can decide.
+
+    Spark sizes tasks by their compressed input and never makes more than the session's partitions, so
+    left to itself it gives each task ever more rows.
+    """
+    needed = math.ceil(n_rows / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    partitions = shuffle_partitions(spark)
+    if needed <= min(partitions, spark.sparkContext.defaultParallelism):
+        return None
+    return max(needed, partitions)
+
+
+def spread(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """Shuffle rows by their keys, to a fixed number of tasks if one is given."""
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block."""

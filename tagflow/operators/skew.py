@@ -7,6 +7,7 @@ application. They decide how work is spread and never what it returns.
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -37,13 +38,29 @@ _MANY_PARTNERS = 500
 PIECES_PER_TASK = 4
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for the keys that hold more than a task's fair share of rows; None if there are none."""
-    spark = rows.sparkSession
+class KeySizes(NamedTuple):
+    """About how many rows there are, 0 if too few to split, and how many the largest keys have, by hash."""
+
+    total: float
+    largest: dict[int, float]
+
+
+def key_sizes(rows: DataFrame, keys: Sequence[str]) -> KeySizes:
     sizes = _sampled(rows).rollup(F.xxhash64(*keys).alias("hash")).agg(F.sum("weight").alias("n_rows"))
-    largest = dict(_largest(sizes, "n_rows", _hot_rows(spark)))
-    fair_share = largest.pop(None, 0) / shuffle_partitions(spark)
-    hashes = [key_hash for key_hash, n_rows in largest.items() if n_rows > fair_share]
+    largest = dict(_largest(sizes, "n_rows", _hot_rows(rows.sparkSession)))
+    return KeySizes(largest.pop(None, 0), largest)
+
+
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], sizes: KeySizes | None = None, tasks: int | None = None
+) -> Column | None:
+    """A test for the keys that hold more than a task's fair share of rows; None if there are none.
+
+    By default the ``sizes`` are measured here, and the ``tasks`` are the session's shuffle partitions.
+    """
+    sizes = sizes or key_sizes(rows, keys)
+    fair_share = sizes.total / (tasks or shuffle_partitions(rows.sparkSession))
+    hashes = [key_hash for key_hash, n_rows in sizes.largest.items() if n_rows > fair_share]
     return _hash_among(keys, hashes) if hashes else None
 
 

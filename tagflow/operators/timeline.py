@@ -3,7 +3,7 @@
 Ordinary keys get a plain window: one scan and one shuffle, however many steps follow. The rows of
 hot keys are cut into slices at quantiles of the order column. A step then runs its window inside
 each slice and merges in what the other slices contribute, which it learns from one summary row per
-slice. Both ways give the same rows.
+slice. Both ways give the same rows. More rows make more tasks, not larger ones.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,12 +12,15 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tagflow.execution import shuffle_partitions, stage
-from tagflow.operators.skew import PIECES_PER_TASK, hot_keys
+from tagflow.execution import shuffle_partitions, spread, stage, tasks_for
+from tagflow.operators.skew import PIECES_PER_TASK, hot_keys, key_sizes
 
 _SLICE = "_slice"
 _MAX_SLICES = 16_384
 
+# Merging ties holds a row in several hash tables at once, which takes as much memory as sorting this many.
+_TIE_WEIGHT = 4
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -100,7 +103,10 @@ class Timeline:
             aggregates = [aggregate.alias(name) for name, aggregate in ties.items()]
             return part.groupBy(*keys, order).agg(*aggregates)
 
-        hot, sliced = hot_keys(rows if sized_by is None else sized_by, keys), None
+        measured = rows if sized_by is None else sized_by
+        sizes = key_sizes(measured, keys)
+        tasks = tasks_for(rows.sparkSession, sizes.total * (_TIE_WEIGHT if ties else 1))
+        hot, sliced = hot_keys(measured, keys, sizes, tasks), None
         if hot is not None:
             if sized_by is not None:
                 rows = stage(rows)
@@ -108,8 +114,10 @@ class Timeline:
             hot_rows = stage(merged(rows.where(hot)) if ties else rows.where(hot).distinct())
             sliced = hot_rows.withColumn(_SLICE, cuts_passed(quantile_cuts(hot_rows, order), order))
             rows = rows.where(~hot)
+        if ties or tasks:
+            rows = spread(rows, tasks, *keys)
         if ties:
-            return cls(keys, order, merged(rows.repartition(*keys)), sliced)
+            return cls(keys, order, merged(rows), sliced)
         return cls(keys, order, _without_copies(rows, keys, order, looks_ahead), sliced)
 
     def scan(self, **folds: Fold) -> "Timeline":
