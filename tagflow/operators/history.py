@@ -18,6 +18,8 @@ from tagflow.operators.timeline import Timeline, following, min_after, previous,
 ALWAYS = -(2**62)
 FOREVER = 2**62
 
+_EDGES = ("start", "end")
+
 # Widths of the time cells that spans are filed under, as powers of two microseconds:
 # 17 seconds, 4.8 hours or all of time.
 _CELL_BITS = (24, 34)
@@ -94,6 +96,10 @@ def join_spans(
     point looks into one cell of each width, where it meets only spans that are near it.
     """
     start, last, heavy = F.col("start"), F.col("end") - 1, salting.is_heavy()
+    holds = F.col("at").between(start, last)
+    if not salting.grids:
+        # Spark would fold a constant cell width out of the join, and shuffle rows again that are in place.
+        return salting.join(points, spans.where(start <= last), point_by, span_by).where(holds).drop(*_EDGES)
     fitting = [
         F.when(heavy & (F.shiftright(last, bits) - F.shiftright(start, bits) < _MAX_CELLS), bits)
         for bits in _CELL_BITS
@@ -106,7 +112,7 @@ def join_spans(
     widths = F.when(heavy, F.lit([*_CELL_BITS, _ALL_OF_TIME])).otherwise(F.lit([_ALL_OF_TIME]))
     probing = points.withColumn("_bits", F.explode(widths)).selectExpr("*", "shiftright(at, _bits) AS _cell")
     near = salting.join(probing, filed, point_by, span_by, also_on=["_bits", "_cell"])
-    return near.where(F.col("at").between(start, last)).drop("_bits", "_cell", "start", "end")
+    return near.where(holds).drop("_bits", "_cell", *_EDGES)
 
 
 def _edges(spans: DataFrame, keys: Sequence[str]) -> DataFrame:

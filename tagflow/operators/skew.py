@@ -73,19 +73,23 @@ class Salting:
     Riedewald, "Processing theta-joins using MapReduce", 2011). Other keys are not copied at all.
 
     ``grids`` has the rows and columns by key hash. A join is ``explosive`` if a key is large on both sides.
+    It runs in as many ``tasks`` as given, for pairs that are sorted where they are made.
     """
 
     key: str
     grids: dict[int, tuple[int, int]]
     explosive: bool = False
+    tasks: int | None = None
 
     @classmethod
-    def measure(cls, key: str, left: DataFrame, right: DataFrame | None = None) -> "Salting":
+    def measure(
+        cls, key: str, left: DataFrame, right: DataFrame | None = None, tasks: int | None = None
+    ) -> "Salting":
         """Size the grids. Without ``right``, that side is taken to have one row per key.
 
         The frames only need to be distributed like the sides of the join, so cheaper ones can stand in.
         """
-        return cls._from_sample(key, _sampled(_sides(left, right, key)))
+        return cls._from_sample(key, _sampled(_sides(left, right, key)), tasks)
 
     @classmethod
     def of_logs(cls, key: str, left: DataFrame, right: DataFrame | None = None) -> "Salting":
@@ -100,7 +104,7 @@ class Salting:
         return cls._from_sample(key, drawn.distinct().withColumn("weight", F.lit(1 / fraction)))
 
     @classmethod
-    def _from_sample(cls, key: str, sample: DataFrame) -> "Salting":
+    def _from_sample(cls, key: str, sample: DataFrame, tasks: int | None = None) -> "Salting":
         spark = sample.sparkSession
         floor = _hot_rows(spark) * _PAIRS_PER_ROW
         sizes = (
@@ -109,11 +113,11 @@ class Salting:
             .selectExpr("*", f"n_left * n_right + {_PAIRS_PER_ROW} * (n_left + n_right) AS work")
         )
         heavy = _largest(sizes, "work", floor)
-        pieces = PIECES_PER_TASK * shuffle_partitions(spark)
+        pieces = PIECES_PER_TASK * (tasks or shuffle_partitions(spark))
         cell = max(floor / _CELLS_AT_THRESHOLD, sum(row.work for row in heavy) / pieces)
         grids = {row[0]: _grid(row.n_left, row.n_right, math.ceil(row.work / cell)) for row in heavy}
         partners = max((min(row.n_left, row.n_right) for row in heavy), default=0)
-        return cls(key, grids, partners > min(_MANY_PARTNERS, _hot_rows(spark)))
+        return cls(key, grids, partners > min(_MANY_PARTNERS, _hot_rows(spark)), tasks)
 
     def is_heavy(self) -> Column:
         """Whether a row's key has so many pairs that it pays to avoid trying them all."""
@@ -137,18 +141,14 @@ class Salting:
         """
         on = [self.key, *also_on]
         if not self.grids:
-            return left.join(right, on)
+            return self._join_in_tasks(left, right, on)
         if left.schema[self.key].dataType != right.schema[self.key].dataType:
             raise TypeError(f"{self.key} must have the same type on both sides, or it hashes differently")
         on += ["_row", "_column"]
         rows, columns = self._extent(0), self._extent(1)
         left = left.select("*", _pick(left_by, rows).alias("_row"), _each(columns).alias("_column"))
         right = right.select("*", _each(rows).alias("_row"), _pick(right_by, columns).alias("_column"))
-        if self.explosive:
-            # Spark sizes tasks by their input, which says little when every row has hundreds of partners.
-            tasks = shuffle_partitions(left.sparkSession)
-            left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
-        return left.join(right, on).drop("_row", "_column")
+        return self._join_in_tasks(left, right, on).drop("_row", "_column")
 
     def look_up(self, rows: DataFrame, table: DataFrame, by: Sequence[str]) -> DataFrame:
         """The left join of the measured ``rows`` to a table with one row per key."""
@@ -158,6 +158,13 @@ class Salting:
         rows, table = rows.withColumn("_row", _pick(by, cells)), table.withColumn("_row", _each(cells))
         return rows.join(table, [self.key, "_row"], "left").drop("_row")
 
+    def _join_in_tasks(self, left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        if self.tasks or self.explosive:
+            # Spark sizes tasks by their input, which says little when every row has many partners.
+            tasks = self.tasks or shuffle_partitions(left.sparkSession)
+            left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
+        return left.join(right, on)
+
     def _extent(self, axis: int) -> Column:
         split = {key_hash: grid[axis] for key_hash, grid in self.grids.items() if grid[axis] > 1}
         if not split:

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagflow.execution import stage, together
+from tagflow.execution import stage, tasks_for, together
 from tagflow.functions.columns import known
 from tagflow.operators.changelog import is_change
 from tagflow.operators.history import ALWAYS, FOREVER, join_spans
@@ -66,7 +66,8 @@ def _changes(rows: DataFrame, table: TrackedTable, seq: int) -> DataFrame:
     """Store a batch, and return each record's transition by group, in effect from ``at`` to ``until``.
 
     An id's stored value joins its records as an opening row, placed just behind the stored offset.
-    Records that have no opening row before them are older than what is stored.
+    Records that have no opening row before them are older than what is stored. Of the value ``before``
+    a change only the group is kept, as a retraction needs no more.
     """
     records = identified(rows).select(
         "id",
@@ -90,7 +91,8 @@ def _changes(rows: DataFrame, table: TrackedTable, seq: int) -> DataFrame:
         .scan(until=following(F.col("at")))
         .rows()
     )
-    return regroup(stage(changes.select("id", "log_offset", "at", "until", "before", "after")), GROUP)
+    before = F.struct(F.col("before")[GROUP].alias(GROUP)).alias("before")
+    return regroup(stage(changes.select("id", "log_offset", "at", "until", before, "after")), GROUP)
 
 
 def _place(offset: Column | str) -> Column:
@@ -99,7 +101,7 @@ def _place(offset: Column | str) -> Column:
 
 
 def _by_merchants(changes: DataFrame, tag_changes: DataFrame, tags: Members) -> DataFrame:
-    salting = Salting.measure(GROUP, changes, tags.sized_by.union(tag_changes.select(GROUP)))
+    salting = _salting(changes, tag_changes, tags)
     # At equal times merchants go first, so they see each tag change a microsecond later.
     spans = _spans(tag_changes, tags.rows).withColumns({edge: F.col(edge) + 1 for edge in ("start", "end")})
     pairs = join_spans(_as_merchant(changes), spans, salting, ["log_offset"], ["id", "start"])
@@ -107,12 +109,27 @@ def _by_merchants(changes: DataFrame, tag_changes: DataFrame, tags: Members) ->
 
 
 def _by_tags(changes: DataFrame, merchant_changes: DataFrame, merchants: Members) -> DataFrame:
-    salting = Salting.measure(GROUP, changes, merchants.sized_by.union(merchant_changes.select(GROUP)))
+    salting = _salting(changes, merchant_changes, merchants)
     spans = _as_merchant(_spans(merchant_changes, merchants.rows))
     pairs = join_spans(changes, spans, salting, ["log_offset"], ["merchant_id", "start"])
     return _as_feed(pairs, "tag", pair_value(F.col("after"), F.col("value")))
 
 
+def _salting(changes: DataFrame, other_changes: DataFrame, others: Members) -> Salting:
+    """Spread a join by the rows it makes, so that each task can sort its part of the feed in memory.
+
+    A member has one value at a time, so a change meets at most one span of each member of its group.
+    """
+    counts = (
+        changes.selectExpr(GROUP, "1 AS n_changes", "0 AS n_members", "0 AS n_spans")
+        .union(others.sized_by.selectExpr(GROUP, "0", "1", "1"))
+        .union(other_changes.groupBy(GROUP, "id").count().selectExpr(GROUP, "0", "1", "count"))
+    )
+    sizes = counts.groupBy(GROUP).agg(F.expr("sum(n_changes) * (sum(n_members) + 1) + sum(n_spans) AS n"))
+    tasks = tasks_for(changes.sparkSession, sizes.agg(F.sum("n")).first()[0] or 0)
+    return Salting.measure(GROUP, changes, others.sized_by.union(other_changes.select(GROUP)), tasks)
+
+
 def _spans(changes: DataFrame, stored: DataFrame) -> DataFrame:
     """When each member had which ``value``: the stored one until its first change, then each new one."""
 

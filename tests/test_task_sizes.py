@@ -1,12 +1,14 @@
 """More input makes more tasks, not larger ones, and the same results."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tagflow.execution import settings
 from tagflow.operators.timeline import Timeline, following
 from tagflow.plans.audits import status_publish_lag
-from tests.support import assert_same_rows, defined_result
+from tagflow.streaming.change_feed import FEED_ORDER, status_change_feed
+from tests.support import assert_same_rows, defined_result, land, merchant, tag, tuples
 
 TASK_ROWS = 200
 
@@ -32,3 +34,18 @@ def test_a_long_timeline_is_cut_into_tasks_of_bounded_size(spark, small_tasks, m
 
 def test_publish_lags_do_not_depend_on_the_task_size(spark, awkward, small_tasks, eager_salting):
     assert_same_rows(status_publish_lag(spark, awkward), defined_result(awkward, "status_publish_lag"))
+
+
+@pytest.mark.parametrize("n_groups", [1, 100])
+def test_the_change_feed_is_sorted_in_parts_of_bounded_size(spark, tmp_path, request, small_tasks, n_groups):
+    if n_groups == 1:
+        request.getfixturevalue("eager_salting")
+    merchants = [merchant(n, n, group=n % n_groups) for n in range(8 * n_groups)]
+    tags = [tag(1_000 + n, n, group=n % n_groups) for n in range(500)]
+    feed = status_change_feed(spark, land(tmp_path, merchant_log=merchants, tag_log=tags))
+
+    pairs = [(n, m) for n in range(500) for m in range(n % n_groups, 8 * n_groups, n_groups)]
+    assert tuples(feed, "id", "merchant_id") == pairs
+    for name in feed.inputFiles():
+        order = [tuple(row.values()) for row in pq.read_table(name, columns=FEED_ORDER).to_pylist()]
+        assert len(order) <= 3 * TASK_ROWS and order == sorted(order)
