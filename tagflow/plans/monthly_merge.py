@@ -43,7 +43,7 @@ def status_table_merge(
     equals that of a fresh run. Without new input, a run writes nothing.
     """
     location = f"{output or scratch_folder(spark)}/status_table"
-    table = ChangeLog(spark, location, f"{STATUS.ddl()}, merged_month date", STATUS_KEY)
+    table = ChangeLog(spark, location, f"{STATUS.ddl()}, merged_month date", STATUS_KEY, spread_by="id")
     notes = _Notes(Folder(spark, f"{location}/covered"), table)
     merchant_log, tag_log = load(spark, data, "merchant_log"), with_status_names(load(spark, data, "tag_log"))
 

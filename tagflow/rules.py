@@ -104,9 +104,15 @@ def affected_tags(tags: DataFrame, merchants: DataFrame, *within: str) -> DataFr
     """The transitions of those tags that changed, or are in a group whose codes did.
 
     ``within`` names the columns that tell steps apart if there are several. ``merchants`` is read twice.
+    Their number bounds that of the groups; if they are many, the groups are counted before all tags are
+    shuffled to meet them.
     """
     groups = _code_transitions(merchants, *within).where(is_change()).select(GROUP, *within).distinct()
-    groups = lookup.broadcast_if_few(groups.withColumn("is_affected", F.lit(True)), merchants.count())
+    at_most = merchants.count()
+    if at_most > lookup.MAX_BROADCAST_ROWS:
+        groups = stage(groups)
+        at_most = groups.count()
+    groups = lookup.broadcast_if_few(groups.withColumn("is_affected", F.lit(True)), at_most)
     marked = tags.join(groups, [GROUP, *within], "left")
     return marked.where(is_change() | F.col("is_affected")).drop("is_affected")
 

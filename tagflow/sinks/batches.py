@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagflow.execution import cached
+from tagflow.execution import cached, spread, tasks_for
 from tagflow.files import Folder
 from tagflow.operators.lookup import BUCKET, bucket_of, matching
 from tagflow.operators.tables import latest_by_key, union_all
@@ -70,6 +70,9 @@ class UpsertTable:
     A ``bucketed`` table is partitioned by a hash of its first key and sorted by that key, so a lookup
     reads only the folders and pages that can hold its keys. A ``private`` one has no consumers, so a
     run removes the parts that it wrote once a merged part stands for them.
+
+    ``spread_by`` names a key whose rows repeat the same values, as a tag's statuses do. To read the whole
+    table, these are counted and shuffled side by side, which compresses them well, and only then sorted.
     """
 
     def __init__(
@@ -80,8 +83,9 @@ class UpsertTable:
         keys: Sequence[str],
         bucketed: bool = False,
         private: bool = False,
+        spread_by: str | None = None,
     ):
-        self.keys = list(keys)
+        self.keys, self._spread_by = list(keys), spread_by
         self._n_buckets = _bucket_count(spark, location) if bucketed else None
         self._private, self._is_in_catalog = private, False
         layout = (f"{schema}, {BUCKET} int", BUCKET) if bucketed else (schema,)
@@ -137,7 +141,10 @@ class UpsertTable:
 
     def read(self, upto: int | None = None) -> DataFrame:
         """The table after batch ``upto``, by default the last."""
-        return self.current(self.history(upto), upto)
+        rows = self.history(upto)
+        if self._spread_by and len(self._parts(upto)) > 1:
+            rows = spread(rows, tasks_for(self.changes.spark, rows.count()), self._spread_by)
+        return self.current(rows, upto)
 
     def lookup(self, wanted: DataFrame, upto: int) -> DataFrame:
         """The rows after batch ``upto`` that match ``wanted``."""
@@ -206,9 +213,15 @@ class ChangeLog(UpsertTable):
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: str, keys: Sequence[str], bucketed: bool = False
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str,
+        keys: Sequence[str],
+        bucketed: bool = False,
+        spread_by: str | None = None,
     ):
-        super().__init__(spark, location, f"op string, {schema}", keys, bucketed)
+        super().__init__(spark, location, f"op string, {schema}", keys, bucketed, spread_by=spread_by)
 
     def emit(self, transitions: DataFrame, seq: int, *also: Column | str) -> DataFrame:
         """Store each key's ``after`` as an upsert, or a delete where it is null, with other columns."""

@@ -43,7 +43,7 @@ def stream_tag_status(spark: SparkSession, data: str, run: StreamRun | None = No
     run = run or StreamRun.in_scratch(spark)
     streams = read_logs(spark, data, run)
     state = StatusState(run.output, *streams)
-    pairs = ChangeLog(spark, run.location("tag_status_changes"), PAIR_SCHEMA, PAIR_KEY)
+    pairs = ChangeLog(spark, run.location("tag_status_changes"), PAIR_SCHEMA, PAIR_KEY, spread_by="id")
 
     def handle(merchant_rows: DataFrame, tag_rows: DataFrame, seq: int) -> None:
         step = state.step(merchant_rows, tag_rows, seq)
@@ -66,7 +66,9 @@ def stream_roster_status(spark: SparkSession, data: str, run: StreamRun | None =
     tags = with_status_names(run.read_table(spark, data, "tag_log"))
     state = StatusState(run.output, rosters, tags, serving=_roster_value())
     schema = f"{GROUP} bigint, ec_pos int, {STATUS.ddl()}"
-    statuses = ChangeLog(spark, run.location("roster_status_changes"), schema, [GROUP, "ec_pos", "id"])
+    statuses = ChangeLog(
+        spark, run.location("roster_status_changes"), schema, [GROUP, "ec_pos", "id"], spread_by="id"
+    )
 
     def handle(roster_rows: DataFrame, tag_rows: DataFrame, seq: int) -> None:
         step = state.step(roster_rows, tag_rows, seq)
@@ -131,7 +133,7 @@ def pair_value(tag: Column, merchant: Column) -> Column:
 
 def status_log(spark: SparkSession, location: str) -> ChangeLog:
     """A change log of status records, keyed by tag and code."""
-    return ChangeLog(spark, location, STATUS.ddl(), STATUS_KEY)
+    return ChangeLog(spark, location, STATUS.ddl(), STATUS_KEY, spread_by="id")
 
 
 def _roster_value() -> Column:

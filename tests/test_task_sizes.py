@@ -5,10 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagflow.execution import settings
+from tagflow.operators import lookup
 from tagflow.operators.timeline import Timeline, following
 from tagflow.plans.audits import status_publish_lag
+from tagflow.plans.monthly_merge import status_table_merge
+from tagflow.records import GROUP
+from tagflow.rules import affected_tags
 from tagflow.streaming.change_feed import FEED_ORDER, status_change_feed
-from tests.support import assert_same_rows, defined_result, land, merchant, tag, tuples
+from tests.support import START, assert_same_rows, defined_result, land, merchant, tag, tuples
 
 TASK_ROWS = 200
 
@@ -49,3 +53,29 @@ def test_the_change_feed_is_sorted_in_parts_of_bounded_size(spark, tmp_path, req
     for name in feed.inputFiles():
         order = [tuple(row.values()) for row in pq.read_table(name, columns=FEED_ORDER).to_pylist()]
         assert len(order) <= 3 * TASK_ROWS and order == sorted(order)
+
+
+def test_the_merged_months_are_sorted_once_in_tasks_of_bounded_size(spark, tmp_path, small_tasks, capsys):
+    tags = [tag(n, n) for n in range(400)]
+    tags += [tag(400 + n, n, ativo=False, sent_at=START.replace(month=2)) for n in range(300)]
+    data = land(tmp_path, merchant_log=[merchant(n, n) for n in range(5)], tag_log=tags)
+    table = status_table_merge(spark, data)
+
+    table.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange ") == 1 and plan.count("Sort [") == 1
+    assert largest_part(table, F.spark_partition_id()) <= 2 * TASK_ROWS
+    assert_same_rows(table, defined_result(data, "status_table_merge"))
+
+
+def test_tags_are_not_shuffled_to_meet_the_few_groups_of_many_merchants(spark, monkeypatch, capsys):
+    def transitions(count: int, n_groups: int, new_code: str):
+        values = "named_struct('cod_ec', id) AS before", f"named_struct('cod_ec', {new_code}) AS after"
+        return spark.range(count).selectExpr("id", f"id % {n_groups} AS {GROUP}", *values)
+
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 10)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        affected = affected_tags(transitions(6, 3, "id"), transitions(50, 2, "id + 100"))
+        affected.explain()
+        assert "BroadcastHashJoin" in capsys.readouterr().out
+        assert tuples(affected, "id") == [(0,), (1,), (3,), (4,)]
